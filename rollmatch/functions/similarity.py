@@ -5,13 +5,14 @@ slice of the longer one. It is recursive, so it is the one comparison that runs
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.pandas.types import from_arrow_type
 
 from rollmatch.functions.text import ColumnOrName
 
@@ -55,15 +56,54 @@ def fit_score(first: str | None, second: str | None) -> int:
     return round(best)
 
 
-def _fit_scores(first: pa.Array, second: pa.Array) -> pa.Array:
-    couples = list(zip(first.to_pylist(), second.to_pylist()))
-    scores = {couple: fit_score(*couple) for couple in set(couples)}
-    return pa.array([scores[couple] for couple in couples], pa.int32())
+def _longest_common_subsequence(first: str, second: str) -> int:
+    """Its length, by the bit-vector method of Crochemore et al. (2001)."""
+    places: dict[str, int] = {}
+    for place, letter in enumerate(first):
+        places[letter] = places.get(letter, 0) | 1 << place
+    row = everything = (1 << len(first)) - 1
+    for letter in second:
+        hits = row & places.get(letter, 0)
+        row = (row + hits) | (row - hits)
+    return len(first) - (row & everything).bit_count()
+
+
+def _share_in_common(threshold: int) -> tuple[int, int]:
+    """The fraction of the shorter name that two alike names have in common, in order, at least.
+
+    A score rounds to `threshold` from the ratio r = (threshold - 0.5) / 100, and a ratio of r needs
+    a common subsequence of r / (2 - r) of the shorter name.
+    """
+    return 2 * threshold - 1, 401 - 2 * threshold
+
+
+def fits(first: str | None, second: str | None, threshold: int) -> bool:
+    """Whether `fit_score` reaches `threshold`; quick for names that have little in common."""
+    if not first or not second:
+        return False
+    part, whole = _share_in_common(threshold)
+    if _longest_common_subsequence(first, second) * whole < min(len(first), len(second)) * part:
+        return False
+    return fit_score(first, second) >= threshold
+
+
+def _per_distinct_couple(compare: Callable, kind: pa.DataType) -> Callable[..., Column]:
+    def compare_batch(first: pa.Array, second: pa.Array) -> pa.Array:
+        couples = list(zip(*(names.to_numpy(zero_copy_only=False) for names in (first, second))))
+        results = {couple: compare(*couple) for couple in set(couples)}
+        return pa.array([results[couple] for couple in couples], kind)
+
+    return F.arrow_udf(compare_batch, from_arrow_type(kind))
 
 
 def name_similarity(first: ColumnOrName, second: ColumnOrName) -> Column:
-    """`fit_score` of two columns, computed once per distinct couple of an Arrow batch."""
-    return F.arrow_udf(_fit_scores, IntegerType())(first, second)
+    """`fit_score` of two columns."""
+    return _per_distinct_couple(fit_score, pa.int32())(first, second)
+
+
+def is_alike(first: ColumnOrName, second: ColumnOrName, threshold: int) -> Column:
+    """Whether the similarity of two columns reaches `threshold`; never null."""
+    return _per_distinct_couple(partial(fits, threshold=threshold), pa.bool_())(first, second)
 
 
 def one_contains_other(first: ColumnOrName, second: ColumnOrName) -> Column:
@@ -71,13 +111,13 @@ def one_contains_other(first: ColumnOrName, second: ColumnOrName) -> Column:
     return F.contains(first, second) | F.contains(second, first)
 
 
-def may_reach(first: ColumnOrName, second: ColumnOrName, threshold: int) -> Column:
+def may_be_alike(first: ColumnOrName, second: ColumnOrName, threshold: int) -> Column:
     """False only if the similarity is certainly below `threshold`; needs no Python.
 
-    A ratio of r needs a common subsequence of at least r / (2 - r) of the shorter name. Deleting
-    and inserting all other characters turns one name into the other, which bounds their edit
-    distance.
+    Deleting and inserting all but what the names have in common turns one into the other, which
+    bounds the edit distance of alike names.
     """
+    part, whole = _share_in_common(threshold)
     lengths = F.length(first), F.length(second)
-    needed = F.ceil(F.least(*lengths) * (2 * threshold - 1) / (401 - 2 * threshold))
-    return F.levenshtein(first, second) <= lengths[0] + lengths[1] - 2 * needed
+    in_common = F.ceil(F.least(*lengths) * part / whole)
+    return F.levenshtein(first, second) <= lengths[0] + lengths[1] - 2 * in_common

@@ -37,7 +37,7 @@ def classify_pairs(
     """
     spark = pairs.sparkSession
     features = pair_features(pairs, nicknames, rules)
-    training = features.where("is_match IS NOT NULL AND NOT held_out").withColumn("weight", F.lit(1))
+    training = features.where("is_match IS NOT NULL AND NOT held_out")
     model.save_model(spark, model.fit_model(training), f"{target}/model")
 
     predictions = (

@@ -70,18 +70,18 @@ def with_features(scored: DataFrame) -> DataFrame:
 
 
 def fit_model(examples: DataFrame) -> PipelineModel:
-    """Fit the model to rows with the `FEATURES`, a boolean `is_match` and a count `weight`.
+    """Fit the model to rows with the `FEATURES` and a boolean `is_match`.
 
     Two prior examples, a match on which all signals agree and a non-match on which none does, make
     the model follow the fixed score as long as verdicts are few or all alike.
     """
-    rows = examples.selectExpr(*FEATURES, "int(is_match) AS label", "bigint(weight) AS weight")
+    rows = examples.selectExpr(*FEATURES, "int(is_match) AS label")
     no_extras = [0] * len(EXTRA_FEATURES)
-    priors = [(*[verdict] * len(SIGNALS), *no_extras, verdict, 1) for verdict in (0, 1)]
+    priors = [(*[verdict] * len(SIGNALS), *no_extras, verdict) for verdict in (0, 1)]
     patterns = (
         rows.union(small_table(examples.sparkSession, priors, rows.schema.toDDL()))
         .groupBy(*FEATURES, "label")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.count("*").alias("weight"))
         .orderBy(*FEATURES, "label")
     )
     stages = [

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollmatch.learning import model
-from rollmatch.operators.blocking import blocked_pairs, once_per_pair
+from rollmatch.operators.blocking import Blocks
 from rollmatch.operators.candidate_counts import candidate_counts
 from rollmatch.operators.columns import known_contacts
-from rollmatch.operators.joins import lookup
-from rollmatch.operators.scoring import score_pairs
-from rollmatch.plans.linking import as_unknown, standardized_sides
+from rollmatch.operators.joins import having_key, lookup
+from rollmatch.operators.shortlist import top_scoring_pairs
+from rollmatch.operators.sides import Sides, prepare_sides
+from rollmatch.plans.evaluation import links_by_pass
 from rollmatch.plans.runs import JobResult, report
 from rollmatch.rules import DEFAULT_RULES, LinkRules
 from rollmatch.sources.scratch import materialize
@@ -25,38 +26,39 @@ def rank_candidates(
 ) -> JobResult:
     """Give every contact with candidates, known or not, its most probable one.
 
-    The model learns from contacts that are not held out and whose noted voter is among their
-    candidates. Writes `<target>/model` and `<target>/choices`, and reports how often the model and
-    the fixed score choose the noted voter of held-out contacts.
+    Ranking has two tiers. The first holds all candidates with the contact's top score or within one
+    point of a strong score, however many they are, and the model orders these. It learns from the
+    contacts that are not held out and whose noted voter is among their candidates.
+
+    Writes `<target>/model` and `<target>/choices`, and reports how often the model and the fixed
+    score choose the noted voter of held-out contacts.
     """
     spark = contacts.sparkSession
-    sides = standardized_sides(as_unknown(contacts), voters, rules)
-    groups = materialize(_candidate_groups(*sides, contacts, nicknames, rules), "candidate-groups")
+    sides = prepare_sides(Blocks(contacts, voters, rules.counties))
+    noted = known_contacts(contacts).selectExpr("contact_id", "contact_boe_id AS sboeid").distinct()
+    candidates = materialize(_labelled_candidates(sides, noted, nicknames, rules), "candidates")
+    findable = materialize(links_by_pass(noted, sides.contacts, sides.voters), "findable")
 
-    teachers = groups.where("right_pairs > 0 AND NOT held_out").select("contact_id").distinct()
-    examples = lookup(groups, teachers, ["contact_id"], "left_semi").selectExpr(
-        *model.FEATURES, "stack(2, true, right_pairs, false, pairs - right_pairs) AS (is_match, weight)"
-    )
-    model.save_model(spark, model.fit_model(examples.where("weight > 0")), f"{target}/model")
+    examples = having_key(candidates.where("NOT held_out"), findable, ["contact_id"])
+    model.save_model(spark, model.fit_model(examples), f"{target}/model")
 
-    rated = model.with_probability(groups, model.load_model(spark, f"{target}/model"))
+    rated = model.with_probability(candidates, model.load_model(spark, f"{target}/model"))
     picks = rated.groupBy("contact_id", "held_out").agg(
         _pick_by("match_probability").alias("by_model"),
         _pick_by("match_strength").alias("by_score"),
-        F.expr("sum(right_pairs) > 0 AS has_right_candidate"),
+        F.max("match_probability").alias("confidence"),
     )
-    choices = picks.join(candidate_counts(*sides), "contact_id").selectExpr(
+    choices = picks.join(candidate_counts(sides.contacts, sides.voters), "contact_id").selectExpr(
         "contact_id",
         "held_out",
         "either AS candidate_count",
-        "by_model.first_voter.sboeid",
-        "abs(by_model.shortfall) AS confidence",
-        "has_right_candidate",
-        "by_model.first_voter.is_right AS model_is_right",
-        "by_score.first_voter.is_right AS score_is_right",
+        "by_model.sboeid",
+        "confidence",
+        "by_model.is_match AS model_is_right",
+        "by_score.is_match AS score_is_right",
     )
     choices = write_parquet(choices, f"{target}/choices")
-    quality = choices.where("held_out AND has_right_candidate").selectExpr(
+    quality = having_key(choices.where("held_out"), findable, ["contact_id"]).selectExpr(
         "count(*) AS held_out_contacts",
         "avg(int(model_is_right)) AS model_right_share",
         "avg(int(score_is_right)) AS score_right_share",
@@ -64,29 +66,17 @@ def rank_candidates(
     return report("rank_candidates", choices, **quality.first().asDict())
 
 
-def _candidate_groups(
-    left: DataFrame, right: DataFrame, contacts: DataFrame, nicknames: DataFrame | None, rules: LinkRules
+def _labelled_candidates(
+    sides: Sides, noted: DataFrame, nicknames: DataFrame | None, rules: LinkRules
 ) -> DataFrame:
-    """Each contact's candidates, tallied per feature pattern in the task that pairs them.
-
-    The model cannot tell the candidates of one pattern apart, so only the first is kept by name.
-    """
-    noted = known_contacts(contacts).selectExpr("contact_id", "contact_boe_id AS sboeid", "true AS is_right")
-    pairs = once_per_pair(blocked_pairs(left, right))
-    described = model.with_features(score_pairs(pairs, nicknames, rules))
-    return (
-        lookup(described, noted.distinct(), ["contact_id", "sboeid"])
-        .fillna(False, "is_right")
-        .groupBy("contact_id", "match_strength", *model.FEATURES)
-        .agg(
-            F.count("*").alias("pairs"),
-            F.count_if("is_right").alias("right_pairs"),
-            F.min(F.struct("sboeid", "is_right")).alias("first_voter"),
-        )
-        .withColumn("held_out", model.is_held_out())
+    first_tier = top_scoring_pairs(sides, nicknames, rules, or_from=rules.strong_score - 1)
+    described = model.with_features(sides.with_details(first_tier)).select(
+        "contact_id", "sboeid", model.is_held_out().alias("held_out"), "match_strength", *model.FEATURES
     )
+    labelled = lookup(described, noted.withColumn("is_match", F.lit(True)), noted.columns)
+    return labelled.fillna(False, "is_match")
 
 
 def _pick_by(merit: str) -> Column:
-    """The voter with the greatest `merit`; ties go to the smallest id."""
-    return F.min(F.struct(F.negative(merit).alias("shortfall"), "first_voter"))
+    """The candidate with the greatest `merit`; ties go to the smallest id."""
+    return F.min_by(F.struct("sboeid", "is_match"), F.struct(F.negative(merit), "sboeid"))

@@ -31,7 +31,7 @@ def pick_pairs(features: DataFrame, asked: DataFrame, count: int = PAIRS_PER_CYC
     """
     answers = asked.selectExpr("pair_id", "is_match AS answer", "true AS was_asked")
     pool = features.join(answers, "pair_id", "left").withColumn("is_match", F.coalesce("is_match", "answer"))
-    training = pool.where("is_match IS NOT NULL AND NOT held_out").withColumn("weight", F.lit(1))
+    training = pool.where("is_match IS NOT NULL AND NOT held_out")
     rated = model.with_probability(pool, model.fit_model(training))
     error = rated.where("held_out").selectExpr("avg(pow(match_probability - int(is_match), 2))")
 

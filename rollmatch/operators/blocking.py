@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from rollmatch.functions.address import zip_key
 from rollmatch.functions.text import empty_to_null, null_to_empty, upper_or_null
 from rollmatch.operators.columns import in_counties
-from rollmatch.operators.joins import key_sizes, tiled_join
+from rollmatch.operators.joins import JoinLoad, join_load, key_sizes, narrow_to, tiled_join
 from rollmatch.rules import SERVICE_COUNTIES
 from rollmatch.schemas import PAIR_CONTACT_SOURCES, PAIR_VOTER_SOURCES
 
@@ -30,6 +31,9 @@ NAME_PASSES = (LAST_NAME_PASS, FIRST_NAME_PASS)
 # The key of a block. A missing ZIP is held as empty text, because missing ZIPs pair up too.
 BLOCK = ("pass_name", "block_name", "block_zip")
 
+# A block is crowded if both of its sides have more rows than this.
+CROWD = 128
+
 _PREPARATIONS = {
     "contact_first_name": upper_or_null,
     "contact_last_name": upper_or_null,
@@ -89,11 +93,36 @@ def block_sizes(contacts: DataFrame, voters: DataFrame) -> DataFrame:
     )
 
 
-def blocked_pairs(
-    contacts: DataFrame, voters: DataFrame, passes: Sequence[BlockingPass] = NAME_PASSES
-) -> DataFrame:
-    """One row per pair of the two sides and pass that finds it. All passes share one join."""
-    return tiled_join(contact_blocks(contacts, passes), voter_blocks(voters, passes), BLOCK)
+def is_crowded() -> Column:
+    """Whether a row of `key_sizes` has so many rows on both sides that its pairs are best avoided."""
+    return F.least("left_rows", "right_rows") > CROWD
+
+
+class Blocks:
+    """The given contacts and the voters of `counties`, each row under the blocks it falls into.
+
+    If the contacts are few, voters who share no block with any of them are left out right away.
+    """
+
+    def __init__(
+        self,
+        contacts: DataFrame,
+        voters: DataFrame,
+        counties: Iterable[str] = SERVICE_COUNTIES,
+        passes: Sequence[BlockingPass] = NAME_PASSES,
+    ):
+        self.contacts = contact_blocks(contact_side(contacts), passes)
+        registry = voter_blocks(voter_side(voters, counties).drop("countycode"), passes)
+        self.voters = narrow_to(registry, self.contacts, BLOCK)
+
+    @cached_property
+    def load(self) -> JoinLoad:
+        """How many rows meet, and how many pairs they make."""
+        return join_load(key_sizes(self.contacts, self.voters, BLOCK))
+
+    def pairs(self) -> DataFrame:
+        """One row per pair and pass that finds it. All passes share one join."""
+        return tiled_join(self.contacts, self.voters, BLOCK, self.load)
 
 
 def once_per_pair(pairs: DataFrame) -> DataFrame:

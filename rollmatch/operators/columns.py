@@ -1,6 +1,6 @@
 """Row-by-row operators: reshaping columns and choosing rows. None of them shuffles."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from rollmatch.functions.json_values import first_label
 from rollmatch.functions.rows import all_of
-from rollmatch.functions.text import is_filled, upper_or_null
+from rollmatch.functions.text import is_filled, null_to_empty, upper_or_null
 from rollmatch.rules import SERVICE_COUNTIES
 from rollmatch.schemas import REGISTRY_COLUMNS
 
@@ -65,6 +65,21 @@ def flatten_label_lists(rows: DataFrame) -> DataFrame:
     return flat.withColumnsRenamed({name: f"{name}_label" for name in lists})
 
 
+def under_subsets(rows: DataFrame, fields: Mapping[str, Column], missing_agrees: bool) -> DataFrame:
+    """File each row under every subset of some text fields, so that it can be looked up by any.
+
+    Adds `subset`, with one bit per field, and the fields, which are empty outside the subset. Unless
+    `missing_agrees`, a row is not filed under the fields that it lacks.
+    """
+    filed = rows.withColumn("subset", F.expr(f"explode(sequence(0, {2 ** len(fields) - 1}))"))
+    for bit, (name, value) in enumerate(fields.items()):
+        is_member = F.expr(f"getbit(subset, {bit}) = 1")
+        filed = filed.withColumn(name, null_to_empty(F.when(is_member, value)))
+        if not missing_agrees:
+            filed = filed.where(~is_member | is_filled(value))
+    return filed
+
+
 def where_filled(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """The rows in which none of the text columns is null or empty."""
     return rows.where(all_of(is_filled(name) for name in columns))

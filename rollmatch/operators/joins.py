@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,10 @@ from rollmatch.sources.scratch import materialize
 
 # A key that yields more than the square of this many pairs is cut into tiles of about that size.
 TILE_SIDE = 512
+
+# The most 8-byte key hashes that are ever broadcast.
+BROADCAST_KEYS = 4_000_000
+
 _TILES_PER_TASK = 16
 _MOST_TASKS = 200_000
 
@@ -21,7 +26,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     which the null-safe condition ensures even when the table was just aggregated on `keys`.
     """
     theirs = {key: f"_lookup_{key}" for key in keys}
-    same_key = [F.equal_null(key, other) for key, other in theirs.items()]
+    same_key = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in theirs.items()))
     return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
@@ -35,11 +40,21 @@ def lacking_key(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
     return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
+def narrow_to(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spare a later shuffle the rows whose key is not in `others`, if that can be done in place.
+
+    The key hashes of `others` are broadcast only after they have been counted. If there are too
+    many, `rows` is returned as it is; either way no row with a partner is lost.
+    """
+    if others.count() > BROADCAST_KEYS:
+        return rows
+    hashes = F.broadcast(others.select(F.xxhash64(*keys).alias("_wanted")))
+    return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
+
 def key_sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`left_rows` and `right_rows` of every non-null key that occurs on both sides."""
-    sides = left.select(*keys, F.lit(True).alias("_is_left")).unionByName(
-        right.select(*keys, F.lit(False).alias("_is_left"))
-    )
+    sides = left.selectExpr(*keys, "true AS _is_left").union(right.selectExpr(*keys, "false"))
     return (
         sides.dropna(subset=list(keys))
         .groupBy(*keys)
@@ -48,55 +63,73 @@ def key_sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     )
 
 
+@dataclass(frozen=True)
+class JoinLoad:
+    """What a join has to do: its rows with a partner, its pairs, and its hot keys and their tiles."""
+
+    rows: int
+    pairs: int
+    hot_tiles: int
+    hot_keys: DataFrame
+
+
+def join_load(sizes: DataFrame) -> JoinLoad:
+    """Sum `key_sizes` up."""
+    grids = sizes.withColumns(
+        {"_rows": _strips("left_rows", "right_rows"), "_columns": _strips("right_rows", "left_rows")}
+    )
+    totals = grids.selectExpr(
+        "sum(left_rows + right_rows)",
+        "sum(double(left_rows) * right_rows)",
+        "sum(nullif(_rows * _columns, 1))",
+    ).first()
+    hot_keys = grids.where("_rows * _columns > 1").drop("left_rows", "right_rows")
+    return JoinLoad(*(int(total or 0) for total in totals), hot_keys)
+
+
 def tiled_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    sizes: DataFrame | None = None,
-    tile_side: int = TILE_SIDE,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], load: JoinLoad | None = None
 ) -> DataFrame:
     """An inner many-to-many join in which no task has to produce all pairs of a hot key.
 
     Adaptive execution weighs a join's input, so it cannot see that a few thousand rows per side
-    become millions of pairs. Here both sides are counted first. Rows without a partner are left
-    out, and the pairs of each hot key are cut into tiles that spread over the cluster. The result
-    equals a plain join, plus a `tile` number shared by at most about `tile_side` squared pairs.
-
-    `sizes` may hold stored `key_sizes`; only the keys in it are joined.
+    become millions of pairs. Here both sides are counted first, unless their `load` is given, and
+    the pairs of each hot key are cut into tiles that spread over the cluster.
     """
     keys = list(keys)
-    if sizes is None:
-        sizes = materialize(key_sizes(left, right, keys), "key-sizes")
-    grids = sizes.select(
-        *keys,
-        _strips("left_rows", "right_rows", tile_side).alias("_rows"),
-        _strips("right_rows", "left_rows", tile_side).alias("_columns"),
-    )
-    plain, hot = grids.where("_rows * _columns = 1"), grids.where("_rows * _columns > 1")
-
-    # Both joins are hinted: a side that was exploded is far larger than Spark's estimate of it.
-    pairs = (
-        left.join(plain, keys, "left_semi")
-        .hint("merge")
-        .join(right.join(plain, keys, "left_semi"), keys)
-        .withColumn("tile", F.xxhash64(*keys))
-    )
-    hot_tiles = hot.selectExpr("sum(_rows * _columns)").first()[0]
-    if not hot_tiles:
-        return pairs
+    load = load or join_load(key_sizes(left, right, keys))
+    if not load.hot_tiles:
+        return _merge_join(left, right, keys)
 
+    grids = materialize(load.hot_keys, "hot-keys")
     cores = left.sparkSession.sparkContext.defaultParallelism
-    tasks = min(max(hot_tiles // _TILES_PER_TASK, 2 * cores), hot_tiles, _MOST_TASKS)
-    tile = [*keys, "_row", "_column"]
-    hot_left = _spread_over_tiles(left, hot, keys, "_row", "_column").repartition(tasks, *tile)
-    hot_right = _spread_over_tiles(right, hot, keys, "_column", "_row").repartition(tasks, *tile)
-    hot_pairs = hot_left.hint("merge").join(hot_right, tile).withColumn("tile", F.xxhash64(*tile))
-    return pairs.unionByName(hot_pairs.drop("_row", "_column"))
+    hot_pairs = _merge_join(
+        _spread_over_tiles(left, grids, keys, "_row", "_column"),
+        _spread_over_tiles(right, grids, keys, "_column", "_row"),
+        [*keys, "_row", "_column"],
+        tasks=min(max(load.hot_tiles // _TILES_PER_TASK, 2 * cores), _MOST_TASKS),
+    )
+    others = (lookup(side, grids, keys, "left_anti") for side in (left, right))
+    return _merge_join(*others, keys).unionByName(hot_pairs.drop("_row", "_column"))
+
+
+def _merge_join(
+    left: DataFrame, right: DataFrame, keys: list[str], tasks: int | None = None
+) -> DataFrame:
+    """Join without a broadcast, since an exploded side is far larger than Spark's estimate of it.
+
+    A hash leads the key, which lets the sort compare numbers instead of similar texts.
+    """
+    hashed_key = ["_hash", *keys]
+    sides = [side.withColumn("_hash", F.xxhash64(*keys)) for side in (left, right)]
+    if tasks:
+        sides = [side.repartition(tasks, *hashed_key) for side in sides]
+    return sides[0].hint("merge").join(sides[1], hashed_key).drop("_hash")
 
 
-def _strips(own_rows: str, other_rows: str, tile_side: int) -> Column:
+def _strips(own_rows: str, other_rows: str) -> Column:
     """Into how many strips one side of a key is cut."""
-    return F.expr(f"ceil({own_rows} * least({other_rows}, {tile_side}) / {tile_side**2})")
+    return F.expr(f"ceil({own_rows} * least({other_rows}, {TILE_SIDE}) / {TILE_SIDE**2})")
 
 
 def _spread_over_tiles(

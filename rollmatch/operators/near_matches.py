@@ -33,7 +33,7 @@ def one_edit_apart(left: DataFrame, left_text: str, right: DataFrame, right_text
         under_patterns(left, left_text), under_patterns(right, right_text), ["_pattern"]
     )
     neighbours = pairs.where(F.levenshtein(left_text, right_text, 1) == 1)
-    return neighbours.drop("_pattern", "tile").distinct()
+    return neighbours.drop("_pattern").distinct()
 
 
 def trigram_jaccard(left: str, right: str) -> Column:

@@ -25,30 +25,25 @@ def alias_pairs(nicknames: DataFrame) -> DataFrame:
     )
 
 
-def with_name_basis(
-    pairs: DataFrame,
-    nicknames: DataFrame | None,
-    left: str = "contact_first_name",
-    right: str = "voter_first",
-) -> DataFrame:
-    """Add `basis`, why two first names agree: "equal", "nickname", or "none" if they do not."""
-    first, second = first_name_key(left), first_name_key(right)
-    basis = F.when(first == second, "equal")
+def with_name_basis(pairs: DataFrame, nicknames: DataFrame | None, left: str, right: str) -> DataFrame:
+    """Add `basis`, why two `first_name_key` columns agree: "equal", "nickname" or "none"."""
+    basis = F.when(F.expr(f"{left} = {right}"), "equal")
     if nicknames is None:
         return pairs.withColumn("basis", basis.otherwise("none"))
     aliases = alias_pairs(nicknames).toDF("_name", "_alias")
     return (
-        pairs.join(aliases, [first == F.col("_name"), second == F.col("_alias")], "left")
+        pairs.join(aliases, F.expr(f"{left} = _name AND {right} = _alias"), "left")
         .withColumn("basis", basis.when(F.isnotnull("_name"), "nickname").otherwise("none"))
         .drop("_name", "_alias")
     )
 
 
-def under_agreeing_names(rows: DataFrame, nicknames: DataFrame, column: str) -> DataFrame:
-    """Repeat each row under every first name that agrees with the `first_name_key` in `column`.
+def with_agreeing_names(rows: DataFrame, nicknames: DataFrame | None, key: str) -> DataFrame:
+    """Repeat each row with every first name, as `name`, that agrees with its `first_name_key`.
 
     This turns "the first names agree" into part of an equi-join key.
     """
-    aliases = alias_pairs(nicknames).toDF(column, "_alias")
-    renamed = rows.join(aliases, column).drop(column).withColumnRenamed("_alias", column)
-    return rows.unionByName(renamed)
+    own = rows.dropna(subset=key).withColumn("name", F.col(key))
+    if nicknames is None:
+        return own
+    return own.unionByName(rows.join(alias_pairs(nicknames).toDF(key, "name"), key))

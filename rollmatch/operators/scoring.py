@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from rollmatch.functions.address import clean_street, clean_unit, house_number, street_name
 from rollmatch.functions.rows import agree, flag
-from rollmatch.functions.similarity import may_reach, name_similarity, one_contains_other
+from rollmatch.functions.similarity import is_alike, may_be_alike, one_contains_other
 from rollmatch.operators.columns import uppercase_text
-from rollmatch.operators.nicknames import with_name_basis
+from rollmatch.operators.nicknames import first_name_key, with_name_basis
 from rollmatch.rules import DEFAULT_RULES, LinkRules
 from rollmatch.schemas import PAIR_CONTACT_SOURCES, PAIR_VOTER_SOURCES, SIGNALS
+from rollmatch.sources.tables import spread
 
 # The exact signals, each with the contact and voter column that it compares.
 EXACT_SIGNALS = {
@@ -24,13 +25,15 @@ EXACT_SIGNALS = {
 }
 
 # All that `score_pairs` needs of either side.
-CONTACT_EVIDENCE, VOTER_EVIDENCE = zip(*EXACT_SIGNALS.values())
+_FIRST_NAME_KEYS = ("contact_first_key", "voter_first_key")
+CONTACT_EVIDENCE, VOTER_EVIDENCE = zip(*EXACT_SIGNALS.values(), _FIRST_NAME_KEYS)
 
 
 def standardize_contacts(side: DataFrame) -> DataFrame:
     """Put the contact columns of the pair layout in upper case and add the address parts."""
     return uppercase_text(side, PAIR_CONTACT_SOURCES).withColumns(
         {
+            "contact_first_key": first_name_key("contact_first_name"),
             "contact_house_num": house_number("contact_address1"),
             "contact_street_name": street_name("contact_address1"),
             "contact_street_name_clean": clean_street(street_name("contact_address1")),
@@ -43,6 +46,7 @@ def standardize_voters(side: DataFrame) -> DataFrame:
     """Put the voter columns of the pair layout in upper case and add the clean street and unit."""
     return uppercase_text(side, PAIR_VOTER_SOURCES).withColumns(
         {
+            "voter_first_key": first_name_key("voter_first"),
             "voter_street_name_clean": clean_street("voter_street_name"),
             "voter_apt_num_clean": clean_unit("voter_apt_num"),
         }
@@ -61,9 +65,9 @@ def with_surname_signal(pairs: DataFrame, rules: LinkRules = DEFAULT_RULES) -> D
     rules the threshold out. Only the names of the rest are handed to Python.
     """
     names, threshold = EXACT_SIGNALS["last_name_match"], rules.surname_threshold
-    settled = F.when(one_contains_other(*names), 1).when(may_reach(*names, threshold), None)
+    settled = F.when(one_contains_other(*names), 1).when(may_be_alike(*names, threshold), None)
     open_names = [F.when(F.isnull("_settled"), F.col(name)) for name in names]
-    signal = F.coalesce("_settled", flag(name_similarity(*open_names) >= threshold))
+    signal = F.coalesce("_settled", flag(is_alike(*open_names, threshold)))
     return (
         pairs.withColumn("_settled", settled.otherwise(0))
         .withColumn("fuzzy_last_name_match", signal)
@@ -73,7 +77,7 @@ def with_surname_signal(pairs: DataFrame, rules: LinkRules = DEFAULT_RULES) -> D
 
 def with_nickname_signal(pairs: DataFrame, nicknames: DataFrame | None) -> DataFrame:
     """Add `nickname_match` and its `basis`. Without a table, only equal first names agree."""
-    based = with_name_basis(pairs, nicknames)
+    based = with_name_basis(pairs, nicknames, *_FIRST_NAME_KEYS)
     return based.withColumn("nickname_match", flag(F.col("basis") != "none"))
 
 
@@ -97,7 +101,7 @@ def score_pair_file(
     pairs: DataFrame, nicknames: DataFrame | None, rules: LinkRules = DEFAULT_RULES
 ) -> DataFrame:
     """Standardize and score pairs that come in the layout of a pair file."""
-    return score_pairs(standardize_pairs(pairs), nicknames, rules)
+    return score_pairs(standardize_pairs(spread(pairs)), nicknames, rules)
 
 
 def unit_status() -> Column:

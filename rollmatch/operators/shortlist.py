@@ -1,113 +1,169 @@
-"""Finding the high-scoring pairs of a crowded block without making all of its pairs.
+"""Finding the high-scoring pairs of each block without scoring, or even making, all of its pairs.
+
+Every pair of a block has two points for the block's name. The rest depends on four fields: the
+other name, street, house and unit. The fields that are equal give the points a pair is *sure* of,
+and it can *reach* one more only through a similar other name. The most that any of a contact's
+pairs is sure of is the contact's *floor*, and a pair that cannot reach the floor cannot win.
 
 A block with few rows on either side is simply joined, which costs a constant per row. In a crowded
-block the score itself serves as an index. Every pair there has two points for the block's name,
-and the rest depends on four fields: the other name, street, house and unit. Each row is filed under
-all sixteen subsets of these fields. Two rows that meet under a subset are *sure* of its points, and
-can *reach* one more only through a similar other name. So a contact needs just those subsets whose
-reach is at least the score it is after, and no qualifying pair is ever missed.
+block, each row is filed under all sixteen subsets of the four fields, and a contact meets voters
+only under the subsets that can reach its floor. Neither way misses a qualifying pair.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollmatch.functions.rows import agree, flag, total
-from rollmatch.functions.text import is_filled, null_to_empty
 from rollmatch.operators.blocking import (
     BLOCK,
     LAST_NAME_PASS,
+    Blocks,
     contact_blocks,
+    is_crowded,
     once_per_pair,
     voter_blocks,
 )
-from rollmatch.operators.joins import key_sizes, lookup, tiled_join
-from rollmatch.operators.scoring import CONTACT_EVIDENCE, VOTER_EVIDENCE
+from rollmatch.operators.columns import evaluate_once, under_subsets, union_all
+from rollmatch.operators.joins import join_load, key_sizes, lookup, narrow_to, tiled_join
+from rollmatch.operators.scoring import (
+    EXACT_SIGNALS,
+    score_pairs,
+    standardize_contacts,
+    standardize_voters,
+)
+from rollmatch.operators.sides import Sides, prepare_sides
 from rollmatch.rules import DEFAULT_RULES, LinkRules
+from rollmatch.schemas import SIGNALS
 from rollmatch.sources.scratch import materialize
 
-# A block is crowded if both of its sides have more rows than this.
-CROWD = 64
-
+_CONTACT_COLUMNS, _VOTER_COLUMNS = zip(*EXACT_SIGNALS.values())
 _FIELDS = ("_other_name", "_street", "_house", "_unit")
-_SUB_BLOCK = (*BLOCK, "_subset", *_FIELDS)
+_SUB_BLOCK = (*BLOCK, "subset", *_FIELDS)
 _BLOCK_POINTS = 2
 
+_AddFloor = Callable[[DataFrame], DataFrame]
+
+# Up to this many pairs per row, scoring every pair costs less than working out which ones to score.
+SPARSE_PAIRS_PER_ROW = 4
+
+
+def contending_pairs(
+    blocks: Blocks, nicknames: DataFrame | None, rules: LinkRules = DEFAULT_RULES
+) -> DataFrame:
+    """Scored pairs with all their columns, among which are each contact's top-scoring ones."""
+    if blocks.load.hot_tiles or blocks.load.pairs > SPARSE_PAIRS_PER_ROW * blocks.load.rows:
+        sides = prepare_sides(blocks)
+        return sides.with_details(top_scoring_pairs(sides, nicknames, rules))
+
+    standardized = standardize_contacts(blocks.contacts), standardize_voters(blocks.voters)
+    scored = score_pairs(tiled_join(*standardized, BLOCK, blocks.load), nicknames, rules)
+    # No block is hot here, so the window is bounded. Losing pairs are dropped before its shuffle.
+    by_score = Window.partitionBy("contact_id", *BLOCK).orderBy(F.desc("match_strength"))
+    return scored.withColumn("_rank", F.rank().over(by_score)).where("_rank = 1").drop("_rank")
+
 
-def shortlisted_pairs(
-    contacts: DataFrame,
-    voters: DataFrame,
+def top_scoring_pairs(
+    sides: Sides,
+    nicknames: DataFrame | None,
     rules: LinkRules = DEFAULT_RULES,
-    min_score: int | None = None,
-    crowd: int = CROWD,
+    or_from: int = len(SIGNALS),
 ) -> DataFrame:
-    """Blocked pairs of two standardized sides that include each contact's top-scoring ones.
-
-    With `min_score`, they include all pairs of at least that score instead. Weaker pairs and
-    repeats may be among them. Each pair has a `tile` number, as in `tiled_join`.
-    """
-    left, right = contact_blocks(contacts), voter_blocks(voters)
-    sizes = materialize(key_sizes(left, right, BLOCK), "block-sizes")
-    is_crowded = F.least("left_rows", "right_rows") > crowd
-    pairs = tiled_join(left, right, BLOCK, sizes.where(~is_crowded))
-
-    crowded = sizes.where(is_crowded).select(*BLOCK)
-    if not crowded.isEmpty():
-        members = [
-            materialize(lookup(side, crowded, BLOCK, "left_semi").distinct(), "crowded-rows")
-            for side in (left, right)
-        ]
-        pairs = pairs.unionByName(_search_crowded_blocks(*members, rules, min_score))
-    return once_per_pair(pairs)
-
-
-def _search_crowded_blocks(
-    contacts: DataFrame, voters: DataFrame, rules: LinkRules, min_score: int | None
+    """The scored pairs of evidence rows that have their contact's top score or at least `or_from`."""
+    search = _Search(sides, rules)
+    floors = materialize(search.floors().withColumn("floor", F.least("floor", F.lit(or_from))), "floors")
+    scored = search.pairs_from(lambda rows: lookup(rows, floors, ["contact_id"], "inner"), nicknames)
+    ids = ["contact_id", "contact_row", "voter_row"]
+    kept = materialize(scored.select(*ids, *SIGNALS, "match_strength"), "scored")
+    tops = kept.groupBy("contact_id").agg(F.max("match_strength").alias("_top"))
+    return lookup(kept, tops, ["contact_id"]).where(f"match_strength >= least(_top, {or_from})")
+
+
+def pairs_scoring_from(
+    sides: Sides, nicknames: DataFrame | None, rules: LinkRules, lowest: int
 ) -> DataFrame:
-    filed_contacts = _under_subsets(contacts, CONTACT_EVIDENCE, rules)
-    filed_voters = _under_subsets(voters, VOTER_EVIDENCE, rules)
-
-    # The similarity point needs an other name, and comes with the exact one when that is equal.
-    has_name = F.isnotnull(_field_values(CONTACT_EVIDENCE)[0])
-    exact_points = _BLOCK_POINTS + F.bit_count("_subset")
-    sure = exact_points + flag(has_name & _in_subset(0))
-    reach = exact_points + flag(has_name)
-
-    voter_rows = filed_voters.groupBy(*_SUB_BLOCK).agg(F.count("*").alias("right_rows"))
-    probes = materialize(lookup(filed_contacts, voter_rows, _SUB_BLOCK, "inner"), "probes")
-    if min_score is None:
-        floors = probes.groupBy("contact_id").agg(F.max(sure).alias("_floor"))
-        probes = lookup(probes, floors, ["contact_id"]).where(reach >= F.col("_floor"))
-    else:
-        probes = probes.where(reach >= min_score)
-
-    sizes = probes.groupBy(*_SUB_BLOCK, "right_rows").agg(F.count("*").alias("left_rows"))
-    pairs = tiled_join(
-        probes.drop("_floor", "right_rows"), filed_voters, _SUB_BLOCK, materialize(sizes, "sizes")
-    )
-    # A pair meets under every subset of the fields it agrees on; it is kept under the full one.
-    couples = zip(_field_values(CONTACT_EVIDENCE), _field_values(VOTER_EVIDENCE))
-    agreeing = total(
+    """The scored pairs of evidence rows that have at least the score `lowest`."""
+    return _Search(sides, rules).pairs_from(lambda rows: rows.withColumn("floor", F.lit(lowest)), nicknames)
+
+
+class _Search:
+    """The blocks of two sides: the ordinary ones as they are, and the crowded ones indexed."""
+
+    def __init__(self, sides: Sides, rules: LinkRules):
+        both = contact_blocks(sides.contact_evidence()), voter_blocks(sides.voter_evidence())
+        sizes = materialize(key_sizes(*both, BLOCK), "block-sizes")
+        crowded = sizes.where(is_crowded())
+        self._rules, self._index = rules, None
+        if not crowded.isEmpty():
+            crowded = materialize(crowded, "crowded-blocks")
+            self._index = _SubsetIndex(*(lookup(side, crowded, BLOCK, "left_semi") for side in both), rules)
+            both = [lookup(side, crowded, BLOCK, "left_anti") for side in both]
+        self._contacts, self._voters = both
+        self._load = join_load(sizes.where(~is_crowded()))
+
+    def floors(self) -> DataFrame:
+        """The `floor` of every contact id with a candidate."""
+        met = self._join(self._contacts)
+        if self._index:
+            met = union_all([met, self._index.probes])
+        sure = _points(similar_name=F.expr("getbit(subset, 0) = 1"))
+        return met.groupBy("contact_id").agg(F.max(sure).alias("floor"))
+
+    def pairs_from(self, with_floor: _AddFloor, nicknames: DataFrame | None) -> DataFrame:
+        """Each pair that scores at least the `floor` given to its contact, once, with its score."""
+        pairs = self._join(with_floor(self._contacts)).where(_can_reach_floor())
+        if self._index:
+            pairs = pairs.unionByName(self._index.pairs(with_floor))
+        scored = score_pairs(once_per_pair(pairs), nicknames, self._rules)
+        return evaluate_once(scored, "_reaches", F.expr("match_strength >= floor")).where("_reaches")
+
+    def _join(self, contacts: DataFrame) -> DataFrame:
+        pairs = tiled_join(contacts, self._voters, BLOCK, self._load)
+        return pairs.withColumn("subset", _equal_fields(self._rules))
+
+
+class _SubsetIndex:
+    """The rows of crowded blocks, filed under every subset of the four fields."""
+
+    def __init__(self, contacts: DataFrame, voters: DataFrame, rules: LinkRules):
+        self._rules = rules
+        filed, filed_voters = (
+            under_subsets(side, dict(zip(_FIELDS, _field_values(columns))), rules.missing_agrees)
+            for side, columns in ((contacts, _CONTACT_COLUMNS), (voters, _VOTER_COLUMNS))
+        )
+        self._voters = narrow_to(filed_voters, filed, _SUB_BLOCK)
+        occupied = self._voters.groupBy(*_SUB_BLOCK).agg(F.count("*").alias("right_rows"))
+        self.probes = materialize(lookup(filed, occupied, _SUB_BLOCK, "inner"), "probes")
+
+    def pairs(self, with_floor: _AddFloor) -> DataFrame:
+        """The pairs that can reach their floor, each under the full set of its equal fields."""
+        probes = with_floor(self.probes).where(_can_reach_floor())
+        sizes = probes.groupBy(*_SUB_BLOCK, "right_rows").agg(F.count("*").alias("left_rows"))
+        met = tiled_join(probes.drop("right_rows"), self._voters, _SUB_BLOCK, join_load(sizes))
+        return met.where(F.col("subset") == _equal_fields(self._rules)).drop(*_FIELDS)
+
+
+def _field_values(columns: tuple[str, ...]) -> list[Column]:
+    last_name, first_name, *address = map(F.col, columns)
+    other_name = F.when(F.col("pass_name") == LAST_NAME_PASS.name, first_name).otherwise(last_name)
+    return [other_name, *address]
+
+
+def _equal_fields(rules: LinkRules) -> Column:
+    """The subset of the fields on which a pair agrees, with one bit per field."""
+    couples = zip(_field_values(_CONTACT_COLUMNS), _field_values(_VOTER_COLUMNS))
+    return total(
         F.shiftleft(flag(agree(*couple, rules.missing_agrees)), place)
         for place, couple in enumerate(couples)
     )
-    return pairs.where(F.col("_subset") == agreeing).drop("_subset", *_FIELDS)
-
-
-def _field_values(evidence: tuple[str, ...]) -> list[Column]:
-    last_name, first_name, *address = map(F.col, evidence)
-    other_name = F.when(F.col("pass_name") == LAST_NAME_PASS.name, first_name).otherwise(last_name)
-    return [other_name, *address]
 
 
-def _in_subset(place: int) -> Column:
-    return F.getbit("_subset", F.lit(place)) == 1
+def _points(similar_name: Column) -> Column:
+    """The score of the fields in `subset`, plus the similarity point, which needs an other name."""
+    has_name = F.isnotnull(_field_values(_CONTACT_COLUMNS)[0])
+    return _BLOCK_POINTS + F.bit_count("subset") + flag(has_name & similar_name)
 
 
-def _under_subsets(side: DataFrame, evidence: tuple[str, ...], rules: LinkRules) -> DataFrame:
-    """One row per row and subset of the fields, with the fields outside the subset blanked."""
-    filed = side.withColumn("_subset", F.expr(f"explode(sequence(0, {2 ** len(_FIELDS) - 1}))"))
-    for place, (field, value) in enumerate(zip(_FIELDS, _field_values(evidence))):
-        filed = filed.withColumn(field, null_to_empty(F.when(_in_subset(place), value)))
-        if not rules.missing_agrees:
-            filed = filed.where(~_in_subset(place) | is_filled(value))
-    return filed
+def _can_reach_floor() -> Column:
+    return _points(similar_name=F.lit(True)) >= F.col("floor")

@@ -5,22 +5,23 @@ from pyspark.sql import functions as F
 
 from rollmatch.operators.blocking import (
     BLOCK,
+    Blocks,
     block_sizes,
-    blocked_pairs,
     contact_blocks,
     contact_side,
-    once_per_pair,
     voter_blocks,
     voter_side,
 )
-from rollmatch.operators.candidate_counts import WAYS, candidate_counts, distinct_versions
+from rollmatch.operators.candidate_counts import WAYS, candidate_counts
 from rollmatch.operators.columns import in_counties, union_all, unknown_contacts
-from rollmatch.operators.joins import having_key, lookup
+from rollmatch.operators.joins import having_key, lookup, tiled_join
 from rollmatch.operators.labelling import label_matches
-from rollmatch.operators.scoring import CONTACT_EVIDENCE, VOTER_EVIDENCE, score_pair_file, score_pairs
-from rollmatch.operators.selection import best_per_tile, primary_pairs
-from rollmatch.operators.shortlist import shortlisted_pairs
-from rollmatch.plans.linking import all_matches, as_unknown, primary_matches, standardized_sides
+from rollmatch.operators.pattern_counts import pattern_counts
+from rollmatch.operators.scoring import score_pair_file
+from rollmatch.operators.selection import primary_pairs
+from rollmatch.operators.shortlist import contending_pairs
+from rollmatch.operators.sides import prepare_sides
+from rollmatch.plans.linking import link_blocks, primary_matches, unknown_blocks
 from rollmatch.rules import DEFAULT_RULES, LinkRules
 from rollmatch.schemas import SIGNALS
 from rollmatch.sources.scratch import materialize
@@ -62,19 +63,25 @@ def _confirmed_contacts(contacts: DataFrame, voters: DataFrame, rules: LinkRules
     return materialize(having_key(known, served, ["contact_boe_id"]), "confirmed-contacts")
 
 
+def links_by_pass(links: DataFrame, contacts: DataFrame, voters: DataFrame) -> DataFrame:
+    """The distinct links of `contact_id` and `sboeid` that blocking two sides finds, and in which `WAYS`."""
+    linked_voters = having_key(voters, links, ["sboeid"])
+    their_blocks = materialize(voter_blocks(linked_voters).select("sboeid", *BLOCK).distinct(), "blocks")
+    return (
+        having_key(tiled_join(links, their_blocks, ["sboeid"]), contact_blocks(contacts), ["contact_id", *BLOCK])
+        .groupBy("contact_id", "sboeid")
+        .agg(*(F.expr(f"max(int(pass_name = '{way}')) AS {way}") for way in WAYS[:2]))
+        .withColumns({"both": F.least(*WAYS[:2]), "either": F.lit(1)})
+    )
+
+
 def blocking_recall(contacts: DataFrame, voters: DataFrame, rules: LinkRules = DEFAULT_RULES) -> DataFrame:
     """For each way of blocking: the noted links it finds, and the candidates it takes to do so."""
     confirmed = _confirmed_contacts(contacts, voters, rules)
     left, right = contact_side(confirmed), voter_side(voters, rules.counties)
     links = confirmed.selectExpr("contact_id", "contact_boe_id AS sboeid").distinct()
 
-    sought = links.join(contact_blocks(left).select("contact_id", *BLOCK).distinct(), "contact_id")
-    found = (
-        having_key(sought, voter_blocks(right), ["sboeid", *BLOCK])
-        .groupBy("contact_id", "sboeid")
-        .agg(*(F.expr(f"max(int(pass_name = '{way}')) AS {way}") for way in WAYS[:2]))
-        .withColumns({"both": F.least(*WAYS[:2]), "either": F.lit(1)})
-    )
+    found = links_by_pass(links, left, right)
     tallies = [
         links.select(F.explode(F.lit(list(WAYS))).alias("rule_name"), F.lit(1).alias("true_links")),
         candidate_counts(left, right).unpivot([], list(WAYS), "rule_name", "candidate_count"),
@@ -128,10 +135,10 @@ def nickname_gain(
     contacts: DataFrame, voters: DataFrame, nicknames: DataFrame, rules: LinkRules = DEFAULT_RULES
 ) -> DataFrame:
     """How many contacts move from one match type to another once nicknames are used."""
-    pairs = shortlisted_pairs(*standardized_sides(contacts, voters, rules), rules)
+    blocks = unknown_blocks(contacts, voters, rules)
 
     def outcome(table: DataFrame | None, suffix: str) -> DataFrame:
-        primary = primary_pairs(best_per_tile(score_pairs(pairs, table, rules)))
+        primary = primary_pairs(contending_pairs(blocks, table, rules))
         compared = (f"{name} AS {name}_{suffix}" for name in ("match_type", "match_strength", "voter_boe_id"))
         return label_matches(primary, rules).selectExpr("contact_id", *compared)
 
@@ -153,7 +160,7 @@ def backtest(
     """Link the contacts with a confirmed id as if it were unknown; per label, how often it is found."""
     confirmed = _confirmed_contacts(contacts, voters, rules)
     truth = confirmed.selectExpr("contact_id", "upper(contact_boe_id) AS voter_boe_id", "true AS is_right")
-    matches = all_matches(as_unknown(confirmed), voters, nicknames, rules)
+    matches = link_blocks(Blocks(confirmed, voters, rules.counties), nicknames, rules)
     judged = lookup(matches, truth.distinct(), ["contact_id", "voter_boe_id"])
     return (
         union_all([judged, confirmed.select("contact_id")])
@@ -177,30 +184,13 @@ def backtest(
 def signal_patterns(
     contacts: DataFrame, voters: DataFrame, nicknames: DataFrame, rules: LinkRules = DEFAULT_RULES
 ) -> DataFrame:
-    """How often each combination of the seven signals occurs among all candidates, and wins.
-
-    Pairs are tallied per contact in the task that makes them. The voter id stays in the tally only
-    where an id has several versions, because only those can repeat a scored pair.
-    """
-    left, right = standardized_sides(contacts, voters, rules)
-    left = distinct_versions(left.select("contact_id", "block_zip", *CONTACT_EVIDENCE), ["contact_id"])
-    right = distinct_versions(
-        right.selectExpr("nvl(voter_boe_id, '') AS voter", "block_zip", *VOTER_EVIDENCE),
-        ["voter", "block_zip"],
-    )
-    pairs = once_per_pair(blocked_pairs(left, right.withColumnRenamed("is_sole", "voter_is_sole")))
-    pattern = [*SIGNALS, "match_strength"]
-    tallies = materialize(
-        score_pairs(pairs, nicknames, rules)
-        .withColumn("repeatable", F.expr("if(is_sole AND voter_is_sole, NULL, voter)"))
-        .groupBy("contact_id", *pattern)
-        .agg(F.expr("count(DISTINCT repeatable) + count_if(repeatable IS NULL) AS pairs")),
-        "pattern-tallies",
-    )
+    """How often each combination of the seven signals occurs among all candidates, and wins."""
+    counts = pattern_counts(prepare_sides(unknown_blocks(contacts, voters, rules)), nicknames, rules)
+    tallies = materialize(counts.withColumn("match_strength", F.expr(" + ".join(SIGNALS))), "tallies")
     tops = tallies.groupBy("contact_id").agg(F.max("match_strength").alias("top_strength"))
     return (
         lookup(tallies, tops, ["contact_id"])
-        .groupBy(pattern)
+        .groupBy(*SIGNALS, "match_strength")
         .agg(
             F.sum("pairs").alias("pair_count"),
             F.count("*").alias("contact_count"),

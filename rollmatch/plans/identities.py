@@ -18,9 +18,9 @@ from rollmatch.operators.columns import evaluate_once, union_all, where_filled
 from rollmatch.operators.graph import edges_within_groups, with_component
 from rollmatch.operators.joins import having_key, lookup
 from rollmatch.operators.ordering import first_per_key
-from rollmatch.operators.scoring import CONTACT_EVIDENCE, VOTER_EVIDENCE, score_pairs
-from rollmatch.operators.shortlist import shortlisted_pairs
-from rollmatch.plans.linking import all_matches, standardized_sides
+from rollmatch.operators.shortlist import pairs_scoring_from
+from rollmatch.operators.sides import prepare_sides
+from rollmatch.plans.linking import all_matches, unknown_blocks
 from rollmatch.plans.registry import standardized
 from rollmatch.rules import DEFAULT_RULES, PERFECT_MATCH, LinkRules
 from rollmatch.schemas import CONTACT_COLUMNS, CONTACT_TEXT_COLUMNS
@@ -186,18 +186,12 @@ def one_to_one(
 
     `is_fallback` marks contacts that lost their best voter to another contact.
     """
-    left, right = standardized_sides(contacts, voters, rules)
-    pairs = shortlisted_pairs(
-        left.select("contact_id", "block_zip", *CONTACT_EVIDENCE),
-        right.select("voter_boe_id", "block_zip", *VOTER_EVIDENCE).dropna(subset="voter_boe_id"),
-        rules,
-        min_score=rules.strong_score,
-    )
-    scored = evaluate_once(score_pairs(pairs, nicknames, rules), "score", F.col("match_strength"))
+    sides = prepare_sides(unknown_blocks(contacts, voters, rules))
     offers = materialize(
-        scored.where(F.col("score") >= rules.strong_score)
+        pairs_scoring_from(sides, nicknames, rules, rules.strong_score)
+        .dropna(subset="voter_boe_id")
         .groupBy("contact_id", "voter_boe_id")
-        .agg(F.max("score").alias("match_strength")),
+        .agg(F.max("match_strength").alias("match_strength")),
         "offers",
     )
     best = offers.groupBy("contact_id").agg(F.max("match_strength").alias("best_strength"))

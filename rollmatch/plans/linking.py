@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollmatch.operators.blocking import blocked_pairs, contact_side, voter_side
+from rollmatch.operators.blocking import Blocks
 from rollmatch.operators.columns import in_counties, unknown_contacts
 from rollmatch.operators.labelling import label_matches
-from rollmatch.operators.scoring import score_pairs, standardize_contacts, standardize_voters
-from rollmatch.operators.selection import best_pairs, best_per_tile, primary_pairs, quality_order
-from rollmatch.operators.shortlist import shortlisted_pairs
+from rollmatch.operators.selection import best_pairs, primary_pairs, quality_order
+from rollmatch.operators.shortlist import contending_pairs
 from rollmatch.plans.contacts import split_contacts
 from rollmatch.plans.registry import load_registry
 from rollmatch.plans.runs import JobResult, StagedRun, report
@@ -19,34 +18,22 @@ from rollmatch.sources.scratch import materialize
 from rollmatch.sources.tables import read_parquet, write_parquet
 
 
+def unknown_blocks(contacts: DataFrame, voters: DataFrame, rules: LinkRules = DEFAULT_RULES) -> Blocks:
+    """The blocks of a linking run: contacts without a voter id, and the served counties' voters."""
+    return Blocks(unknown_contacts(contacts), voters, rules.counties)
+
+
 def candidate_pairs(
     contacts: DataFrame, voters: DataFrame, rules: LinkRules = DEFAULT_RULES
 ) -> DataFrame:
     """The pair file of the unknown contacts: one row per pair and blocking pass that finds it."""
-    pairs = blocked_pairs(contact_side(unknown_contacts(contacts)), voter_side(voters, rules.counties))
-    return pairs.select(*PAIR_COLUMNS)
-
-
-def standardized_sides(
-    contacts: DataFrame, voters: DataFrame, rules: LinkRules = DEFAULT_RULES
-) -> tuple[DataFrame, DataFrame]:
-    """The unknown contacts and the served counties' voters, ready to be paired and scored."""
-    return (
-        standardize_contacts(contact_side(unknown_contacts(contacts))),
-        standardize_voters(voter_side(voters, rules.counties)),
-    )
-
+    return unknown_blocks(contacts, voters, rules).pairs().select(*PAIR_COLUMNS)
 
-def as_unknown(contacts: DataFrame) -> DataFrame:
-    """Contacts with their noted voter ids hidden, so that linking takes them all."""
-    return contacts.withColumn("contact_boe_id", F.lit(None).cast("string"))
 
-
-def _contending_pairs(
-    contacts: DataFrame, voters: DataFrame, nicknames: DataFrame | None, rules: LinkRules
-) -> DataFrame:
-    pairs = shortlisted_pairs(*standardized_sides(contacts, voters, rules), rules)
-    return best_per_tile(score_pairs(pairs, nicknames, rules))
+def link_blocks(blocks: Blocks, nicknames: DataFrame | None, rules: LinkRules = DEFAULT_RULES) -> DataFrame:
+    """The rows of `all_matches` for any contacts, known or not, that have been put into blocks."""
+    best = best_pairs(contending_pairs(blocks, nicknames, rules))
+    return label_matches(best, rules).select(*MATCH_COLUMNS, "best_rows")
 
 
 def all_matches(
@@ -60,8 +47,7 @@ def all_matches(
     The columns are `MATCH_COLUMNS` and `best_rows`, the contact's number of rows. A contact without
     any candidate has no row; `plans.recovery.explain_unmatched` lists those.
     """
-    best = best_pairs(_contending_pairs(contacts, voters, nicknames, rules))
-    return label_matches(best, rules).select(*MATCH_COLUMNS, "best_rows")
+    return link_blocks(unknown_blocks(contacts, voters, rules), nicknames, rules)
 
 
 def primary_matches(
@@ -71,7 +57,8 @@ def primary_matches(
     rules: LinkRules = DEFAULT_RULES,
 ) -> DataFrame:
     """One row per linked contact: the row of `all_matches` with `is_duplicate` 0."""
-    primary = primary_pairs(_contending_pairs(contacts, voters, nicknames, rules))
+    blocks = unknown_blocks(contacts, voters, rules)
+    primary = primary_pairs(contending_pairs(blocks, nicknames, rules))
     return label_matches(primary, rules).select(*MATCH_COLUMNS, "best_rows")
 
 
@@ -112,12 +99,17 @@ def link_files(
     voters = read_parquet(spark, registry, TABLE_SCHEMAS["voters"])
     people = read_csv(spark, contacts).dropna(subset="contact_id")
     aliases = read_parquet(spark, nicknames, TABLE_SCHEMAS["nicknames"]) if nicknames else None
-    figures = _input_counts(people, voters, rules)
+    blocks = unknown_blocks(people, voters, rules)
     if save_pairs:
-        pairs = write_parquet(candidate_pairs(people, voters, rules), f"{target}/candidate_pairs")
-        figures["candidate_pairs"] = pairs.count()
-    matches = store_matches(all_matches(people, voters, aliases, rules), target)
-    return report("link_files", matches, **figures, best_rows=matches.count())
+        write_parquet(blocks.pairs().select(*PAIR_COLUMNS), f"{target}/candidate_pairs")
+    matches = store_matches(link_blocks(blocks, aliases, rules), target)
+    return report(
+        "link_files",
+        matches,
+        **_input_counts(people, voters, rules),
+        candidate_pairs=blocks.load.pairs,
+        best_rows=matches.count(),
+    )
 
 
 def link_raw_sources(

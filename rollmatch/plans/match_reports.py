@@ -7,6 +7,7 @@ from rollmatch.functions.text import fold, name_key, upper_or_null
 from rollmatch.operators.columns import known_contacts
 from rollmatch.operators.joins import having_key, lookup, tiled_join
 from rollmatch.operators.labelling import is_ambiguous
+from rollmatch.operators.nicknames import first_name_key
 from rollmatch.operators.ordering import top_per_key
 from rollmatch.operators.scoring import with_nickname_signal, with_surname_signal
 from rollmatch.rules import CONFIDENT_MATCHES, DEFAULT_RULES, LinkRules
@@ -95,16 +96,16 @@ def verify_noted_ids(
 ) -> DataFrame:
     """A `verdict` on every noted voter id: does it exist, fit the name, and is it still active?"""
     claim = ["contact_id", "contact_boe_id"]
-    spelling = ["voter_key", "contact_first_name", "contact_last_name"]
+    spelling = ["voter_key", "contact_first_key", "contact_last_name"]
     noted = known_contacts(contacts).select(
         *claim,
         fold("contact_boe_id").alias("voter_key"),
-        upper_or_null("contact_first_name").alias("contact_first_name"),
+        first_name_key("contact_first_name").alias("contact_first_key"),
         upper_or_null("contact_last_name").alias("contact_last_name"),
     )
     registered = voters.select(
         fold("sboeid").alias("voter_key"),
-        upper_or_null("firstname").alias("voter_first"),
+        first_name_key("firstname").alias("voter_first_key"),
         upper_or_null("lastname").alias("voter_last"),
         F.equal_null("status", F.lit("P")).alias("is_purged"),
     )

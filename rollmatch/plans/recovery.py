@@ -6,14 +6,21 @@ from pyspark.sql import functions as F
 from rollmatch.functions.address import clean_street, house_number, in_area, street_name, zip_key
 from rollmatch.functions.text import ColumnOrName, before_comma, empty_to_null, name_key, squeeze
 from rollmatch.operators.blocking import contact_side, voter_side
-from rollmatch.operators.columns import evaluate_once, unknown_contacts, where_filled
-from rollmatch.operators.joins import lookup, tiled_join
+from rollmatch.operators.columns import union_all, unknown_contacts, where_filled
+from rollmatch.operators.joins import lookup, narrow_to, tiled_join
 from rollmatch.operators.near_matches import one_edit_apart, similar_texts
-from rollmatch.operators.nicknames import first_name_key, under_agreeing_names
-from rollmatch.operators.scoring import CONTACT_EVIDENCE, VOTER_EVIDENCE, score_pairs
-from rollmatch.plans.linking import standardized_sides
+from rollmatch.operators.nicknames import first_name_key, with_agreeing_names
+from rollmatch.operators.related_names import with_alike_surnames
+from rollmatch.operators.scoring import (
+    CONTACT_EVIDENCE,
+    VOTER_EVIDENCE,
+    score_pairs,
+    standardize_contacts,
+    standardize_voters,
+)
 from rollmatch.rules import DEFAULT_RULES, LinkRules
 from rollmatch.sources.scratch import materialize
+from rollmatch.sources.tables import spread
 
 RECORD_SIMILARITY = 0.7
 
@@ -23,26 +30,40 @@ def link_by_address(
 ) -> DataFrame:
     """Voters in an unknown contact's building whose first name agrees or whose surname is alike.
 
-    Surname similarity cannot be indexed, so the distinct people of a building are compared with
-    each other; a crowded building is cut into tiles, and rejected pairs are never shuffled.
+    Each contact looks its building's voters up by the names that are related to its own, so the
+    people of a crowded building are never paired with each other wholesale.
     """
     building = ["zip", "house", "street"]
 
-    def residents(side: DataFrame, person: str, evidence: tuple[str, ...], zip_code: str):
-        _, _, street, house, _ = evidence
-        keys = (f"{column} AS {key}" for column, key in zip((zip_code, house, street), building))
-        return where_filled(materialize(side.selectExpr(person, *evidence, *keys).distinct(), "residents"), building)
+    def residents(side: DataFrame, columns: list[str], *address: str) -> DataFrame:
+        keys = (f"{column} AS {key}" for column, key in zip(address, building))
+        return where_filled(materialize(side.selectExpr(*columns, *keys).distinct(), "side"), building)
 
-    left, right = standardized_sides(contacts, voters, rules)
-    pairs = tiled_join(
-        residents(left, "contact_id", CONTACT_EVIDENCE, "contact_zip5"),
-        residents(right, "sboeid", VOTER_EVIDENCE, "voter_zip"),
-        building,
+    left = residents(
+        standardize_contacts(contact_side(unknown_contacts(spread(contacts)))),
+        ["contact_id", *CONTACT_EVIDENCE],
+        "contact_zip5",
+        "contact_house_num",
+        "contact_street_name_clean",
     )
-    scored = score_pairs(pairs, nicknames, rules)
+    houses = left.selectExpr("zip AS voter_zip", "house AS voter_house_number")
+    registry = standardize_voters(voter_side(voters, rules.counties))
+    right = residents(
+        narrow_to(registry, houses, houses.columns),
+        ["sboeid", *VOTER_EVIDENCE],
+        "voter_zip",
+        "voter_house_number",
+        "voter_street_name_clean",
+    )
+    sought = union_all(
+        [
+            with_agreeing_names(left, nicknames, "contact_first_key").withColumn("kind", F.lit("first")),
+            with_alike_surnames(left, right, building, rules).withColumn("kind", F.lit("last")),
+        ]
+    )
+    named = right.selectExpr("*", "stack(2, 'first', voter_first_key, 'last', voter_last) AS (kind, name)")
     return (
-        evaluate_once(scored, "is_alike", F.greatest("nickname_match", "fuzzy_last_name_match") == 1)
-        .where("is_alike")
+        score_pairs(tiled_join(sought, named, [*building, "kind", "name"]), nicknames, rules)
         .groupBy("contact_id", "sboeid")
         .agg(
             F.max("match_strength").alias("match_strength"),
@@ -55,9 +76,9 @@ def _with_agreeing_first_names(
     contacts: DataFrame, voters: DataFrame, nicknames: DataFrame, keys: list[str]
 ) -> DataFrame:
     """Join two narrow sides on `keys` and on a `first_name` that is equal or a nickname."""
-    keys = [*keys, "first_name"]
-    left, right = (materialize(side.distinct(), "keyed").dropna(subset=keys) for side in (contacts, voters))
-    return tiled_join(under_agreeing_names(left, nicknames, "first_name"), right, keys)
+    left, right = (materialize(side.distinct(), "side").dropna(subset=keys) for side in (contacts, voters))
+    sought = with_agreeing_names(left, nicknames, "first_name")
+    return tiled_join(sought, right.withColumnRenamed("first_name", "name"), [*keys, "name"])
 
 
 def link_by_previous_name(contacts: DataFrame, voters: DataFrame, nicknames: DataFrame) -> DataFrame:

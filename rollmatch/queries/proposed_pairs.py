@@ -20,7 +20,8 @@ def surname_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nickname_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each pair's first names are equal, or one is a nickname of the other."""
-    compared = scoring.with_nickname_signal(*read_tables(spark, data_dir, *PAIR_TABLES))
+    pairs, nicknames = read_tables(spark, data_dir, *PAIR_TABLES)
+    compared = scoring.with_nickname_signal(scoring.standardize_pairs(pairs), nicknames)
     return compared.select("pair_id", "nickname_match", "basis")
 
 

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from rollmatch.schemas import TABLE_SCHEMAS
 from rollmatch.sources.folders import finish_publishing, publish
 
+# Tables of this size are worth spreading, and too small for Spark's own file splits to do it.
+_SPREAD_BYTES = range(2 * 2**20, 2**30)
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the input table `name` lies in a data folder."""
@@ -26,6 +29,21 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a mid-sized table in few files, ahead of costly per-row work.
+
+    A Parquet row group is read by one task, however many cores are idle. Larger tables are left
+    as they are.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size in _SPREAD_BYTES and 0 < 2 * len(rows.inputFiles()) <= cores:
+        return rows.repartition(cores)
+    return rows
+
+
 def read_parquet(
     spark: SparkSession, path: str, schema: StructType | str | None = None
 ) -> DataFrame:

@@ -3,21 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollmatch.operators.blocking import contact_side, voter_side
-from rollmatch.operators.columns import union_all, unknown_contacts
+from rollmatch.operators.columns import union_all
 from rollmatch.operators.joins import having_key
 from rollmatch.operators.labelling import label_matches
-from rollmatch.operators.scoring import (
-    score_pair_file,
-    score_pairs,
-    standardize_contacts,
-    standardize_voters,
-)
-from rollmatch.operators.selection import best_per_tile, primary_pairs
-from rollmatch.operators.shortlist import shortlisted_pairs
+from rollmatch.operators.scoring import score_pair_file
+from rollmatch.operators.selection import primary_pairs
+from rollmatch.operators.shortlist import contending_pairs
+from rollmatch.plans.linking import unknown_blocks
 from rollmatch.rules import DEFAULT_RULES, LinkRules
 from rollmatch.schemas import MATCH_SUMMARY_COLUMNS, SCORED_COLUMNS, SIGNALS
-from rollmatch.sources.scratch import materialize
 from rollmatch.streaming.runner import StreamingJob, StreamTarget
 from rollmatch.streaming.tables import BatchLog, KeyedTable
 
@@ -36,20 +30,17 @@ def link_arriving_contacts(
     compete with each other whenever they arrive.
     """
     spark = contacts.sparkSession
-    registry = materialize(standardize_voters(voter_side(voters, rules.counties)), "registry")
     contenders = BatchLog(spark, f"{target.path}/contenders")
     matches = KeyedTable(spark, f"{target.path}/matches", ["contact_id"])
 
     def store(arrivals: DataFrame, batch_id: int) -> None:
-        pairs = shortlisted_pairs(arrivals, registry, rules)
-        best = best_per_tile(score_pairs(pairs, nicknames, rules)).select(*SCORED_COLUMNS)
-        fresh = contenders.append(best, batch_id)
+        scored = contending_pairs(unknown_blocks(arrivals, voters, rules), nicknames, rules)
+        fresh = contenders.append(scored.select(*SCORED_COLUMNS), batch_id)
         rivals = having_key(contenders.read(), fresh, ["contact_id"])
         decided = label_matches(primary_pairs(rivals), rules)
         matches.upsert(decided.select(*MATCH_SUMMARY_COLUMNS), batch_id)
 
-    unknown = standardize_contacts(contact_side(unknown_contacts(contacts)))
-    return StreamingJob([target.update("matches", unknown, store)], matches.read)
+    return StreamingJob([target.update("matches", contacts, store)], matches.read)
 
 
 def track_leading_pairs(
