@@ -11,6 +11,9 @@ from rollmatch.sources.scratch import materialize
 # A key that yields more than the square of this many pairs is cut into tiles of about that size.
 TILE_SIDE = 512
 
+# A join is sparse up to this many pairs per row.
+SPARSE_PAIRS_PER_ROW = 4
+
 # The most 8-byte key hashes that are ever broadcast.
 BROADCAST_KEYS = 4_000_000
 
@@ -72,6 +75,11 @@ class JoinLoad:
     hot_tiles: int
     hot_keys: DataFrame
 
+    @property
+    def is_sparse(self) -> bool:
+        """Whether making all pairs costs less than working out which of them are needed."""
+        return not self.hot_tiles and self.pairs <= SPARSE_PAIRS_PER_ROW * self.rows
+
 
 def join_load(sizes: DataFrame) -> JoinLoad:
     """Sum `key_sizes` up."""
@@ -94,10 +102,13 @@ def tiled_join(
 
     Adaptive execution weighs a join's input, so it cannot see that a few thousand rows per side
     become millions of pairs. Here both sides are counted first, unless their `load` is given, and
-    the pairs of each hot key are cut into tiles that spread over the cluster.
+    the pairs of each hot key are cut into tiles that spread over the cluster. `left` should be the
+    smaller side.
     """
     keys = list(keys)
-    load = load or join_load(key_sizes(left, right, keys))
+    if load is None:
+        right = narrow_to(right, left, keys)
+        load = join_load(key_sizes(left, right, keys))
     if not load.hot_tiles:
         return _merge_join(left, right, keys)
 

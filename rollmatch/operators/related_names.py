@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from rollmatch.functions.similarity import is_alike, may_be_alike
 from rollmatch.operators.joins import tiled_join
+from rollmatch.operators.nicknames import with_agreeing_names
 from rollmatch.rules import DEFAULT_RULES, LinkRules
 from rollmatch.sources.scratch import materialize
 
@@ -25,9 +26,19 @@ def alike_surnames(
     return materialize(plausible.where(is_alike(*names, rules.surname_threshold)), "alike-surnames")
 
 
-def with_alike_surnames(
-    contacts: DataFrame, voters: DataFrame, group: Sequence[str], rules: LinkRules = DEFAULT_RULES
+def pairs_with_related_names(
+    contacts: DataFrame,
+    voters: DataFrame,
+    group: Sequence[str],
+    nicknames: DataFrame | None,
+    rules: LinkRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Repeat each contact with every voter surname of its group, as `name`, that is alike to its own."""
+    """The pairs of a group whose first names agree or whose surnames are alike; twice if both."""
     alike = alike_surnames(contacts, voters, group, rules).withColumnRenamed("voter_last", "name")
-    return tiled_join(contacts, alike, [*group, "contact_last_name"])
+    by_surname = tiled_join(contacts, alike, [*group, "contact_last_name"])
+    by_first_name = with_agreeing_names(contacts, nicknames, "contact_first_key")
+    sought = by_surname.selectExpr("*", "'last' AS kind").unionByName(
+        by_first_name.selectExpr("*", "'first' AS kind")
+    )
+    names = "stack(2, 'last', voter_last, 'first', voter_first_key) AS (kind, name)"
+    return tiled_join(materialize(sought, "sought"), voters.selectExpr("*", names), [*group, "kind", "name"])

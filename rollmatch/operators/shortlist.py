@@ -45,15 +45,12 @@ _BLOCK_POINTS = 2
 
 _AddFloor = Callable[[DataFrame], DataFrame]
 
-# Up to this many pairs per row, scoring every pair costs less than working out which ones to score.
-SPARSE_PAIRS_PER_ROW = 4
-
 
 def contending_pairs(
     blocks: Blocks, nicknames: DataFrame | None, rules: LinkRules = DEFAULT_RULES
 ) -> DataFrame:
     """Scored pairs with all their columns, among which are each contact's top-scoring ones."""
-    if blocks.load.hot_tiles or blocks.load.pairs > SPARSE_PAIRS_PER_ROW * blocks.load.rows:
+    if not blocks.load.is_sparse:
         sides = prepare_sides(blocks)
         return sides.with_details(top_scoring_pairs(sides, nicknames, rules))
 

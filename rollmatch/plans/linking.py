@@ -12,10 +12,10 @@ from rollmatch.plans.contacts import split_contacts
 from rollmatch.plans.registry import load_registry
 from rollmatch.plans.runs import JobResult, StagedRun, report
 from rollmatch.rules import DEFAULT_RULES, LinkRules
-from rollmatch.schemas import MATCH_COLUMNS, PAIR_COLUMNS, TABLE_SCHEMAS
+from rollmatch.schemas import MATCH_COLUMNS, PAIR_COLUMNS
 from rollmatch.sources.csv_files import read_csv, write_csv
 from rollmatch.sources.scratch import materialize
-from rollmatch.sources.tables import read_parquet, write_parquet
+from rollmatch.sources.tables import read_input, read_nicknames, read_parquet, write_parquet
 
 
 def unknown_blocks(contacts: DataFrame, voters: DataFrame, rules: LinkRules = DEFAULT_RULES) -> Blocks:
@@ -96,9 +96,9 @@ def link_files(
     With `save_pairs`, every candidate pair is also kept in `<target>/candidate_pairs`. Their number
     grows with the square of a block's size, and the matches are found without them.
     """
-    voters = read_parquet(spark, registry, TABLE_SCHEMAS["voters"])
+    voters = read_input(spark, registry, "voters")
     people = read_csv(spark, contacts).dropna(subset="contact_id")
-    aliases = read_parquet(spark, nicknames, TABLE_SCHEMAS["nicknames"]) if nicknames else None
+    aliases = read_nicknames(spark, nicknames)
     blocks = unknown_blocks(people, voters, rules)
     if save_pairs:
         write_parquet(blocks.pairs().select(*PAIR_COLUMNS), f"{target}/candidate_pairs")
@@ -130,7 +130,7 @@ def link_raw_sources(
         return load_registry(spark, voter_files, target, rules.counties)
 
     def split() -> JobResult:
-        pages = read_parquet(spark, contact_pages, TABLE_SCHEMAS["contact_pages"])
+        pages = read_input(spark, contact_pages, "contact_pages")
         result = split_contacts(pages, target, max_records=None)
         write_parquet(result.rows.where(F.isnull("contact_id")), f"{target}/quarantine/records")
         return result

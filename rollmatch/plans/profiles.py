@@ -21,7 +21,7 @@ from rollmatch.operators.labelling import party_label
 from rollmatch.operators.ordering import with_total_before
 from rollmatch.rules import DEFAULT_RULES, LinkRules
 from rollmatch.sources.scratch import materialize
-from rollmatch.sources.tables import small_table
+from rollmatch.sources.tables import small_table, spread
 
 QUANTILE_PERCENTS = (25, 50, 75, 90, 95, 99)
 
@@ -62,7 +62,7 @@ def enrollment_by_county(voters: DataFrame) -> DataFrame:
 
 def column_profile(table: DataFrame) -> DataFrame:
     """Gaps, variety and the dominant value of every column of an all-text table, in one scan."""
-    frequencies = table.unpivot([], table.columns, "column_name", "value").groupBy("column_name", "value").count()
+    frequencies = spread(table).unpivot([], table.columns, "column_name", "value").groupBy("column_name", "value").count()
     no_rows = [(name, None, 0) for name in table.columns]
     every_column = small_table(table.sparkSession, no_rows, "column_name string, value string, count bigint")
 

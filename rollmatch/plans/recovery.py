@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from rollmatch.functions.address import clean_street, house_number, in_area, street_name, zip_key
 from rollmatch.functions.text import ColumnOrName, before_comma, empty_to_null, name_key, squeeze
 from rollmatch.operators.blocking import contact_side, voter_side
-from rollmatch.operators.columns import union_all, unknown_contacts, where_filled
-from rollmatch.operators.joins import lookup, narrow_to, tiled_join
+from rollmatch.operators.columns import evaluate_once, unknown_contacts, where_filled
+from rollmatch.operators.joins import join_load, key_sizes, lookup, narrow_to, tiled_join
 from rollmatch.operators.near_matches import one_edit_apart, similar_texts
 from rollmatch.operators.nicknames import first_name_key, with_agreeing_names
-from rollmatch.operators.related_names import with_alike_surnames
+from rollmatch.operators.related_names import pairs_with_related_names
 from rollmatch.operators.scoring import (
     CONTACT_EVIDENCE,
     VOTER_EVIDENCE,
@@ -24,46 +24,43 @@ from rollmatch.sources.tables import spread
 
 RECORD_SIMILARITY = 0.7
 
+_BUILDING = ("zip", "house", "street")
+
 
 def link_by_address(
     contacts: DataFrame, voters: DataFrame, nicknames: DataFrame, rules: LinkRules = DEFAULT_RULES
 ) -> DataFrame:
     """Voters in an unknown contact's building whose first name agrees or whose surname is alike.
 
-    Each contact looks its building's voters up by the names that are related to its own, so the
-    people of a crowded building are never paired with each other wholesale.
+    Where buildings are crowded, each contact looks voters up by the names that are related to its
+    own, instead of being paired with everyone who lives there.
     """
-    building = ["zip", "house", "street"]
 
-    def residents(side: DataFrame, columns: list[str], *address: str) -> DataFrame:
-        keys = (f"{column} AS {key}" for column, key in zip(address, building))
-        return where_filled(materialize(side.selectExpr(*columns, *keys).distinct(), "side"), building)
+    def residents(side: DataFrame, columns: list[str], address: str) -> DataFrame:
+        keys = (f"{column} AS {key}" for column, key in zip(address.split(), _BUILDING))
+        rows = materialize(side.selectExpr(*columns, *keys).distinct(), "residents")
+        return where_filled(rows, _BUILDING)
 
     left = residents(
         standardize_contacts(contact_side(unknown_contacts(spread(contacts)))),
         ["contact_id", *CONTACT_EVIDENCE],
-        "contact_zip5",
-        "contact_house_num",
-        "contact_street_name_clean",
+        "contact_zip5 contact_house_num contact_street_name_clean",
     )
     houses = left.selectExpr("zip AS voter_zip", "house AS voter_house_number")
-    registry = standardize_voters(voter_side(voters, rules.counties))
     right = residents(
-        narrow_to(registry, houses, houses.columns),
+        narrow_to(standardize_voters(voter_side(voters, rules.counties)), houses, houses.columns),
         ["sboeid", *VOTER_EVIDENCE],
-        "voter_zip",
-        "voter_house_number",
-        "voter_street_name_clean",
-    )
-    sought = union_all(
-        [
-            with_agreeing_names(left, nicknames, "contact_first_key").withColumn("kind", F.lit("first")),
-            with_alike_surnames(left, right, building, rules).withColumn("kind", F.lit("last")),
-        ]
+        "voter_zip voter_house_number voter_street_name_clean",
     )
-    named = right.selectExpr("*", "stack(2, 'first', voter_first_key, 'last', voter_last) AS (kind, name)")
+    load = join_load(key_sizes(left, right, _BUILDING))
+    if load.is_sparse:
+        pairs = tiled_join(left, right, _BUILDING, load)
+    else:
+        pairs = pairs_with_related_names(left, right, _BUILDING, nicknames, rules)
+    is_related = F.expr("nickname_match + fuzzy_last_name_match > 0")
     return (
-        score_pairs(tiled_join(sought, named, [*building, "kind", "name"]), nicknames, rules)
+        evaluate_once(score_pairs(pairs, nicknames, rules), "is_related", is_related)
+        .where("is_related")
         .groupBy("contact_id", "sboeid")
         .agg(
             F.max("match_strength").alias("match_strength"),
@@ -75,8 +72,12 @@ def link_by_address(
 def _with_agreeing_first_names(
     contacts: DataFrame, voters: DataFrame, nicknames: DataFrame, keys: list[str]
 ) -> DataFrame:
-    """Join two narrow sides on `keys` and on a `first_name` that is equal or a nickname."""
-    left, right = (materialize(side.distinct(), "side").dropna(subset=keys) for side in (contacts, voters))
+    """Join two narrow sides on `keys` and on a `first_name` that is equal or a nickname.
+
+    The first two keys should be the cheap ones; they weed out voters before the rest is computed.
+    """
+    left = materialize(contacts.distinct(), "side").dropna(subset=keys)
+    right = materialize(narrow_to(voters, left, keys[:2]).distinct(), "side")
     sought = with_agreeing_names(left, nicknames, "first_name")
     return tiled_join(sought, right.withColumnRenamed("first_name", "name"), [*keys, "name"])
 
@@ -145,7 +146,7 @@ def explain_unmatched(
         kinds = f"'last', {last}, block_zip, 'first', {first}, block_zip, 'full', {last}, {first}"
         return side.selectExpr("*", f"stack(3, {kinds}) AS ({', '.join(key)})")
 
-    everyone = voter_side(voters, counties=None)
+    everyone = voter_side(spread(voters), counties=None)
     registered = (
         traces(everyone, "voter_last", "voter_first")
         .dropna(subset=key)
@@ -205,7 +206,7 @@ def similar_records(
     contact_text = text("contact_first_name", "contact_last_name", "contact_address1")
     voter_text = text("firstname", "lastname", "raddnumber", "rstreetname")
     left = unknown_contacts(contacts).select("contact_id", contact_text.alias("contact_text"))
-    right = voters.select("sboeid", voter_text.alias("voter_text"))
+    right = spread(voters).select("sboeid", voter_text.alias("voter_text"))
     left, right = (materialize(side.distinct(), "texts") for side in (left, right))
 
     alike = similar_texts(left.select("contact_text"), right.select("voter_text"), threshold)

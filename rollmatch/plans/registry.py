@@ -18,7 +18,7 @@ from rollmatch.schemas import REGISTRY_COLUMNS
 from rollmatch.sources import voter_file
 from rollmatch.sources.csv_files import write_csv
 from rollmatch.sources.scratch import materialize
-from rollmatch.sources.tables import read_parquet, write_parquet
+from rollmatch.sources.tables import read_parquet, spread, write_parquet
 
 # Of a voter's delivered lines, the greatest by these columns is the current one.
 LINE_VERSION = ("issued_at", "line_id")
@@ -61,7 +61,7 @@ def clean_lines(lines: DataFrame, target: str) -> JobResult:
 
     The clean file has the raw format, quoted only where needed. Returns the quarantined lines.
     """
-    split = voter_file.split_fields(lines)
+    split = voter_file.split_fields(spread(lines))
     columns = ["line_id", "file_name", "line_no", "field_count", "line_text"]
     rejected = write_parquet(
         voter_file.invalid_lines(split).select(columns), f"{target}/quarantine/lines"
@@ -83,7 +83,7 @@ def restrict_registry(
 
 def standardized(voters: DataFrame) -> DataFrame:
     """Each registry row reduced to its id, county and the cleaned values that linking compares."""
-    return voters.select(
+    return spread(voters).select(
         "sboeid",
         empty_to_null("countycode").alias("countycode"),
         upper_or_null("firstname").alias("voter_first"),
@@ -122,15 +122,16 @@ def store_current_records(voters: DataFrame, location: str) -> DataFrame:
     )
 
 
-def with_delivery(registry: DataFrame, lines: DataFrame) -> DataFrame:
-    """The registry after each delivered voter's latest line has replaced its stored rows."""
-    return upsert(registry, voter_file.delivered_records(lines), "sboeid", LINE_VERSION)
+def with_delivery(registry: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The registry after each delivered voter's latest record has replaced its stored rows."""
+    return upsert(registry, delivered, "sboeid", LINE_VERSION)
 
 
 def merge_delivery(lines: DataFrame, location: str, quarantine: str) -> JobResult:
     """Upsert raw delivered lines into the registry at `location`. Safe to stop and to repeat."""
     write_parquet(voter_file.undeliverable_lines(lines), f"{quarantine}/lines")
-    merged = write_parquet(with_delivery(read_parquet(lines.sparkSession, location), lines), location)
+    stored = read_parquet(lines.sparkSession, location)
+    merged = write_parquet(with_delivery(stored, voter_file.delivered_records(lines)), location)
     return report("merge_delivery", merged, **count_origins(merged))
 
 

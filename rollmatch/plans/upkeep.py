@@ -11,10 +11,10 @@ from rollmatch.plans.linking import all_matches
 from rollmatch.plans.registry import with_delivery
 from rollmatch.plans.runs import JobResult, StagedRun, report
 from rollmatch.rules import CONFIDENT_MATCHES, DEFAULT_RULES, LinkRules
-from rollmatch.schemas import MATCH_COLUMNS, TABLE_SCHEMAS
+from rollmatch.schemas import MATCH_COLUMNS
 from rollmatch.sources.csv_files import write_csv
 from rollmatch.sources.scratch import materialize
-from rollmatch.sources.tables import read_parquet, write_parquet
+from rollmatch.sources.tables import read_input, read_nicknames, read_parquet, write_parquet
 from rollmatch.sources.voter_file import delivered_records
 
 # What a contact's primary match comes down to.
@@ -94,16 +94,16 @@ def relink(
     stored = read_parquet(spark, location)
 
     def link_again() -> JobResult:
-        people = read_parquet(spark, contacts, TABLE_SCHEMAS["contacts"])
+        people = read_input(spark, contacts, "contacts")
         before = read_parquet(spark, registry)
-        delivery = read_parquet(spark, lines, TABLE_SCHEMAS["voter_file_lines"])
-        aliases = read_parquet(spark, nicknames, TABLE_SCHEMAS["nicknames"]) if nicknames else None
+        delivery = read_input(spark, lines, "voter_file_lines")
+        aliases = read_nicknames(spark, nicknames)
 
         arrived = materialize(delivered_records(delivery), "delivered")
         moved = union_all([arrived, having_key(before, arrived, ["sboeid"])])
         ids = write_parquet(contacts_near(people, moved, rules), f"{target}/relinked/contacts")
         affected = lookup(people, ids, ["contact_id"], "left_semi")
-        fresh = all_matches(affected, with_delivery(before, delivery), aliases, rules)
+        fresh = all_matches(affected, with_delivery(before, arrived), aliases, rules)
         fresh = write_parquet(fresh.select(*MATCH_COLUMNS), f"{target}/relinked/matches")
         stale = lookup(stored, ids, ["contact_id"], "left_semi")
         changes = write_parquet(changed_matches(stale, fresh), f"{target}/changes")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollmatch.sources.folders import finish_publishing, publish
 
 # Standard quoting: a quote inside a value is doubled, and a backslash is an ordinary character.
-_QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
+QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 ID_TYPES = {"row_index": "bigint", "pair_id": "bigint", "contact_id": "bigint"}
 
@@ -24,25 +24,20 @@ def write_csv(rows: DataFrame, path: str, header: bool = True, encoding: str = "
         lineSep="\n",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-        **_QUOTING,
+        **QUOTING,
     )
     publish(rows.sparkSession, path, writer.csv)
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    types: Mapping[str, str] = ID_TYPES,
-    line_end: str | None = None,
-) -> DataFrame:
-    """CSV files with a header. Columns are text unless named in `types`; nothing is inferred.
+def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] = ID_TYPES) -> DataFrame:
+    """CSV files with one header. Columns are text unless named in `types`; nothing is inferred.
 
-    Empty values become null. Values may span lines, so each file is read by one task. The line end
-    is detected unless it is given.
+    Empty values become null. Values may span lines, so each file is read by one task.
     """
     finish_publishing(spark, path)
-    rows = spark.read.csv(
-        str(path), header=True, multiLine=True, enforceSchema=False, lineSep=line_end, **_QUOTING
-    )
-    typed = {name: F.col(name).cast(kind) for name, kind in types.items() if name in rows.columns}
-    return rows.withColumns(typed)
+    reader = spark.read.options(header=True, multiLine=True, **QUOTING)
+    schema = reader.csv(str(path)).schema
+    # Spark can check each file's header, unless it had to name a blank column, such as a row index.
+    has_blank_name = any(name == f"_c{place}" for place, name in enumerate(schema.names))
+    rows = reader.csv(str(path), schema, enforceSchema=has_blank_name)
+    return rows.withColumns({name: F.col(name).cast(types[name]) for name in schema.names if name in types})

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rollmatch.functions.json_values import array_under, first_label, integer_or_null, list_length
 from rollmatch.operators.columns import evaluate_once
 from rollmatch.schemas import text_schema
+from rollmatch.sources.tables import spread
 
 PAGE_SIZE = 100
 
@@ -70,7 +71,7 @@ def parse_pages(pages: DataFrame, dialect: Dialect) -> DataFrame:
     A page is good if its body is a complete JSON object with an array of records. The HTTP status
     is ignored, since services also send errors with status 200.
     """
-    parsed = evaluate_once(pages, "records", array_under("response_body", dialect.records_key))
+    parsed = evaluate_once(spread(pages), "records", array_under("response_body", dialect.records_key))
     return parsed.withColumn("record_count", F.array_size("records"))
 
 

@@ -19,9 +19,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet table at `path`, under the declared schema of the input table `name`."""
+    return read_parquet(spark, path, TABLE_SCHEMAS[name])
+
+
+def read_nicknames(spark: SparkSession, path: str | None) -> DataFrame | None:
+    """The nickname table at `path`, if one is given."""
+    return read_input(spark, path, "nicknames") if path else None
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table of a data folder, under its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """One input table of a data folder."""
+    return read_input(spark, table_path(data_dir, name), name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -53,7 +53,11 @@ def track_leading_pairs(
     """
     leaders = KeyedTable(pairs.sparkSession, f"{target.path}/leaders", ["contact_id"])
     proposal = ["contact_id", "match_strength", "voter_boe_id"]
-    scored = score_pair_file(pairs, nicknames, rules).select(*proposal, "pair_id", "proposed_at")
+    scored = (
+        score_pair_file(pairs.withColumn("id_as_given", F.col("voter_boe_id")), nicknames, rules)
+        .withColumn("voter_boe_id", F.col("id_as_given"))
+        .select(*proposal, "pair_id", "proposed_at")
+    )
     new_voters = scored.select(proposal).dropDuplicates().selectExpr("contact_id", "match_strength AS new_at")
 
     leader = F.struct("pair_id", "voter_boe_id", "proposed_at", "match_strength")
