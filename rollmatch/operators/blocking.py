@@ -13,6 +13,7 @@ from rollmatch.operators.columns import in_counties
 from rollmatch.operators.joins import JoinLoad, join_load, key_sizes, narrow_to, tiled_join
 from rollmatch.rules import SERVICE_COUNTIES
 from rollmatch.schemas import PAIR_CONTACT_SOURCES, PAIR_VOTER_SOURCES
+from rollmatch.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,7 @@ BLOCK = ("pass_name", "block_name", "block_zip")
 
 # A block is crowded if both of its sides have more rows than this.
 CROWD = 128
+CROWDED_SHARE = 0.5
 
 _PREPARATIONS = {
     "contact_first_name": upper_or_null,
@@ -68,9 +70,9 @@ def voter_side(voters: DataFrame, counties: Iterable[str] | None = SERVICE_COUNT
 
 
 def _in_blocks(side: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    names = F.create_map(*(part for name in columns for part in (F.lit(name), columns[name])))
-    blocks = side.select("*", F.explode(names).alias("pass_name", "block_name"))
-    return blocks.where(F.isnotnull("block_name"))
+    names = ", ".join(f"'{name}', `{column}`" for name, column in columns.items())
+    blocks = side.selectExpr("*", f"stack({len(columns)}, {names}) AS (pass_name, block_name)")
+    return blocks.where("block_name IS NOT NULL")
 
 
 def contact_blocks(side: DataFrame, passes: Sequence[BlockingPass] = NAME_PASSES) -> DataFrame:
@@ -93,26 +95,32 @@ def block_sizes(contacts: DataFrame, voters: DataFrame) -> DataFrame:
     )
 
 
-def is_crowded() -> Column:
-    """Whether a row of `key_sizes` has so many rows on both sides that its pairs are best avoided."""
-    return F.least("left_rows", "right_rows") > CROWD
+def crowded_blocks(sizes: DataFrame) -> DataFrame | None:
+    """The keys of the crowded ones among the blocks' `key_sizes`, stored.
+
+    None unless they yield most of the pairs, since joining them then at most doubles the work.
+    """
+    is_crowded = F.least("left_rows", "right_rows") > CROWD
+    pairs = F.col("left_rows").cast("double") * F.col("right_rows")
+    if not sizes.agg(F.sum(F.when(is_crowded, pairs)) > F.sum(pairs) * CROWDED_SHARE).first()[0]:
+        return None
+    return materialize(sizes.where(is_crowded).select(*BLOCK), "crowded-blocks")
+
+
+def block(contacts: DataFrame, voters: DataFrame, passes: Sequence[BlockingPass]) -> DataFrame:
+    """Pair two sides in any passes: one row per pair and pass that finds it."""
+    return tiled_join(contact_blocks(contacts, passes), voter_blocks(voters, passes), BLOCK)
 
 
 class Blocks:
-    """The given contacts and the voters of `counties`, each row under the blocks it falls into.
+    """The given contacts and the voters of `counties`, each under its blocks of the name passes.
 
     If the contacts are few, voters who share no block with any of them are left out right away.
     """
 
-    def __init__(
-        self,
-        contacts: DataFrame,
-        voters: DataFrame,
-        counties: Iterable[str] = SERVICE_COUNTIES,
-        passes: Sequence[BlockingPass] = NAME_PASSES,
-    ):
-        self.contacts = contact_blocks(contact_side(contacts), passes)
-        registry = voter_blocks(voter_side(voters, counties).drop("countycode"), passes)
+    def __init__(self, contacts: DataFrame, voters: DataFrame, counties: Iterable[str] = SERVICE_COUNTIES):
+        self.contacts = contact_blocks(contact_side(contacts))
+        registry = voter_blocks(voter_side(voters, counties).drop("countycode"))
         self.voters = narrow_to(registry, self.contacts, BLOCK)
 
     @cached_property

@@ -13,15 +13,14 @@ from rollmatch.operators.blocking import (
     BLOCK,
     LAST_NAME_PASS,
     contact_blocks,
-    is_crowded,
+    crowded_blocks,
     once_per_pair,
     voter_blocks,
 )
 from rollmatch.operators.candidate_counts import distinct_versions
 from rollmatch.operators.columns import under_subsets, union_all
 from rollmatch.operators.joins import key_sizes, lookup, tiled_join
-from rollmatch.operators.nicknames import with_agreeing_names
-from rollmatch.operators.related_names import alike_surnames
+from rollmatch.operators.related_names import CONTACT_NAME, VOTER_NAME, related_full_names
 from rollmatch.operators.scoring import EXACT_SIGNALS, score_pairs
 from rollmatch.operators.sides import Sides
 from rollmatch.rules import DEFAULT_RULES, LinkRules
@@ -29,8 +28,6 @@ from rollmatch.schemas import SIGNALS
 from rollmatch.sources.scratch import materialize
 
 _NAME_SIGNALS, _ADDRESS_SIGNALS = SIGNALS[:4], SIGNALS[4:]
-_CONTACT_NAME = ("contact_last_name", "contact_first_name")
-_VOTER_NAME = ("voter_last", "voter_first")
 
 
 def pattern_counts(
@@ -47,8 +44,8 @@ def pattern_counts(
     contacts, voters = contact_blocks(contacts), voter_blocks(voters)
 
     soles = [side.where("is_sole") for side in (contacts, voters)]
-    crowded = materialize(key_sizes(*soles, BLOCK).where(is_crowded()).select(*BLOCK), "crowded")
-    if crowded.isEmpty():
+    crowded = crowded_blocks(key_sizes(*soles, BLOCK))
+    if crowded is None:
         return _tally(tiled_join(contacts, _mark_voters(voters), BLOCK), nicknames, rules)
 
     marks = crowded.withColumn("in_crowd", F.lit(True))
@@ -101,9 +98,9 @@ def _count_crowds(
 
     in_last_pass = flag(F.col("pass_name") == LAST_NAME_PASS.name)
     unrelated = dict(zip(_NAME_SIGNALS, (in_last_pass, in_last_pass, 1 - in_last_pass, 1 - in_last_pass)))
-    relatives = _related_full_names(contacts, voters, nicknames, rules)
+    relatives = _name_signals(contacts, voters, nicknames, rules)
     related = materialize(
-        voters_met(lookup(contacts, relatives, [*BLOCK, *_CONTACT_NAME], "inner"), _VOTER_NAME), "related"
+        voters_met(lookup(contacts, relatives, [*BLOCK, *CONTACT_NAME], "inner"), VOTER_NAME), "related"
     )
     at_least = [
         voters_met(contacts, ()).withColumns(unrelated),
@@ -123,23 +120,14 @@ def _count_crowds(
     )
 
 
-def _related_full_names(
+def _name_signals(
     contacts: DataFrame, voters: DataFrame, nicknames: DataFrame | None, rules: LinkRules
 ) -> DataFrame:
     """Per block, the couples of full names whose other names earn a point, with their name signals."""
-    typed = contacts.select(*BLOCK, *_CONTACT_NAME, "contact_first_key").distinct()
-    registered = voters.select(*BLOCK, *_VOTER_NAME, "voter_first_key").distinct()
-    by_surname = F.col("pass_name") == LAST_NAME_PASS.name
-
-    agreeing = with_agreeing_names(typed.where(by_surname), nicknames, "contact_first_key").join(
-        registered.withColumnRenamed("voter_first_key", "name"), [*BLOCK, "name"]
-    )
-    alike = alike_surnames(typed.where(~by_surname), registered.where(~by_surname), BLOCK, rules)
-    alike = alike.selectExpr("*", "block_name AS contact_first_name", "block_name AS voter_first")
-    similar = union_all([agreeing, alike]).selectExpr(
+    similar = related_full_names(contacts, voters, BLOCK, nicknames, rules).selectExpr(
         *BLOCK,
-        *_CONTACT_NAME,
-        *_VOTER_NAME,
+        *CONTACT_NAME,
+        *VOTER_NAME,
         "int(contact_last_name = voter_last) AS last_name_match",
         "1 AS fuzzy_last_name_match",
         "int(contact_first_name = voter_first) AS first_name_match",
@@ -147,13 +135,13 @@ def _related_full_names(
     )
     if not rules.missing_agrees:
         return similar
-    both_missing = typed.where("contact_last_name IS NULL OR contact_first_name IS NULL").selectExpr(
+    both_missing = contacts.where("contact_last_name IS NULL OR contact_first_name IS NULL").selectExpr(
         *BLOCK,
-        *_CONTACT_NAME,
-        *_CONTACT_NAME,
+        *CONTACT_NAME,
+        *CONTACT_NAME,
         "1",
         "int(contact_last_name IS NOT NULL)",
         "1",
         "int(contact_first_name IS NOT NULL)",
     )
-    return similar.union(both_missing)
+    return similar.union(both_missing.toDF(*similar.columns).distinct())

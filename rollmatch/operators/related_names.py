@@ -3,13 +3,18 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollmatch.functions.similarity import is_alike, may_be_alike
+from rollmatch.operators.blocking import LAST_NAME_PASS
 from rollmatch.operators.joins import tiled_join
 from rollmatch.operators.nicknames import with_agreeing_names
 from rollmatch.rules import DEFAULT_RULES, LinkRules
 from rollmatch.sources.scratch import materialize
 
+CONTACT_NAME = ("contact_last_name", "contact_first_name")
+VOTER_NAME = ("voter_last", "voter_first")
+
 
 def alike_surnames(
     contacts: DataFrame, voters: DataFrame, group: Sequence[str], rules: LinkRules = DEFAULT_RULES
@@ -21,11 +26,35 @@ def alike_surnames(
     and most couples are rejected inside the join.
     """
     names = "contact_last_name", "voter_last"
-    spellings = (side.select(*group, name).dropna().distinct() for side, name in zip((contacts, voters), names))
-    plausible = tiled_join(*spellings, group).where(may_be_alike(*names, rules.surname_threshold))
+    typed = contacts.select(*group, "contact_last_name").dropna().distinct()
+    registered = voters.select(*group, "voter_last").dropna().distinct()
+    plausible = tiled_join(typed, registered, group).where(may_be_alike(*names, rules.surname_threshold))
     return materialize(plausible.where(is_alike(*names, rules.surname_threshold)), "alike-surnames")
 
 
+def related_full_names(
+    contacts: DataFrame,
+    voters: DataFrame,
+    group: Sequence[str],
+    nicknames: DataFrame | None,
+    rules: LinkRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Per group within a block, the couples of full names whose other names are equal or related.
+
+    The other name is the first name in a last-name block, and the last name in a first-name block.
+    """
+    typed = contacts.select(*group, *CONTACT_NAME, "contact_first_key").distinct()
+    registered = voters.selectExpr(*group, *VOTER_NAME, "voter_first_key AS name").distinct()
+    registered = materialize(registered, "names")
+    by_surname = F.col("pass_name") == LAST_NAME_PASS.name
+
+    sought = with_agreeing_names(typed.where(by_surname), nicknames, "contact_first_key")
+    agreeing = sought.join(registered, [*group, "name"]).drop("contact_first_key", "name")
+    alike = alike_surnames(typed.where(~by_surname), registered.where(~by_surname), group, rules)
+    alike = alike.selectExpr("*", "block_name AS contact_first_name", "block_name AS voter_first")
+    return materialize(agreeing.unionByName(alike), "related-names")
+
+
 def pairs_with_related_names(
     contacts: DataFrame,
     voters: DataFrame,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rollmatch.functions.address import clean_street, clean_unit, house_number, street_name
 from rollmatch.functions.rows import agree, flag
 from rollmatch.functions.similarity import is_alike, may_be_alike, one_contains_other
-from rollmatch.operators.columns import uppercase_text
+from rollmatch.operators.columns import evaluate_once, uppercase_text
 from rollmatch.operators.nicknames import first_name_key, with_name_basis
 from rollmatch.rules import DEFAULT_RULES, LinkRules
 from rollmatch.schemas import PAIR_CONTACT_SOURCES, PAIR_VOTER_SOURCES, SIGNALS
@@ -58,21 +58,27 @@ def standardize_pairs(pairs: DataFrame) -> DataFrame:
     return standardize_voters(standardize_contacts(pairs))
 
 
+def _with_surname_outlook(pairs: DataFrame, rules: LinkRules) -> DataFrame:
+    """Add `_alike`: 1 or 0 where the JVM can settle the surname signal, and null where it cannot."""
+    names = EXACT_SIGNALS["last_name_match"]
+    undecided = may_be_alike(*names, rules.surname_threshold)
+    outlook = F.when(one_contains_other(*names), 1).when(undecided, None).otherwise(0)
+    return evaluate_once(pairs, "_alike", outlook)
+
+
+def _settle_surnames(pairs: DataFrame, rules: LinkRules) -> DataFrame:
+    open_names = [F.when(F.isnull("_alike"), F.col(name)) for name in EXACT_SIGNALS["last_name_match"]]
+    signal = F.coalesce("_alike", flag(is_alike(*open_names, rules.surname_threshold)))
+    return evaluate_once(pairs, "fuzzy_last_name_match", signal).drop("_alike")
+
+
 def with_surname_signal(pairs: DataFrame, rules: LinkRules = DEFAULT_RULES) -> DataFrame:
     """Add `fuzzy_last_name_match` to pairs with standardized surnames.
 
     Most pairs are settled in the JVM, because one name contains the other or their edit distance
     rules the threshold out. Only the names of the rest are handed to Python.
     """
-    names, threshold = EXACT_SIGNALS["last_name_match"], rules.surname_threshold
-    settled = F.when(one_contains_other(*names), 1).when(may_be_alike(*names, threshold), None)
-    open_names = [F.when(F.isnull("_settled"), F.col(name)) for name in names]
-    signal = F.coalesce("_settled", flag(is_alike(*open_names, threshold)))
-    return (
-        pairs.withColumn("_settled", settled.otherwise(0))
-        .withColumn("fuzzy_last_name_match", signal)
-        .drop("_settled")
-    )
+    return _settle_surnames(_with_surname_outlook(pairs, rules), rules)
 
 
 def with_nickname_signal(pairs: DataFrame, nicknames: DataFrame | None) -> DataFrame:
@@ -82,19 +88,24 @@ def with_nickname_signal(pairs: DataFrame, nicknames: DataFrame | None) -> DataF
 
 
 def score_pairs(
-    pairs: DataFrame, nicknames: DataFrame | None, rules: LinkRules = DEFAULT_RULES
+    pairs: DataFrame,
+    nicknames: DataFrame | None,
+    rules: LinkRules = DEFAULT_RULES,
+    at_least: Column | None = None,
 ) -> DataFrame:
-    """Add the seven signals and their sum, `match_strength`, to standardized pairs."""
-    exact = {
-        signal: flag(agree(*columns, rules.missing_agrees))
-        for signal, columns in EXACT_SIGNALS.items()
-    }
-    return (
-        with_nickname_signal(with_surname_signal(pairs, rules), nicknames)
-        .drop("basis")
-        .withColumns(exact)
-        .withColumn("match_strength", F.expr(" + ".join(SIGNALS)))
-    )
+    """Add the seven signals and their sum, `match_strength`, to standardized pairs.
+
+    With `at_least`, only the pairs that score so much are kept, and the hopeless ones are dropped
+    before the Python step.
+    """
+    exact = {name: flag(agree(*columns, rules.missing_agrees)) for name, columns in EXACT_SIGNALS.items()}
+    compared = with_nickname_signal(pairs, nicknames).drop("basis").withColumns(exact)
+    compared = _with_surname_outlook(compared, rules)
+    if at_least is not None:
+        best_case = F.expr(" + ".join([*exact, "nickname_match", "nvl(_alike, 1)"]))
+        compared = compared.where(best_case >= at_least)
+    scored = _settle_surnames(compared, rules).withColumn("match_strength", F.expr(" + ".join(SIGNALS)))
+    return scored if at_least is None else scored.where(F.col("match_strength") >= at_least)
 
 
 def score_pair_file(

@@ -1,50 +1,41 @@
-"""Finding the high-scoring pairs of each block without scoring, or even making, all of its pairs.
+"""Finding each contact's high-scoring pairs without scoring, or even making, all pairs of a block.
 
-Every pair of a block has two points for the block's name. The rest depends on four fields: the
-other name, street, house and unit. The fields that are equal give the points a pair is *sure* of,
-and it can *reach* one more only through a similar other name. The most that any of a contact's
-pairs is sure of is the contact's *floor*, and a pair that cannot reach the floor cannot win.
+The most that any of a contact's pairs is sure to score is the contact's *floor*, and a pair that
+cannot reach the floor cannot win. The measured size of the blocks decides how far that is used:
 
-A block with few rows on either side is simply joined, which costs a constant per row. In a crowded
-block, each row is filed under all sixteen subsets of the four fields, and a contact meets voters
-only under the subsets that can reach its floor. Neither way misses a qualifying pair.
-"""
+* If the blocks are sparse, all pairs are scored; there are only a few per row.
+* Otherwise a cheap first join finds the floors, and the second drops pairs that cannot reach them.
+* A crowded block is never joined. Its pairs are looked up in a `SubsetIndex`.
 
-from collections.abc import Callable
+All three ways give the same result.
+"""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollmatch.functions.rows import agree, flag, total
 from rollmatch.operators.blocking import (
     BLOCK,
-    LAST_NAME_PASS,
     Blocks,
     contact_blocks,
-    is_crowded,
+    crowded_blocks,
     once_per_pair,
     voter_blocks,
 )
-from rollmatch.operators.columns import evaluate_once, under_subsets, union_all
-from rollmatch.operators.joins import join_load, key_sizes, lookup, narrow_to, tiled_join
-from rollmatch.operators.scoring import (
-    EXACT_SIGNALS,
-    score_pairs,
-    standardize_contacts,
-    standardize_voters,
-)
+from rollmatch.operators.columns import union_all
+from rollmatch.operators.joins import join_load, key_sizes, lookup, tiled_join
+from rollmatch.operators.scoring import score_pairs, standardize_contacts, standardize_voters
 from rollmatch.operators.sides import Sides, prepare_sides
+from rollmatch.operators.subset_index import (
+    AddFloor,
+    SubsetIndex,
+    equal_fields,
+    reachable_points,
+    sure_points,
+)
 from rollmatch.rules import DEFAULT_RULES, LinkRules
 from rollmatch.schemas import SIGNALS
 from rollmatch.sources.scratch import materialize
 
-_CONTACT_COLUMNS, _VOTER_COLUMNS = zip(*EXACT_SIGNALS.values())
-_FIELDS = ("_other_name", "_street", "_house", "_unit")
-_SUB_BLOCK = (*BLOCK, "subset", *_FIELDS)
-_BLOCK_POINTS = 2
-
-_AddFloor = Callable[[DataFrame], DataFrame]
-
 
 def contending_pairs(
     blocks: Blocks, nicknames: DataFrame | None, rules: LinkRules = DEFAULT_RULES
@@ -62,15 +53,12 @@ def contending_pairs(
 
 
 def top_scoring_pairs(
-    sides: Sides,
-    nicknames: DataFrame | None,
-    rules: LinkRules = DEFAULT_RULES,
-    or_from: int = len(SIGNALS),
+    sides: Sides, nicknames: DataFrame | None, rules: LinkRules = DEFAULT_RULES, or_from: int = len(SIGNALS)
 ) -> DataFrame:
     """The scored pairs of evidence rows that have their contact's top score or at least `or_from`."""
-    search = _Search(sides, rules)
-    floors = materialize(search.floors().withColumn("floor", F.least("floor", F.lit(or_from))), "floors")
-    scored = search.pairs_from(lambda rows: lookup(rows, floors, ["contact_id"], "inner"), nicknames)
+    search = _Search(sides, nicknames, rules)
+    floors = materialize(search.floors(highest=or_from), "floors")
+    scored = search.pairs(lambda rows: lookup(rows, floors, ["contact_id"], "inner"), or_from)
     ids = ["contact_id", "contact_row", "voter_row"]
     kept = materialize(scored.select(*ids, *SIGNALS, "match_strength"), "scored")
     tops = kept.groupBy("contact_id").agg(F.max("match_strength").alias("_top"))
@@ -78,89 +66,40 @@ def top_scoring_pairs(
 
 
 def pairs_scoring_from(
-    sides: Sides, nicknames: DataFrame | None, rules: LinkRules, lowest: int
+    sides: Sides, lowest: int, nicknames: DataFrame | None, rules: LinkRules = DEFAULT_RULES
 ) -> DataFrame:
     """The scored pairs of evidence rows that have at least the score `lowest`."""
-    return _Search(sides, rules).pairs_from(lambda rows: rows.withColumn("floor", F.lit(lowest)), nicknames)
+    search = _Search(sides, nicknames, rules)
+    return search.pairs(lambda rows: rows.withColumn("floor", F.lit(lowest)), lowest)
 
 
 class _Search:
     """The blocks of two sides: the ordinary ones as they are, and the crowded ones indexed."""
 
-    def __init__(self, sides: Sides, rules: LinkRules):
+    def __init__(self, sides: Sides, nicknames: DataFrame | None, rules: LinkRules):
         both = contact_blocks(sides.contact_evidence()), voter_blocks(sides.voter_evidence())
         sizes = materialize(key_sizes(*both, BLOCK), "block-sizes")
-        crowded = sizes.where(is_crowded())
-        self._rules, self._index = rules, None
-        if not crowded.isEmpty():
-            crowded = materialize(crowded, "crowded-blocks")
-            self._index = _SubsetIndex(*(lookup(side, crowded, BLOCK, "left_semi") for side in both), rules)
-            both = [lookup(side, crowded, BLOCK, "left_anti") for side in both]
+        self._nicknames, self._rules, self._index = nicknames, rules, None
+        if (crowded := crowded_blocks(sizes)) is not None:
+            self._index = SubsetIndex(*(lookup(side, crowded, BLOCK, "left_semi") for side in both), rules)
+            *both, sizes = (lookup(rows, crowded, BLOCK, "left_anti") for rows in (*both, sizes))
         self._contacts, self._voters = both
-        self._load = join_load(sizes.where(~is_crowded()))
+        self._load = join_load(sizes)
 
-    def floors(self) -> DataFrame:
-        """The `floor` of every contact id with a candidate."""
+    def floors(self, highest: int) -> DataFrame:
+        """The `floor` of every contact id with a candidate, but no more than `highest`."""
         met = self._join(self._contacts)
         if self._index:
             met = union_all([met, self._index.probes])
-        sure = _points(similar_name=F.expr("getbit(subset, 0) = 1"))
-        return met.groupBy("contact_id").agg(F.max(sure).alias("floor"))
+        return met.groupBy("contact_id").agg(F.least(F.max(sure_points()), F.lit(highest)).alias("floor"))
 
-    def pairs_from(self, with_floor: _AddFloor, nicknames: DataFrame | None) -> DataFrame:
-        """Each pair that scores at least the `floor` given to its contact, once, with its score."""
-        pairs = self._join(with_floor(self._contacts)).where(_can_reach_floor())
+    def pairs(self, with_floor: AddFloor, highest_floor: int) -> DataFrame:
+        """The pairs that score at least the floor given to their contact, once each, scored."""
+        pairs = self._join(with_floor(self._contacts)).where(reachable_points() >= F.col("floor"))
         if self._index:
-            pairs = pairs.unionByName(self._index.pairs(with_floor))
-        scored = score_pairs(once_per_pair(pairs), nicknames, self._rules)
-        return evaluate_once(scored, "_reaches", F.expr("match_strength >= floor")).where("_reaches")
+            pairs = pairs.unionByName(self._index.pairs(with_floor, highest_floor, self._nicknames))
+        return score_pairs(once_per_pair(pairs), self._nicknames, self._rules, at_least=F.col("floor"))
 
     def _join(self, contacts: DataFrame) -> DataFrame:
         pairs = tiled_join(contacts, self._voters, BLOCK, self._load)
-        return pairs.withColumn("subset", _equal_fields(self._rules))
-
-
-class _SubsetIndex:
-    """The rows of crowded blocks, filed under every subset of the four fields."""
-
-    def __init__(self, contacts: DataFrame, voters: DataFrame, rules: LinkRules):
-        self._rules = rules
-        filed, filed_voters = (
-            under_subsets(side, dict(zip(_FIELDS, _field_values(columns))), rules.missing_agrees)
-            for side, columns in ((contacts, _CONTACT_COLUMNS), (voters, _VOTER_COLUMNS))
-        )
-        self._voters = narrow_to(filed_voters, filed, _SUB_BLOCK)
-        occupied = self._voters.groupBy(*_SUB_BLOCK).agg(F.count("*").alias("right_rows"))
-        self.probes = materialize(lookup(filed, occupied, _SUB_BLOCK, "inner"), "probes")
-
-    def pairs(self, with_floor: _AddFloor) -> DataFrame:
-        """The pairs that can reach their floor, each under the full set of its equal fields."""
-        probes = with_floor(self.probes).where(_can_reach_floor())
-        sizes = probes.groupBy(*_SUB_BLOCK, "right_rows").agg(F.count("*").alias("left_rows"))
-        met = tiled_join(probes.drop("right_rows"), self._voters, _SUB_BLOCK, join_load(sizes))
-        return met.where(F.col("subset") == _equal_fields(self._rules)).drop(*_FIELDS)
-
-
-def _field_values(columns: tuple[str, ...]) -> list[Column]:
-    last_name, first_name, *address = map(F.col, columns)
-    other_name = F.when(F.col("pass_name") == LAST_NAME_PASS.name, first_name).otherwise(last_name)
-    return [other_name, *address]
-
-
-def _equal_fields(rules: LinkRules) -> Column:
-    """The subset of the fields on which a pair agrees, with one bit per field."""
-    couples = zip(_field_values(_CONTACT_COLUMNS), _field_values(_VOTER_COLUMNS))
-    return total(
-        F.shiftleft(flag(agree(*couple, rules.missing_agrees)), place)
-        for place, couple in enumerate(couples)
-    )
-
-
-def _points(similar_name: Column) -> Column:
-    """The score of the fields in `subset`, plus the similarity point, which needs an other name."""
-    has_name = F.isnotnull(_field_values(_CONTACT_COLUMNS)[0])
-    return _BLOCK_POINTS + F.bit_count("subset") + flag(has_name & similar_name)
-
-
-def _can_reach_floor() -> Column:
-    return _points(similar_name=F.lit(True)) >= F.col("floor")
+        return pairs.withColumn("subset", equal_fields(self._rules))

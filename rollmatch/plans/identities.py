@@ -188,7 +188,7 @@ def one_to_one(
     """
     sides = prepare_sides(unknown_blocks(contacts, voters, rules))
     offers = materialize(
-        pairs_scoring_from(sides, nicknames, rules, rules.strong_score)
+        pairs_scoring_from(sides, rules.strong_score, nicknames, rules)
         .dropna(subset="voter_boe_id")
         .groupBy("contact_id", "voter_boe_id")
         .agg(F.max("match_strength").alias("match_strength")),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollmatch.functions.address import clean_street, house_number, in_area, street_name, zip_key
 from rollmatch.functions.text import ColumnOrName, before_comma, empty_to_null, name_key, squeeze
 from rollmatch.operators.blocking import contact_side, voter_side
-from rollmatch.operators.columns import evaluate_once, unknown_contacts, where_filled
+from rollmatch.operators.columns import unknown_contacts, where_filled
 from rollmatch.operators.joins import join_load, key_sizes, lookup, narrow_to, tiled_join
 from rollmatch.operators.near_matches import one_edit_apart, similar_texts
 from rollmatch.operators.nicknames import first_name_key, with_agreeing_names
@@ -57,10 +57,9 @@ def link_by_address(
         pairs = tiled_join(left, right, _BUILDING, load)
     else:
         pairs = pairs_with_related_names(left, right, _BUILDING, nicknames, rules)
-    is_related = F.expr("nickname_match + fuzzy_last_name_match > 0")
     return (
-        evaluate_once(score_pairs(pairs, nicknames, rules), "is_related", is_related)
-        .where("is_related")
+        score_pairs(pairs, nicknames, rules)
+        .where("nickname_match + fuzzy_last_name_match > 0")
         .groupBy("contact_id", "sboeid")
         .agg(
             F.max("match_strength").alias("match_strength"),

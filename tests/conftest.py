@@ -47,6 +47,7 @@ def cluster_plans(spark, monkeypatch):
     monkeypatch.setattr(joins, "TILE_SIDE", 2)
     monkeypatch.setattr(joins, "BROADCAST_KEYS", 0)
     monkeypatch.setattr(blocking, "CROWD", 2)
+    monkeypatch.setattr(blocking, "CROWDED_SHARE", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

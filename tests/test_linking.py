@@ -5,7 +5,8 @@ import json
 import pytest
 
 from rollmatch import LinkRules, cli
-from rollmatch.operators.blocking import FIRST_NAME_PASS, LAST_NAME_PASS, BlockingPass, Blocks
+from rollmatch.operators import blocking
+from rollmatch.operators.blocking import FIRST_NAME_PASS, LAST_NAME_PASS, BlockingPass
 from rollmatch.operators.shortlist import contending_pairs
 from rollmatch.plans import linking, pair_files
 from rollmatch.schemas import MATCH_COLUMNS
@@ -91,7 +92,8 @@ def test_nicknames_and_rules_change_the_scores(spark, people):
 
 def test_blocking_passes_can_be_chosen(people):
     def found(*passes):
-        return {row.contact_id for row in Blocks(*people, passes=passes).pairs().collect()}
+        pairs = blocking.block(blocking.contact_side(people[0]), blocking.voter_side(people[1]), passes)
+        return {row.contact_id for row in pairs.collect()}
 
     assert found(LAST_NAME_PASS) == {1, 2, 4, 5, 6, 7}
     assert found(FIRST_NAME_PASS) == {1, 3, 4, 5, 6}
