@@ -15,6 +15,7 @@ from rollmatch import queries
 from rollmatch.plans import contacts as contact_jobs
 from rollmatch.plans import linking, pair_files, upkeep
 from rollmatch.plans import registry as registry_jobs
+from rollmatch.plans.contacts import RECORD_CAP
 from rollmatch.rules import DEFAULT_RULES, LinkRules
 from rollmatch.session import build_session
 from rollmatch.sources import service
@@ -66,19 +67,20 @@ def merge_delivery(spark, lines, registry, target):
     registry_jobs.merge_delivery(delivery, registry, f"{target}/quarantine")
 
 
-def fetch_pages(spark, url, dialect, target, download_id=1, headers=None, max_records=contact_jobs.RECORD_CAP):
+def fetch_pages(spark, url, dialect, target, download_id=1, headers=None, max_records=RECORD_CAP):
     """Fetch a list from a paged service and land its pages, resuming an earlier run."""
     transport = service.HttpTransport(json.loads(Path(headers).read_text()) if headers else {})
     download = small_table(spark, [(download_id, url)], "download_id bigint, url string")
-    service.fetch_pages(download, service.PagedService(_DIALECTS[dialect], transport), target, max_records or None)
+    remote = service.PagedService(_DIALECTS[dialect], transport)
+    service.fetch_pages(download, remote, target, max_records or None)
 
 
-def split_contacts(spark, pages, target, max_records=contact_jobs.RECORD_CAP):
+def split_contacts(spark, pages, target, max_records=RECORD_CAP):
     """Flatten landed contact pages and export known and unknown contacts."""
     contact_jobs.split_contacts(read_input(spark, pages, "contact_pages"), target, max_records or None)
 
 
-def export_signups(spark, signup_pages, target, max_records=contact_jobs.RECORD_CAP):
+def export_signups(spark, signup_pages, target, max_records=RECORD_CAP):
     """Flatten landed sign-up pages and export them."""
     pages = read_input(spark, signup_pages, "signup_pages")
     contact_jobs.export_signups(pages, target, max_records or None)

@@ -71,7 +71,7 @@ def _longest_common_subsequence(first: str, second: str) -> int:
 def _share_in_common(threshold: int) -> tuple[int, int]:
     """The fraction of the shorter name that two alike names have in common, in order, at least.
 
-    A score rounds to `threshold` from the ratio r = (threshold - 0.5) / 100, and a ratio of r needs
+    A score reaches `threshold` from the ratio r = (threshold - 0.5) / 100, and a ratio of r needs
     a common subsequence of r / (2 - r) of the shorter name.
     """
     return 2 * threshold - 1, 401 - 2 * threshold

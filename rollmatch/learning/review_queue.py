@@ -11,7 +11,7 @@ from rollmatch.operators.columns import union_all
 from rollmatch.operators.joins import lookup
 from rollmatch.operators.ordering import top_per_key
 from rollmatch.rules import DEFAULT_RULES, LinkRules
-from rollmatch.sources.folders import Folder, finish_publishing
+from rollmatch.sources.folders import is_published
 from rollmatch.sources.scratch import materialize
 from rollmatch.sources.tables import read_parquet, write_parquet
 
@@ -36,11 +36,12 @@ def pick_pairs(features: DataFrame, asked: DataFrame, count: int = PAIRS_PER_CYC
     error = rated.where("held_out").selectExpr("avg(pow(match_probability - int(is_match), 2))")
 
     open_pairs = rated.where("is_match IS NULL AND was_asked IS NULL AND NOT held_out")
+    next_in_turn = top_per_key(open_pairs, model.FEATURES, ["pair_id"], count, "turn")
     judged_alike = training.groupBy(*model.FEATURES).count()
     priority = F.expr("match_probability * (1 - match_probability) / (nvl(count, 0) + turn)")
     order = [F.desc("priority"), F.col("pair_id")]
     return (
-        lookup(top_per_key(open_pairs, model.FEATURES, ["pair_id"], count, "turn"), judged_alike, model.FEATURES)
+        lookup(next_in_turn, judged_alike, model.FEATURES)
         .withColumn("priority", priority)
         .orderBy(*order)
         .limit(count)
@@ -74,8 +75,7 @@ def run_review_cycles(
     asked, stored = features.limit(0), []
     for cycle_no in range(1, cycles + 1):
         location = f"{target}/cycle-{cycle_no:04d}"
-        finish_publishing(spark, location)
-        if not Folder(spark, location).exists():
+        if not is_published(spark, location):
             picks = materialize(pick_pairs(features, asked, count), "picks")
             judged = lookup(picks, judge(picks.select("pair_id")), ["pair_id"])
             write_parquet(judged.select(F.lit(cycle_no).alias("cycle_no"), "*"), location)

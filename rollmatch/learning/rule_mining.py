@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rollmatch.functions.address import zip_key
 from rollmatch.functions.rows import agree
 from rollmatch.functions.text import name_key
-from rollmatch.operators.joins import lookup, tiled_join
+from rollmatch.operators.joins import lookup, narrow_to, tiled_join
 from rollmatch.operators.nicknames import alias_pairs
 from rollmatch.operators.scoring import standardize_pairs
 from rollmatch.sources.scratch import materialize
@@ -65,10 +65,11 @@ def nickname_evidence(contacts: DataFrame, voters: DataFrame, nicknames: DataFra
 
     def people(rows: DataFrame, voter_id: str, last: str, first: str, role: str) -> DataFrame:
         named = rows.select(voter_id, name_key(last), name_key(first)).toDF("sboeid", "surname", role)
-        return named.dropna().distinct()
+        return materialize(named.dropna(subset="sboeid").distinct(), "people").dropna()
 
     listed = people(contacts, "contact_boe_id", "contact_last_name", "contact_first_name", "used_name")
-    registered = people(voters, "sboeid", "lastname", "firstname", "given_name")
+    noted_voters = narrow_to(voters, listed, ["sboeid"])
+    registered = people(noted_voters, "sboeid", "lastname", "firstname", "given_name")
     couple = ["given_name", "used_name"]
     support = materialize(
         tiled_join(listed, registered, ["sboeid", "surname"])

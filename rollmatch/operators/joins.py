@@ -84,14 +84,17 @@ class JoinLoad:
 def join_load(sizes: DataFrame) -> JoinLoad:
     """Sum `key_sizes` up."""
     grids = sizes.withColumns(
-        {"_rows": _strips("left_rows", "right_rows"), "_columns": _strips("right_rows", "left_rows")}
+        {
+            "_left_strips": _strips("left_rows", "right_rows"),
+            "_right_strips": _strips("right_rows", "left_rows"),
+        }
     )
     totals = grids.selectExpr(
         "sum(left_rows + right_rows)",
         "sum(double(left_rows) * right_rows)",
-        "sum(nullif(_rows * _columns, 1))",
+        "sum(nullif(_left_strips * _right_strips, 1))",
     ).first()
-    hot_keys = grids.where("_rows * _columns > 1").drop("left_rows", "right_rows")
+    hot_keys = grids.where("_left_strips * _right_strips > 1").drop("left_rows", "right_rows")
     return JoinLoad(*(int(total or 0) for total in totals), hot_keys)
 
 
@@ -115,13 +118,13 @@ def tiled_join(
     grids = materialize(load.hot_keys, "hot-keys")
     cores = left.sparkSession.sparkContext.defaultParallelism
     hot_pairs = _merge_join(
-        _spread_over_tiles(left, grids, keys, "_row", "_column"),
-        _spread_over_tiles(right, grids, keys, "_column", "_row"),
-        [*keys, "_row", "_column"],
+        _spread_over_tiles(left, grids, keys, "left", "right"),
+        _spread_over_tiles(right, grids, keys, "right", "left"),
+        [*keys, "_left_strip", "_right_strip"],
         tasks=min(max(load.hot_tiles // _TILES_PER_TASK, 2 * cores), _MOST_TASKS),
     )
     others = (lookup(side, grids, keys, "left_anti") for side in (left, right))
-    return _merge_join(*others, keys).unionByName(hot_pairs.drop("_row", "_column"))
+    return _merge_join(*others, keys).unionByName(hot_pairs.drop("_left_strip", "_right_strip"))
 
 
 def _merge_join(
@@ -151,7 +154,7 @@ def _spread_over_tiles(
     Strips go by a row's position, so that identical rows spread too. They are stored before they
     are shuffled on, so a retried task cannot put a row into a different one.
     """
-    strip = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col(f"{own}s"))
-    placed = materialize(lookup(side, grids, keys, "inner").withColumn(own, strip), "hot-rows")
-    copies = placed.withColumn(other, F.expr(f"explode(sequence(0, {other}s - 1))"))
-    return copies.drop("_rows", "_columns")
+    strip = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col(f"_{own}_strips"))
+    placed = materialize(lookup(side, grids, keys, "inner").withColumn(f"_{own}_strip", strip), "hot-rows")
+    copies = placed.withColumn(f"_{other}_strip", F.expr(f"explode(sequence(0, _{other}_strips - 1))"))
+    return copies.drop("_left_strips", "_right_strips")

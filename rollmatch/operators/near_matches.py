@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
+from rollmatch.functions.rows import total
 from rollmatch.operators.columns import evaluate_once
 from rollmatch.operators.joins import tiled_join
 from rollmatch.sources.scratch import materialize
@@ -14,6 +15,7 @@ GRAM_LENGTH = 3
 
 # Each band is the hash of this many MinHash values. Longer bands let fewer unrelated texts meet.
 _BAND_WIDTH = 6
+_MASK_WORDS = 2
 _MINHASH_SEED = 20250505
 
 
@@ -55,19 +57,25 @@ def similar_texts(
     band_hit = min(threshold**_BAND_WIDTH, recall)
     band_count = int(np.ceil(np.log1p(-recall) / np.log1p(-band_hit)))
 
-    def under_bands(side: DataFrame, text: str) -> DataFrame:
+    def under_bands(side: DataFrame, text: str, prefix: str) -> DataFrame:
         texts = side.where(F.length(text) >= GRAM_LENGTH).distinct()
-        signed = materialize(texts.withColumn("_bands", _minhash_bands(text, band_count)), "bands")
-        return signed.select(text, F.explode("_bands").alias("_band"))
-
-    proposed = tiled_join(under_bands(left, left_text), under_bands(right, right_text), ["_band"])
-    pairs = proposed.select(left_text, right_text).distinct()
+        signed = materialize(texts.withColumn("_hashes", _signature(text, band_count)), "signatures")
+        masks = (f"_hashes[{word}] AS {prefix}{word}" for word in range(_MASK_WORDS))
+        bands = f"slice(_hashes, {_MASK_WORDS + 1}, {band_count})"
+        return signed.selectExpr(text, *masks, f"explode({bands}) AS _band")
+
+    proposed = tiled_join(under_bands(left, left_text, "_l"), under_bands(right, right_text, "_r"), ["_band"])
+    # Each differing mask bit stands for a trigram that only one text has, which caps the similarity.
+    differing = total(F.expr(f"bit_count(_l{word} ^ _r{word})") for word in range(_MASK_WORDS))
+    grams = F.length(left_text) + F.length(right_text) - 2 * (GRAM_LENGTH - 1)
+    pairs = proposed.where((grams - differing) / (grams + differing) >= threshold)
+    pairs = pairs.select(left_text, right_text).distinct()
     measured = evaluate_once(pairs, "similarity", trigram_jaccard(left_text, right_text))
     return measured.where(F.col("similarity") >= threshold)
 
 
-def _minhash_bands(text: str, band_count: int) -> Column:
-    """The band hashes of texts of three or more characters, computed a whole Arrow batch at once."""
+def _signature(text: str, band_count: int) -> Column:
+    """A bit mask of a text's trigrams followed by its band hashes, computed per Arrow batch."""
     random = np.random.default_rng(_MINHASH_SEED)
     multipliers = random.integers(2**64, size=(band_count, _BAND_WIDTH), dtype=np.uint64) | 1
     scramblers = random.integers(2**64, size=2, dtype=np.uint64) | 1
@@ -84,11 +92,14 @@ def _minhash_bands(text: str, band_count: int) -> Column:
             grams ^= grams >> 32
 
         first_grams = np.cumsum(gram_counts) - gram_counts
-        bands = np.zeros((band_count, len(values)), np.uint64)
-        for band, factors in zip(bands, multipliers):
+        hashes = np.zeros((_MASK_WORDS + band_count, len(values)), np.uint64)
+        for word, mask in enumerate(hashes[:_MASK_WORDS]):
+            is_in_word = ((grams >> 6) % _MASK_WORDS == word).astype(np.uint64)
+            mask += np.bitwise_or.reduceat(is_in_word << (grams & 63), first_grams)
+        for band, factors in zip(hashes[_MASK_WORDS:], multipliers):
             for factor in factors:
                 band += np.minimum.reduceat(grams * factor, first_grams)
-        offsets = np.arange(len(values) + 1, dtype=np.int32) * band_count
-        return pa.ListArray.from_arrays(offsets, bands.T.ravel().view(np.int64))
+        offsets = np.arange(len(values) + 1, dtype=np.int32) * len(hashes)
+        return pa.ListArray.from_arrays(offsets, hashes.T.ravel().view(np.int64))
 
     return F.arrow_udf(sign, ArrayType(LongType()))(text)

@@ -62,5 +62,8 @@ def within_cap(pages: DataFrame, max_records: int) -> DataFrame:
 
 
 def with_bodies(pages: DataFrame, parsed: DataFrame) -> DataFrame:
-    """The parsed pages that are among the chosen `pages`, with the columns of both."""
-    return parsed.join(pages.drop(*PAGE_ORDER, "record_count"), "page_id")
+    """The parsed pages that are among the chosen `pages`, with the columns of both.
+
+    Bodies compress so well that Spark would take them for the small side without the hint.
+    """
+    return parsed.join(pages.drop(*PAGE_ORDER, "record_count").hint("shuffle_hash"), "page_id")

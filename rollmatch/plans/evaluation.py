@@ -67,8 +67,9 @@ def links_by_pass(links: DataFrame, contacts: DataFrame, voters: DataFrame) -> D
     """The distinct links of `contact_id` and `sboeid` that blocking two sides finds, and in which `WAYS`."""
     linked_voters = having_key(voters, links, ["sboeid"])
     their_blocks = materialize(voter_blocks(linked_voters).select("sboeid", *BLOCK).distinct(), "blocks")
+    sought = tiled_join(links, their_blocks, ["sboeid"])
     return (
-        having_key(tiled_join(links, their_blocks, ["sboeid"]), contact_blocks(contacts), ["contact_id", *BLOCK])
+        having_key(sought, contact_blocks(contacts), ["contact_id", *BLOCK])
         .groupBy("contact_id", "sboeid")
         .agg(*(F.expr(f"max(int(pass_name = '{way}')) AS {way}") for way in WAYS[:2]))
         .withColumns({"both": F.least(*WAYS[:2]), "either": F.lit(1)})

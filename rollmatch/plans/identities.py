@@ -25,7 +25,7 @@ from rollmatch.plans.registry import standardized
 from rollmatch.rules import DEFAULT_RULES, PERFECT_MATCH, LinkRules
 from rollmatch.schemas import CONTACT_COLUMNS, CONTACT_TEXT_COLUMNS
 from rollmatch.sources.scratch import materialize
-from rollmatch.sources.tables import write_parquet
+from rollmatch.sources.tables import spread, write_parquet
 
 # Earlier birth dates are placeholders.
 EARLIEST_BIRTH_DATE = "19000101"
@@ -41,7 +41,7 @@ def _registrations(voters: DataFrame) -> DataFrame:
     """The registry rows that have both names and a real birth date, with the names folded."""
     is_real_date = F.col("dob").rlike(r"^[0-9]{8}\z") & (F.col("dob") >= EARLIEST_BIRTH_DATE)
     names = {"voter_last": name_key("lastname"), "voter_first": name_key("firstname")}
-    return voters.where(is_real_date).withColumns(names).dropna(subset=_PERSON)
+    return spread(voters).where(is_real_date).withColumns(names).dropna(subset=_PERSON)
 
 
 def duplicate_registrations(voters: DataFrame) -> DataFrame:
@@ -49,14 +49,9 @@ def duplicate_registrations(voters: DataFrame) -> DataFrame:
 
     Repeated rows are aggregated away first, so a group's list holds no more than its result does.
     """
-    rows = _registrations(voters)
-    id_range = rows.groupBy(*_PERSON).agg(F.expr("min(sboeid) != max(sboeid) AS has_several"))
-    shared = materialize(
-        lookup(rows, id_range.where("has_several"), _PERSON, "left_semi").select(
-            *_PERSON, "sboeid", "status", zip_key("rzip5").alias("zip")
-        ),
-        "shared-identities",
-    )
+    rows = _registrations(voters).select(*_PERSON, "sboeid", "status", zip_key("rzip5").alias("zip"))
+    rows = materialize(rows, "registrations")
+    shared = lookup(rows, rows.groupBy(*_PERSON).count().where("count > 1"), _PERSON, "left_semi")
     ids = (
         shared.groupBy(*_PERSON, "sboeid")
         .agg(F.expr("count_if(status = 'A') > 0 AS is_active"))
@@ -68,7 +63,7 @@ def duplicate_registrations(voters: DataFrame) -> DataFrame:
         )
     )
     zips = shared.groupBy(*_PERSON).agg(F.count_distinct("zip").alias("zip_count"))
-    return ids.join(zips, _PERSON)
+    return ids.where("id_count > 1").join(zips, _PERSON)
 
 
 def households(voters: DataFrame, contacts: DataFrame) -> DataFrame:

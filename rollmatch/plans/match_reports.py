@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from rollmatch.functions.text import fold, name_key, upper_or_null
 from rollmatch.operators.columns import known_contacts
-from rollmatch.operators.joins import having_key, lookup, tiled_join
-from rollmatch.operators.labelling import is_ambiguous
+from rollmatch.operators.joins import having_key, lookup, narrow_to, tiled_join
+from rollmatch.operators.labelling import is_ambiguous, party_label
 from rollmatch.operators.nicknames import first_name_key
 from rollmatch.operators.ordering import top_per_key
 from rollmatch.operators.scoring import with_nickname_signal, with_surname_signal
+from rollmatch.plans.registry import current_records
 from rollmatch.rules import CONFIDENT_MATCHES, DEFAULT_RULES, LinkRules
 from rollmatch.sources.csv_files import write_csv
 from rollmatch.sources.scratch import materialize
@@ -132,3 +133,19 @@ def verify_noted_ids(
         .groupBy(claim)
         .agg(F.expr("coalesce(max(record_count), 0) AS record_count"), verdict.alias("verdict"))
     )
+
+
+def stale_statuses(contacts: DataFrame, voters: DataFrame) -> DataFrame:
+    """The known contacts whose noted registration status is not their voter's current party.
+
+    Linking skips known contacts, so nothing else notices when one of them changes party.
+    """
+    noted = known_contacts(contacts).selectExpr(
+        "contact_id", "contact_boe_id AS sboeid", "contact_registration_status AS noted_status"
+    )
+    current = current_records(narrow_to(voters, noted, ["sboeid"])).select(
+        "sboeid",
+        party_label("enrollment").alias("current_status"),
+        F.equal_null("status", F.lit("P")).alias("is_purged"),
+    )
+    return lookup(noted.distinct(), current, ["sboeid"], "inner").where("NOT noted_status <=> current_status")

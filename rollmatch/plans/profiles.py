@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollmatch.functions.address import clean_street, clean_unit, street_name, zip_key
+from rollmatch.functions.address import clean_street, clean_unit, clean_zip, in_area, street_name, zip_key
 from rollmatch.functions.text import empty_to_null, null_to_empty, upper_or_null
 from rollmatch.operators.blocking import (
     BLOCK,
@@ -33,7 +33,7 @@ _BUCKET_BITS = 15
 def _spellings(contacts: DataFrame, typed: Column, voters: DataFrame, registered: Column) -> DataFrame:
     """`side`, `spelling` and `row_count` of each distinct value, so that it is cleaned only once."""
     sides = contacts.select(F.lit("contact"), typed).union(voters.select(F.lit("voter"), registered))
-    return sides.toDF("side", "spelling").groupBy("side", "spelling").agg(F.count("*").alias("row_count")).dropna()
+    return sides.groupBy(1, 2).count().toDF("side", "spelling", "row_count").dropna()
 
 
 def street_spellings(contacts: DataFrame, voters: DataFrame) -> DataFrame:
@@ -60,9 +60,28 @@ def enrollment_by_county(voters: DataFrame) -> DataFrame:
     return groups.withColumn("county_share", F.col("record_count") / in_county)
 
 
+def service_area_by_county(voters: DataFrame, rules: LinkRules = DEFAULT_RULES) -> DataFrame:
+    """Per county, whether the list of served counties and the ZIP ranges agree about it.
+
+    They are set independently. Contacts from an unserved county inside the area can never be
+    matched, and those from a served county outside it are only ever labelled ineligible.
+    """
+    is_served = F.coalesce(F.col("countycode").isin(*rules.counties), F.lit(False))
+    in_area_rows = F.when(in_area(clean_zip("rzip5"), rules.zip_ranges), F.col("count")).otherwise(0)
+    return (
+        voters.groupBy("countycode", "rzip5")
+        .count()
+        .groupBy("countycode")
+        .agg(F.sum("count").alias("record_count"), F.sum(in_area_rows).alias("records_in_area"))
+        .withColumn("is_served", is_served)
+        .withColumn("settings_disagree", F.expr("is_served != (2 * records_in_area > record_count)"))
+    )
+
+
 def column_profile(table: DataFrame) -> DataFrame:
     """Gaps, variety and the dominant value of every column of an all-text table, in one scan."""
-    frequencies = spread(table).unpivot([], table.columns, "column_name", "value").groupBy("column_name", "value").count()
+    cells = spread(table).unpivot([], table.columns, "column_name", "value")
+    frequencies = cells.groupBy("column_name", "value").count()
     no_rows = [(name, None, 0) for name in table.columns]
     every_column = small_table(table.sparkSession, no_rows, "column_name string, value string, count bigint")
 

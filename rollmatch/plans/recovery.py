@@ -48,7 +48,7 @@ def link_by_address(
     )
     houses = left.selectExpr("zip AS voter_zip", "house AS voter_house_number")
     right = residents(
-        narrow_to(standardize_voters(voter_side(voters, rules.counties)), houses, houses.columns),
+        narrow_to(standardize_voters(voter_side(spread(voters), rules.counties)), houses, houses.columns),
         ["sboeid", *VOTER_EVIDENCE],
         "voter_zip voter_house_number voter_street_name_clean",
     )

@@ -45,7 +45,8 @@ def load_registry(
     """
     lines = voter_file.read_lines(spark, source)
     split = voter_file.split_fields(lines)
-    rejected = write_parquet(voter_file.invalid_lines(split), f"{target}/quarantine/lines").count()
+    invalid = voter_file.with_line_numbers(voter_file.invalid_lines(split), lines)
+    rejected = write_parquet(invalid, f"{target}/quarantine/lines").count()
     kept = write_parquet(in_counties(voter_file.valid_records(split), counties), f"{target}/registry")
     return report(
         "load_registry",

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollmatch.sources.folders import Folder, finish_publishing
+from rollmatch.sources.folders import Folder, is_published
 from rollmatch.sources.tables import read_parquet, small_table, write_parquet
 
 log = logging.getLogger("rollmatch")
@@ -44,8 +44,7 @@ class StagedRun:
     def stage(self, name: str, work: Callable[[], JobResult]) -> Mapping[str, int]:
         """The row counts of `work`, from its record if it has run before."""
         path = f"{self._target}/stages/{name}"
-        finish_publishing(self._spark, path)
-        if Folder(self._spark, path).exists():
+        if is_published(self._spark, path):
             record = read_parquet(self._spark, path, _STAGE_RECORD).collect()
             if {row.inputs for row in record} == {self._inputs}:
                 log.info("%s: finished earlier, skipped", name)

@@ -11,6 +11,11 @@ def party_enrollment_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.enrollment_by_county(read_table(spark, data_dir, "voters"))
 
 
+def audit_service_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counties on which the served county codes and the service area's ZIPs disagree."""
+    return profiles.service_area_by_county(read_table(spark, data_dir, "voters"))
+
+
 def profile_registry_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, variety and dominant values of every registry column."""
     return profiles.column_profile(read_table(spark, data_dir, "voters"))

@@ -9,6 +9,12 @@ PARTY_ENROLLMENT_BY_COUNTY_SQL = f"""
             count(DISTINCT sboeid) AS voter_count
         FROM voters GROUP BY ALL)"""
 
+AUDIT_SERVICE_AREA_SQL = f"""
+    SELECT countycode, count(*) AS record_count, count(*) FILTER ({sql.in_area("zip")}) AS records_in_area,
+        coalesce({sql.SERVED}, false) AS is_served,
+        is_served <> (records_in_area / record_count > 0.5) AS settings_disagree
+    FROM (SELECT countycode, {sql.clean_zip("rzip5")} AS zip FROM voters) GROUP BY countycode"""
+
 PROFILE_REGISTRY_COLUMNS_SQL = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS column_name, coalesce(sum(n) FILTER (v IS NULL), 0)::BIGINT AS null_count,

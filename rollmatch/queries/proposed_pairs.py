@@ -73,3 +73,8 @@ def label_review_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     target = scratch_path(spark, "label")
     write_csv(pairs.select("pair_id", *PAIR_COLUMNS), f"{target}/pairs")
     return pair_files.label_pair_file(spark, f"{target}/pairs", target, nicknames).rows
+
+
+def find_conflicting_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs that volunteers judged both ways, with the latest verdict and the score."""
+    return pair_files.conflicting_verdicts(*read_tables(spark, data_dir, *PAIR_TABLES))

@@ -54,3 +54,10 @@ RANK_BEST_PAIRS_SQL = f"""
     FROM ({SELECT_BEST_PAIRS_SQL})"""
 
 LABEL_REVIEW_PAIRS_SQL = f"SELECT * EXCLUDE (best_rows) FROM ({sql.labelled(sql.best(_MASKED))})"
+
+FIND_CONFLICTING_VERDICTS_SQL = f"""
+    SELECT contact_id, voter_boe_id, count(*) FILTER (is_match) AS match_verdicts,
+        count(*) FILTER (NOT is_match) AS nonmatch_verdicts,
+        last(is_match ORDER BY proposed_at, pair_id) AS latest_verdict, max(match_strength) AS match_strength
+    FROM ({sql.SCORED_PROPOSALS}) WHERE is_match IS NOT NULL
+    GROUP BY contact_id, voter_boe_id HAVING count(DISTINCT is_match) = 2"""

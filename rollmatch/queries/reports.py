@@ -39,3 +39,8 @@ def sample_matches_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
 def verify_known_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The noted voter ids checked against the registry, since linking skips these contacts."""
     return match_reports.verify_noted_ids(*read_tables(spark, data_dir, *LINK_TABLES))
+
+
+def find_stale_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known contacts whose noted registration status no longer agrees with the registry."""
+    return match_reports.stale_statuses(*read_tables(spark, data_dir, "contacts", "voters"))

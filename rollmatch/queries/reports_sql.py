@@ -1,6 +1,7 @@
 """The results of `reports` as DuckDB SQL."""
 
 from rollmatch.queries import shared_sql as sql
+from rollmatch.queries.voter_files_sql import CURRENT_VOTER_RECORDS_SQL
 
 LIST_AMBIGUOUS_CONTACTS_SQL = f"""
     SELECT contact_id, match_strength, count(*) AS tied_rows,
@@ -53,3 +54,9 @@ VERIFY_KNOWN_CONTACTS_SQL = f"""
         SELECT *, basis <> 'none' AND similarity >= 80 AS fits
         FROM compared LEFT JOIN ({sql.similarities("SELECT a, b FROM compared")}) USING (a, b))
     GROUP BY contact_id, contact_boe_id"""
+
+FIND_STALE_STATUSES_SQL = f"""
+    SELECT DISTINCT contact_id, sboeid, contact_registration_status AS noted_status,
+        {sql.party_label("enrollment")} AS current_status, coalesce(status = 'P', false) AS is_purged
+    FROM contacts JOIN ({CURRENT_VOTER_RECORDS_SQL}) ON contact_boe_id = sboeid
+    WHERE noted_status IS DISTINCT FROM current_status"""

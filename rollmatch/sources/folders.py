@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable
 from datetime import UTC, datetime
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 HISTORY = "_history"
@@ -62,31 +63,47 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
     """Make `path` hold what `write` puts into a draft folder.
 
     `write` may read the current content of `path`, which stays untouched until the draft is
-    complete. The replaced content is kept under `_history` beside `path`. A stop between the
-    renames is completed by `finish_publishing`. Each path must have one writer at a time.
+    complete. The replaced content is kept under `_history` beside `path`. A stop between the last
+    two renames is made good by `finish_publishing`. Each path must have one writer at a time.
     """
     target = Folder(spark, path)
     finish_publishing(spark, path)
     history = _history_of(target)
-    draft = OwnFolder(history, "draft")
+    waiting, draft = history / "next", OwnFolder(history, "draft")
     try:
         write(f"{draft.path}/content")
-        (draft / "content").move_to(history / "next")
+        _set_aside(waiting, history, "abandoned")
+        (draft / "content").move_to(waiting)
     finally:
         draft.remove()
+    _set_aside(target, history, "until")
     finish_publishing(spark, path)
 
 
 def finish_publishing(spark: SparkSession, path: str) -> None:
-    """Swap in a complete draft of `path`, if one is waiting."""
+    """If `path` is missing and a complete draft is waiting, move the draft in. Safe for readers."""
     target = Folder(spark, path)
-    history = _history_of(target)
-    waiting = history / "next"
-    if not waiting.exists():
-        return
     if target.exists():
-        target.move_to(history / f"until-{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
-    waiting.move_to(target)
+        return
+    waiting = _history_of(target) / "next"
+    try:
+        if waiting.exists():
+            waiting.move_to(target)
+    except (OSError, Py4JJavaError):
+        # Losing the race against another process that moves the same draft is no failure.
+        if not target.exists():
+            raise
+
+
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether a complete output lies at `path`."""
+    finish_publishing(spark, path)
+    return Folder(spark, path).exists()
+
+
+def _set_aside(folder: Folder, history: Folder, label: str) -> None:
+    if folder.exists():
+        folder.move_to(history / f"{label}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
 
 
 def _history_of(target: Folder) -> Folder:

@@ -26,9 +26,6 @@ class Dialect:
 CONTACT_DIALECT = Dialect("contacts", "data", "_limit", "_offset")
 SIGNUP_DIALECT = Dialect("signups", "list", "limit", "offset")
 
-# Columns that say where a record came from.
-RECORD_ORIGIN = ("page_id", "record_no", "download_id", "page_offset", "fetched_at")
-
 # Where each contact column lies in a nested record.
 _CONTACT_RECORD = (
     "id variant, first_name string, last_name string, phone_number string, email string, "

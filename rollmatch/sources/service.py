@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from http.client import HTTPException
+from itertools import count
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from rollmatch.operators.joins import lookup
 from rollmatch.sources import pages as page_formats
-from rollmatch.sources.folders import Folder, finish_publishing
+from rollmatch.sources.folders import Folder, is_published
 from rollmatch.sources.pages import PAGE_SIZE, Dialect
 from rollmatch.sources.scratch import materialize
 from rollmatch.sources.tables import small_table, write_parquet
@@ -133,24 +134,19 @@ def fetch_pages(
     `max_records` records, or when a whole span of pages in a row has failed.
     """
     spark = downloads.sparkSession
-    is_first_wave = True
-    while True:
-        wave = len(Folder(spark, location).children("wave="))
-        path = f"{location}/wave={wave}"
-        finish_publishing(spark, path)
-        if Folder(spark, path).exists():
-            continue
+    first_wave = next(wave for wave in count() if not is_published(spark, f"{location}/wave={wave}"))
+    for wave in count(first_wave):
         landed = landed_pages(spark, location)
         progress = lookup(downloads, _progress(landed, service.page_size), ["download_id"])
         spans = _next_spans(progress, service.page_size, max_records)
-        if is_first_wave:
+        if wave == first_wave:
             spans = spans.unionByName(_failed_spans(landed, progress))
-        spans, is_first_wave = materialize(spans, "spans"), False
+        spans = materialize(spans, "spans")
         if spans.isEmpty():
             return landed
         answers = spans.repartition(service.connections).mapInPandas(service.walk_spans, _ANSWER)
         page_id = F.monotonically_increasing_id() + (wave << 48)
-        write_parquet(answers.select(page_id.alias("page_id"), "*"), path)
+        write_parquet(answers.select(page_id.alias("page_id"), "*"), f"{location}/wave={wave}")
 
 
 def _progress(landed: DataFrame, page_size: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rollmatch.schemas import TABLE_SCHEMAS
-from rollmatch.sources.scratch import scratch_path, scratch_scope
+from rollmatch.sources.scratch import runs_locally, scratch_path, scratch_scope
 
 REPLAY_BATCHES = 3
 
@@ -65,7 +65,7 @@ class StreamTarget:
             with scratch_scope(spark):
                 store(changes, batch_id)
 
-        with _unless_configured(spark, _STATE_SETTINGS):
+        with _state_defaults(spark):
             return self._start(name, rows.writeStream.outputMode("update").foreachBatch(store_batch))
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
@@ -75,8 +75,12 @@ class StreamTarget:
 
 
 @contextmanager
-def _unless_configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session lacks. A query copies them when it starts."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Supply the state settings that the session leaves open. A query copies them when it starts."""
+    settings = dict(_STATE_SETTINGS)
+    if runs_locally(spark):
+        # Every shuffle partition is a state store of its own, and they are never coalesced.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     missing = [key for key in settings if spark.conf.get(key, None) is None]
     for key in missing:
         spark.conf.set(key, settings[key])

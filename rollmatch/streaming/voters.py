@@ -65,7 +65,8 @@ def alert_waiting_contacts(
 
     details = ["line_id", "sboeid", "enrollment", "issued_at"]
     arrivals = in_counties(delivered_records(lines, with_id_only=False), rules.counties)
-    alerts = arrivals.select(*details, *voter_identity).join(waiting, _IDENTITY).select("contact_id", *details)
+    identities = arrivals.select(*details, *voter_identity)
+    alerts = identities.join(waiting, _IDENTITY).select("contact_id", *details)
 
     def read() -> DataFrame:
         return lines.sparkSession.read.schema(alerts.schema).parquet(f"{target.path}/alerts")

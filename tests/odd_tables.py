@@ -18,10 +18,10 @@ from tests.helpers import raw_line
 
 MISSING = [None, ""]
 FIRST_NAMES = ["ROBERT", "Robert", "Bob", "ROB", " bob\t", "ANA", "Ána", "NAN", "ZOE", " ", *MISSING]
-LAST_NAMES = ["LOPEZ", "Lopez", "LOPEZ-DIAZ", "LOPEX", "LOPEZ\xa0", "LI", "WILLIAMS", "Muñoz", "NULL", *MISSING]
+LAST_NAMES = [*"LOPEZ|Lopez|LOPEZ-DIAZ|LOPEX|LOPEZ\xa0|LI|WILLIAMS|Muñoz|NULL".split("|"), *MISSING]
 RARE_NAMES = ["OPEZ", "LOPE", "MUNOZ", "LIU", "QUILL", "Щукин", "L🌻"]
 HOUSES = ["12", "12", "12", "012", "12a", "37-12", "7", *MISSING]
-STREETS = ["EAST 117 STREET", "e 117th St", "MAIN ST", "Main  Street ", "MAIN ST.", "AVENUE A", " ST", *MISSING]
+STREETS = [*"EAST 117 STREET|e 117th St|MAIN ST|Main  Street |MAIN ST.|AVENUE A| ST".split("|"), *MISSING]
 UNITS = ["4C", "Apt. 4-c", "Apt Unit 4C", "PH", "B", "#2", "2", "-", None, *MISSING]
 ZIPS = ["11207", "11207", "11207", "11207-1234", "10035.0", "7030", "1001a", "1001A", " 1120", *MISSING]
 COUNTIES = ["24", "24", "31", "41", "43", "60", "03", " 24", *MISSING]
@@ -108,7 +108,8 @@ class _Maker(random.Random):
             "boe-state-file-id": self.property(contact["contact_boe_id"]),
             "dues paid.2025": self.choice([True, 1.5, "[1]", None]),
         }
-        record = {key: contact[f"contact_{key}"] for key in ("first_name", "last_name", "phone_number", "email")}
+        keys = ("first_name", "last_name", "phone_number", "email")
+        record = {key: contact[f"contact_{key}"] for key in keys}
         zip_code = self.choice([contact["contact_zip5"], 11207, 10035.0])
         return self.without_some(
             record
@@ -137,7 +138,8 @@ class _Maker(random.Random):
         self.shuffle(answers)
 
         def body(content):
-            return json.dumps({key: [record() for _ in range(content)]}) if isinstance(content, int) else content
+            is_good = isinstance(content, int)
+            return json.dumps({key: [record() for _ in range(content)]}) if is_good else content
 
         return [
             {

@@ -9,8 +9,9 @@ from tests.helpers import bag, run_sql, trigram_jaccard
 
 def test_cardinalities_are_within_five_percent(spark, odd_dir, sample_dir):
     exact = """
-        SELECT grouping(countycode) = 1, countycode, count(*), count(DISTINCT sboeid), count(DISTINCT surname),
-            count(DISTINCT surname || '|' || zip), count(DISTINCT given || '|' || zip)
+        SELECT grouping(countycode) = 1, countycode, count(*), count(DISTINCT sboeid),
+            count(DISTINCT surname), count(DISTINCT surname || '|' || zip),
+            count(DISTINCT given || '|' || zip)
         FROM (
             SELECT *, upper(nullif(lastname, '')) AS surname, upper(nullif(firstname, '')) AS given,
                 left(coalesce(rzip5, ''), 5) AS zip
@@ -22,7 +23,8 @@ def test_cardinalities_are_within_five_percent(spark, odd_dir, sample_dir):
         assert found.keys() == expected.keys()
         for county, (records, *counts) in expected.items():
             assert found[county][0] == records
-            assert all(abs(guess - count) <= max(3, count / 20) for guess, count in zip(found[county][1:], counts))
+            for guess, count in zip(found[county][1:], counts):
+                assert abs(guess - count) <= max(3, count / 20)
 
 
 def test_candidate_quantiles_have_the_right_rank(spark, odd_dir):
@@ -31,9 +33,10 @@ def test_candidate_quantiles_have_the_right_rank(spark, odd_dir):
 
     rows = input_profiles.approx_candidate_quantiles(spark, odd_dir).collect()
     assert len(rows) == 12
+    unknown = shared_sql.contact_side(shared_sql.UNKNOWN_CONTACTS)
     for part in ("last", "first"):
         voters = keys(shared_sql.voter_side(shared_sql.SERVED_VOTERS), f"voter_{part}", "voter_zip")
-        contacts = keys(shared_sql.contact_side(shared_sql.UNKNOWN_CONTACTS), f"contact_{part}_name", "contact_zip5")
+        contacts = keys(unknown, f"contact_{part}_name", "contact_zip5")
         counts = [voters[key] if key[0] else 0 for key in contacts.elements()]
         for row in (row for row in rows if row.pass_name == f"{part}_name"):
             rank = row.quantile_pct / 100 * len(counts)

@@ -105,7 +105,13 @@ def similarity_by_difflib(first: str, second: str) -> int:
 
 @pytest.mark.parametrize(
     ("first", "second", "score"),
-    [("LOPEZ-DIAZ", "LOPEZ", 100), ("LOPEX", "LOPEZ", 80), ("CHEN", "CHAN", 75), ("", "", 0), (None, "LI", 0)],
+    [
+        ("LOPEZ-DIAZ", "LOPEZ", 100),
+        ("LOPEX", "LOPEZ", 80),
+        ("CHEN", "CHAN", 75),
+        ("", "", 0),
+        (None, "LI", 0),
+    ],
 )
 def test_known_similarities(first, second, score):
     assert similarity.fit_score(first, second) == score

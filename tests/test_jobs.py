@@ -11,7 +11,14 @@ from rollmatch.plans import contacts, identities, linking, pair_files, registry,
 from rollmatch.queries import people, shared_sql
 from rollmatch.queries.voter_files_sql import MERGE_VOTER_DELIVERY_SQL
 from rollmatch.schemas import CONTACT_COLUMNS, MATCH_COLUMNS
-from rollmatch.sources.tables import read_parquet, read_table, read_tables, small_table, table_path, write_parquet
+from rollmatch.sources.tables import (
+    read_parquet,
+    read_table,
+    read_tables,
+    small_table,
+    table_path,
+    write_parquet,
+)
 from tests.helpers import assert_matches_sql, bag, csv_rows, greedy_assignment, raw_line, run_sql, table
 
 
@@ -35,7 +42,7 @@ def test_the_cleaned_file_holds_exactly_the_valid_records(spark, odd_dir, tmp_pa
     def records(raw_lines):
         return [tuple(next(csv.reader([line.decode("latin-1")]), [])) for line in raw_lines]
 
-    cleaned = [line for part in (tmp_path / "cleaned").glob("part-*") for line in part.read_bytes().splitlines()]
+    cleaned = b"".join(part.read_bytes() for part in (tmp_path / "cleaned").glob("part-*")).splitlines()
     given = records(row.raw_line for row in lines.collect())
     assert Counter(records(cleaned)) == Counter(record for record in given if len(record) == 47)
 
@@ -43,7 +50,8 @@ def test_the_cleaned_file_holds_exactly_the_valid_records(spark, odd_dir, tmp_pa
 def test_restricting_twice_equals_restricting_once(spark, tmp_path):
     codes = ["24", "24", " 24", "03", "", None]
     table(spark, "voters", *({"countycode": code} for code in codes)).write.parquet(str(tmp_path / "voters"))
-    assert registry.restrict_registry(spark, tmp_path / "voters").figures == {"rows_before": 6, "rows_after": 2}
+    result = registry.restrict_registry(spark, tmp_path / "voters")
+    assert result.figures == {"rows_before": 6, "rows_after": 2}
     cli.main(["restrict-registry", f"--registry={tmp_path / 'voters'}", "--counties", "24", "03"])
     assert bag(spark.read.parquet(str(tmp_path / "voters")).select("countycode")) == {("24",): 2}
 
@@ -62,7 +70,11 @@ def test_merging_a_delivery_again_changes_nothing(spark, odd_dir, tmp_path):
 
 def test_pages_are_taken_whole_until_the_cap_or_the_end(spark):
     downloads = {1: [2, 2, 2], 2: [2, 0, 2], 3: [1, 2, 2, 0], 4: [1, 1]}
-    rows = [(number, 2 * at, 10 * number + at, size) for number, sizes in downloads.items() for at, size in enumerate(sizes)]
+    rows = [
+        (number, 2 * place, 10 * number + place, size)
+        for number, sizes in downloads.items()
+        for place, size in enumerate(sizes)
+    ]
     pages = small_table(spark, rows, "download_id int, page_offset int, page_id int, record_count int")
     taken = paging.within_cap(paging.pages_before_end(pages), max_records=3)
     assert dict(taken.groupBy("download_id").sum("record_count").collect()) == {1: 4, 2: 2, 3: 3, 4: 2}
@@ -73,13 +85,15 @@ def test_the_split_exports_every_contact_once(spark, odd_dir, tmp_path):
     known, unknown = csv_rows(tmp_path / "known"), csv_rows(tmp_path / "unknown")
     assert (tuple(known[0]), tuple(unknown[0])) == (CONTACT_COLUMNS, ("row_index", *CONTACT_COLUMNS))
     assert sorted(int(row["row_index"]) for row in unknown) == list(range(result.figures["contacts_unknown"]))
-    assert len(known) + len(unknown) == result.figures["contacts_downloaded"] == spark.table("members").count()
+    assert len(known) + len(unknown) == result.figures["contacts_downloaded"]
+    assert bag(spark.table("members")) == bag(result.rows)
 
 
 def test_the_work_list_files_follow_the_list(spark, odd_dir, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    listed = pair_files.export_work_list(read_table(session, odd_dir, "review_pairs"), None, tmp_path / "list")
+    pairs = read_table(session, odd_dir, "review_pairs")
+    listed = pair_files.export_work_list(pairs, None, tmp_path / "list")
     assert len(list((tmp_path / "list").glob("part-*"))) > 1
     positions = [int(row["list_position"]) for row in csv_rows(tmp_path / "list")]
     assert positions == list(range(1, listed.count() + 1))
@@ -92,10 +106,9 @@ def test_writing_back_fills_only_open_rows_of_settled_contacts(spark, tmp_path):
     found = [(1, "V1", 1, "Strong match"), (2, "V2", 2, "Perfect match"), (3, "V3", 1, "Weak match")]
     schema = "contact_id bigint, voter_boe_id string, best_rows int, match_type string"
     matches = small_table(spark, [*found, (4, None, 1, "Strong match")], schema)
+    matches = matches.selectExpr("*", "'WFP' AS registration_outcome")
     for _ in range(2):
-        result = upkeep.write_back(
-            matches.selectExpr("*", "'WFP' AS registration_outcome"), tmp_path / "contacts", tmp_path / "changes"
-        )
+        result = upkeep.write_back(matches, tmp_path / "contacts", tmp_path / "changes")
         noted = set(bag(result.rows.select("contact_id", "contact_boe_id", "was_filled")))
         assert noted == {(1, "V1", True), *((*row, False) for row in stored[1:])}
         assert [list(row.values()) for row in csv_rows(tmp_path / "changes")] == [["1", "V1", "WFP"]]
@@ -103,8 +116,10 @@ def test_writing_back_fills_only_open_rows_of_settled_contacts(spark, tmp_path):
 
 def test_relinking_some_contacts_equals_a_full_run_also_after_a_restart(spark, sample_dir, tmp_path):
     old = linking.all_matches(*read_tables(spark, sample_dir, "contacts", "voters", "nicknames"))
-    linked_before = write_parquet(old.select(*MATCH_COLUMNS), tmp_path / "matches").where("is_duplicate = 0").count()
-    inputs = [table_path(sample_dir, name) for name in ("contacts", "voters", "voter_file_lines", "nicknames")]
+    stored = write_parquet(old.select(*MATCH_COLUMNS), tmp_path / "matches")
+    linked_before = stored.where("is_duplicate = 0").count()
+    names = ("contacts", "voters", "voter_file_lines", "nicknames")
+    inputs = [table_path(sample_dir, name) for name in names]
     changes = bag(upkeep.relink(spark, *inputs, tmp_path).rows)
     again = upkeep.relink(spark, *inputs, tmp_path)
 

@@ -30,7 +30,9 @@ def test_the_ranker_chooses_a_candidate_for_everyone_and_mostly_the_noted_one(sp
     tables = read_tables(spark, sample_dir, "contacts", "voters", "nicknames")
     result = ranker.rank_candidates(*tables, tmp_path)
     every_pair = shared_sql.scored(shared_sql.candidates("FROM contacts"))
-    by_score = f"SELECT contact_id, list(sboeid ORDER BY match_strength DESC, sboeid) FROM ({every_pair}) GROUP BY 1"
+    by_score = f"""
+        SELECT contact_id, list(sboeid ORDER BY match_strength DESC, sboeid)
+        FROM ({every_pair}) GROUP BY contact_id"""
     candidates = dict(list(bag(run_sql(sample_dir, by_score))))
     choices = {row.contact_id: row for row in result.rows.collect()}
     assert choices.keys() == candidates.keys()
@@ -39,7 +41,8 @@ def test_the_ranker_chooses_a_candidate_for_everyone_and_mostly_the_noted_one(sp
         assert row.candidate_count == len(set(candidates[contact]))
 
     noted = set(bag(tables[0].select("contact_id", "contact_boe_id")))
-    tested = [c for c in choices if choices[c].held_out and any((c, voter) in noted for voter in candidates[c])]
+    findable = {contact for contact, voter in noted if voter in candidates.get(contact, ())}
+    tested = [contact for contact in findable if choices[contact].held_out]
     model_share = np.mean([(contact, choices[contact].sboeid) in noted for contact in tested])
     score_share = np.mean([(contact, candidates[contact][0]) in noted for contact in tested])
     assert model_share >= score_share - 0.03
@@ -69,8 +72,8 @@ def test_unsupervised_probabilities_equal_row_by_row_expectation_maximization(sp
 
 def test_blocking_rules_equal_a_row_by_row_greedy_cover(spark, odd_dir):
     agreements = f"""
-        SELECT is_match, contact_first_name = voter_first AS first, contact_house_num = voter_house_number AS house,
-            contact_last_name = voter_last AS last,
+        SELECT is_match, contact_first_name = voter_first AS first,
+            contact_house_num = voter_house_number AS house, contact_last_name = voter_last AS last,
             contact_street_name_clean = nullif(voter_street_name_clean, '') AS street,
             left(contact_zip5, 5) = left(voter_zip, 5) AS zip
         FROM ({shared_sql.standardized("FROM review_pairs")}) WHERE is_match IS NOT NULL"""
@@ -102,7 +105,8 @@ def test_review_cycles_improve_the_model_and_never_ask_twice(spark, sample_dir,
         return picks.join(pairs, "pair_id").select("pair_id", "is_match")
 
     for cycles in (1, 3):
-        picks = review_queue.run_review_cycles(open_pairs, nicknames, judge, tmp_path, cycles, count=40).collect()
+        stored = review_queue.run_review_cycles(open_pairs, nicknames, judge, tmp_path, cycles, count=40)
+    picks = stored.collect()
     assert len(set(asked)) == len(asked) == len(picks) == 120
     assert not any(row.contact_id % model.HOLD_OUT_EVERY == 0 for row in picks)
     errors = {row.cycle_no: row.held_out_error for row in picks}

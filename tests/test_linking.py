@@ -43,7 +43,7 @@ CONTACTS = [
         (8, "Zoe", "Quill", "2 Elm St", None, "10035"),
     ]
 ]
-OUTCOME = ["contact_id", "voter_boe_id", "match_strength", "match_type", "is_duplicate", "registration_outcome"]
+OUTCOME = "contact_id voter_boe_id match_strength match_type is_duplicate registration_outcome".split()
 EXPECTED = [
     (1, "V1", 7, "Perfect match", 0, "Democrat"),
     (2, "V2", 5, "Strong match", 0, "Unaffiliated"),
@@ -123,7 +123,8 @@ def test_a_restart_from_raw_sources_skips_the_finished_stages(spark, tmp_path, m
     write_parquet(table(spark, "contact_pages", page), tmp_path / "pages")
 
     def run():
-        return linking.link_raw_sources(spark, tmp_path / "voters.txt", tmp_path / "pages", None, tmp_path / "out")
+        sources = tmp_path / "voters.txt", tmp_path / "pages"
+        return linking.link_raw_sources(spark, *sources, None, tmp_path / "out")
 
     def stop(*_, **__):
         raise InterruptedError
@@ -135,7 +136,8 @@ def test_a_restart_from_raw_sources_skips_the_finished_stages(spark, tmp_path, m
     monkeypatch.setattr(linking, "split_contacts", stop)
     result = run()
     assert outcomes(result.rows) == EXPECTED
-    assert result.figures.items() >= {"lines_quarantined": 1, "rows_kept": 9, "contacts_downloaded": 9}.items()
+    earlier_figures = {"lines_quarantined": 1, "rows_kept": 9, "contacts_downloaded": 9}
+    assert result.figures.items() >= earlier_figures.items()
     assert read_parquet(spark, tmp_path / "out/quarantine/records").count() == 1
 
     (tmp_path / "voters.txt").write_bytes(raw_line(**VOTERS[0]))

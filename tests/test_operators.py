@@ -128,7 +128,9 @@ def test_texts_one_edit_apart_are_all_found(spark):
         return [word[:place] + word[place + 1 :] for place in range(len(word))]
 
     def is_one_edit(a, b):
-        return sum(x != y for x, y in zip(a, b)) == 1 if len(a) == len(b) else a in shortened(b) or b in shortened(a)
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b)) == 1
+        return a in shortened(b) or b in shortened(a)
 
     found = near_matches.one_edit_apart(texts.toDF("a"), "a", texts.toDF("b"), "b")
     assert bag(found) == Counter(couple for couple in product(words, words) if is_one_edit(*couple))
@@ -139,7 +141,7 @@ def test_similar_texts_are_exact_and_nearly_complete(spark):
     originals = ["".join(pick.choices("ABCDEFGHÑ🌻 ", k=pick.randint(15, 40))) for _ in range(300)]
     typos = {text[:at] + "x" + text[at + 1 :] for text in originals for at in [pick.randrange(15)]}
     left, right = [*typos, "AB", "", None, "ABABAB"], [*originals, "AB", "BABA"]
-    sides = (small_table(spark, [(text,) for text in texts], f"{name} string") for name, texts in zip("ab", (left, right)))
+    sides = small_table(spark, zip(left), "a string"), small_table(spark, zip(right), "b string")
     found = {(row.a, row.b): row.similarity for row in near_matches.similar_texts(*sides, 0.7).collect()}
 
     measured = {(a, b): trigram_jaccard(a, b) for a, b in product(filter(None, left), right)}

@@ -32,7 +32,13 @@ def test_on_odd_rows(odd_results, odd_dir, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["link_contacts", "link_by_address", "load_voter_file", "split_downloaded_contacts", "surname_similarity"],
+    [
+        "link_contacts",
+        "link_by_address",
+        "load_voter_file",
+        "split_downloaded_contacts",
+        "surname_similarity",
+    ],
 )
 def test_on_realistic_rows(spark, sample_dir, name):
     assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, statement(name))

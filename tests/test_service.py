@@ -41,7 +41,8 @@ def records_per_download(landed) -> dict:
 
 
 def test_whole_lists_are_landed_with_one_request_per_page(spark, tmp_path):
-    landed = fetch_pages(lists(spark, 0, 3, 75), fake_service(CONTACT_DIALECT, tmp_path / "log"), tmp_path / "pages")
+    remote = fake_service(CONTACT_DIALECT, tmp_path / "log")
+    landed = fetch_pages(lists(spark, 0, 3, 75), remote, tmp_path / "pages")
     assert records_per_download(landed) == {0: 0, 3: 3, 75: 75}
     requests = (tmp_path / "log").read_text().split()
     assert len(requests) == len(set(requests)) == landed.select("page_id").distinct().count()
@@ -60,12 +61,14 @@ def test_a_second_run_fetches_only_what_an_outage_left_open(spark, tmp_path):
 
 def test_a_download_stops_with_the_page_that_reaches_the_cap(spark, tmp_path):
     remote = fake_service(CONTACT_DIALECT, tmp_path / "log")
-    assert records_per_download(fetch_pages(lists(spark, 99), remote, tmp_path / "pages", max_records=5)) == {99: 6}
+    landed = fetch_pages(lists(spark, 99), remote, tmp_path / "pages", max_records=5)
+    assert records_per_download(landed) == {99: 6}
 
 
 def test_a_page_is_retried_until_it_is_good():
     answers = iter([(None, None), (200, '{"data": null}'), (200, '{"data": [{'), (200, '{"data": [{}]}')])
-    page = PagedService(CONTACT_DIALECT, lambda url: next(answers), first_wait=0).fetch_page("https://crm.example", 0)
+    remote = PagedService(CONTACT_DIALECT, lambda url: next(answers), first_wait=0)
+    page = remote.fetch_page("https://crm.example", 0)
     assert (page["attempts"], page["record_count"]) == (4, 1)
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from rollmatch.schemas import REGISTRY_COLUMNS
 from rollmatch.sources import pages, voter_file
-from rollmatch.sources.csv_files import read_csv, write_csv
+from rollmatch.sources.csv_files import read_csv, read_headerless, write_csv
 from rollmatch.sources.tables import read_parquet, replace_table, small_table, write_parquet
 from tests.helpers import bag, csv_rows, physical_plan, raw_line, table
 
@@ -39,7 +39,8 @@ def test_line_numbers_run_through_all_splits_of_a_file(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     lines = voter_file.read_lines(session, tmp_path)
-    found = {(row.file_name[-1], row.line_no): row.raw_line for row in lines.collect()}
+    numbered = voter_file.with_line_numbers(lines, lines)
+    found = {(row.file_name[-1], row.line_no): row.raw_line for row in numbered.collect()}
     assert found == {(name, n): line for name in content for n, line in enumerate(content[name], 1)}
 
     records = voter_file.valid_records(voter_file.split_fields(lines))
@@ -58,7 +59,8 @@ def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
 
 
 def test_csv_is_quoted_only_where_needed(spark, tmp_path):
-    write_csv(small_table(spark, [(" a\\b ", 'x,"y"', None)], "a string, b string, c string"), tmp_path / "out")
+    rows = small_table(spark, [(" a\\b ", 'x,"y"', None)], "a string, b string, c string")
+    write_csv(rows, tmp_path / "out")
     [part] = (tmp_path / "out").glob("part-*")
     assert part.read_text() == 'a,b,c\n a\\b ,"x,""y""",\n'
     assert csv_rows(tmp_path / "out") == [{"a": " a\\b ", "b": 'x,"y"', "c": ""}]
@@ -66,12 +68,19 @@ def test_csv_is_quoted_only_where_needed(spark, tmp_path):
 
 def test_csv_from_another_tool_is_read_by_its_header(spark, tmp_path):
     (tmp_path / "export.csv").write_bytes(b",contact_zip5,contact_id\r\n0,07030,5\r\n")
-    [row] = read_csv(spark, tmp_path / "export.csv").collect()
-    assert (row.contact_id, row.contact_zip5) == (5, "07030")
+    assert read_csv(spark, tmp_path / "export.csv").collect() == [("0", "07030", 5)]
+    inferred = read_csv(spark, tmp_path / "export.csv", {"contact_zip5": "string"}, infer=True)
+    assert inferred.collect() == [(0, "07030", 5)]
+
+
+def test_headerless_values_may_span_lines_on_request(spark, tmp_path):
+    (tmp_path / "file.txt").write_bytes('"Ñ\n""x""",007\n'.encode("latin-1"))
+    rows = read_headerless(spark, tmp_path / "file.txt", ["a", "b"], voter_file.ENCODING, multiline=True)
+    assert rows.collect() == [('Ñ\n"x"', "007")]
 
 
 def parse(spark, *bodies):
-    landed = table(spark, "contact_pages", *({"page_id": n, "response_body": b} for n, b in enumerate(bodies)))
+    landed = table(spark, "contact_pages", *({"response_body": body} for body in bodies))
     return pages.parse_pages(landed, pages.CONTACT_DIALECT)
 
 

@@ -31,8 +31,8 @@ def test_a_failed_write_leaves_the_old_content_and_no_draft(spark, tmp_path):
     assert not list((tmp_path / "_history" / "table").iterdir())
 
 
-@pytest.mark.parametrize(("moves_done", "rows_seen"), [(0, 10), (1, 3), (2, 3)])
-def test_a_stop_between_the_renames_leaves_one_whole_table(spark, tmp_path, monkeypatch, moves_done, rows_seen):
+@pytest.mark.parametrize(("moves_done", "rows_seen"), [(0, 10), (1, 10), (2, 3)])
+def test_a_stop_between_renames_leaves_one_whole_table(spark, tmp_path, monkeypatch, moves_done, rows_seen):
     write_parquet(spark.range(10), tmp_path / "table")
     move, moves = Folder.move_to, []
 
@@ -45,6 +45,7 @@ def test_a_stop_between_the_renames_leaves_one_whole_table(spark, tmp_path, monk
         patch.setattr(Folder, "move_to", move_until_stopped)
         write_parquet(spark.range(3), tmp_path / "table")
     assert read_parquet(spark, tmp_path / "table").count() == rows_seen
+    assert write_parquet(spark.range(5), tmp_path / "table").count() == 5
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_frees_only_its_own(spark):

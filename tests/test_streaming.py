@@ -23,7 +23,12 @@ def land_half(spark, data_dir, name, folder, first: bool) -> None:
         (voters.maintain_registry, "voter_file_lines", [], streams_sql.STREAM_VOTER_FILE_LOAD_SQL),
         (downloads.maintain_contacts, "contact_pages", [], streams_sql.STREAM_CONTACT_SPLIT_SQL),
         (matches.track_leading_pairs, "review_pairs", ["nicknames"], streams_sql.STREAM_BEST_PAIR_SQL),
-        (matches.link_arriving_contacts, "contacts", ["voters", "nicknames"], streams_sql.STREAM_LINK_CONTACTS_SQL),
+        (
+            matches.link_arriving_contacts,
+            "contacts",
+            ["voters", "nicknames"],
+            streams_sql.STREAM_LINK_CONTACTS_SQL,
+        ),
     ],
     ids=["registry", "contacts", "leaders", "matches"],
 )
@@ -32,7 +37,8 @@ def test_a_batch_that_was_stored_but_not_committed_counts_once(
 ):
     def run():
         stream = watch_folder(spark, tmp_path / "landing", arriving)
-        return job(stream, *read_tables(spark, odd_dir, *static), StreamTarget(str(tmp_path / "out"))).finish()
+        tables = read_tables(spark, odd_dir, *static)
+        return job(stream, *tables, StreamTarget(str(tmp_path / "out"))).finish()
 
     upsert = KeyedTable.upsert
 
@@ -57,7 +63,8 @@ def test_counts_and_quarantine_carry_over_a_restart(spark, odd_dir, tmp_path):
 
     totals = f"SELECT count(*) - count(size), sum(size) FROM ({shared_sql.SIGNUP_PAGES})"
     [(bad_pages, records)] = bag(run_sql(odd_dir, totals))
-    set_aside = [spark.read.parquet(f"{tmp_path}/out/quarantine/{name}").count() for name in ("pages", "records")]
+    quarantine = tmp_path / "out/quarantine"
+    set_aside = [spark.read.parquet(f"{quarantine}/{name}").count() for name in ("pages", "records")]
     assert set_aside == [bad_pages, records - sum(row.sightings for row in entries.collect())]
 
 
@@ -74,11 +81,12 @@ def test_a_keyed_table_reads_the_same_across_snapshots_and_repeated_batches(spar
     stored = KeyedTable(spark, str(tmp_path), ["key"], batches_per_snapshot=2)
     with pytest.raises(FileNotFoundError):
         stored.read()
-    batches = [(0, {1: "a", 2: "b"}), (1, {1: None}), (2, {3: "c"}), (3, {2: "d"}), (3, {2: "d"}), (4, {1: "e"})]
+    batches = [{1: "a", 2: "b"}, {1: None}, {3: "c"}, {2: "d"}, {1: "e"}]
     expected = {}
-    for batch_id, changes in batches:
+    for batch_id in (0, 1, 2, 3, 3, 4):
+        changes = batches[batch_id]
         rows = small_table(spark, changes.items(), "key int, value string")
         stored.upsert(rows, batch_id, keep=F.col("value") != "")
         expected |= changes
-        assert sorted(bag(stored.read()).elements()) == [entry for entry in sorted(expected.items()) if entry[1]]
+        assert bag(stored.read()) == {(key, value): 1 for key, value in expected.items() if value}
     assert list(tmp_path.glob("*-snapshot"))
