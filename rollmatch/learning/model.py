@@ -39,7 +39,10 @@ FEATURES = (*SIGNALS, *EXTRA_FEATURES)
 # One contact in this many is kept out of training, with all of its pairs.
 HOLD_OUT_EVERY = 5
 
-_RIDGE = 1e-3
+# Before any verdict, weights are expected to have about this variance, and the two prior examples
+# count as this many verdicts each.
+_WEIGHT_VARIANCE = 1.0
+_PRIOR_VERDICTS = 5
 _PROBABILITY_DIGITS = 6
 
 
@@ -73,22 +76,25 @@ def fit_model(examples: DataFrame) -> PipelineModel:
     """Fit the model to rows with the `FEATURES` and a boolean `is_match`.
 
     Two prior examples, a match on which all signals agree and a non-match on which none does, make
-    the model follow the fixed score as long as verdicts are few or all alike.
+    the model follow the fixed score as long as verdicts are few or all alike. The penalty on large
+    weights likewise fades as verdicts accumulate.
     """
     rows = examples.selectExpr(*FEATURES, "int(is_match) AS label")
     no_extras = [0] * len(EXTRA_FEATURES)
-    priors = [(*[verdict] * len(SIGNALS), *no_extras, verdict) for verdict in (0, 1)]
-    patterns = (
+    priors = [(*[verdict] * len(SIGNALS), *no_extras, verdict) for verdict in (0, 1)] * _PRIOR_VERDICTS
+    patterns = materialize(
         rows.union(small_table(examples.sparkSession, priors, rows.schema.toDDL()))
         .groupBy(*FEATURES, "label")
         .agg(F.count("*").alias("weight"))
-        .orderBy(*FEATURES, "label")
+        .orderBy(*FEATURES, "label"),
+        "patterns",
     )
+    penalty = 1 / (_WEIGHT_VARIANCE * patterns.agg(F.sum("weight")).first()[0])
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-        LogisticRegression(weightCol="weight", regParam=_RIDGE, tol=1e-5),
+        LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(materialize(patterns, "patterns"))
+    return Pipeline(stages=stages).fit(patterns)
 
 
 def with_probability(rows: DataFrame, model: PipelineModel) -> DataFrame:

@@ -15,7 +15,7 @@ from rollmatch.sources.folders import is_published
 from rollmatch.sources.scratch import materialize
 from rollmatch.sources.tables import read_parquet, write_parquet
 
-PAIRS_PER_CYCLE = 25
+PAIRS_PER_CYCLE = 100
 
 # Takes the picked `pair_id` values and returns `pair_id` and `is_match` for those it can judge.
 Judge = Callable[[DataFrame], DataFrame]

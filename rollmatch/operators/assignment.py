@@ -78,7 +78,7 @@ def _walk_components(offers: DataFrame, offers_per_walk: int) -> Iterator[DataFr
     offers = materialize(with_component(tagged, "_node", edges, "_component"), "open-offers")
     while not offers.isEmpty():
         order = ["_component", F.desc("match_strength"), *OFFER[:2]]
-        placed = with_position(offers, order, "_place")
+        placed = with_position(offers, order, "_place", has_ties=False)
         starts = placed.groupBy("_component").agg(F.min("_place").alias("_start"))
         leading = lookup(placed, starts, ["_component"]).where(f"_place < _start + {offers_per_walk}")
         accepted = materialize(leading.groupBy("_component").applyInPandas(walk, schema), "accepted")

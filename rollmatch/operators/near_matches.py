@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from rollmatch.functions.rows import total
 from rollmatch.operators.columns import evaluate_once
-from rollmatch.operators.joins import tiled_join
+from rollmatch.operators.joins import lookup, tiled_join
 from rollmatch.sources.scratch import materialize
 
 GRAM_LENGTH = 3
@@ -31,9 +31,7 @@ def one_edit_apart(left: DataFrame, left_text: str, right: DataFrame, right_text
         slots = side.withColumn("slot", F.expr(f"explode(sequence(0, 2 * length({text})))"))
         return slots.withColumn("_pattern", F.expr(f"xxhash64({before}, {after})")).drop("slot")
 
-    pairs = tiled_join(
-        under_patterns(left, left_text), under_patterns(right, right_text), ["_pattern"]
-    )
+    pairs = tiled_join(under_patterns(left, left_text), under_patterns(right, right_text), ["_pattern"])
     neighbours = pairs.where(F.levenshtein(left_text, right_text, 1) == 1)
     return neighbours.drop("_pattern").distinct()
 
@@ -44,34 +42,57 @@ def trigram_jaccard(left: str, right: str) -> Column:
     return F.try_divide(F.size(F.array_intersect(*grams)), F.size(F.array_union(*grams)))
 
 
-def similar_texts(
-    left: DataFrame, right: DataFrame, threshold: float, recall: float = 0.98
-) -> DataFrame:
-    """Pairs of distinct texts of two one-column tables, with a trigram `similarity` from `threshold`.
+def similar_couples(left: DataFrame, right: DataFrame, threshold: float, recall: float = 0.98) -> DataFrame:
+    """The couples of ids of two (id, text) tables whose texts' best `similarity` reaches `threshold`.
 
-    MinHash bands propose the pairs and each is then measured exactly, so none is reported wrongly.
-    A pair right at the threshold is found with probability `recall`, a more similar one more
-    surely, and one with equal trigram sets always.
+    MinHash bands propose the couples. One right at the threshold is proposed with probability
+    `recall`, a more similar one more surely, and one with equal trigram sets always. All texts of a
+    proposed couple are then measured, so every reported similarity is exact.
     """
-    (left_text,), (right_text,) = left.columns, right.columns
     band_hit = min(threshold**_BAND_WIDTH, recall)
     band_count = int(np.ceil(np.log1p(-recall) / np.log1p(-band_hit)))
+    (left_rows, left_bands), (right_rows, right_bands) = (
+        _sign(side, prefix, band_count) for side, prefix in ((left, "left"), (right, "right"))
+    )
+    is_plausible = _most_similarity() >= threshold
+
+    texts = tiled_join(left_bands, right_bands, ["band"]).where(is_plausible)
+    owned = texts.select("left_text", "right_text").distinct().join(left_rows, "left_text")
+    owned = materialize(owned.select("left_id", "right_text").distinct(), "proposed")
+    couples = tiled_join(owned, right_rows, ["right_text"]).select("left_id", "right_id").distinct()
+
+    with_left = tiled_join(materialize(couples, "proposed"), left_rows, ["left_id"])
+    pairs = tiled_join(materialize(with_left, "proposed"), right_rows, ["right_id"]).where(is_plausible)
+    return (
+        evaluate_once(pairs, "similarity", trigram_jaccard("left_text", "right_text"))
+        .where(F.col("similarity") >= threshold)
+        .groupBy("left_id", "right_id")
+        .agg(F.max("similarity"))
+        .toDF(left.columns[0], right.columns[0], "similarity")
+    )
+
+
+def _sign(side: DataFrame, prefix: str, band_count: int) -> tuple[DataFrame, DataFrame]:
+    """A side's distinct rows, and its distinct texts under each `band`; both with trigram masks."""
+    text = f"{prefix}_text"
+    rows = materialize(side.toDF(f"{prefix}_id", text).distinct(), "texts")
+    texts = rows.select(text).where(F.length(text) >= GRAM_LENGTH).distinct()
+    masks = [f"{prefix}_mask{word}" for word in range(_MASK_WORDS)]
+    signed = texts.withColumn("hashes", _signature(text, band_count)).selectExpr(
+        text,
+        *(f"hashes[{word}] AS {mask}" for word, mask in enumerate(masks)),
+        f"slice(hashes, {_MASK_WORDS + 1}, {band_count}) AS bands",
+    )
+    signed = materialize(signed, "signatures")
+    masked_rows = lookup(rows, signed.drop("bands"), [text])
+    return masked_rows, signed.select(text, *masks, F.explode("bands").alias("band"))
+
 
-    def under_bands(side: DataFrame, text: str, prefix: str) -> DataFrame:
-        texts = side.where(F.length(text) >= GRAM_LENGTH).distinct()
-        signed = materialize(texts.withColumn("_hashes", _signature(text, band_count)), "signatures")
-        masks = (f"_hashes[{word}] AS {prefix}{word}" for word in range(_MASK_WORDS))
-        bands = f"slice(_hashes, {_MASK_WORDS + 1}, {band_count})"
-        return signed.selectExpr(text, *masks, f"explode({bands}) AS _band")
-
-    proposed = tiled_join(under_bands(left, left_text, "_l"), under_bands(right, right_text, "_r"), ["_band"])
-    # Each differing mask bit stands for a trigram that only one text has, which caps the similarity.
-    differing = total(F.expr(f"bit_count(_l{word} ^ _r{word})") for word in range(_MASK_WORDS))
-    grams = F.length(left_text) + F.length(right_text) - 2 * (GRAM_LENGTH - 1)
-    pairs = proposed.where((grams - differing) / (grams + differing) >= threshold)
-    pairs = pairs.select(left_text, right_text).distinct()
-    measured = evaluate_once(pairs, "similarity", trigram_jaccard(left_text, right_text))
-    return measured.where(F.col("similarity") >= threshold)
+def _most_similarity() -> Column:
+    """An upper bound: each differing mask bit stands for a trigram that only one of the texts has."""
+    differing = total(F.expr(f"bit_count(left_mask{word} ^ right_mask{word})") for word in range(_MASK_WORDS))
+    grams = F.length("left_text") + F.length("right_text") - 2 * (GRAM_LENGTH - 1)
+    return F.try_divide(grams - differing, grams + differing)
 
 
 def _signature(text: str, band_count: int) -> Column:

@@ -36,21 +36,20 @@ def preview(
 
 
 def with_position(
-    rows: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 0
+    rows: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 0, has_ties: bool = True
 ) -> DataFrame:
     """Number all rows without gaps, in a new first column. Tied rows get consecutive numbers.
 
     Rows are sorted into ranges and numbered within their range; the sizes of the earlier ranges
     supply the rest. A stored serial breaks ties, so that a mass of equal rows spans ranges too.
     """
-    unique = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()), "unordered")
-    in_order = unique.orderBy(*order, "_tie").drop("_tie")
-    ranged = materialize(
-        in_order.withColumns(
-            {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        ),
-        "ordered",
-    )
+    if has_ties:
+        unique = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()), "unordered")
+        in_order = unique.orderBy(*order, "_tie").drop("_tie")
+    else:
+        in_order = rows.orderBy(*order)
+    places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    ranged = materialize(in_order.withColumns(places), "ordered")
     offsets = _range_offsets(ranged, size=F.count("*"), base=F.min("_serial") - start)
     position = F.col("_serial") + F.col("_offset")
     return ranged.join(offsets, "_range").select(position.alias(name), *rows.columns)

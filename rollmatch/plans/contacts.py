@@ -9,7 +9,7 @@ from rollmatch.operators import paging
 from rollmatch.operators.columns import known_contacts, unknown_contacts
 from rollmatch.operators.ordering import preview, with_position
 from rollmatch.operators.upsert import count_origins, upsert
-from rollmatch.plans.runs import JobResult, log, report
+from rollmatch.plans.runs import JobResult, log, report, side_by_side
 from rollmatch.schemas import CONTACT_COLUMNS, CONTACT_TEXT_COLUMNS
 from rollmatch.sources.csv_files import write_csv
 from rollmatch.sources.pages import (
@@ -69,18 +69,24 @@ def split_contacts(
 
     order = [*paging.PAGE_ORDER, "record_no"]
     first_rows = preview(contacts, ["contact_boe_id", "contact_registration_status"], order)
-    log.info("first contacts:\n%s", "\n".join(map(str, first_rows.collect())))
-
-    write_csv(known_contacts(contacts).select(*CONTACT_COLUMNS), f"{target}/known")
-    indexed = with_position(unknown_contacts(contacts), order, "row_index")
-    write_csv(indexed.select("row_index", *CONTACT_COLUMNS), f"{target}/unknown")
-
     counts = contacts.selectExpr(
         "count(*) AS contacts_downloaded",
         "count_if(is_known) AS contacts_known",
         "count_if(NOT is_known) AS contacts_unknown",
     )
-    return report("split_contacts", contacts, **counts.first().asDict())
+
+    def export_unknown() -> None:
+        indexed = with_position(unknown_contacts(contacts), order, "row_index", has_ties=False)
+        write_csv(indexed.select("row_index", *CONTACT_COLUMNS), f"{target}/unknown")
+
+    figures, *_ = side_by_side(
+        pages.sparkSession,
+        counts.first,
+        export_unknown,
+        lambda: write_csv(known_contacts(contacts).select(*CONTACT_COLUMNS), f"{target}/known"),
+        lambda: log.info("first contacts:\n%s", "\n".join(map(str, first_rows.collect()))),
+    )
+    return report("split_contacts", contacts, **figures.asDict())
 
 
 def export_signups(

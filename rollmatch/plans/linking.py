@@ -10,7 +10,8 @@ from rollmatch.operators.selection import best_pairs, primary_pairs, quality_ord
 from rollmatch.operators.shortlist import contending_pairs
 from rollmatch.plans.contacts import split_contacts
 from rollmatch.plans.registry import load_registry
-from rollmatch.plans.runs import JobResult, StagedRun, report
+from rollmatch.plans.runs import JobResult, StagedRun, report, side_by_side
+from rollmatch.plans.saved_pairs import save_pairs
 from rollmatch.rules import DEFAULT_RULES, LinkRules
 from rollmatch.schemas import MATCH_COLUMNS, PAIR_COLUMNS
 from rollmatch.sources.csv_files import read_csv, write_csv
@@ -89,27 +90,25 @@ def link_files(
     nicknames: str | None,
     target: str,
     rules: LinkRules = DEFAULT_RULES,
-    save_pairs: bool = True,
+    keep_pairs: bool = True,
 ) -> JobResult:
     """Link a CSV export of contacts to a Parquet registry, and `store_matches` under `target`.
 
-    With `save_pairs`, every candidate pair is also kept in `<target>/candidate_pairs`. Their number
-    grows with the square of a block's size, and the matches are found without them.
+    With `keep_pairs`, all candidate pairs are also saved in `<target>/candidate_pairs`, for
+    `saved_pairs.read_saved_pairs`. The matches are found without them.
     """
     voters = read_input(spark, registry, "voters")
     people = read_csv(spark, contacts).dropna(subset="contact_id")
     aliases = read_nicknames(spark, nicknames)
     blocks = unknown_blocks(people, voters, rules)
-    if save_pairs:
-        write_parquet(blocks.pairs().select(*PAIR_COLUMNS), f"{target}/candidate_pairs")
-    matches = store_matches(link_blocks(blocks, aliases, rules), target)
-    return report(
-        "link_files",
-        matches,
-        **_input_counts(people, voters, rules),
-        candidate_pairs=blocks.load.pairs,
-        best_rows=matches.count(),
+    pair_count = blocks.load.pairs
+    matches, counts, _ = side_by_side(
+        spark,
+        lambda: store_matches(link_blocks(blocks, aliases, rules), target),
+        lambda: _input_counts(people, voters, rules),
+        lambda: save_pairs(blocks, f"{target}/candidate_pairs") if keep_pairs else None,
     )
+    return report("link_files", matches, **counts, candidate_pairs=pair_count, best_rows=matches.count())
 
 
 def link_raw_sources(
@@ -137,7 +136,7 @@ def link_raw_sources(
 
     def link() -> JobResult:
         stored = f"{target}/registry", f"{target}/unknown"
-        return link_files(spark, *stored, nicknames, target, rules, save_pairs=False)
+        return link_files(spark, *stored, nicknames, target, rules, keep_pairs=False)
 
     run = StagedRun(spark, target, filter(None, [voter_files, contact_pages, nicknames]), rules)
     figures = {**run.stage("load", load), **run.stage("split", split), **run.stage("link", link)}

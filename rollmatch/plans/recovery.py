@@ -8,7 +8,7 @@ from rollmatch.functions.text import ColumnOrName, before_comma, empty_to_null,
 from rollmatch.operators.blocking import contact_side, voter_side
 from rollmatch.operators.columns import unknown_contacts, where_filled
 from rollmatch.operators.joins import join_load, key_sizes, lookup, narrow_to, tiled_join
-from rollmatch.operators.near_matches import one_edit_apart, similar_texts
+from rollmatch.operators.near_matches import one_edit_apart, similar_couples
 from rollmatch.operators.nicknames import first_name_key, with_agreeing_names
 from rollmatch.operators.related_names import pairs_with_related_names
 from rollmatch.operators.scoring import (
@@ -204,14 +204,5 @@ def similar_records(
 
     contact_text = text("contact_first_name", "contact_last_name", "contact_address1")
     voter_text = text("firstname", "lastname", "raddnumber", "rstreetname")
-    left = unknown_contacts(contacts).select("contact_id", contact_text.alias("contact_text"))
-    right = spread(voters).select("sboeid", voter_text.alias("voter_text"))
-    left, right = (materialize(side.distinct(), "texts") for side in (left, right))
-
-    alike = similar_texts(left.select("contact_text"), right.select("voter_text"), threshold)
-    with_contacts = materialize(alike.join(left, "contact_text"), "alike")
-    return (
-        tiled_join(with_contacts, right, ["voter_text"])
-        .groupBy("contact_id", "sboeid")
-        .agg(F.max("similarity").alias("similarity"))
-    )
+    left = unknown_contacts(spread(contacts)).select("contact_id", contact_text)
+    return similar_couples(left, spread(voters).select("sboeid", voter_text), threshold)

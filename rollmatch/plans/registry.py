@@ -12,7 +12,7 @@ from rollmatch.operators.columns import in_counties
 from rollmatch.operators.joins import lookup
 from rollmatch.operators.ordering import first_per_key
 from rollmatch.operators.upsert import count_origins, latest_per_key, upsert
-from rollmatch.plans.runs import JobResult, report
+from rollmatch.plans.runs import JobResult, report, side_by_side
 from rollmatch.rules import SERVICE_COUNTIES
 from rollmatch.schemas import REGISTRY_COLUMNS
 from rollmatch.sources import voter_file
@@ -46,13 +46,18 @@ def load_registry(
     lines = voter_file.read_lines(spark, source)
     split = voter_file.split_fields(lines)
     invalid = voter_file.with_line_numbers(voter_file.invalid_lines(split), lines)
-    rejected = write_parquet(invalid, f"{target}/quarantine/lines").count()
-    kept = write_parquet(in_counties(voter_file.valid_records(split), counties), f"{target}/registry")
+    served = in_counties(voter_file.valid_records(split), counties)
+    kept, rejected, line_count = side_by_side(
+        spark,
+        lambda: write_parquet(served, f"{target}/registry"),
+        lambda: write_parquet(invalid, f"{target}/quarantine/lines").count(),
+        lines.count,
+    )
     return report(
         "load_registry",
         kept,
         lines_quarantined=rejected,
-        rows_loaded=lines.count() - rejected,
+        rows_loaded=line_count - rejected,
         rows_kept=kept.count(),
     )
 

@@ -1,10 +1,13 @@
-"""What a job hands back, and stages that a restarted run does not repeat."""
+"""What a job hands back, steps that run at once, and stages that a restart does not repeat."""
 
 import hashlib
 import logging
 from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from rollmatch.sources.folders import Folder, is_published
@@ -29,6 +32,14 @@ def report(job: str, rows: DataFrame, **figures: float) -> JobResult:
     return JobResult(rows, figures)
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of independent steps, run at once so that none leaves the cluster idle for another."""
+    inheriting = [inheritable_thread_target(spark)(step) for step in steps]
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
+    return [step.result() for step in running]
+
+
 class StagedRun:
     """Runs named stages under one target folder, and skips those that already finished.
 

@@ -1,0 +1,51 @@
+"""Keeping every candidate pair of a run in space that grows only with its input.
+
+The pairs of a block are all combinations of its contacts and its voters. So where blocks are dense,
+a large one is stored as those two lists, and its pairs are made when they are read.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rollmatch.operators.blocking import BLOCK, Blocks
+from rollmatch.operators.joins import join_load, key_sizes, lookup, tiled_join
+from rollmatch.schemas import PAIR_COLUMNS
+from rollmatch.sources.folders import Folder, finish_publishing, publish
+from rollmatch.sources.scratch import materialize
+
+# A block is large if both of its sides have more rows than this.
+LARGE_SIDE = 16
+
+_LARGE_BLOCK_LISTS = ("large_block_contacts", "large_block_voters")
+
+
+def save_pairs(blocks: Blocks, location: str) -> None:
+    """Store the pairs of `blocks` under `location`, for `read_saved_pairs`."""
+    if blocks.load.is_sparse:
+        parts = {"pairs": blocks.pairs()}
+    else:
+        sides = blocks.contacts, materialize(blocks.voters, "block-voters")
+        sizes = materialize(key_sizes(*sides, BLOCK), "block-sizes")
+        is_large = F.least("left_rows", "right_rows") > LARGE_SIDE
+        large = materialize(sizes.where(is_large), "large-blocks")
+        lists = (lookup(side, large, BLOCK, "left_semi") for side in sides)
+        others = (lookup(side, large, BLOCK, "left_anti") for side in sides)
+        pairs = tiled_join(*others, BLOCK, join_load(sizes.where(~is_large)))
+        parts = dict(zip(_LARGE_BLOCK_LISTS, lists), pairs=pairs)
+    parts["pairs"] = parts["pairs"].select(*PAIR_COLUMNS)
+
+    def write(draft: str) -> None:
+        for name, rows in parts.items():
+            rows.write.parquet(f"{draft}/{name}")
+
+    publish(blocks.contacts.sparkSession, location, write)
+
+
+def read_saved_pairs(spark: SparkSession, location: str) -> DataFrame:
+    """All saved pairs in the layout of a pair file: one row per pair and pass that found it."""
+    finish_publishing(spark, location)
+    pairs = spark.read.parquet(f"{location}/pairs")
+    if not Folder(spark, f"{location}/{_LARGE_BLOCK_LISTS[0]}").exists():
+        return pairs
+    lists = (spark.read.parquet(f"{location}/{name}") for name in _LARGE_BLOCK_LISTS)
+    return pairs.unionByName(tiled_join(*lists, BLOCK).select(*PAIR_COLUMNS))

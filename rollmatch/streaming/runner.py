@@ -1,5 +1,6 @@
 """Reading landing folders as streams, and starting and awaiting the queries of a job."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rollmatch.schemas import TABLE_SCHEMAS
+from rollmatch.sources.folders import Folder
 from rollmatch.sources.scratch import runs_locally, scratch_path, scratch_scope
 
 REPLAY_BATCHES = 3
@@ -35,10 +37,10 @@ def watch_folder(
 def replay(rows: DataFrame, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table as a stream of several batches, to backfill a streaming job with."""
     spark = rows.sparkSession
-    files_per_batch = spark.sparkContext.defaultParallelism
     landing = scratch_path(spark, table)
-    rows.repartition(batches * files_per_batch).write.parquet(landing)
-    return watch_folder(spark, landing, table, files_per_batch)
+    rows.repartition(batches * spark.sparkContext.defaultParallelism).write.parquet(landing)
+    files = len(Folder(spark, landing).children("part-"))
+    return watch_folder(spark, landing, table, files_per_batch=math.ceil(files / batches))
 
 
 @dataclass(frozen=True)

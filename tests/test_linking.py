@@ -5,14 +5,15 @@ import json
 import pytest
 
 from rollmatch import LinkRules, cli
-from rollmatch.operators import blocking
+from rollmatch.operators import blocking, joins
 from rollmatch.operators.blocking import FIRST_NAME_PASS, LAST_NAME_PASS, BlockingPass
 from rollmatch.operators.shortlist import contending_pairs
-from rollmatch.plans import linking, pair_files
+from rollmatch.plans import linking, pair_files, saved_pairs
+from rollmatch.queries.links_sql import BUILD_CANDIDATE_PAIRS_SQL
 from rollmatch.schemas import MATCH_COLUMNS
 from rollmatch.sources.csv_files import write_csv
 from rollmatch.sources.tables import read_parquet, read_tables, write_parquet
-from tests.helpers import bag, csv_rows, physical_plan, raw_line, table
+from tests.helpers import assert_matches_sql, bag, csv_rows, physical_plan, raw_line, table
 
 _VOTER_FIELDS = "sboeid firstname lastname raddnumber rstreetname rapartment rzip5 enrollment mailadd1"
 VOTERS = [
@@ -73,7 +74,7 @@ def test_the_link_command_stores_pairs_matches_and_an_ordered_export(spark, peop
     cli.main(["link", *(f"--{option}={tmp_path / name}" for option, name in options.items())])
 
     assert outcomes(read_parquet(spark, tmp_path / "out/matches")) == EXPECTED
-    assert read_parquet(spark, tmp_path / "out/candidate_pairs").count() == 14
+    assert saved_pairs.read_saved_pairs(spark, tmp_path / "out/candidate_pairs").count() == 14
     assert "contacts_read=8, voters_read=9, candidate_pairs=14, best_rows=9" in caplog.text
     export = csv_rows(tmp_path / "out/export")
     assert tuple(export[0]) == MATCH_COLUMNS
@@ -105,6 +106,16 @@ def test_labelling_the_saved_pair_file_gives_the_same_matches(spark, people, tmp
     assert outcomes(pair_files.label_pair_file(spark, tmp_path / "pairs", tmp_path).rows) == EXPECTED
 
 
+def test_large_blocks_are_saved_as_lists_and_read_back_as_pairs(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "SPARSE_PAIRS_PER_ROW", 0)
+    monkeypatch.setattr(saved_pairs, "LARGE_SIDE", 2)
+    blocks = linking.unknown_blocks(*read_tables(spark, odd_dir, "contacts", "voters"))
+    saved_pairs.save_pairs(blocks, tmp_path / "saved")
+    assert 0 < read_parquet(spark, tmp_path / "saved/pairs").count() < blocks.load.pairs / 2
+    pairs = saved_pairs.read_saved_pairs(spark, tmp_path / "saved")
+    assert_matches_sql(pairs, odd_dir, BUILD_CANDIDATE_PAIRS_SQL)
+
+
 def test_a_restart_from_raw_sources_skips_the_finished_stages(spark, tmp_path, monkeypatch):
     (tmp_path / "voters.txt").write_bytes(b"\n".join([*(raw_line(**voter) for voter in VOTERS), b'"cut off']))
     records = [

@@ -141,11 +141,22 @@ def test_similar_texts_are_exact_and_nearly_complete(spark):
     originals = ["".join(pick.choices("ABCDEFGHÑ🌻 ", k=pick.randint(15, 40))) for _ in range(300)]
     typos = {text[:at] + "x" + text[at + 1 :] for text in originals for at in [pick.randrange(15)]}
     left, right = [*typos, "AB", "", None, "ABABAB"], [*originals, "AB", "BABA"]
-    sides = small_table(spark, zip(left), "a string"), small_table(spark, zip(right), "b string")
-    found = {(row.a, row.b): row.similarity for row in near_matches.similar_texts(*sides, 0.7).collect()}
+    sides = (small_table(spark, zip(texts, texts), "id string, text string") for texts in (left, right))
+    found = {(a, b): value for a, b, value in near_matches.similar_couples(*sides, 0.7).collect()}
 
     measured = {(a, b): trigram_jaccard(a, b) for a, b in product(filter(None, left), right)}
     expected = {couple: value for couple, value in measured.items() if value >= 0.7}
     assert found.items() <= expected.items()
     assert len(found) >= 0.95 * len(expected) > 200
     assert found["ABABAB", "BABA"] == 1
+
+
+def test_a_couple_shows_its_best_similarity_even_if_only_a_weaker_text_was_proposed(spark):
+    pick = random.Random(6)
+    originals = dict(enumerate("".join(pick.choices("ABCDEFGHIJKLMNOP", k=60)) for _ in range(100)))
+    versions = [(key, part) for key, text in originals.items() for part in (text[15:], text[:46])]
+    sides = (small_table(spark, rows, "id int, text string") for rows in (versions, originals.items()))
+    found = near_matches.similar_couples(*sides, threshold=0.7, recall=0.3).collect()
+    assert 20 < len(found) < 100
+    for key, _, value in found:
+        assert value == max(trigram_jaccard(text, originals[key]) for own, text in versions if own == key)
