@@ -111,13 +111,31 @@ def one_contains_other(first: ColumnOrName, second: ColumnOrName) -> Column:
     return F.contains(first, second) | F.contains(second, first)
 
 
+def _letters_in_common(first: ColumnOrName, second: ColumnOrName, threshold: int) -> Column:
+    part, whole = _share_in_common(threshold)
+    return F.ceil(F.least(F.length(first), F.length(second)) * part / whole)
+
+
 def may_be_alike(first: ColumnOrName, second: ColumnOrName, threshold: int) -> Column:
     """False only if the similarity is certainly below `threshold`; needs no Python.
 
     Deleting and inserting all but what the names have in common turns one into the other, which
     bounds the edit distance of alike names.
     """
-    part, whole = _share_in_common(threshold)
-    lengths = F.length(first), F.length(second)
-    in_common = F.ceil(F.least(*lengths) * part / whole)
-    return F.levenshtein(first, second) <= lengths[0] + lengths[1] - 2 * in_common
+    most_edits = F.length(first) + F.length(second) - 2 * _letters_in_common(first, second, threshold)
+    return F.levenshtein(first, second) <= most_edits
+
+
+def letter_set(name: str) -> Column:
+    """The letters of a name as the bits of one number, for `share_enough_letters`."""
+    with_letter = "(bits, letter) -> bits | shiftleft(1L, ascii(letter))"
+    return F.expr(f"aggregate(split(`{name}`, ''), 0L, {with_letter})")
+
+
+def share_enough_letters(names: tuple[str, str], letter_sets: tuple[str, str], threshold: int) -> Column:
+    """Like `may_be_alike`, but weaker and nearly free once each name has its `letter_set`."""
+    usable = [
+        F.length(name) - F.expr(f"bit_count({own} & ~{other})")
+        for name, own, other in zip(names, letter_sets, reversed(letter_sets))
+    ]
+    return F.least(*usable) >= _letters_in_common(*names, threshold)

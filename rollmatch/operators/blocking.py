@@ -33,7 +33,9 @@ NAME_PASSES = (LAST_NAME_PASS, FIRST_NAME_PASS)
 BLOCK = ("pass_name", "block_name", "block_zip")
 
 # A block is crowded if both of its sides have more rows than this.
-CROWD = 128
+CROWD = 32
+
+# Crowded blocks get their own treatment if they yield more than this share of all pairs.
 CROWDED_SHARE = 0.5
 
 _PREPARATIONS = {

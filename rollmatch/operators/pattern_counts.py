@@ -124,24 +124,16 @@ def _name_signals(
     contacts: DataFrame, voters: DataFrame, nicknames: DataFrame | None, rules: LinkRules
 ) -> DataFrame:
     """Per block, the couples of full names whose other names earn a point, with their name signals."""
-    similar = related_full_names(contacts, voters, BLOCK, nicknames, rules).selectExpr(
-        *BLOCK,
-        *CONTACT_NAME,
-        *VOTER_NAME,
-        "int(contact_last_name = voter_last) AS last_name_match",
-        "1 AS fuzzy_last_name_match",
-        "int(contact_first_name = voter_first) AS first_name_match",
-        "1 AS nickname_match",
+    couples = related_full_names(contacts, voters, BLOCK, nicknames, rules)
+    if rules.missing_agrees:
+        nameless = contacts.where("contact_last_name IS NULL OR contact_first_name IS NULL")
+        same_names = (f"{own} AS {other}" for own, other in zip(CONTACT_NAME, VOTER_NAME))
+        couples = couples.unionByName(nameless.selectExpr(*BLOCK, *CONTACT_NAME, *same_names).distinct())
+    return couples.withColumns(
+        {
+            "last_name_match": flag(F.equal_null("contact_last_name", "voter_last")),
+            "fuzzy_last_name_match": flag(F.isnotnull("contact_last_name")),
+            "first_name_match": flag(F.equal_null("contact_first_name", "voter_first")),
+            "nickname_match": flag(F.isnotnull("contact_first_name")),
+        }
     )
-    if not rules.missing_agrees:
-        return similar
-    both_missing = contacts.where("contact_last_name IS NULL OR contact_first_name IS NULL").selectExpr(
-        *BLOCK,
-        *CONTACT_NAME,
-        *CONTACT_NAME,
-        "1",
-        "int(contact_last_name IS NOT NULL)",
-        "1",
-        "int(contact_first_name IS NOT NULL)",
-    )
-    return similar.union(both_missing.toDF(*similar.columns).distinct())

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollmatch.functions.similarity import is_alike, may_be_alike
+from rollmatch.functions.similarity import is_alike, letter_set, may_be_alike, share_enough_letters
 from rollmatch.operators.blocking import LAST_NAME_PASS
 from rollmatch.operators.joins import tiled_join
 from rollmatch.operators.nicknames import with_agreeing_names
@@ -25,11 +25,18 @@ def alike_surnames(
     tile. The work is bounded by the vocabulary of surnames rather than by the number of people,
     and most couples are rejected inside the join.
     """
-    names = "contact_last_name", "voter_last"
-    typed = contacts.select(*group, "contact_last_name").dropna().distinct()
-    registered = voters.select(*group, "voter_last").dropna().distinct()
-    plausible = tiled_join(typed, registered, group).where(may_be_alike(*names, rules.surname_threshold))
-    return materialize(plausible.where(is_alike(*names, rules.surname_threshold)), "alike-surnames")
+    names, letters = ("contact_last_name", "voter_last"), ("contact_letters", "voter_letters")
+    spellings = (
+        side.select(*group, name).dropna().distinct().withColumn(own_letters, letter_set(name))
+        for side, name, own_letters in zip((contacts, voters), names, letters)
+    )
+    threshold = rules.surname_threshold
+    alike = (
+        tiled_join(*spellings, group)
+        .where(share_enough_letters(names, letters, threshold) & may_be_alike(*names, threshold))
+        .where(is_alike(*names, threshold))
+    )
+    return materialize(alike.drop(*letters), "alike-surnames")
 
 
 def related_full_names(

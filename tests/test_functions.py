@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from rollmatch.functions import address, similarity, text
 from rollmatch.functions.rows import agree
 from rollmatch.operators.labelling import party_label
+from rollmatch.sources.tables import small_table
 from tests.helpers import evaluate
 
 CASES = {
@@ -128,11 +129,15 @@ def test_similarity_equals_the_standard_library_matcher(first, second, threshold
 
 
 @pytest.mark.parametrize("threshold", [60, 80, 95])
-def test_the_edit_distance_shortcut_rejects_no_alike_names(spark, threshold):
+def test_the_shortcuts_reject_no_alike_names(spark, threshold):
     pick = random.Random(threshold)
     names = ["".join(pick.choices("ABCÑÓ🌻", k=pick.randint(1, 11))) for _ in range(12_000)]
-    couples = list(zip(names, names[1:]))
-    passed = evaluate(spark, lambda a, b: similarity.may_be_alike(a, b, threshold), couples)
-    rejected = [couple for couple, may_be in zip(couples, passed) if not may_be]
-    assert rejected
-    assert max(similarity.fit_score(*couple) for couple in rejected) < threshold
+    couples = small_table(spark, zip(names, names[1:]), "a string, b string")
+    couples = couples.withColumns({"x": similarity.letter_set("a"), "y": similarity.letter_set("b")})
+    for passes in (
+        similarity.may_be_alike("a", "b", threshold),
+        similarity.share_enough_letters(("a", "b"), ("x", "y"), threshold),
+    ):
+        rejected = couples.where(~passes).collect()
+        assert rejected
+        assert max(similarity.fit_score(row.a, row.b) for row in rejected) < threshold
