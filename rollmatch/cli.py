@@ -128,45 +128,45 @@ def write_back(spark, rules, contacts, registry, target, nicknames=None):
 def stream_registry(spark, rules, lines, target, every=None):
     """Keep a current registry as lines land."""
     arriving = watch_folder(spark, lines, "voter_file_lines")
-    voters.maintain_registry(arriving, StreamTarget(target, every), rules).finish()
+    voters.maintain_registry(arriving, StreamTarget(target, every), rules).wait()
 
 
 def stream_alerts(spark, rules, lines, contacts, registry, target, every=None):
     """Raise alerts as lines land that fit a contact who was not found before."""
     arriving = watch_folder(spark, lines, "voter_file_lines")
     tables = read_input(spark, contacts, "contacts"), read_input(spark, registry, "voters")
-    voters.alert_waiting_contacts(arriving, *tables, StreamTarget(target, every), rules).finish()
+    voters.alert_waiting_contacts(arriving, *tables, StreamTarget(target, every), rules).wait()
 
 
 def stream_contacts(spark, pages, target, every=None):
     """Keep the known and unknown contacts current as pages land."""
     arriving = watch_folder(spark, pages, "contact_pages")
-    downloads.maintain_contacts(arriving, StreamTarget(target, every)).finish()
+    downloads.maintain_contacts(arriving, StreamTarget(target, every)).wait()
 
 
 def stream_signups(spark, signup_pages, target, every=None):
     """Keep one entry per email as sign-up pages land."""
     arriving = watch_folder(spark, signup_pages, "signup_pages")
-    downloads.maintain_signup_list(arriving, StreamTarget(target, every)).finish()
+    downloads.maintain_signup_list(arriving, StreamTarget(target, every)).wait()
 
 
 def stream_progress(spark, pages, signup_pages, target, every=None):
     """Keep hourly figures of both downloads."""
     arriving = watch_folder(spark, pages, "contact_pages"), watch_folder(spark, signup_pages, "signup_pages")
-    downloads.track_progress(*arriving, StreamTarget(target, every)).finish()
+    downloads.track_progress(*arriving, StreamTarget(target, every)).wait()
 
 
 def stream_link(spark, rules, contacts, registry, target, nicknames=None, every=None):
     """Link contacts as they land."""
     arriving = watch_folder(spark, contacts, "contacts")
     tables = read_input(spark, registry, "voters"), read_nicknames(spark, nicknames)
-    matches.link_arriving_contacts(arriving, *tables, StreamTarget(target, every), rules).finish()
+    matches.link_arriving_contacts(arriving, *tables, StreamTarget(target, every), rules).wait()
 
 
 def stream_leaders(spark, rules, pairs, target, nicknames=None, every=None):
     """Keep each contact's leading pair as proposed pairs land."""
     arriving, aliases = watch_folder(spark, pairs, "review_pairs"), read_nicknames(spark, nicknames)
-    matches.track_leading_pairs(arriving, aliases, StreamTarget(target, every), rules).finish()
+    matches.track_leading_pairs(arriving, aliases, StreamTarget(target, every), rules).wait()
 
 
 def query(spark, name, data, target):

@@ -100,13 +100,17 @@ class StreamingJob:
     queries: Sequence[StreamingQuery]
     read: Callable[[], DataFrame]
 
-    def finish(self) -> DataFrame:
-        """Wait until all queries have ended, and read the result. If one fails, all are stopped."""
+    def wait(self) -> None:
+        """Block until all queries have ended. If one fails, the others are stopped."""
         try:
             while not all([query.awaitTermination(1) for query in self.queries]):
                 pass
         finally:
             self.stop()
+
+    def finish(self) -> DataFrame:
+        """The result once the job has caught up."""
+        self.wait()
         return self.read()
 
     def stop(self) -> None:
