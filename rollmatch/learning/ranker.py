@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from rollmatch.learning import model
 from rollmatch.operators.blocking import Blocks
-from rollmatch.operators.candidate_counts import candidate_counts
+from rollmatch.operators.candidate_counts import candidate_counts, links_found
 from rollmatch.operators.columns import known_contacts
 from rollmatch.operators.joins import having_key, lookup
 from rollmatch.operators.shortlist import top_scoring_pairs
 from rollmatch.operators.sides import Sides, prepare_sides
-from rollmatch.plans.evaluation import links_by_pass
 from rollmatch.plans.runs import JobResult, report
 from rollmatch.rules import DEFAULT_RULES, LinkRules
+from rollmatch.session import side_by_side
 from rollmatch.sources.scratch import materialize
 from rollmatch.sources.tables import write_parquet
 
@@ -36,8 +36,12 @@ def rank_candidates(
     spark = contacts.sparkSession
     sides = prepare_sides(Blocks(contacts, voters, rules.counties))
     noted = known_contacts(contacts).selectExpr("contact_id", "contact_boe_id AS sboeid").distinct()
-    candidates = materialize(_labelled_candidates(sides, noted, nicknames, rules), "candidates")
-    findable = materialize(links_by_pass(noted, sides.contacts, sides.voters), "findable")
+    candidates, findable, counts = side_by_side(
+        spark,
+        lambda: materialize(_labelled_candidates(sides, noted, nicknames, rules), "candidates"),
+        lambda: materialize(links_found(noted, sides.contacts, sides.voters), "findable"),
+        lambda: materialize(candidate_counts(sides.contacts, sides.voters), "candidate-counts"),
+    )
 
     examples = having_key(candidates.where("NOT held_out"), findable, ["contact_id"])
     model.save_model(spark, model.fit_model(examples), f"{target}/model")
@@ -48,7 +52,7 @@ def rank_candidates(
         _pick_by("match_strength").alias("by_score"),
         F.max("match_probability").alias("confidence"),
     )
-    choices = picks.join(candidate_counts(sides.contacts, sides.voters), "contact_id").selectExpr(
+    choices = picks.join(counts, "contact_id").selectExpr(
         "contact_id",
         "held_out",
         "either AS candidate_count",

@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollmatch.operators.blocking import BLOCK, contact_blocks, voter_blocks
+from rollmatch.operators.blocking import BLOCK, NAME_PASSES, contact_blocks, voter_blocks
 from rollmatch.operators.columns import union_all
-from rollmatch.operators.joins import lookup, tiled_join
+from rollmatch.operators.joins import having_key, lookup, narrow_to, tiled_join
 from rollmatch.sources.scratch import materialize
 
 # Ways to find a candidate: each pass, both of them, and either of them.
-WAYS = ("last_name", "first_name", "both", "either")
+_PASSES = tuple(each.name for each in NAME_PASSES)
+_COUNTED = (*_PASSES, "both")
+WAYS = (*_COUNTED, "either")
 
 
 def distinct_versions(side: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -32,8 +34,9 @@ def candidate_counts(contacts: DataFrame, voters: DataFrame) -> DataFrame:
         contacts.select("contact_id", "block_zip", "contact_last_name", "contact_first_name"),
         ["contact_id"],
     )
+    nearby = narrow_to(voter_blocks(voters), contact_blocks(contacts), BLOCK)
     voters = distinct_versions(
-        voters.select("sboeid", "block_zip", "voter_last", "voter_first"), ["sboeid", "block_zip"]
+        nearby.select("sboeid", "block_zip", "voter_last", "voter_first"), ["sboeid", "block_zip"]
     )
     parts = [
         _counts_by_name(contacts.where("is_sole"), voters.where("is_sole")),
@@ -42,7 +45,7 @@ def candidate_counts(contacts: DataFrame, voters: DataFrame) -> DataFrame:
     return (
         union_all(parts)
         .groupBy("contact_id")
-        .agg(*(F.sum(way).alias(way) for way in WAYS[:3]))
+        .agg(*(F.sum(way).alias(way) for way in _COUNTED))
         .withColumn("either", F.col("last_name") + F.col("first_name") - F.col("both"))
     )
 
@@ -58,7 +61,7 @@ def _counts_by_name(contacts: DataFrame, voters: DataFrame) -> DataFrame:
     sizes = names(voters, "voter_last", "voter_first").groupBy(*key).count()
     found = lookup(names(contacts, "contact_last_name", "contact_first_name"), sizes, key, "inner")
     return found.selectExpr(
-        "contact_id", *(f"if(way = '{way}', count, 0) AS `{way}`" for way in WAYS[:3])
+        "contact_id", *(f"if(way = '{way}', count, 0) AS `{way}`" for way in _COUNTED)
     )
 
 
@@ -67,9 +70,20 @@ def _counts_by_pairing(contacts: DataFrame, voters: DataFrame) -> DataFrame:
     partner_kinds = F.expr("explode(if(is_sole, array(false), array(false, true)))")
     left = contact_blocks(contacts).select("contact_id", *BLOCK, partner_kinds.alias("is_sole"))
     right = voter_blocks(voters).select("sboeid", *BLOCK, "is_sole")
+    return _ways_found(tiled_join(left.distinct(), right.distinct(), [*BLOCK, "is_sole"]))
+
+
+def links_found(links: DataFrame, contacts: DataFrame, voters: DataFrame) -> DataFrame:
+    """Of distinct links of `contact_id` and `sboeid`, those that blocking finds, flagged per way."""
+    linked_voters = having_key(voters, links, ["sboeid"])
+    their_blocks = materialize(voter_blocks(linked_voters).select("sboeid", *BLOCK).distinct(), "blocks")
+    sought = tiled_join(links, their_blocks, ["sboeid"])
+    return _ways_found(having_key(sought, contact_blocks(contacts), ["contact_id", *BLOCK]))
+
+
+def _ways_found(pairs: DataFrame) -> DataFrame:
     return (
-        tiled_join(left.distinct(), right.distinct(), [*BLOCK, "is_sole"])
-        .groupBy("contact_id", "sboeid")
-        .agg(*(F.expr(f"max(int(pass_name = '{way}')) AS {way}") for way in WAYS[:2]))
-        .select("contact_id", *WAYS[:2], F.least(*WAYS[:2]).alias("both"))
+        pairs.groupBy("contact_id", "sboeid")
+        .agg(*(F.expr(f"max(int(pass_name = '{name}')) AS {name}") for name in _PASSES))
+        .withColumns({"both": F.least(*_PASSES), "either": F.lit(1)})
     )

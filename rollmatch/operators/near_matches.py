@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, LongType
 from rollmatch.functions.rows import total
 from rollmatch.operators.columns import evaluate_once
 from rollmatch.operators.joins import lookup, tiled_join
+from rollmatch.session import side_by_side
 from rollmatch.sources.scratch import materialize
 
 GRAM_LENGTH = 3
@@ -51,8 +52,8 @@ def similar_couples(left: DataFrame, right: DataFrame, threshold: float, recall:
     """
     band_hit = min(threshold**_BAND_WIDTH, recall)
     band_count = int(np.ceil(np.log1p(-recall) / np.log1p(-band_hit)))
-    (left_rows, left_bands), (right_rows, right_bands) = (
-        _sign(side, prefix, band_count) for side, prefix in ((left, "left"), (right, "right"))
+    (left_rows, left_bands), (right_rows, right_bands) = side_by_side(
+        left.sparkSession, lambda: _sign(left, "left", band_count), lambda: _sign(right, "right", band_count)
     )
     is_plausible = _most_similarity() >= threshold
 

@@ -19,6 +19,7 @@ from rollmatch.operators.scoring import (
     standardize_voters,
 )
 from rollmatch.schemas import SIGNALS
+from rollmatch.session import side_by_side
 from rollmatch.sources.scratch import materialize
 
 
@@ -51,7 +52,9 @@ def prepare_sides(blocks: Blocks) -> Sides:
         rows = standardize(side.drop("pass_name", "block_name").distinct())
         return materialize(rows.withColumn(row, F.monotonically_increasing_id()), "side")
 
-    return Sides(
-        stored(blocks.contacts, standardize_contacts, "contact_row"),
-        stored(blocks.voters, standardize_voters, "voter_row"),
+    contacts, voters = side_by_side(
+        blocks.contacts.sparkSession,
+        lambda: stored(blocks.contacts, standardize_contacts, "contact_row"),
+        lambda: stored(blocks.voters, standardize_voters, "voter_row"),
     )
+    return Sides(contacts, voters)

@@ -9,8 +9,9 @@ from rollmatch.operators import paging
 from rollmatch.operators.columns import known_contacts, unknown_contacts
 from rollmatch.operators.ordering import preview, with_position
 from rollmatch.operators.upsert import count_origins, upsert
-from rollmatch.plans.runs import JobResult, log, report, side_by_side
+from rollmatch.plans.runs import JobResult, log, report
 from rollmatch.schemas import CONTACT_COLUMNS, CONTACT_TEXT_COLUMNS
+from rollmatch.session import side_by_side
 from rollmatch.sources.csv_files import write_csv
 from rollmatch.sources.pages import (
     CONTACT_DIALECT,

@@ -3,18 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollmatch.operators.blocking import (
-    BLOCK,
-    Blocks,
-    block_sizes,
-    contact_blocks,
-    contact_side,
-    voter_blocks,
-    voter_side,
-)
-from rollmatch.operators.candidate_counts import WAYS, candidate_counts
+from rollmatch.operators.blocking import Blocks, block_sizes, contact_side, voter_side
+from rollmatch.operators.candidate_counts import WAYS, candidate_counts, links_found
 from rollmatch.operators.columns import in_counties, union_all, unknown_contacts
-from rollmatch.operators.joins import having_key, lookup, tiled_join
+from rollmatch.operators.joins import having_key, lookup
 from rollmatch.operators.labelling import label_matches
 from rollmatch.operators.pattern_counts import pattern_counts
 from rollmatch.operators.scoring import score_pair_file
@@ -24,6 +16,7 @@ from rollmatch.operators.sides import prepare_sides
 from rollmatch.plans.linking import link_blocks, primary_matches, unknown_blocks
 from rollmatch.rules import DEFAULT_RULES, LinkRules
 from rollmatch.schemas import SIGNALS
+from rollmatch.session import side_by_side
 from rollmatch.sources.scratch import materialize
 from rollmatch.sources.tables import small_table
 
@@ -35,6 +28,11 @@ def stage_counts(
 ) -> DataFrame:
     """The number of rows at each `stage` of a linking run. Pairs are counted without making them."""
     sides = contact_side(unknown_contacts(contacts)), voter_side(voters, rules.counties)
+    candidates, matches = side_by_side(
+        contacts.sparkSession,
+        lambda: candidate_counts(*sides),
+        lambda: primary_matches(contacts, voters, nicknames, rules),
+    )
     totals = [
         voters.agg(
             F.count("*").alias("voters_loaded"),
@@ -47,10 +45,8 @@ def stage_counts(
             "sum(pair_count) FILTER (WHERE pass_name = 'last_name') AS last_name_pairs",
             "sum(pair_count) FILTER (WHERE pass_name = 'first_name') AS first_name_pairs",
         ),
-        candidate_counts(*sides).selectExpr("sum(either) AS distinct_pairs"),
-        primary_matches(contacts, voters, nicknames, rules).selectExpr(
-            "sum(best_rows) AS best_rows", "count(*) AS contacts_linked"
-        ),
+        candidates.selectExpr("sum(either) AS distinct_pairs"),
+        matches.selectExpr("sum(best_rows) AS best_rows", "count(*) AS contacts_linked"),
     ]
     stages = (total.unpivot([], total.columns, "stage", "row_count") for total in totals)
     return union_all(stages).fillna(0)
@@ -63,29 +59,18 @@ def _confirmed_contacts(contacts: DataFrame, voters: DataFrame, rules: LinkRules
     return materialize(having_key(known, served, ["contact_boe_id"]), "confirmed-contacts")
 
 
-def links_by_pass(links: DataFrame, contacts: DataFrame, voters: DataFrame) -> DataFrame:
-    """The distinct links of `contact_id` and `sboeid` that blocking two sides finds, and in which `WAYS`."""
-    linked_voters = having_key(voters, links, ["sboeid"])
-    their_blocks = materialize(voter_blocks(linked_voters).select("sboeid", *BLOCK).distinct(), "blocks")
-    sought = tiled_join(links, their_blocks, ["sboeid"])
-    return (
-        having_key(sought, contact_blocks(contacts), ["contact_id", *BLOCK])
-        .groupBy("contact_id", "sboeid")
-        .agg(*(F.expr(f"max(int(pass_name = '{way}')) AS {way}") for way in WAYS[:2]))
-        .withColumns({"both": F.least(*WAYS[:2]), "either": F.lit(1)})
-    )
-
-
 def blocking_recall(contacts: DataFrame, voters: DataFrame, rules: LinkRules = DEFAULT_RULES) -> DataFrame:
     """For each way of blocking: the noted links it finds, and the candidates it takes to do so."""
     confirmed = _confirmed_contacts(contacts, voters, rules)
     left, right = contact_side(confirmed), voter_side(voters, rules.counties)
     links = confirmed.selectExpr("contact_id", "contact_boe_id AS sboeid").distinct()
 
-    found = links_by_pass(links, left, right)
+    found, candidates = side_by_side(
+        contacts.sparkSession, lambda: links_found(links, left, right), lambda: candidate_counts(left, right)
+    )
     tallies = [
         links.select(F.explode(F.lit(list(WAYS))).alias("rule_name"), F.lit(1).alias("true_links")),
-        candidate_counts(left, right).unpivot([], list(WAYS), "rule_name", "candidate_count"),
+        candidates.unpivot([], list(WAYS), "rule_name", "candidate_count"),
         found.unpivot([], list(WAYS), "rule_name", "links_found"),
         small_table(contacts.sparkSession, [(way,) for way in WAYS], "rule_name string"),
     ]
@@ -143,9 +128,11 @@ def nickname_gain(
         compared = (f"{name} AS {name}_{suffix}" for name in ("match_type", "match_strength", "voter_boe_id"))
         return label_matches(primary, rules).selectExpr("contact_id", *compared)
 
+    plain, informed = side_by_side(
+        contacts.sparkSession, lambda: outcome(None, "without"), lambda: outcome(nicknames, "with")
+    )
     return (
-        outcome(None, "without")
-        .join(outcome(nicknames, "with"), "contact_id")
+        plain.join(informed, "contact_id")
         .groupBy("match_type_without", "match_type_with")
         .agg(
             F.count("*").alias("contact_count"),

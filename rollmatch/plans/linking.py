@@ -10,10 +10,11 @@ from rollmatch.operators.selection import best_pairs, primary_pairs, quality_ord
 from rollmatch.operators.shortlist import contending_pairs
 from rollmatch.plans.contacts import split_contacts
 from rollmatch.plans.registry import load_registry
-from rollmatch.plans.runs import JobResult, StagedRun, report, side_by_side
+from rollmatch.plans.runs import JobResult, StagedRun, report
 from rollmatch.plans.saved_pairs import save_pairs
 from rollmatch.rules import DEFAULT_RULES, LinkRules
 from rollmatch.schemas import MATCH_COLUMNS, PAIR_COLUMNS
+from rollmatch.session import side_by_side
 from rollmatch.sources.csv_files import read_csv, write_csv
 from rollmatch.sources.scratch import materialize
 from rollmatch.sources.tables import read_input, read_nicknames, read_parquet, write_parquet
@@ -139,7 +140,8 @@ def link_raw_sources(
         return link_files(spark, *stored, nicknames, target, rules, keep_pairs=False)
 
     run = StagedRun(spark, target, filter(None, [voter_files, contact_pages, nicknames]), rules)
-    figures = {**run.stage("load", load), **run.stage("split", split), **run.stage("link", link)}
+    voters, people = side_by_side(spark, lambda: run.stage("load", load), lambda: run.stage("split", split))
+    figures = {**voters, **people, **run.stage("link", link)}
     return report("link_raw_sources", read_parquet(spark, f"{target}/matches"), **figures)
 
 

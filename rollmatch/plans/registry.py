@@ -12,9 +12,10 @@ from rollmatch.operators.columns import in_counties
 from rollmatch.operators.joins import lookup
 from rollmatch.operators.ordering import first_per_key
 from rollmatch.operators.upsert import count_origins, latest_per_key, upsert
-from rollmatch.plans.runs import JobResult, report, side_by_side
+from rollmatch.plans.runs import JobResult, report
 from rollmatch.rules import SERVICE_COUNTIES
 from rollmatch.schemas import REGISTRY_COLUMNS
+from rollmatch.session import side_by_side
 from rollmatch.sources import voter_file
 from rollmatch.sources.csv_files import write_csv
 from rollmatch.sources.scratch import materialize

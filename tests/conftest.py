@@ -4,17 +4,22 @@ import os
 
 import pytest
 
-from rollmatch.operators import blocking, joins
 from rollmatch.session import build_session
 from rollmatch.sources.scratch import CHECKPOINT_SETTING
 from tests.odd_tables import write_odd_tables
 
-# Tests run thousands of tiny jobs, for which the JVM's quick compiler is the faster choice.
+# Tests run thousands of tiny jobs, which favour small buffers and the JVM's quick compiler. The time
+# zone is an unusual one, so that no result can depend on it unnoticed.
 _SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
     "spark.sql.session.timeZone": "Asia/Kathmandu",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.buffer.pageSize": "1m",
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
 }
 
 
@@ -39,15 +44,3 @@ def odd_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd")
     write_odd_tables(folder)
     return str(folder)
-
-
-@pytest.fixture
-def cluster_plans(spark, monkeypatch):
-    """Make small tables take the plans of huge ones: tiles, crowded blocks and no broadcasts."""
-    monkeypatch.setattr(joins, "TILE_SIDE", 2)
-    monkeypatch.setattr(joins, "BROADCAST_KEYS", 0)
-    monkeypatch.setattr(blocking, "CROWD", 2)
-    monkeypatch.setattr(blocking, "CROWDED_SHARE", 0)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -2,14 +2,17 @@
 
 import csv
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from rollmatch.operators import blocking, joins
 from rollmatch.schemas import REGISTRY_COLUMNS, TABLE_SCHEMAS
 from rollmatch.sources.tables import small_table
 
@@ -57,9 +60,9 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(rows: DataFrame, data_dir: str, statement: str) -> None:
+def assert_matches_sql(rows: DataFrame | pa.Table, data_dir: str, statement: str) -> None:
     expected = run_sql(data_dir, statement)
-    assert rows.columns == expected.column_names
+    assert rows.schema.names == expected.schema.names
     assert expected.num_rows, "the tables must give the query something to find"
     assert bag(rows) == bag(expected)
 
@@ -73,6 +76,21 @@ def csv_rows(folder: Path | str) -> list[dict]:
     return records
 
 
+@contextmanager
+def plans_of_huge_tables(spark):
+    """Make small tables take the plans of huge ones: tiles, crowded blocks and no broadcasts."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "TILE_SIDE", 2)
+        patch.setattr(joins, "BROADCAST_KEYS", 0)
+        patch.setattr(blocking, "CROWD", 2)
+        patch.setattr(blocking, "CROWDED_SHARE", 0)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            yield
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -19,7 +19,16 @@ from rollmatch.sources.tables import (
     table_path,
     write_parquet,
 )
-from tests.helpers import assert_matches_sql, bag, csv_rows, greedy_assignment, raw_line, run_sql, table
+from tests.helpers import (
+    assert_matches_sql,
+    bag,
+    csv_rows,
+    greedy_assignment,
+    plans_of_huge_tables,
+    raw_line,
+    run_sql,
+    table,
+)
 
 
 def test_loading_accounts_for_every_line(spark, tmp_path):
@@ -141,7 +150,6 @@ def test_every_merged_contact_leads_to_its_survivor(spark, tmp_path):
     assert dict(read_parquet(spark, tmp_path / "survivors").collect()) == {1: 2, 2: 2, 3: 2, 4: 4}
 
 
-@pytest.mark.usefixtures("cluster_plans")
 def test_one_to_one_assignment_equals_a_walk_through_all_strong_pairs(spark, odd_dir):
     strong_pairs = f"""
         SELECT contact_id, voter_boe_id, max(match_strength)
@@ -151,7 +159,8 @@ def test_one_to_one_assignment_equals_a_walk_through_all_strong_pairs(spark, odd
     best = {contact: score for contact, _, score in sorted(offers, key=lambda offer: offer[2])}
     expected = [(*offer, offer[2] < best[offer[0]]) for offer in greedy_assignment(offers)]
     assert any(is_fallback for *_, is_fallback in expected)
-    assert bag(people.assign_one_to_one(spark, odd_dir)) == Counter(expected)
+    with plans_of_huge_tables(spark):
+        assert bag(people.assign_one_to_one(spark, odd_dir)) == Counter(expected)
 
 
 def test_any_query_runs_from_the_command_line(spark, odd_dir, tmp_path):

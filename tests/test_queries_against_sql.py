@@ -1,28 +1,61 @@
 """Every query whose result SQL can state gives exactly that result."""
 
 import importlib
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from rollmatch.cli import named_queries
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, plans_of_huge_tables
 
 QUERIES = named_queries()
 
+ON_REALISTIC_ROWS = [
+    "link_contacts",
+    "link_by_address",
+    "load_voter_file",
+    "split_downloaded_contacts",
+    "surname_similarity",
+]
+WITH_PLANS_FOR_CROWDS = [
+    "link_contacts",
+    "link_without_missing_credit",
+    "count_signal_patterns",
+    "link_by_address",
+    "build_candidate_pairs",
+]
+
 
 def statement(name: str) -> str | None:
     module = importlib.import_module(f"{QUERIES[name].__module__}_sql")
     return getattr(module, f"{name.upper()}_SQL", None)
 
 
+def run_selected(request, session_for, data_dir: str) -> dict[str, Future]:
+    """The results that a fixture's tests need, a few at a time, as each query leaves most cores idle."""
+
+    def run(name: str):
+        return QUERIES[name](session_for(), data_dir).toArrow()
+
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(run, name) for name in (test.callspec.params["name"] for test in tests)}
+
+
 @pytest.fixture(scope="module")
 def odd_results(request, spark, odd_dir):
-    """The selected queries, run a few at a time because each one leaves most cores idle."""
-    tests = [item for item in request.session.items if "odd_results" in item.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
-        names = (test.callspec.params["name"] for test in tests)
-        return {name: pool.submit(QUERIES[name], spark.newSession(), odd_dir) for name in names}
+    return run_selected(request, spark.newSession, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def realistic_results(request, spark, sample_dir):
+    return run_selected(request, spark.newSession, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def crowd_results(request, spark, odd_dir):
+    with plans_of_huge_tables(spark):
+        return run_selected(request, lambda: spark, odd_dir)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement(name)])
@@ -30,30 +63,11 @@ def test_on_odd_rows(odd_results, odd_dir, name):
     assert_matches_sql(odd_results[name].result(), odd_dir, statement(name))
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "link_contacts",
-        "link_by_address",
-        "load_voter_file",
-        "split_downloaded_contacts",
-        "surname_similarity",
-    ],
-)
-def test_on_realistic_rows(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, statement(name))
-
-
-@pytest.mark.usefixtures("cluster_plans")
-@pytest.mark.parametrize(
-    "name",
-    [
-        "build_candidate_pairs",
-        "link_contacts",
-        "link_without_missing_credit",
-        "link_by_address",
-        "count_signal_patterns",
-    ],
-)
-def test_plans_for_crowded_blocks_change_no_row(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, statement(name))
+@pytest.mark.parametrize("name", ON_REALISTIC_ROWS)
+def test_on_realistic_rows(realistic_results, sample_dir, name):
+    assert_matches_sql(realistic_results[name].result(), sample_dir, statement(name))
+
+
+@pytest.mark.parametrize("name", WITH_PLANS_FOR_CROWDS)
+def test_plans_for_crowded_blocks_change_no_row(crowd_results, odd_dir, name):
+    assert_matches_sql(crowd_results[name].result(), odd_dir, statement(name))
