@@ -44,23 +44,16 @@ def load_registry(
     Writes `<target>/registry`, and the lines with a wrong field count, with their file and line
     number, to `<target>/quarantine/lines`. The valid records are never shuffled.
     """
-    lines = voter_file.read_lines(spark, source)
-    split = voter_file.split_fields(lines)
-    invalid = voter_file.with_line_numbers(voter_file.invalid_lines(split), lines)
+    split = voter_file.split_fields(voter_file.read_lines(spark, source))
     served = in_counties(voter_file.valid_records(split), counties)
-    kept, rejected, line_count = side_by_side(
-        spark,
-        lambda: write_parquet(served, f"{target}/registry"),
-        lambda: write_parquet(invalid, f"{target}/quarantine/lines").count(),
-        lines.count,
-    )
-    return report(
-        "load_registry",
-        kept,
-        lines_quarantined=rejected,
-        rows_loaded=line_count - rejected,
-        rows_kept=kept.count(),
-    )
+
+    def quarantine() -> dict[str, int]:
+        invalid, valid_count = voter_file.audit_files(split)
+        stored = write_parquet(invalid, f"{target}/quarantine/lines")
+        return {"lines_quarantined": stored.count(), "rows_loaded": valid_count}
+
+    kept, counts = side_by_side(spark, lambda: write_parquet(served, f"{target}/registry"), quarantine)
+    return report("load_registry", kept, **counts, rows_kept=kept.count())
 
 
 def clean_lines(lines: DataFrame, target: str) -> JobResult:

@@ -33,17 +33,21 @@ def test_lines_are_split_as_the_csv_module_splits_them(spark):
 
 
 def test_line_numbers_run_through_all_splits_of_a_file(spark, tmp_path):
-    content = {name: [raw_line(sboeid=f"{name}{n}") if n % 7 else b"" for n in range(1, 60)] for name in "ab"}
+    content = {
+        name: [raw_line() if number % 7 else f"{name}{number}".encode() for number in range(1, 60)]
+        for name in "ab"
+    }
     for name, line_end in (("a", b"\n"), ("b", b"\r\n")):
         (tmp_path / name).write_bytes(line_end.join(content[name]))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    lines = voter_file.read_lines(session, tmp_path)
-    numbered = voter_file.with_line_numbers(lines, lines)
-    found = {(row.file_name[-1], row.line_no): row.raw_line for row in numbered.collect()}
-    assert found == {(name, n): line for name in content for n, line in enumerate(content[name], 1)}
+    split = voter_file.split_fields(voter_file.read_lines(session, tmp_path))
+    invalid, valid_count = voter_file.audit_files(split)
+    found = {row.line_text: (row.file_name[-1], row.line_no) for row in invalid.collect()}
+    assert found == {f"{name}{number}": (name, number) for name in "ab" for number in range(7, 60, 7)}
+    assert valid_count == 2 * 59 - len(found)
 
-    records = voter_file.valid_records(voter_file.split_fields(lines))
+    records = voter_file.valid_records(split)
     assert records.columns == list(REGISTRY_COLUMNS)
     assert "Exchange" not in physical_plan(records)
 
