@@ -13,17 +13,20 @@ from pyspark.sql import functions as F
 from rollmatch.operators.columns import union_all
 from rollmatch.operators.graph import with_component
 from rollmatch.operators.joins import lookup
-from rollmatch.operators.ordering import with_position
+from rollmatch.operators.ordering import top_per_key, with_position
 from rollmatch.sources.scratch import materialize
 
 OFFER = ("contact_id", "voter_boe_id", "match_strength")
+
+# One task walks through this many offers at most, and sees this many of a contact's offers per score.
 OFFERS_PER_WALK = 500_000
+CHOICES_PER_WALK = 700
 
 # Mutual favourites are accepted for as long as a pass settles at least this share of the offers.
 _WORTHWHILE_SHARE = 0.25
 
 
-def assign_greedily(offers: DataFrame, offers_per_walk: int = OFFERS_PER_WALK) -> DataFrame:
+def assign_greedily(offers: DataFrame) -> DataFrame:
     """The accepted ones of stored, distinct offers.
 
     Offers rank by descending score, then contact id, then voter id. An offer that ranks first for
@@ -37,7 +40,7 @@ def assign_greedily(offers: DataFrame, offers_per_walk: int = OFFERS_PER_WALK) -
         offers = _still_open(offers, accepted[-1])
         count_before, open_count = open_count, offers.count()
         if open_count > count_before * (1 - _WORTHWHILE_SHARE):
-            accepted.extend(_walk_components(offers, offers_per_walk))
+            accepted.extend(_walk_components(offers))
             break
     return union_all(accepted)
 
@@ -56,31 +59,38 @@ def _still_open(offers: DataFrame, accepted: DataFrame) -> DataFrame:
     return materialize(offers, "open-offers")
 
 
-def _walk_components(offers: DataFrame, offers_per_walk: int) -> Iterator[DataFrame]:
+def _walk_components(offers: DataFrame) -> Iterator[DataFrame]:
     """Settle the leading offers of every connected component in parallel, until none is left.
 
-    Components do not affect each other, and an offer's fate never depends on later offers.
+    Components do not affect each other, and an offer's fate never depends on later offers. A walk
+    sees only each contact's first choices. If it finds them all taken, it stops there, and the next
+    one goes on with the choices that are left.
     """
+    last_choice = CHOICES_PER_WALK
 
     def walk(batch: pd.DataFrame) -> pd.DataFrame:
-        batch = batch.sort_values("_place")
         contacts, voters, taken = set(), set(), []
-        for place, (contact, voter) in enumerate(zip(batch.contact_id, batch.voter_boe_id)):
-            if contact not in contacts and voter not in voters:
-                contacts.add(contact)
-                voters.add(voter)
-                taken.append(place)
-        return batch.iloc[taken][list(OFFER)]
+        for offer in batch.sort_values("place").itertuples():
+            if offer.contact_id in contacts:
+                continue
+            if offer.voter_boe_id not in voters:
+                contacts.add(offer.contact_id)
+                voters.add(offer.voter_boe_id)
+                taken.append(offer.Index)
+            elif offer.choice == last_choice:
+                break
+        return batch.loc[taken, list(OFFER)]
 
     schema = offers.schema
-    tagged = offers.withColumn("_node", F.concat(F.lit("C:"), "contact_id"))
-    edges = tagged.select("_node", F.concat(F.lit("V:"), "voter_boe_id").alias("_voter_node"))
-    offers = materialize(with_component(tagged, "_node", edges, "_component"), "open-offers")
+    tagged = offers.withColumn("node", F.concat(F.lit("C:"), "contact_id"))
+    edges = tagged.select("node", F.concat(F.lit("V:"), "voter_boe_id").alias("voter_node"))
+    offers = materialize(with_component(tagged, "node", edges, "component").drop("node"), "open-offers")
     while not offers.isEmpty():
-        order = ["_component", F.desc("match_strength"), *OFFER[:2]]
-        placed = with_position(offers, order, "_place", has_ties=False)
-        starts = placed.groupBy("_component").agg(F.min("_place").alias("_start"))
-        leading = lookup(placed, starts, ["_component"]).where(f"_place < _start + {offers_per_walk}")
-        accepted = materialize(leading.groupBy("_component").applyInPandas(walk, schema), "accepted")
+        seen = top_per_key(offers, ["contact_id", "match_strength"], ["voter_boe_id"], last_choice, "choice")
+        order = ["component", F.desc("match_strength"), "contact_id", "choice"]
+        placed = with_position(seen, order, "place", has_ties=False)
+        starts = placed.groupBy("component").agg(F.min("place").alias("start"))
+        leading = lookup(placed, starts, ["component"]).where(f"place < start + {OFFERS_PER_WALK}")
+        accepted = materialize(leading.groupBy("component").applyInPandas(walk, schema), "accepted")
         yield accepted
         offers = _still_open(offers, accepted)

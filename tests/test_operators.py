@@ -7,8 +7,7 @@ from itertools import accumulate, product
 import pytest
 from pyspark.sql import functions as F
 
-from rollmatch.operators import columns, joins, near_matches, ordering
-from rollmatch.operators.assignment import assign_greedily
+from rollmatch.operators import assignment, columns, joins, near_matches, ordering
 from rollmatch.operators.graph import with_component
 from rollmatch.operators.upsert import upsert
 from rollmatch.sources.scratch import materialize
@@ -111,13 +110,17 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert dict(found.collect()) == expected
 
 
-def test_assignment_equals_one_walk_through_all_offers(spark):
+def test_assignment_equals_one_walk_through_all_offers(spark, monkeypatch):
+    monkeypatch.setattr(assignment, "OFFERS_PER_WALK", 130)
+    monkeypatch.setattr(assignment, "CHOICES_PER_WALK", 9)
     pick = random.Random(4)
     scattered = {(pick.randrange(40), f"V{pick.randrange(40)}"): pick.randint(5, 7) for _ in range(60)}
     namesakes = {(contact, f"N{voter}"): 5 for contact, voter in product(range(100, 116), range(14))}
+    # The first nine contacts use up all that the tenth is shown, and the eleventh wants its next choice.
+    namesakes = {couple: 5 for couple in namesakes if couple[0] != 110} | {(110, "N5"): 5}
     offers = [(*couple, score) for couple, score in (scattered | namesakes).items()]
     rows = small_table(spark, offers, "contact_id bigint, voter_boe_id string, match_strength int")
-    assert bag(assign_greedily(rows, offers_per_walk=130)) == Counter(greedy_assignment(offers))
+    assert bag(assignment.assign_greedily(rows)) == Counter(greedy_assignment(offers))
 
 
 def test_texts_one_edit_apart_are_all_found(spark):
