@@ -5,7 +5,7 @@ cannot reach the floor cannot win. The measured size of the blocks decides how f
 
 * If the blocks are sparse, all pairs are scored; there are only a few per row.
 * Otherwise a cheap first join finds the floors, and the second drops pairs that cannot reach them.
-* A crowded block is never joined. Its pairs are looked up in a `SubsetIndex`.
+* If crowded blocks yield most pairs, they are not joined but searched through a `SubsetIndex`.
 
 All three ways give the same result.
 """
