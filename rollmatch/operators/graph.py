@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollmatch.operators.joins import lookup
-from rollmatch.sources.scratch import materialize
+from rollmatch.sources.scratch import ScratchTable
 
 
 def with_component(nodes: DataFrame, node: str, edges: DataFrame, name: str) -> DataFrame:
@@ -29,10 +29,11 @@ def _stars(edges: DataFrame) -> DataFrame:
     """Rewire the edges until each runs from a node straight to its component's smallest node."""
     ends = edges.columns
     oriented = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    current = materialize(oriented.where("high != low").distinct(), "edges")
-    while not _are_stars(current):
-        current = materialize(_small_star(_large_star(current)), "edges")
-    return current
+    current = ScratchTable(oriented.where("high != low").distinct(), "edges")
+    while not _are_stars(current.rows):
+        previous, current = current, ScratchTable(_small_star(_large_star(current.rows)), "edges")
+        previous.free()
+    return current.rows
 
 
 def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:

@@ -6,7 +6,7 @@ optimizer a true size to plan the next join with.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollmatch.sources.folders import Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
@@ -45,9 +46,13 @@ def _application_folder(spark: SparkSession) -> str:
     return _application_folders[key]
 
 
+def _current_folder(spark: SparkSession) -> str:
+    return _scoped_folder.get() or _application_folder(spark)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that lasts until the application, or the current `scratch_scope`, ends."""
-    return f"{_scoped_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_current_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -64,7 +69,33 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once, and return them read back from a scratch table."""
-    spark = rows.sparkSession
+    return _store(rows, scratch_path(rows.sparkSession, label))
+
+
+def condense(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """`materialize` what `build` returns, and free the tables and shuffle files made on the way."""
     path = scratch_path(spark, label)
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        with scratch_scope(spark):
+            return _store(build(), path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+class ScratchTable:
+    """Materialized `rows` that can be freed as soon as the next step has stored its own result."""
+
+    def __init__(self, rows: DataFrame, label: str):
+        spark = rows.sparkSession
+        self._folder = OwnFolder(Folder(spark, _current_folder(spark)), label)
+        self.rows = _store(rows, f"{self._folder.path}/rows")
+
+    def free(self) -> None:
+        self._folder.remove()
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
