@@ -16,6 +16,9 @@ DOCUMENT_KEY_TYPE = "struct<doc_id: bigint, digest: binary>"
 # A block is about this large, plus one text. Its arrays then stay in the CPU's caches.
 BLOCK_BYTES = 2**19
 
+# Spark's default of 64 MiB per Arrow batch is held several times over by each task, outside the heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 * 2**20
+
 
 def text_bytes() -> Column:
     """The UTF-8 bytes of the column `text`; none for a null."""
@@ -59,6 +62,7 @@ def with_text_results(
         structs = [_batch(columns, schema).to_struct_array() for columns in results]
         return pa.chunked_array(structs, pa.struct(schema)).combine_chunks()
 
+    _default_to_small_batches(docs)
     result = F.arrow_udf(compute_batch, struct)(text_bytes())
     return docs.withColumns({name: result[name] for name in struct.names})
 
@@ -79,9 +83,16 @@ def map_text_blocks(
                 for columns in compute(batch["text"][block].to_pylist(), batch[block]):
                     yield _batch(columns, schema)
 
+    _default_to_small_batches(rows)
     return rows.withColumn("text", text_bytes()).mapInArrow(compute_partition, struct)
 
 
+def _default_to_small_batches(rows: DataFrame) -> None:
+    """Set the session's batch size, unless its owner has. Results never depend on it."""
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [pa.array(column, field.type) for column, field in zip(columns, schema, strict=True)]
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
