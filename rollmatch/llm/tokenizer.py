@@ -1,20 +1,23 @@
 """Encode blocks of texts with a ready-made tokenizer of the `tokenizers` library.
 
-A byte-level BPE tokenizer never merges across a space that is followed by a visible character. Texts
-are cut at those places and each distinct piece of a block is encoded once, which gives the same ids
-several times faster. Tokenizers of any other kind get the whole texts.
+A byte-level BPE tokenizer never merges across the start or the end of a word. Texts are cut there, and
+only the pieces that a process has not met yet go to the tokenizer, which gives the same ids several
+times faster. Tokenizers of any other kind get the whole texts.
 """
 
 import json
 import os
-from collections.abc import Iterator
-from functools import cached_property
-from itertools import pairwise
+import re
+import sys
+from collections.abc import Iterable, Iterator
+from itertools import batched, chain, compress, islice, pairwise
 from pathlib import Path
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
 import tokenizers
+from tokenizers.pre_tokenizers import ByteLevel
 
 from rollmatch.llm.arrays import bounds_of, ranges
 from rollmatch.llm.words import byte_class
@@ -24,9 +27,21 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 # Larger blocks repeat more of their pieces.
 ENCODING_BLOCK_BYTES = 16 * 2**20
 
-# The first bytes of characters that are surely no white space.
-_STARTS_VISIBLE = np.frombuffer(byte_class(rb"[\x21-\x7E\xC3-\xE0\xE4-\xF4]"), bool)
-_PIECES_PER_CALL = 256
+# A process remembers the ids of so many pieces, each of at most so many bytes: about 70 MB.
+_REMEMBERED_PIECES, _REMEMBERED_LENGTH = 600_000, 32
+_WORDS_PER_CALL = 32
+
+# A space and Latin or Cyrillic letters, which the tokenizer's own pattern would leave in one piece.
+_PLAIN_WORD = re.compile(rb" (?:[A-Za-z]+|\xC3[^\x97\xB7]|[\xC4-\xC8\xD0\xD1].)++")
+
+# A token that could span two such words. A byte-level vocabulary writes space, tab, line feed and carriage
+# return as Ġ, ĉ, Ċ and č, and Â leads the no-break space and other marks.
+_SPANS_WORDS = re.compile("(?<!Â)[^ĠĉĊč]Ġ")
+
+# A text can be cut before a space that is followed by the first byte of a character that is surely no
+# white space, and between an ASCII letter and any other ASCII character.
+_SPACE, _STARTS_VISIBLE = byte_class(rb" "), byte_class(rb"[\x21-\x7E\xC3-\xE0\xE4-\xF4]")
+_LETTER, _OTHER_ASCII = byte_class(rb"[A-Za-z]"), byte_class(rb"[^A-Za-z\x80-\xFF]")
 
 
 class TokenEncoder:
@@ -37,11 +52,12 @@ class TokenEncoder:
 
     def __init__(self, path: str | None = None):
         self.definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text("utf-8")
-        self._in_pieces = _splits_at_spaces(json.loads(self.definition))
-        self.id_type = np.dtype("<u2" if max(self._tokenizer.get_vocab().values()) < 2**16 else "<u4")
+        self._in_pieces = _splits_at_words(json.loads(self.definition))
 
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_tokenizer"}
+    @property
+    def id_type(self) -> np.dtype:
+        """Little-endian unsigned integers of 16 bits if all ids fit, and otherwise of 32."""
+        return self._loaded().id_type
 
     def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         """The ids of each UTF-8 text. Broken byte sequences are read as U+FFFD."""
@@ -55,83 +71,103 @@ class TokenEncoder:
         lengths = np.diff(bounds)
         return np.array([lengths[pieces].sum() for pieces in pieces_by_text], np.int64)
 
-    @cached_property
-    def _tokenizer(self) -> "tokenizers.Tokenizer":
+    def _encode_pieces(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """The ids of the distinct pieces, their bounds, and the numbers of each text's pieces."""
+        loaded = self._loaded()
+        texts = [text if text.isascii() else text.decode(errors="replace").encode() for text in texts]
+        if self._in_pieces and any(texts):
+            pieces, pieces_by_text = _distinct_pieces(texts, loaded.added)
+            encoded = loaded.piece_ids(pieces)
+        else:
+            encoded, pieces_by_text = list(map(loaded.ids, texts)), list(np.arange(len(texts))[:, None])
+        bounds = bounds_of(list(map(len, encoded))) // loaded.id_type.itemsize
+        return np.frombuffer(b"".join(encoded), loaded.id_type), bounds, pieces_by_text
+
+    def _loaded(self) -> "_LoadedTokenizer":
+        # Every task brings a new copy of this module, so what should outlast a task is kept beside it.
+        shelf = sys.modules.setdefault("_rollmatch_tokenizer", ModuleType("_rollmatch_tokenizer"))
+        loaded = getattr(shelf, "loaded", None)
+        if loaded is None or loaded.definition != self.definition:
+            loaded = shelf.loaded = _LoadedTokenizer(self.definition)
+        return loaded
+
+
+class _LoadedTokenizer:
+    """One process's tokenizer and its memory of pieces. Ids are handed out as bytes of `id_type`."""
+
+    def __init__(self, definition: str):
         # Spark already gives each core a task.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = tokenizers.Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _token_bytes(self) -> np.ndarray:
-        """How many bytes of text each id stands for."""
-        vocabulary = self._tokenizer.get_vocab()
-        lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        lengths[list(vocabulary.values())] = list(map(len, vocabulary))
-        for number, token in self._tokenizer.get_added_tokens_decoder().items():
-            lengths[number] = len(token.content.encode())
-        return lengths
+        self.definition, self._tokenizer = definition, tokenizers.Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._word_tokenizer = tokenizers.Tokenizer(self._tokenizer.model)
+        self._word_tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._remembered: dict[bytes, bytes] = {}
 
-    def _ids(self, text: bytes) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
-        return np.array(encoding.ids, self.id_type)
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.id_type = np.dtype("<u2" if len(self._token_bytes) <= 2**16 else "<u4")
+        self.added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+
+    def ids(self, text: bytes) -> bytes:
+        return self._encode(self._tokenizer, [text]).tobytes()
+
+    def piece_ids(self, pieces: list[bytes]) -> list[bytes]:
+        known = list(map(self._remembered.get, pieces))
+        new = [piece for piece, ids in zip(pieces, known) if ids is None]
+        is_word = list(map(bool, map(_PLAIN_WORD.fullmatch, new)))
+        word_ids = self._word_ids(list(compress(new, is_word)))
+        encoded = [next(word_ids) if plain else self.ids(piece) for piece, plain in zip(new, is_word)]
+        short = (entry for entry in zip(new, encoded) if len(entry[0]) <= _REMEMBERED_LENGTH)
+        self._remembered.update(islice(short, max(_REMEMBERED_PIECES - len(self._remembered), 0)))
+        missing = iter(encoded)
+        return [ids or next(missing) for ids in known]
+
+    def _word_ids(self, words: list[bytes]) -> Iterator[bytes]:
+        """Plain words need no splitting, so they share calls and are told apart by their tokens' lengths."""
+        ids = self._encode(self._word_tokenizer, map(b"".join, batched(words, _WORDS_PER_CALL)))
+        cuts = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(list(map(len, words))))
+        data = ids.tobytes()
+        return (data[start:stop] for start, stop in pairwise((cuts * ids.itemsize).tolist()))
+
+    def _encode(self, tokenizer: "tokenizers.Tokenizer", texts: Iterable[bytes]) -> np.ndarray:
+        encodings = (tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False) for text in texts)
+        return np.fromiter(chain.from_iterable(encoding.ids for (encoding,) in encodings), self.id_type)
+
+
+def _distinct_pieces(texts: list[bytes], added: list[bytes]) -> tuple[list[bytes], list[np.ndarray]]:
+    """The distinct pieces, and the numbers of each text's pieces. A text with an added token stays whole."""
+    data, bounds = b"".join(texts), bounds_of(list(map(len, texts)))
+    classes = (_SPACE, _STARTS_VISIBLE, _LETTER, _OTHER_ASCII)
+    space, visible, letter, other = (np.frombuffer(data.translate(table), bool) for table in classes)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = space[:-1] & visible[1:]
+    is_cut[1:-1] |= letter[:-1] & other[1:]
+    for text, (start, stop) in zip(texts, pairwise(bounds.tolist())):
+        if any(token in text for token in added):
+            is_cut[start:stop] = False
+    is_cut[bounds] = True
 
-    def _encode_pieces(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        """The ids of the distinct pieces, their bounds, and the numbers of each text's pieces."""
-        texts = [text if text.isascii() else text.decode(errors="replace").encode() for text in texts]
-        if not self._in_pieces or not any(texts):
-            whole = [self._ids(text) for text in texts]
-            ids = np.concatenate([np.empty(0, self.id_type), *whole])
-            return ids, bounds_of(list(map(len, whole))), list(np.arange(len(texts))[:, None])
-
-        distinct, piece_bounds, pieces_by_text = _distinct_pieces(texts)
-        # Pieces that begin with a safe cut can be encoded in a row, and told apart by their tokens' bytes.
-        begins_call = ~_safe_cuts(distinct, piece_bounds)[piece_bounds]
-        begins_call[::_PIECES_PER_CALL] = True
-        calls = pairwise(piece_bounds[begins_call].tolist())
-        ids = np.concatenate([self._ids(distinct[start:stop]) for start, stop in calls])
-        return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), piece_bounds), pieces_by_text
-
-
-def _distinct_pieces(texts: list[bytes]) -> tuple[bytes, np.ndarray, list[np.ndarray]]:
-    """The bytes of the distinct pieces in a row, their bounds, and the numbers of each text's pieces."""
-    data, text_bounds = b"".join(texts), bounds_of(list(map(len, texts)))
-    is_cut = _safe_cuts(data, text_bounds)
-    is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
     pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-    by_text = np.split(pieces.indices.to_numpy(), np.searchsorted(cuts, text_bounds[1:-1]))
-    _, offsets, content = pieces.dictionary.buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(pieces.dictionary) + 1)
-    return content.to_pybytes()[: bounds[-1]], bounds, by_text
-
-
-def _safe_cuts(data: bytes, bounds: np.ndarray) -> np.ndarray:
-    """For each place up to the end, whether a space and a visible character of one segment follow."""
-    codes = np.frombuffer(data, np.uint8)
-    spaces = np.flatnonzero(codes[:-1] == ord(" "))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = _STARTS_VISIBLE[codes[1:][spaces]]
-    is_cut[bounds - 1] = False
-    return is_cut
+    by_text = np.split(pieces.indices.to_numpy().astype(np.intp), np.searchsorted(cuts, bounds[1:-1]))
+    return pieces.dictionary.to_numpy(zero_copy_only=False).tolist(), by_text
 
 
-def _splits_at_spaces(definition: dict) -> bool:
-    """Whether this is a plain byte-level BPE, whose tokens add up to the text and end at safe cuts."""
+def _splits_at_words(definition: dict) -> bool:
+    """Whether this is a plain byte-level BPE, whose tokens add up to the text and never run into a word."""
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
+    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and model.get("type") == "BPE"
-        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and model["vocab"].keys() >= set(tokenizers.pre_tokenizers.ByteLevel.alphabet())
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"]
-            for token in definition.get("added_tokens", ())
-        )
+        and not any(map(model.get, options))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and not any(map(_SPANS_WORDS.search, model["vocab"]))
     )

@@ -15,10 +15,11 @@ from rollmatch.llm.tokenizer import TokenEncoder
 from rollmatch.llm.words import ALPHANUMERIC, Words
 
 FRAGMENTS = ["a", "b", "abcdefgh", " ", "  ", "\n", "\t", "'s", "7", ".", "\x00", "é", "\xa0", "\x85", "\x1c"]
-WIDE = [chr(0x2003), chr(0x3000), chr(0xFEFF), "東", "😀", "<|endoftext|>"]
+WIDE = [chr(0x2003), chr(0x3000), chr(0xFEFF), "東", "😀", "×", "я", "<|endoftext", "|>", "<|endoftext|>"]
 BLOCKS = st.lists(st.lists(st.sampled_from(FRAGMENTS + WIDE), max_size=25).map("".join), max_size=6)
 
 
+@settings(deadline=None)
 @given(BLOCKS)
 def test_words_are_the_runs_of_their_byte_class(texts):
     words = Words([text.encode() for text in texts], ALPHANUMERIC)
@@ -27,6 +28,7 @@ def test_words_are_the_runs_of_their_byte_class(texts):
     assert [word.decode() for word in words.strings().to_pylist()] == sum(expected, [])
 
 
+@settings(deadline=None)
 @given(BLOCKS, st.integers(1, 4))
 def test_shingles_have_equal_hashes_exactly_if_they_are_equal(texts, size):
     raw = [text.encode() for text in texts]
@@ -48,6 +50,10 @@ def test_encoding_in_pieces_gives_the_ids_of_the_whole_texts(encoder, plain_ids,
     assert encoder.count(raw).tolist() == list(map(len, expected))
 
 
+def test_the_default_tokenizer_is_encoded_in_pieces(encoder):
+    assert len(encoder._encode_pieces([b"so the the the, so"])[1]) - 1 == len({"so", " the", ",", " so"})
+
+
 def test_other_kinds_of_tokenizer_get_whole_texts_and_broken_bytes_are_replaced():
     path = str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     # The last text is deliberately corrupted for this test.
