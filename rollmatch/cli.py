@@ -7,13 +7,14 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollmatch import queries
 from rollmatch.plans import contacts as contact_jobs
-from rollmatch.plans import linking, pair_files, upkeep
+from rollmatch.plans import linking, lists, outreach, pair_files, upkeep
 from rollmatch.plans import registry as registry_jobs
 from rollmatch.plans.contacts import RECORD_CAP
 from rollmatch.rules import DEFAULT_RULES, LinkRules
@@ -29,7 +30,7 @@ _DIALECTS = {dialect.source: dialect for dialect in (CONTACT_DIALECT, SIGNUP_DIA
 
 _OPTIONS = {
     "source": {"help": "raw voter files"},
-    "lines": {"help": "Parquet table of delivered raw lines"},
+    "lines": {"help": "Parquet table of delivered raw lines, as made by import-delivery"},
     "registry": {"help": "Parquet registry"},
     "pages": {"help": "Parquet table of landed pages"},
     "signup_pages": {"help": "Parquet table of landed sign-up pages"},
@@ -39,7 +40,12 @@ _OPTIONS = {
     "pairs": {"help": "Parquet table of proposed pairs"},
     "nicknames": {"help": "Parquet table of nicknames; without it only equal first names agree"},
     "target": {"help": "folder for the outputs"},
-    "max_records": {"type": int, "help": "records after which a download stops; 0 for no cap"},
+    "max_records": {"type": int, "help": "records after which a download stops"},
+    "issued_at": {"type": datetime.fromisoformat, "help": "when the state issued the files, as in ISO 8601"},
+    "multiline": {"action": "store_true", "help": "let quoted fields hold line breaks"},
+    "single_line": {"action": "store_true", "help": "no CSV value spans lines, so large files can be split"},
+    "signup_url": {"help": "address of the sign-up list, without paging parameters"},
+    "signup_headers": {"help": "local JSON file of request headers for the sign-up service"},
     "skip_pairs": {"action": "store_true", "help": "do not save the candidate pairs"},
     "url": {"help": "address of the list, without paging parameters"},
     "dialect": {"choices": list(_DIALECTS), "help": "which kind of service answers"},
@@ -56,6 +62,11 @@ def load_registry(spark, rules, source, target):
     registry_jobs.load_registry(spark, source, target, rules.counties)
 
 
+def load_multiline(spark, source, target):
+    """Validate raw voter files whose quoted fields may span lines, and store all counties as Parquet."""
+    registry_jobs.load_multiline_files(spark, source, target)
+
+
 def restrict_registry(spark, rules, registry):
     """Cut a stored registry down to the served counties, at its own location."""
     registry_jobs.restrict_registry(spark, registry, rules.counties)
@@ -67,20 +78,46 @@ def merge_delivery(spark, lines, registry, target):
     registry_jobs.merge_delivery(delivery, registry, f"{target}/quarantine")
 
 
-def fetch_pages(spark, url, dialect, target, download_id=1, headers=None, max_records=RECORD_CAP):
+def import_delivery(spark, source, issued_at, target, multiline=False):
+    """Store a delivery's raw voter files as the table of lines that the other commands take."""
+    registry_jobs.import_delivery(spark, source, issued_at, target, multiline)
+
+
+def index_registry(spark, rules, registry, target):
+    """Store a narrow copy of a registry by ZIP, for batch and streaming linking runs to share."""
+    registry_jobs.store_by_zip(read_input(spark, registry, "voters"), target, rules.counties)
+
+
+def fetch_pages(spark, url, dialect, target, download_id=1, headers=None, max_records=None):
     """Fetch a list from a paged service and land its pages, resuming an earlier run."""
+    source = _list_source(spark, _DIALECTS[dialect], url, download_id, headers)
+    lists.fetch_lists(source, target, max_records or None)
+
+
+def fetch_lists(spark, url, signup_url, target, download_id=1, headers=None, signup_headers=None):
+    """Fetch the contacts and the sign-ups and write all three exports, resuming an earlier run."""
+    contacts = _list_source(spark, CONTACT_DIALECT, url, download_id, headers)
+    signups = _list_source(spark, SIGNUP_DIALECT, signup_url, download_id, signup_headers)
+    lists.fetch_and_export(contacts, signups, target)
+
+
+def _list_source(spark, dialect, url, download_id, headers) -> lists.ListSource:
     transport = service.HttpTransport(json.loads(Path(headers).read_text()) if headers else {})
     download = small_table(spark, [(download_id, url)], "download_id bigint, url string")
-    remote = service.PagedService(_DIALECTS[dialect], transport)
-    service.fetch_pages(download, remote, target, max_records or None)
+    return lists.ListSource(service.PagedService(dialect, transport), download)
 
 
-def split_contacts(spark, pages, target, max_records=RECORD_CAP):
+def split_contacts(spark, pages, target, max_records=None):
     """Flatten landed contact pages and export known and unknown contacts."""
     contact_jobs.split_contacts(read_input(spark, pages, "contact_pages"), target, max_records or None)
 
 
-def export_signups(spark, signup_pages, target, max_records=RECORD_CAP):
+def split_capped(spark, pages, target, max_records=RECORD_CAP):
+    """Split only the first records of each download, and report how many that leaves out."""
+    contact_jobs.split_capped_contacts(read_input(spark, pages, "contact_pages"), target, max_records)
+
+
+def export_signups(spark, signup_pages, target, max_records=None):
     """Flatten landed sign-up pages and export them."""
     pages = read_input(spark, signup_pages, "signup_pages")
     contact_jobs.export_signups(pages, target, max_records or None)
@@ -98,14 +135,28 @@ def build_pairs(spark, rules, registry, contact_export, target):
     linking.export_candidate_pairs(*sides, f"{target}/pairs", rules)
 
 
-def label_pairs(spark, rules, pair_file, target, nicknames=None):
+def label_pairs(spark, rules, pair_file, target, nicknames=None, single_line=False):
     """Score, select and label the pairs of a pair file."""
-    pair_files.label_pair_file(spark, pair_file, target, read_nicknames(spark, nicknames), rules)
+    aliases = read_nicknames(spark, nicknames)
+    pair_files.label_pair_file(spark, pair_file, target, aliases, rules, multiline=not single_line)
+
 
+def apply_verdicts(spark, rules, pair_file, pairs, target, nicknames=None, single_line=False):
+    """Settle each contact's voter from a saved pair file and the verdicts on proposed pairs."""
+    reviews, aliases = read_input(spark, pairs, "review_pairs"), read_nicknames(spark, nicknames)
+    pair_files.resume_with_verdicts(spark, pair_file, reviews, target, aliases, rules, not single_line)
 
-def link(spark, rules, registry, contact_export, target, nicknames=None, skip_pairs=False):
+
+def link(spark, rules, registry, contact_export, target, nicknames=None, skip_pairs=False, single_line=False):
     """Find and label each unknown contact's best voter records."""
-    linking.link_files(spark, registry, contact_export, nicknames, target, rules, not skip_pairs)
+    inputs = registry, contact_export, nicknames
+    linking.link_files(spark, *inputs, target, rules, not skip_pairs, multiline=not single_line)
+
+
+def export_profiles(spark, rules, contacts, registry, target, nicknames=None):
+    """Export each linked contact's districts, party and voting record."""
+    tables = read_input(spark, contacts, "contacts"), read_input(spark, registry, "voters")
+    outreach.export_voter_profiles(*tables, read_nicknames(spark, nicknames), target, rules)
 
 
 def link_raw(spark, rules, source, pages, target, nicknames=None):
@@ -179,16 +230,23 @@ def query(spark, name, data, target):
 
 COMMANDS = (
     load_registry,
+    load_multiline,
+    index_registry,
+    import_delivery,
     restrict_registry,
     merge_delivery,
     fetch_pages,
+    fetch_lists,
     split_contacts,
+    split_capped,
     export_signups,
     upsert_contacts,
     build_pairs,
     label_pairs,
     link,
     link_raw,
+    apply_verdicts,
+    export_profiles,
     relink,
     write_back,
     stream_registry,

@@ -7,12 +7,11 @@ feature patterns that occur. The pairs are read once, and the optimizer iterates
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollmatch.functions.address import clean_zip, house_number
-from rollmatch.functions.rows import agree, flag
+from rollmatch.functions.rows import agree, flag, total
 from rollmatch.functions.text import before_comma, is_filled, strip
 from rollmatch.schemas import SIGNALS
 from rollmatch.sources.folders import finish_publishing, publish
@@ -75,17 +74,21 @@ def with_features(scored: DataFrame) -> DataFrame:
 def fit_model(examples: DataFrame) -> PipelineModel:
     """Fit the model to rows with the `FEATURES` and a boolean `is_match`.
 
+    A row counts as often as its `weight` says, if there is such a column. A negative one takes rows back.
+
     Two prior examples, a match on which all signals agree and a non-match on which none does, make
     the model follow the fixed score as long as verdicts are few or all alike. The penalty on large
     weights likewise fades as verdicts accumulate.
     """
-    rows = examples.selectExpr(*FEATURES, "int(is_match) AS label")
+    weight = "weight" if "weight" in examples.columns else "1 AS weight"
+    rows = examples.selectExpr(*FEATURES, "int(is_match) AS label", weight)
     no_extras = [0] * len(EXTRA_FEATURES)
-    priors = [(*[verdict] * len(SIGNALS), *no_extras, verdict) for verdict in (0, 1)] * _PRIOR_VERDICTS
+    priors = [(*[verdict] * len(SIGNALS), *no_extras, verdict, 1) for verdict in (0, 1)] * _PRIOR_VERDICTS
     patterns = materialize(
         rows.union(small_table(examples.sparkSession, priors, rows.schema.toDDL()))
         .groupBy(*FEATURES, "label")
-        .agg(F.count("*").alias("weight"))
+        .agg(F.sum("weight").alias("weight"))
+        .where("weight > 0")
         .orderBy(*FEATURES, "label"),
         "patterns",
     )
@@ -99,8 +102,11 @@ def fit_model(examples: DataFrame) -> PipelineModel:
 
 def with_probability(rows: DataFrame, model: PipelineModel) -> DataFrame:
     """Add the model's `match_probability` to rows that have the `FEATURES`."""
-    probability = F.round(vector_to_array(F.col("probability"))[1], _PROBABILITY_DIGITS)
-    return model.transform(rows).select(*rows.columns, probability.alias("match_probability"))
+    fit = model.stages[-1]
+    logit = total(F.col(name) * float(weight) for name, weight in zip(FEATURES, fit.coefficients.toArray()))
+    # As a plain expression, the model runs inside the generated code of the join that makes the pairs.
+    scale = 10**_PROBABILITY_DIGITS
+    return rows.withColumn("match_probability", F.rint(scale / (1 + F.exp(-logit - fit.intercept))) / scale)
 
 
 def save_model(spark: SparkSession, model: PipelineModel, location: str) -> None:

@@ -4,12 +4,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollmatch.learning import model
-from rollmatch.operators.blocking import Blocks
+from rollmatch.operators.blocking import (
+    BLOCK,
+    Blocks,
+    contact_blocks,
+    linked_pairs,
+    once_per_pair,
+    voter_blocks,
+)
 from rollmatch.operators.candidate_counts import candidate_counts, links_found
 from rollmatch.operators.columns import known_contacts
-from rollmatch.operators.joins import having_key, lookup
-from rollmatch.operators.shortlist import top_scoring_pairs
-from rollmatch.operators.sides import Sides, prepare_sides
+from rollmatch.operators.joins import having_key, lookup, tiled_join
+from rollmatch.operators.scoring import score_pairs
+from rollmatch.operators.sides import prepare_sides
 from rollmatch.plans.runs import JobResult, report
 from rollmatch.rules import DEFAULT_RULES, LinkRules
 from rollmatch.session import side_by_side
@@ -26,9 +33,9 @@ def rank_candidates(
 ) -> JobResult:
     """Give every contact with candidates, known or not, its most probable one.
 
-    Ranking has two tiers. The first holds all candidates with the contact's top score or within one
-    point of a strong score, however many they are, and the model orders these. It learns from the
-    contacts that are not held out and whose noted voter is among their candidates.
+    The model rates every candidate, and learns from all candidates of the contacts that are not held
+    out and whose noted voter is among them. No pair is stored or shuffled: the task that makes a pair
+    reduces it to a count per pattern of features, or to its contact's best so far.
 
     Writes `<target>/model` and `<target>/choices`, and reports how often the model and the fixed
     score choose the noted voter of held-out contacts.
@@ -36,31 +43,41 @@ def rank_candidates(
     spark = contacts.sparkSession
     sides = prepare_sides(Blocks(contacts, voters, rules.counties))
     noted = known_contacts(contacts).selectExpr("contact_id", "contact_boe_id AS sboeid").distinct()
-    candidates, findable, counts = side_by_side(
+    findable, counts = side_by_side(
         spark,
-        lambda: materialize(_labelled_candidates(sides, noted, nicknames, rules), "candidates"),
         lambda: materialize(links_found(noted, sides.contacts, sides.voters), "findable"),
         lambda: materialize(candidate_counts(sides.contacts, sides.voters), "candidate-counts"),
     )
+    seekers, registered = contact_blocks(sides.contacts), voter_blocks(sides.voters)
+    teachers = materialize(having_key(seekers.where(~model.is_held_out()), findable, ["contact_id"]), "side")
 
-    examples = having_key(candidates.where("NOT held_out"), findable, ["contact_id"])
-    model.save_model(spark, model.fit_model(examples), f"{target}/model")
+    def described(pairs: DataFrame) -> DataFrame:
+        return model.with_features(score_pairs(once_per_pair(pairs), nicknames, rules))
 
-    rated = model.with_probability(candidates, model.load_model(spark, f"{target}/model"))
-    picks = rated.groupBy("contact_id", "held_out").agg(
-        _pick_by("match_probability").alias("by_model"),
-        _pick_by("match_strength").alias("by_score"),
-        F.max("match_probability").alias("confidence"),
+    # Every candidate first counts as a wrong one. The few right ones are then moved over.
+    every = described(tiled_join(teachers, registered, BLOCK))
+    right = described(linked_pairs(teachers, registered, noted))
+    examples = every.selectExpr(*model.FEATURES, "false AS is_match", "1 AS weight").union(
+        right.selectExpr(*model.FEATURES, "stack(2, false, -1, true, 1)")
     )
-    choices = picks.join(counts, "contact_id").selectExpr(
-        "contact_id",
-        "held_out",
-        "either AS candidate_count",
-        "by_model.sboeid",
-        "confidence",
-        "by_model.is_match AS model_is_right",
-        "by_score.is_match AS score_is_right",
+    model.save_model(spark, model.fit_model(examples), f"{target}/model")
+
+    candidates = described(tiled_join(seekers, registered, BLOCK))
+    choices = (
+        model.with_probability(candidates, model.load_model(spark, f"{target}/model"))
+        .groupBy("contact_id")
+        .agg(
+            _pick_by("match_probability").alias("sboeid"),
+            _pick_by("match_strength").alias("sboeid_by_score"),
+            F.max("match_probability").alias("confidence"),
+            F.count("*").alias("pairs_rated"),
+        )
+        .join(counts.selectExpr("contact_id", "either AS candidate_count"), "contact_id")
+        .withColumn("held_out", model.is_held_out())
     )
+    for pick, name in ("sboeid", "model_is_right"), ("sboeid_by_score", "score_is_right"):
+        truth = noted.toDF("contact_id", pick).withColumn(name, F.lit(True))
+        choices = lookup(choices, truth, ["contact_id", pick]).fillna(False, name)
     choices = write_parquet(choices, f"{target}/choices")
     quality = having_key(choices.where("held_out"), findable, ["contact_id"]).selectExpr(
         "count(*) AS held_out_contacts",
@@ -70,17 +87,6 @@ def rank_candidates(
     return report("rank_candidates", choices, **quality.first().asDict())
 
 
-def _labelled_candidates(
-    sides: Sides, noted: DataFrame, nicknames: DataFrame | None, rules: LinkRules
-) -> DataFrame:
-    first_tier = top_scoring_pairs(sides, nicknames, rules, or_from=rules.strong_score - 1)
-    described = model.with_features(sides.with_details(first_tier)).select(
-        "contact_id", "sboeid", model.is_held_out().alias("held_out"), "match_strength", *model.FEATURES
-    )
-    labelled = lookup(described, noted.withColumn("is_match", F.lit(True)), noted.columns)
-    return labelled.fillna(False, "is_match")
-
-
 def _pick_by(merit: str) -> Column:
     """The candidate with the greatest `merit`; ties go to the smallest id."""
-    return F.min_by(F.struct("sboeid", "is_match"), F.struct(F.negative(merit), "sboeid"))
+    return F.min(F.struct(F.negative(merit), "sboeid"))["sboeid"]

@@ -1,10 +1,13 @@
 """One-to-one assignment of contacts to voters, strongest offer first.
 
 The result is exactly that of walking through all offers in order and accepting each one whose
-contact and voter are both still free, but no task ever walks through more than a bounded batch.
+contact and voter are both still free. But a crowd of namesakes has the square of its size in offers,
+so they are never listed. A contact *bids* a score on a *pool*, which offers it all of the pool's
+*members* at that score, and no task ever walks through more than a bounded batch of both.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -12,85 +15,133 @@ from pyspark.sql import functions as F
 
 from rollmatch.operators.columns import union_all
 from rollmatch.operators.graph import with_component
-from rollmatch.operators.joins import lookup
-from rollmatch.operators.ordering import top_per_key, with_position
-from rollmatch.sources.scratch import materialize
+from rollmatch.operators.joins import having_key, lookup
+from rollmatch.operators.ordering import with_position
+from rollmatch.sources.scratch import ScratchTable, condense, materialize
 
 OFFER = ("contact_id", "voter_boe_id", "match_strength")
 
-# One task walks through this many offers at most, and sees this many of a contact's offers per score.
-OFFERS_PER_WALK = 500_000
-CHOICES_PER_WALK = 700
+# One task walks through so many bids at most, and sees so many members. The second must be the larger.
+BIDS_PER_WALK = 200_000
+MEMBERS_PER_WALK = 2_000_000
 
-# Mutual favourites are accepted for as long as a pass settles at least this share of the offers.
+# Mutual favourites are accepted for as long as a pass settles at least this share of the bids.
 _WORTHWHILE_SHARE = 0.25
 
 
-def assign_greedily(offers: DataFrame) -> DataFrame:
-    """The accepted ones of stored, distinct offers.
+def assign_greedily(bids: DataFrame, members: DataFrame) -> DataFrame:
+    """The accepted offers of `bids` (contact_id, pool, match_strength) and `members` (pool, voter_boe_id).
 
     Offers rank by descending score, then contact id, then voter id. An offer that ranks first for
     both its contact and its voter is sure to be accepted, so all of those are taken at once, pass
     after pass. That stalls on long chains and on crowds of namesakes, which are then walked.
+    `best_strength` is the score of the contact's best offer.
     """
-    offers = offers.select(*OFFER)
-    accepted, open_count = [offers.limit(0)], offers.count()
-    while open_count:
-        accepted.append(materialize(_mutual_favourites(offers), "accepted"))
-        offers = _still_open(offers, accepted[-1])
-        count_before, open_count = open_count, offers.count()
-        if open_count > count_before * (1 - _WORTHWHILE_SHARE):
-            accepted.extend(_walk_components(offers))
-            break
-    return union_all(accepted)
-
-
-def _mutual_favourites(offers: DataFrame) -> DataFrame:
-    rank = F.struct(F.negative("match_strength").alias("weakness"), *OFFER)
-    by_contact, by_voter = (
-        offers.groupBy(side).agg(F.min(rank).alias("offer")).select("offer.*") for side in OFFER[:2]
-    )
-    return by_contact.join(by_voter, list(OFFER[:2]), "left_semi").select(*OFFER)
-
-
-def _still_open(offers: DataFrame, accepted: DataFrame) -> DataFrame:
-    for side in OFFER[:2]:
-        offers = lookup(offers, accepted.select(side), [side], "left_anti")
-    return materialize(offers, "open-offers")
-
-
-def _walk_components(offers: DataFrame) -> Iterator[DataFrame]:
-    """Settle the leading offers of every connected component in parallel, until none is left.
-
-    Components do not affect each other, and an offer's fate never depends on later offers. A walk
-    sees only each contact's first choices. If it finds them all taken, it stops there, and the next
-    one goes on with the choices that are left.
+    market = _Market(bids.distinct(), members.dropna().distinct())
+    best = market.bids.groupBy("contact_id").agg(F.max("match_strength").alias("best_strength"))
+    best = materialize(best, "best-offers")
+    accepted, is_stalled = [market.bids.select(*OFFER).limit(0)], False
+    while market.open_bids:
+        settle = market.walk if is_stalled else market.mutual_favourites
+        accepted.append(condense(bids.sparkSession, settle, "accepted"))
+        count_before, market = market.open_bids, market.without(accepted[-1])
+        if not is_stalled and market.open_bids > count_before * (1 - _WORTHWHILE_SHARE):
+            market, is_stalled = market.in_components(), True
+    return union_all(accepted).join(best, "contact_id")
+
+
+class _Market:
+    """The open bids, each with its pool's first `voter_boe_id`, and the members of their pools.
+
+    The tables are freed when the next market is made from this one.
     """
-    last_choice = CHOICES_PER_WALK
-
-    def walk(batch: pd.DataFrame) -> pd.DataFrame:
-        contacts, voters, taken = set(), set(), []
-        for offer in batch.sort_values("place").itertuples():
-            if offer.contact_id in contacts:
-                continue
-            if offer.voter_boe_id not in voters:
-                contacts.add(offer.contact_id)
-                voters.add(offer.voter_boe_id)
-                taken.append(offer.Index)
-            elif offer.choice == last_choice:
-                break
-        return batch.loc[taken, list(OFFER)]
-
-    schema = offers.schema
-    tagged = offers.withColumn("node", F.concat(F.lit("C:"), "contact_id"))
-    edges = tagged.select("node", F.concat(F.lit("V:"), "voter_boe_id").alias("voter_node"))
-    offers = materialize(with_component(tagged, "node", edges, "component").drop("node"), "open-offers")
-    while not offers.isEmpty():
-        seen = top_per_key(offers, ["contact_id", "match_strength"], ["voter_boe_id"], last_choice, "choice")
-        order = ["component", F.desc("match_strength"), "contact_id", "choice"]
-        placed = with_position(seen, order, "place", has_ties=False)
-        starts = placed.groupBy("component").agg(F.min("place").alias("start"))
-        leading = lookup(placed, starts, ["component"]).where(f"place < start + {OFFERS_PER_WALK}")
-        accepted = materialize(leading.groupBy("component").applyInPandas(walk, schema), "accepted")
-        yield accepted
-        offers = _still_open(offers, accepted)
+
+    def __init__(self, bids: DataFrame, members: DataFrame):
+        stored_members = ScratchTable(having_key(members, bids, ["pool"]), "members")
+        self.members = stored_members.rows
+        firsts = self.members.groupBy("pool").agg(F.min("voter_boe_id").alias("voter_boe_id"))
+        stored_bids = ScratchTable(lookup(bids.drop("voter_boe_id"), firsts, ["pool"], "inner"), "bids")
+        self.bids, self.open_bids = stored_bids.rows, stored_bids.rows.count()
+        self._tables = stored_bids, stored_members
+
+    def without(self, accepted: DataFrame) -> "_Market":
+        sides = zip((self.bids, self.members), OFFER)
+        return self._next(*(lookup(rows, accepted.select(key), [key], "left_anti") for rows, key in sides))
+
+    def in_components(self) -> "_Market":
+        """Give each bid the `component` that shared contacts and voters put its pool into."""
+        node = "concat('P:', pool) AS node"
+        edges = self.bids.selectExpr(node, "concat('C:', contact_id) AS other").union(
+            self.members.selectExpr(node, "concat('V:', voter_boe_id)")
+        )
+        bids = with_component(self.bids.selectExpr("*", node), "node", edges, "component")
+        return self._next(bids.drop("node"), self.members)
+
+    def mutual_favourites(self) -> DataFrame:
+        rank = F.struct(F.negative("match_strength").alias("weakness"), *OFFER)
+        by_contact, by_pool = (
+            self.bids.groupBy(key).agg(F.min(rank).alias("offer")) for key in ("contact_id", "pool")
+        )
+        by_voter = (
+            lookup(self.members, by_pool, ["pool"], "inner")
+            .groupBy("voter_boe_id")
+            .agg(F.min("offer")["contact_id"].alias("contact_id"))
+        )
+        return by_contact.select("offer.*").join(by_voter, list(OFFER[:2]), "left_semi").select(*OFFER)
+
+    def walk(self) -> DataFrame:
+        """Settle the leading bids of every component in parallel.
+
+        Components do not affect each other, and an offer's fate never depends on later offers. A walk
+        sees each pool's first members, in proportion to the bids on it. If it finds those all taken, it
+        stops there, and the next one goes on with the members that are left.
+        """
+        most_bids = BIDS_PER_WALK
+
+        def walk_batch(bids: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+            queues, cut_short = defaultdict(list), set(members.pool[members.is_last])
+            for member in members.sort_values("place", ascending=False).itertuples():
+                queues[member.pool].append(member.voter_boe_id)
+            ordered = bids.sort_values("place").itertuples()
+            turns = [
+                (*turn, [bid.pool for bid in own])
+                for turn, own in groupby(ordered, lambda bid: (bid.contact_id, bid.match_strength))
+            ]
+            accepted, voters = {}, set()
+            # A full batch may end inside a turn. That is harmless only for the first turn of all.
+            for contact, score, pools in turns[: max(len(turns) - (len(bids) == most_bids), 1)]:
+                if contact in accepted:
+                    continue
+                for pool in pools:
+                    while queues[pool] and queues[pool][-1] in voters:
+                        queues[pool].pop()
+                if any(pool in cut_short and not queues[pool] for pool in pools):
+                    break
+                if free := [queues[pool][-1] for pool in pools if queues[pool]]:
+                    accepted[contact] = contact, min(free), score
+                    voters.add(min(free))
+            return pd.DataFrame(list(accepted.values()), columns=list(OFFER))
+
+        order = [F.desc("match_strength"), "contact_id", "voter_boe_id", "pool"]
+        leading = _placed(self.bids, "component", order).where(F.col("place") < most_bids)
+        batches = leading.groupBy("component").agg(F.count("*").alias("batch"))
+        shares = lookup(leading.groupBy("component", "pool").count(), batches, ["component"]).selectExpr(
+            "pool", "component AS pool_component", f"count * {MEMBERS_PER_WALK} div batch AS share"
+        )
+        members = lookup(_placed(self.members, "pool", ["voter_boe_id"]), shares, ["pool"], "inner")
+        seen = members.where("place < share").withColumn("is_last", F.expr("place = share - 1"))
+        both = leading.groupBy("component").cogroup(materialize(seen, "seen").groupBy("pool_component"))
+        return both.applyInPandas(walk_batch, self.bids.select(*OFFER).schema)
+
+    def _next(self, bids: DataFrame, members: DataFrame) -> "_Market":
+        following = _Market(bids, members)
+        for table in self._tables:
+            table.free()
+        return following
+
+
+def _placed(rows: DataFrame, group: str, order: list) -> DataFrame:
+    """Add each row's `place` in its group, from 0, without gathering a group in one task."""
+    numbered = with_position(rows, [group, *order], "place", has_ties=False)
+    starts = numbered.groupBy(group).agg(F.min("place").alias("start"))
+    return lookup(numbered, starts, [group]).withColumn("place", F.expr("place - start")).drop("start")

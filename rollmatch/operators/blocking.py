@@ -109,21 +109,25 @@ def crowded_blocks(sizes: DataFrame) -> DataFrame | None:
     return materialize(sizes.where(is_crowded).select(*BLOCK), "crowded-blocks")
 
 
-def block(contacts: DataFrame, voters: DataFrame, passes: Sequence[BlockingPass]) -> DataFrame:
-    """Pair two sides in any passes: one row per pair and pass that finds it."""
-    return tiled_join(contact_blocks(contacts, passes), voter_blocks(voters, passes), BLOCK)
-
-
 class Blocks:
     """The given contacts and the voters of `counties`, each under its blocks of the name passes.
 
     If the contacts are few, voters who share no block with any of them are left out right away.
+    With `store_voters`, the others are stored, so that the registry is scanned only once.
     """
 
-    def __init__(self, contacts: DataFrame, voters: DataFrame, counties: Iterable[str] = SERVICE_COUNTIES):
+    def __init__(
+        self,
+        contacts: DataFrame,
+        voters: DataFrame,
+        counties: Iterable[str] = SERVICE_COUNTIES,
+        store_voters: bool = False,
+    ):
         self.contacts = contact_blocks(contact_side(contacts))
         registry = voter_blocks(voter_side(voters, counties).drop("countycode"))
         self.voters = narrow_to(registry, self.contacts, BLOCK)
+        if store_voters:
+            self.voters = materialize(self.voters, "block-voters")
 
     @cached_property
     def load(self) -> JoinLoad:
@@ -135,6 +139,13 @@ class Blocks:
         return tiled_join(self.contacts, self.voters, BLOCK, self.load)
 
 
+def linked_pairs(contacts: DataFrame, voters: DataFrame, links: DataFrame) -> DataFrame:
+    """Of the pairs of two sides in blocks, only those in `links`: distinct contact and voter ids."""
+    _, voter_id = links.columns
+    sought = materialize(tiled_join(links, contacts, ["contact_id"]), "sought")
+    return once_per_pair(tiled_join(sought, voters, [*BLOCK, voter_id]))
+
+
 def once_per_pair(pairs: DataFrame) -> DataFrame:
     """Drop the pairs of the first-name pass that the last-name pass finds too; needs no shuffle."""
     same_last_name = F.coalesce(F.col("contact_last_name") == F.col("voter_last"), F.lit(False))

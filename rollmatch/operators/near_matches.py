@@ -58,7 +58,8 @@ def similar_couples(left: DataFrame, right: DataFrame, threshold: float, recall:
     is_plausible = _most_similarity() >= threshold
 
     texts = tiled_join(left_bands, right_bands, ["band"]).where(is_plausible)
-    owned = texts.select("left_text", "right_text").distinct().join(left_rows, "left_text")
+    texts = materialize(texts.select("left_text", "right_text").distinct(), "proposed")
+    owned = tiled_join(texts, left_rows, ["left_text"])
     owned = materialize(owned.select("left_id", "right_text").distinct(), "proposed")
     couples = tiled_join(owned, right_rows, ["right_text"]).select("left_id", "right_id").distinct()
 

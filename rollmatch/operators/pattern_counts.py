@@ -98,10 +98,11 @@ def _count_crowds(
 
     in_last_pass = flag(F.col("pass_name") == LAST_NAME_PASS.name)
     unrelated = dict(zip(_NAME_SIGNALS, (in_last_pass, in_last_pass, 1 - in_last_pass, 1 - in_last_pass)))
-    relatives = _name_signals(contacts, voters, nicknames, rules)
-    related = materialize(
-        voters_met(lookup(contacts, relatives, [*BLOCK, *CONTACT_NAME], "inner"), VOTER_NAME), "related"
-    )
+    # As one value, names with a missing part still equal each other.
+    full_name = {"_name": F.struct(*CONTACT_NAME)}
+    relatives = _name_signals(contacts, voters, nicknames, rules).withColumns(full_name).drop(*CONTACT_NAME)
+    seekers = tiled_join(materialize(relatives, "names"), contacts.withColumns(full_name), [*BLOCK, "_name"])
+    related = materialize(voters_met(seekers, VOTER_NAME), "related")
     at_least = [
         voters_met(contacts, ()).withColumns(unrelated),
         related.withColumns({**unrelated, "count": F.negative("count")}),

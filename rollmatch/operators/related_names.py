@@ -56,7 +56,8 @@ def related_full_names(
     by_surname = F.col("pass_name") == LAST_NAME_PASS.name
 
     sought = with_agreeing_names(typed.where(by_surname), nicknames, "contact_first_key")
-    agreeing = sought.join(registered, [*group, "name"]).drop("contact_first_key", "name")
+    agreeing = tiled_join(materialize(sought, "sought"), registered, [*group, "name"])
+    agreeing = agreeing.drop("contact_first_key", "name")
     alike = alike_surnames(typed.where(~by_surname), registered.where(~by_surname), group, rules)
     alike = alike.selectExpr("*", "block_name AS contact_first_name", "block_name AS voter_first")
     return materialize(agreeing.unionByName(alike), "related-names")

@@ -1,7 +1,8 @@
 """Choosing each contact's best pairs.
 
 One contact id can own a large share of all pairs, so nothing here gathers a contact's rows in one
-task. Top scores and tie counts are partial aggregates that are joined back.
+task. Top scores and tie counts are partial aggregates that are joined back, and only top-scoring
+pairs are ever de-duplicated or ordered.
 """
 
 from collections.abc import Sequence
@@ -35,11 +36,14 @@ ALWAYS_COUNTED = (
 COMPLETENESS_WEIGHTS = {"voter_house_number": 4}
 
 _SCORE_GROUP = ["contact_id", "match_strength"]
+_TIE_BREAKERS = ["voter_boe_id", *sorted(set(SCORED_COLUMNS) - {"voter_boe_id", *_SCORE_GROUP})]
 
 
 def collapse_zero_scores(scored: DataFrame, order: Sequence[str] = ("pair_id",)) -> DataFrame:
-    """All pairs that score above 0 and, per contact, the first of those that score 0."""
-    scored = materialize(scored, "scored-pairs")
+    """All pairs that score above 0 and, per contact, the first of those that score 0.
+
+    `scored` is read twice, so it should be stored.
+    """
     first_zero = first_per_key(filter_by_score(scored, highest=0), ["contact_id"], order)
     return filter_by_score(scored, lowest=1).unionByName(first_zero)
 
@@ -52,15 +56,11 @@ def mask_weak(
     return scored.withColumns({name: F.when(visible, F.col(name)) for name in columns})
 
 
-def completeness() -> Column:
+def completeness(columns: Sequence[str] = (*SCORED_COLUMNS, "is_highest_match_strength")) -> Column:
     """How many values a scored pair has; the more complete of two tied pairs comes first."""
-    counted = [
-        name
-        for name in (*SCORED_COLUMNS, "is_highest_match_strength")
-        if name not in ALWAYS_COUNTED
-        for _ in range(COMPLETENESS_WEIGHTS.get(name, 1))
-    ]
-    return count_present(counted) + len(ALWAYS_COUNTED)
+    counted = [name for name in columns for _ in range(COMPLETENESS_WEIGHTS.get(name, 1))]
+    nullable = [name for name in counted if name not in ALWAYS_COUNTED]
+    return count_present(nullable) + (len(counted) - len(nullable))
 
 
 def quality_order() -> list[Column]:
@@ -68,34 +68,64 @@ def quality_order() -> list[Column]:
     return [F.desc("match_strength"), F.desc("non_null_count")]
 
 
+def voter_order() -> list[Column]:
+    """The order of a contact row's tied pairs with the same signals, which their voters alone decide."""
+    own = [name for name in _TIE_BREAKERS if name in PAIR_VOTER_SOURCES or name.startswith("voter_")]
+    return [completeness(own).desc(), *ascending(own)]
+
+
+def top_pairs(scored: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The pairs that have their contact's top score, with the scored columns and those in `keep`."""
+    stored = materialize(scored.select(*SCORED_COLUMNS, *keep), "scored-pairs")
+    tops = stored.groupBy("contact_id").agg(F.max("match_strength").alias("match_strength"))
+    return lookup(stored, tops, _SCORE_GROUP, "left_semi")
+
+
 def best_pairs(scored: DataFrame) -> DataFrame:
-    """Each contact's distinct top-scoring pairs, all ties kept.
+    """Each contact's distinct top-scoring pairs, all ties kept and marked as in `mark_ties`."""
+    return mark_ties(top_pairs(scored))
+
+
+def mark_ties(top: DataFrame) -> DataFrame:
+    """The distinct ones of `top_pairs`.
 
-    `best_rows` is their number, and `is_duplicate` is 0 on exactly one of them: the most complete,
-    then the one with the lowest voter id, then the lowest in the other columns.
+    `best_rows` is their number per contact, and `is_duplicate` is 0 on exactly one of them: the most
+    complete, then the one with the lowest voter id, then the lowest in the other columns.
     """
-    contenders = _contenders(scored)
-    leaders = _leaders(contenders).selectExpr(*_SCORE_GROUP, "best_rows", "_serial AS _leader")
+    ranked = _ranked(top.select(*SCORED_COLUMNS).distinct())
+    leaders = ranked.groupBy("contact_id").agg(
+        F.count("*").alias("best_rows"), F.when(F.count("*") > 1, F.min("_rank")).alias("_first")
+    )
     return (
-        lookup(contenders, leaders, _SCORE_GROUP, "inner")
-        .withColumn("is_duplicate", F.expr("int(_serial != _leader)"))
-        .drop("_serial", "_leader")
+        lookup(ranked, leaders, ["contact_id"], "inner")
+        .withColumn("is_duplicate", F.expr("int(best_rows > 1 AND _rank != _first)"))
+        .drop("_rank", "_first")
     )
 
 
 def primary_pairs(scored: DataFrame) -> DataFrame:
-    """Only the rows of `best_pairs` with `is_duplicate` 0: one per contact."""
-    return _leaders(_contenders(scored)).withColumn("is_duplicate", F.lit(0)).drop("_serial")
-
+    """Only the rows of `best_pairs` with `is_duplicate` 0: one per contact.
 
-def _contenders(scored: DataFrame) -> DataFrame:
-    distinct = scored.select(*SCORED_COLUMNS, F.lit(1).alias("is_highest_match_strength")).distinct()
-    added = {"non_null_count": completeness(), "_serial": F.monotonically_increasing_id()}
-    return materialize(distinct.withColumns(added), "contenders")
+    If `scored` has a column `ties`, each row is the first of so many tied pairs, and stands for them all.
+    """
+    if "ties" not in scored.columns:
+        scored = scored.withColumn("ties", F.lit(1))
+    return (
+        _ranked(top_pairs(scored, ["ties"]).distinct())
+        .groupBy("contact_id")
+        .agg(
+            F.min_by(F.struct(*SCORED_COLUMNS, "non_null_count"), "_rank").alias("_pair"),
+            F.sum("ties").alias("best_rows"),
+        )
+        .selectExpr("_pair.*", "1 AS is_highest_match_strength", "0 AS is_duplicate", "best_rows")
+    )
 
 
-def _leaders(contenders: DataFrame) -> DataFrame:
-    others = sorted(set(SCORED_COLUMNS) - {"voter_boe_id", *_SCORE_GROUP})
-    order = [*quality_order(), *ascending(["voter_boe_id", *others])]
-    ties = contenders.groupBy(*_SCORE_GROUP).agg(F.count("*").alias("best_rows"))
-    return first_per_key(contenders, ["contact_id"], order).join(ties, _SCORE_GROUP)
+def _ranked(top: DataFrame) -> DataFrame:
+    """Add the completeness, and `_rank`: one value that sorts tied pairs, with nulls last."""
+    texts = (f"nvl(concat('0', {name}), '1')" for name in _TIE_BREAKERS)
+    return (
+        top.withColumn("is_highest_match_strength", F.lit(1))
+        .withColumn("non_null_count", completeness())
+        .withColumn("_rank", F.expr(f"array(string(999 - non_null_count), {', '.join(texts)})"))
+    )

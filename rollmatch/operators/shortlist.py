@@ -10,7 +10,7 @@ cannot reach the floor cannot win. The measured size of the blocks decides how f
 All three ways give the same result.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollmatch.operators.blocking import (
@@ -28,6 +28,7 @@ from rollmatch.operators.sides import Sides, prepare_sides
 from rollmatch.operators.subset_index import (
     AddFloor,
     SubsetIndex,
+    counted_apart,
     equal_fields,
     reachable_points,
     sure_points,
@@ -36,41 +37,47 @@ from rollmatch.rules import DEFAULT_RULES, LinkRules
 from rollmatch.schemas import SIGNALS
 from rollmatch.sources.scratch import materialize
 
-
-def contending_pairs(
-    blocks: Blocks, nicknames: DataFrame | None, rules: LinkRules = DEFAULT_RULES
-) -> DataFrame:
-    """Scored pairs with all their columns, among which are each contact's top-scoring ones."""
-    if not blocks.load.is_sparse:
-        sides = prepare_sides(blocks)
-        return sides.with_details(top_scoring_pairs(sides, nicknames, rules))
-
-    standardized = standardize_contacts(blocks.contacts), standardize_voters(blocks.voters)
-    scored = score_pairs(tiled_join(*standardized, BLOCK, blocks.load), nicknames, rules)
-    # No block is hot here, so the window is bounded. Losing pairs are dropped before its shuffle.
-    by_score = Window.partitionBy("contact_id", *BLOCK).orderBy(F.desc("match_strength"))
-    return scored.withColumn("_rank", F.rank().over(by_score)).where("_rank = 1").drop("_rank")
+_VERDICT = ["contact_id", "contact_row", *SIGNALS, "match_strength"]
 
 
-def top_scoring_pairs(
-    sides: Sides, nicknames: DataFrame | None, rules: LinkRules = DEFAULT_RULES, or_from: int = len(SIGNALS)
+def contending_pairs(
+    blocks: Blocks, nicknames: DataFrame | None, rules: LinkRules = DEFAULT_RULES, lowest: int = 0
 ) -> DataFrame:
-    """The scored pairs of evidence rows that have their contact's top score or at least `or_from`."""
-    search = _Search(sides, nicknames, rules)
-    floors = materialize(search.floors(highest=or_from), "floors")
-    scored = search.pairs(lambda rows: lookup(rows, floors, ["contact_id"], "inner"), or_from)
-    ids = ["contact_id", "contact_row", "voter_row"]
-    kept = materialize(scored.select(*ids, *SIGNALS, "match_strength"), "scored")
-    tops = kept.groupBy("contact_id").agg(F.max("match_strength").alias("_top"))
-    return lookup(kept, tops, ["contact_id"]).where(f"match_strength >= least(_top, {or_from})")
+    """Scored pairs with all their columns, among them each contact's best ones if they reach `lowest`."""
+    if blocks.load.is_sparse:
+        standardized = standardize_contacts(blocks.contacts), standardize_voters(blocks.voters)
+        pairs = once_per_pair(tiled_join(*standardized, BLOCK, blocks.load))
+        return score_pairs(pairs, nicknames, rules, at_least=F.lit(lowest) if lowest else None)
+    sides = prepare_sides(blocks)
+    scored = _Search(sides, nicknames, rules).hopeful_pairs(lowest, leaders_only=False)
+    return sides.with_details(_top_scoring(scored.select(*_VERDICT, "voter_row")))
+
+
+def leading_pairs(blocks: Blocks, nicknames: DataFrame | None, rules: LinkRules = DEFAULT_RULES) -> DataFrame:
+    """`contending_pairs` for `primary_pairs`: few rows per contact row, however many voters tie for it."""
+    if blocks.load.is_sparse:
+        return contending_pairs(blocks, nicknames, rules)
+    sides = prepare_sides(blocks, rank_voters=True)
+    leaders = (
+        _Search(sides, nicknames, rules)
+        .hopeful_pairs(lowest=0, leaders_only=True)
+        .groupBy(*_VERDICT, counted_apart())
+        .agg(F.min("voter_row").alias("voter_row"), F.sum("ties").alias("ties"))
+    )
+    return sides.with_details(_top_scoring(leaders))
+
+
+def pooled_offers(
+    sides: Sides, lowest: int, nicknames: DataFrame | None, rules: LinkRules = DEFAULT_RULES
+) -> tuple[DataFrame, DataFrame]:
+    """All pairs that score `lowest` or more, as the bids and members of `assign_greedily`."""
+    return _Search(sides, nicknames, rules).pools(lowest)
 
 
-def pairs_scoring_from(
-    sides: Sides, lowest: int, nicknames: DataFrame | None, rules: LinkRules = DEFAULT_RULES
-) -> DataFrame:
-    """The scored pairs of evidence rows that have at least the score `lowest`."""
-    search = _Search(sides, nicknames, rules)
-    return search.pairs(lambda rows: rows.withColumn("floor", F.lit(lowest)), lowest)
+def _top_scoring(scored: DataFrame) -> DataFrame:
+    kept = materialize(scored, "scored")
+    tops = kept.groupBy("contact_id").agg(F.max("match_strength").alias("match_strength"))
+    return lookup(kept, tops, tops.columns, "left_semi").drop("contact_id")
 
 
 class _Search:
@@ -86,18 +93,40 @@ class _Search:
         self._contacts, self._voters = both
         self._load = join_load(sizes)
 
-    def floors(self, highest: int) -> DataFrame:
-        """The `floor` of every contact id with a candidate, but no more than `highest`."""
+    def hopeful_pairs(self, lowest: int, leaders_only: bool) -> DataFrame:
+        """Scored pairs, once each, among them every contact's best ones if they reach `lowest`."""
         met = self._join(self._contacts)
         if self._index:
             met = union_all([met, self._index.probes])
-        return met.groupBy("contact_id").agg(F.least(F.max(sure_points()), F.lit(highest)).alias("floor"))
+        floor = F.greatest(F.max(sure_points()), F.lit(lowest)).alias("floor")
+        floors = materialize(met.groupBy("contact_id").agg(floor), "floors")
+
+        def with_floor(rows: DataFrame) -> DataFrame:
+            return lookup(rows, floors, ["contact_id"], "inner")
 
-    def pairs(self, with_floor: AddFloor, highest_floor: int) -> DataFrame:
-        """The pairs that score at least the floor given to their contact, once each, scored."""
-        pairs = self._join(with_floor(self._contacts)).where(reachable_points() >= F.col("floor"))
+        pairs = self._within_reach(with_floor).withColumn("ties", F.lit(1))
         if self._index:
-            pairs = pairs.unionByName(self._index.pairs(with_floor, highest_floor, self._nicknames))
+            pairs = pairs.unionByName(self._index.top_pairs(with_floor, self._nicknames, leaders_only))
+        return self._scored(pairs)
+
+    def pools(self, lowest: int) -> tuple[DataFrame, DataFrame]:
+        """Outside the index, each voter is a pool of its own."""
+
+        def with_floor(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("floor", F.lit(lowest))
+
+        scored = self._scored(self._within_reach(with_floor))
+        bids = materialize(scored.selectExpr("contact_id", "voter_boe_id AS pool", "match_strength"), "bids")
+        members = bids.selectExpr("pool", "pool AS voter_boe_id")
+        if not self._index:
+            return bids, members
+        crowd_bids, crowd_members = self._index.pools(with_floor, self._nicknames)
+        return bids.unionByName(crowd_bids), members.unionByName(crowd_members)
+
+    def _within_reach(self, with_floor: AddFloor) -> DataFrame:
+        return self._join(with_floor(self._contacts)).where(reachable_points() >= F.col("floor"))
+
+    def _scored(self, pairs: DataFrame) -> DataFrame:
         return score_pairs(once_per_pair(pairs), self._nicknames, self._rules, at_least=F.col("floor"))
 
     def _join(self, contacts: DataFrame) -> DataFrame:

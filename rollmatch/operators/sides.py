@@ -4,21 +4,24 @@ Pairs are made and scored from the few compared columns of the stored sides. All
 fetched by row number, and only for the pairs that win.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollmatch.operators.blocking import Blocks
+from rollmatch.operators.columns import uppercase_text
 from rollmatch.operators.joins import lookup
+from rollmatch.operators.ordering import with_position
 from rollmatch.operators.scoring import (
     CONTACT_EVIDENCE,
     VOTER_EVIDENCE,
     standardize_contacts,
     standardize_voters,
 )
-from rollmatch.schemas import SIGNALS
+from rollmatch.operators.selection import voter_order
+from rollmatch.schemas import PAIR_CONTACT_SOURCES, PAIR_VOTER_SOURCES
 from rollmatch.session import side_by_side
 from rollmatch.sources.scratch import materialize
 
@@ -38,23 +41,31 @@ class Sides:
         """Just the ids of the voters and the columns that blocking and scoring read."""
         return self.voters.select("voter_row", "voter_boe_id", "block_zip", *VOTER_EVIDENCE)
 
-    def with_details(self, scored: DataFrame) -> DataFrame:
-        """Scored pairs of evidence rows, with all columns of their contact and their voter."""
-        pairs = scored.select("contact_row", "voter_row", *SIGNALS, "match_strength")
+    def with_details(self, pairs: DataFrame) -> DataFrame:
+        """Pairs of row numbers, with all columns of their contact and their voter."""
         with_contact = lookup(pairs, self.contacts, ["contact_row"], "inner")
         return lookup(with_contact, self.voters.drop("block_zip"), ["voter_row"], "inner")
 
 
-def prepare_sides(blocks: Blocks) -> Sides:
-    """Store the rows of `blocks`. Repeated rows are dropped here, before they can multiply."""
+def prepare_sides(blocks: Blocks, rank_voters: bool = False) -> Sides:
+    """Store the rows of `blocks`. Repeated rows are dropped here, before they can multiply.
 
-    def stored(side: DataFrame, standardize: Callable[[DataFrame], DataFrame], row: str) -> DataFrame:
-        rows = standardize(side.drop("pass_name", "block_name").distinct())
-        return materialize(rows.withColumn(row, F.monotonically_increasing_id()), "side")
+    With `rank_voters`, `voter_row` follows `voter_order`, and voters lose the `sboeid` as given.
+    """
 
-    contacts, voters = side_by_side(
-        blocks.contacts.sparkSession,
-        lambda: stored(blocks.contacts, standardize_contacts, "contact_row"),
-        lambda: stored(blocks.voters, standardize_voters, "voter_row"),
-    )
-    return Sides(contacts, voters)
+    def distinct(side: DataFrame, text_columns: Iterable[str]) -> DataFrame:
+        return uppercase_text(side.drop("pass_name", "block_name"), text_columns).distinct()
+
+    def numbered(rows: DataFrame, name: str) -> DataFrame:
+        return materialize(rows.withColumn(name, F.monotonically_increasing_id()), "side")
+
+    def contacts() -> DataFrame:
+        return numbered(standardize_contacts(distinct(blocks.contacts, PAIR_CONTACT_SOURCES)), "contact_row")
+
+    def voters() -> DataFrame:
+        if not rank_voters:
+            return numbered(standardize_voters(distinct(blocks.voters, PAIR_VOTER_SOURCES)), "voter_row")
+        rows = standardize_voters(distinct(blocks.voters.drop("sboeid"), PAIR_VOTER_SOURCES))
+        return with_position(rows, voter_order(), "voter_row")
+
+    return Sides(*side_by_side(blocks.contacts.sparkSession, contacts, voters))

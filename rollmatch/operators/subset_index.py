@@ -56,6 +56,14 @@ def sure_points() -> Column:
     return F.when(has_equal_names, reachable_points()).otherwise(_BLOCK_POINTS + F.bit_count("subset"))
 
 
+def counted_apart() -> Column:
+    """A key that keeps a voter from standing for others if its ZIP has letters.
+
+    Such ZIPs block apart by case but are reported in upper case, so their pairs may prove to be the same.
+    """
+    return F.when(F.upper("block_zip") != F.lower("block_zip"), F.col("voter_row")).alias("_apart")
+
+
 class SubsetIndex:
     """The evidence rows of crowded blocks, filed under every subset of the four fields.
 
@@ -72,35 +80,50 @@ class SubsetIndex:
         occupied = narrow_to(filed_voters, filed_contacts, _SUB_BLOCK)
         self.probes = materialize(having_key(filed_contacts, occupied, _SUB_BLOCK), "probes")
 
-    def pairs(self, with_floor: AddFloor, highest_floor: int, nicknames: DataFrame | None) -> DataFrame:
-        """Each pair that scores at least its contact's floor, once.
+    def top_pairs(self, with_floor: AddFloor, nicknames: DataFrame | None, leaders_only: bool) -> DataFrame:
+        """Each contact's best pairs in the indexed blocks, once, if they reach its floor.
 
-        Where a related name beats that floor, it is first raised, up to `highest_floor`.
+        All voters that a contact's best probe finds tie, with the same signals, or one of them would
+        make a better probe. So with `leaders_only`, the first of them stands for their number, `ties`.
+        """
+        probes = self._worthwhile_probes(with_floor, nicknames)
+        best = probes.groupBy("contact_id").agg(F.max("_worth").alias("_worth"))
+        chosen = materialize(lookup(probes, best, ["contact_id", "_worth"], "left_semi"), "probes")
+        voters = self._voters.withColumn("ties", F.lit(1))
+        if leaders_only:
+            sought = having_key(narrow_to(self._voters, chosen, _SUB_BLOCK), chosen, _SUB_BLOCK)
+            leaders = sought.groupBy(*_SUB_BLOCK, counted_apart()).agg(
+                F.min_by(F.struct(*sought.columns), "voter_row").alias("first"), F.count("*").alias("ties")
+            )
+            voters = materialize(leaders.select("first.*", "ties"), "leaders")
+        return tiled_join(chosen, voters, _SUB_BLOCK).drop(*_FIELDS, "_worth")
+
+    def pools(self, with_floor: AddFloor, nicknames: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """All pairs that reach their contact's floor, without making them: as bids and members.
+
+        A contact's bid names a `pool`, all of whose member voters give it at least `match_strength`.
         """
+        probes = materialize(self._worthwhile_probes(with_floor, nicknames), "probes")
+        members = having_key(narrow_to(self._voters, probes, _SUB_BLOCK), probes, _SUB_BLOCK)
+        pool = F.to_json(F.struct(*_SUB_BLOCK)).alias("pool")
+        bids = probes.select("contact_id", pool, F.col("_worth").alias("match_strength"))
+        return bids, members.select(pool, "voter_boe_id")
+
+    def _worthwhile_probes(self, with_floor: AddFloor, nicknames: DataFrame | None) -> DataFrame:
+        """The probes whose `_worth`, the least that the voters they find score, reaches the floor."""
         live = with_floor(self.probes).where(reachable_points() >= F.col("floor"))
-        live = live.withColumns({"_equal": F.col("subset"), "_sure": sure_points(), "_worth": sure_points()})
-        live = materialize(live, "probes")
-        probes = live.unionByName(self._by_related_name(live, nicknames))
-
-        best = probes.groupBy("contact_id").agg(F.max("_worth").alias("_best"))
-        chosen = (
-            lookup(probes, best, ["contact_id"])
-            .withColumn("floor", F.expr(f"greatest(floor, least(_best, {highest_floor}))"))
-            .where("if(_worth = _sure, _worth >= floor, _worth = floor)")
-        )
-        # A pair meets under every subset of its equal fields, and is kept under the full one.
-        met = tiled_join(materialize(chosen, "probes"), self._voters, _SUB_BLOCK)
-        once = met.where(F.col("_equal") == equal_fields(self._rules))
-        return once.drop(*_FIELDS, "_equal", "_sure", "_worth", "_best")
+        live = materialize(live.withColumn("_worth", sure_points()), "probes")
+        return live.unionByName(self._by_related_name(live, nicknames)).where("_worth >= floor")
 
     def _by_related_name(self, probes: DataFrame, nicknames: DataFrame | None) -> DataFrame:
         """The probes that leave the other name open, once for each related name that they could meet."""
-        open_probes = probes.where(reachable_points() > F.col("_sure"))
+        open_probes = probes.where(reachable_points() > F.col("_worth"))
         voters = narrow_to(self._voters, open_probes, _SUB_BLOCK)
         names = related_full_names(open_probes, voters, _SUB_BLOCK, nicknames, self._rules)
         aimed = {
             "subset": F.col("subset") + 1,
             "_other_name": _field_values(VOTER_NAME)[0],
-            "_worth": F.col("_sure") + 1,
+            "_worth": F.col("_worth") + 1,
         }
-        return open_probes.join(names, [*_SUB_BLOCK, *CONTACT_NAME]).withColumns(aimed).drop(*VOTER_NAME)
+        named = tiled_join(names, open_probes, [*_SUB_BLOCK, *CONTACT_NAME])
+        return named.withColumns(aimed).drop(*VOTER_NAME)

@@ -27,7 +27,7 @@ from rollmatch.sources.pages import (
 from rollmatch.sources.scratch import materialize
 from rollmatch.sources.tables import read_parquet, replace_table, write_parquet
 
-# The number of records after which a download stops, unless told otherwise.
+# The number of records after which a capped download stops, unless told otherwise.
 RECORD_CAP = 200_000
 
 # Of a contact's downloaded records, the greatest by these columns is the current one.
@@ -42,29 +42,31 @@ def _good_pages(pages: DataFrame, dialect: Dialect, quarantine: str) -> DataFram
     return parsed.where(F.isnotnull("record_count"))
 
 
-def _downloaded_contacts(pages: DataFrame, quarantine: str, max_records: int | None) -> DataFrame:
-    good = _good_pages(pages, CONTACT_DIALECT, quarantine)
-    taken = paging.pages_before_end(good)
+def _taken_pages(good: DataFrame, max_records: int | None) -> tuple[DataFrame, dict[str, int]]:
+    """The pages whose records count and, under a cap, the figure of how many records it leaves out."""
+    whole = paging.pages_before_end(good)
     if max_records is None:
-        return contact_records(paging.with_bodies(taken, good))
-    capped = contact_records(paging.with_bodies(paging.within_cap(taken, max_records), good))
-    position = F.col("first_position") + F.col("record_no")
-    return capped.withColumn("download_position", position).drop("first_position")
+        return whole, {}
+    taken = paging.within_cap(whole, max_records)
+    offered, kept = (pages.agg(F.sum("record_count")).first()[0] or 0 for pages in (whole, taken))
+    return taken, {"records_left_out": offered - kept}
 
 
 def split_contacts(
-    pages: DataFrame,
-    target: str,
-    max_records: int | None = RECORD_CAP,
-    table: str = "downloaded_contacts",
+    pages: DataFrame, target: str, max_records: int | None = None, table: str = "downloaded_contacts"
 ) -> JobResult:
     """Flatten the downloads in `pages`, and export the contacts with and without a voter id.
 
     All contacts become the named `table`, stored at `<target>/contacts`. The CSV exports are
-    `<target>/known` and `<target>/unknown`, the latter with a row index in download order. Each
-    download stops once it has `max_records` records; None takes it whole.
+    `<target>/known` and `<target>/unknown`, the latter with a row index in download order. Downloads are
+    taken whole, unless each is to stop once it has `max_records`; the rest is then reported.
     """
-    records = _downloaded_contacts(pages, f"{target}/quarantine", max_records)
+    good = _good_pages(pages, CONTACT_DIALECT, f"{target}/quarantine")
+    taken, losses = _taken_pages(good, max_records)
+    records = contact_records(paging.with_bodies(taken, good))
+    if max_records is not None:
+        position = F.col("first_position") + F.col("record_no")
+        records = records.withColumn("download_position", position).drop("first_position")
     flagged = records.withColumn("is_known", F.isnotnull("contact_boe_id"))
     contacts = replace_table(flagged, table, f"{target}/contacts")
 
@@ -87,29 +89,30 @@ def split_contacts(
         lambda: write_csv(known_contacts(contacts).select(*CONTACT_COLUMNS), f"{target}/known"),
         lambda: log.info("first contacts:\n%s", "\n".join(map(str, first_rows.collect()))),
     )
-    return report("split_contacts", contacts, **figures.asDict())
+    return report("split_contacts", contacts, **figures.asDict(), **losses)
+
+
+def split_capped_contacts(pages: DataFrame, target: str, max_records: int = RECORD_CAP) -> JobResult:
+    """`split_contacts` under a cap per download, as a trial run or to respect a quota."""
+    return split_contacts(pages, target, max_records)
 
 
 def export_signups(
-    pages: DataFrame,
-    target: str,
-    max_records: int | None = RECORD_CAP,
-    table: str = "downloaded_signups",
+    pages: DataFrame, target: str, max_records: int | None = None, table: str = "downloaded_signups"
 ) -> JobResult:
     """Flatten the sign-up downloads in `pages` and number the rows in download order.
 
     The rows become the named `table`, stored at `<target>/signups`, and the CSV `<target>/export`.
-    Only the pages are ranked; a row's index follows from its place on its page.
+    Only the pages are ranked; a row's index follows from its place on its page. `max_records` is as
+    in `split_contacts`.
     """
     good = _good_pages(pages, SIGNUP_DIALECT, f"{target}/quarantine")
-    taken = paging.pages_before_end(good)
-    if max_records is not None:
-        taken = paging.within_cap(taken, max_records)
+    taken, losses = _taken_pages(good, max_records)
     records = signup_records(paging.with_bodies(paging.with_first_index(taken), good))
-    indexed = records.selectExpr("first_index + record_no AS row_index", *SIGNUP_KEYS)
+    indexed = records.selectExpr("first_index + record_no AS row_index", *SIGNUP_KEYS, "download_id")
     signups = replace_table(indexed, table, f"{target}/signups")
-    write_csv(signups, f"{target}/export")
-    return report("export_signups", signups, signups_downloaded=signups.count())
+    write_csv(signups.drop("download_id"), f"{target}/export")
+    return report("export_signups", signups, signups_downloaded=signups.count(), **losses)
 
 
 def export_contacts(contacts: DataFrame, location: str) -> None:
@@ -120,7 +123,8 @@ def export_contacts(contacts: DataFrame, location: str) -> None:
 
 def upsert_contacts(pages: DataFrame, location: str, quarantine: str) -> JobResult:
     """Merge downloaded contacts into the table at `location`. Safe to stop and to repeat."""
-    records = materialize(_downloaded_contacts(pages, quarantine, max_records=None), "records")
+    good = _good_pages(pages, CONTACT_DIALECT, quarantine)
+    records = materialize(contact_records(paging.with_bodies(paging.pages_before_end(good), good)), "records")
     write_parquet(records.where(F.isnull("contact_id")), f"{quarantine}/records")
     updates = records.dropna(subset="contact_id").select(*CONTACT_COLUMNS, *RECORD_VERSION)
     stored = read_parquet(pages.sparkSession, location)

@@ -3,17 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollmatch.operators.blocking import Blocks, block_sizes, contact_side, voter_side
+from rollmatch.operators.blocking import Blocks, block_sizes, contact_side, linked_pairs, voter_side
 from rollmatch.operators.candidate_counts import WAYS, candidate_counts, links_found
 from rollmatch.operators.columns import in_counties, union_all, unknown_contacts
 from rollmatch.operators.joins import having_key, lookup
-from rollmatch.operators.labelling import label_matches
 from rollmatch.operators.pattern_counts import pattern_counts
-from rollmatch.operators.scoring import score_pair_file
-from rollmatch.operators.selection import primary_pairs
-from rollmatch.operators.shortlist import contending_pairs
+from rollmatch.operators.scoring import score_pair_file, score_pairs, standardize_contacts, standardize_voters
 from rollmatch.operators.sides import prepare_sides
-from rollmatch.plans.linking import link_blocks, primary_matches, unknown_blocks
+from rollmatch.plans.linking import primary_matches, primary_of_blocks, unknown_blocks
 from rollmatch.rules import DEFAULT_RULES, LinkRules
 from rollmatch.schemas import SIGNALS
 from rollmatch.session import side_by_side
@@ -124,9 +121,8 @@ def nickname_gain(
     blocks = unknown_blocks(contacts, voters, rules)
 
     def outcome(table: DataFrame | None, suffix: str) -> DataFrame:
-        primary = primary_pairs(contending_pairs(blocks, table, rules))
         compared = (f"{name} AS {name}_{suffix}" for name in ("match_type", "match_strength", "voter_boe_id"))
-        return label_matches(primary, rules).selectExpr("contact_id", *compared)
+        return primary_of_blocks(blocks, table, rules).selectExpr("contact_id", *compared)
 
     plain, informed = side_by_side(
         contacts.sparkSession, lambda: outcome(None, "without"), lambda: outcome(nicknames, "with")
@@ -147,17 +143,19 @@ def backtest(
 ) -> DataFrame:
     """Link the contacts with a confirmed id as if it were unknown; per label, how often it is found."""
     confirmed = _confirmed_contacts(contacts, voters, rules)
-    truth = confirmed.selectExpr("contact_id", "upper(contact_boe_id) AS voter_boe_id", "true AS is_right")
-    matches = link_blocks(Blocks(confirmed, voters, rules.counties), nicknames, rules)
-    judged = lookup(matches, truth.distinct(), ["contact_id", "voter_boe_id"])
+    truth = confirmed.selectExpr("contact_id", "upper(contact_boe_id) AS voter_boe_id").distinct()
+    blocks = Blocks(confirmed, voters, rules.counties, store_voters=True)
+    # The noted voter is among the ties exactly if its own score is the top one, so no tie is made.
+    noted = linked_pairs(standardize_contacts(blocks.contacts), standardize_voters(blocks.voters), truth)
+    noted_scores = score_pairs(noted, nicknames, rules).select("contact_id", "match_strength").distinct()
+
+    judged = primary_of_blocks(blocks, nicknames, rules)
+    for right, name in (truth, "primary_right"), (noted_scores, "any_right"):
+        judged = lookup(judged, right.withColumn(name, F.lit(True)), right.columns)
     return (
-        union_all([judged, confirmed.select("contact_id")])
-        .groupBy("contact_id")
-        .agg(
-            F.expr("max(match_type) FILTER (WHERE is_duplicate = 0) AS match_type"),
-            F.expr("bool_or(is_right AND is_duplicate = 0) AS primary_right"),
-            F.expr("bool_or(is_right) AS any_right"),
-        )
+        confirmed.select("contact_id")
+        .distinct()
+        .join(judged, "contact_id", "left")
         .fillna(NO_CANDIDATE, "match_type")
         .groupBy("match_type")
         .agg(

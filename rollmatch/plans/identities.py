@@ -18,9 +18,9 @@ from rollmatch.operators.columns import evaluate_once, union_all, where_filled
 from rollmatch.operators.graph import edges_within_groups, with_component
 from rollmatch.operators.joins import having_key, lookup
 from rollmatch.operators.ordering import first_per_key
-from rollmatch.operators.shortlist import pairs_scoring_from
+from rollmatch.operators.shortlist import pooled_offers
 from rollmatch.operators.sides import prepare_sides
-from rollmatch.plans.linking import all_matches, unknown_blocks
+from rollmatch.plans.linking import confident_matches, unknown_blocks
 from rollmatch.plans.registry import standardized
 from rollmatch.rules import DEFAULT_RULES, PERFECT_MATCH, LinkRules
 from rollmatch.schemas import CONTACT_COLUMNS, CONTACT_TEXT_COLUMNS
@@ -156,7 +156,8 @@ def person_keys(
     contact_node = F.concat(F.lit("C:"), "contact_id")
     voter_nodes = voters.select(voter_node("sboeid")).dropna()
     noted = contacts.select(contact_node, voter_node("contact_boe_id")).dropna(subset="node_id")
-    perfect = all_matches(contacts, voters, nicknames, rules).where(F.col("match_type") == PERFECT_MATCH)
+    confident = confident_matches(contacts, voters, nicknames, rules)
+    perfect = confident.where(F.col("match_type") == PERFECT_MATCH)
     namesakes = _registrations(voters).select(*_PERSON, voter_node("sboeid")).dropna()
     links = [
         having_key(noted, voter_nodes, ["node_id"]),
@@ -182,13 +183,5 @@ def one_to_one(
     `is_fallback` marks contacts that lost their best voter to another contact.
     """
     sides = prepare_sides(unknown_blocks(contacts, voters, rules))
-    offers = materialize(
-        pairs_scoring_from(sides, rules.strong_score, nicknames, rules)
-        .dropna(subset="voter_boe_id")
-        .groupBy("contact_id", "voter_boe_id")
-        .agg(F.max("match_strength").alias("match_strength")),
-        "offers",
-    )
-    best = offers.groupBy("contact_id").agg(F.max("match_strength").alias("best_strength"))
-    assigned = assign_greedily(offers).join(best, "contact_id")
+    assigned = assign_greedily(*pooled_offers(sides, rules.strong_score, nicknames, rules))
     return assigned.selectExpr(*OFFER, "match_strength < best_strength AS is_fallback")

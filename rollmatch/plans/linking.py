@@ -7,12 +7,11 @@ from rollmatch.operators.blocking import Blocks
 from rollmatch.operators.columns import in_counties, unknown_contacts
 from rollmatch.operators.labelling import label_matches
 from rollmatch.operators.selection import best_pairs, primary_pairs, quality_order
-from rollmatch.operators.shortlist import contending_pairs
+from rollmatch.operators.shortlist import contending_pairs, leading_pairs
 from rollmatch.plans.contacts import split_contacts
 from rollmatch.plans.registry import load_registry
 from rollmatch.plans.runs import JobResult, StagedRun, report
-from rollmatch.plans.saved_pairs import save_pairs
-from rollmatch.rules import DEFAULT_RULES, LinkRules
+from rollmatch.rules import CONFIDENT_MATCHES, DEFAULT_RULES, LinkRules
 from rollmatch.schemas import MATCH_COLUMNS, PAIR_COLUMNS
 from rollmatch.session import side_by_side
 from rollmatch.sources.csv_files import read_csv, write_csv
@@ -32,24 +31,34 @@ def candidate_pairs(
     return unknown_blocks(contacts, voters, rules).pairs().select(*PAIR_COLUMNS)
 
 
-def link_blocks(blocks: Blocks, nicknames: DataFrame | None, rules: LinkRules = DEFAULT_RULES) -> DataFrame:
-    """The rows of `all_matches` for any contacts, known or not, that have been put into blocks."""
-    best = best_pairs(contending_pairs(blocks, nicknames, rules))
-    return label_matches(best, rules).select(*MATCH_COLUMNS, "best_rows")
-
-
 def all_matches(
     contacts: DataFrame,
     voters: DataFrame,
     nicknames: DataFrame | None = None,
     rules: LinkRules = DEFAULT_RULES,
+    lowest: int = 0,
 ) -> DataFrame:
     """Each unknown contact's top-scoring voter records, labelled, with all ties.
 
     The columns are `MATCH_COLUMNS` and `best_rows`, the contact's number of rows. A contact without
-    any candidate has no row; `plans.recovery.explain_unmatched` lists those.
+    any candidate has no row; `plans.recovery.explain_unmatched` lists those. Neither has one whose top
+    score is under `lowest`, and the many weak ties of such contacts are then never made.
     """
-    return link_blocks(unknown_blocks(contacts, voters, rules), nicknames, rules)
+    return _link_blocks(unknown_blocks(contacts, voters, rules), nicknames, rules, lowest)
+
+
+def confident_matches(
+    contacts: DataFrame,
+    voters: DataFrame,
+    nicknames: DataFrame | None = None,
+    rules: LinkRules = DEFAULT_RULES,
+) -> DataFrame:
+    """The perfect and strong rows of `all_matches`."""
+    # A perfect match has two points for its block's name and one for the street. The other name may be
+    # missing on both sides.
+    lowest = min(3 + rules.missing_agrees, rules.strong_score)
+    matches = all_matches(contacts, voters, nicknames, rules, lowest)
+    return matches.where(F.col("match_type").isin(*CONFIDENT_MATCHES))
 
 
 def primary_matches(
@@ -58,12 +67,21 @@ def primary_matches(
     nicknames: DataFrame | None = None,
     rules: LinkRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """One row per linked contact: the row of `all_matches` with `is_duplicate` 0."""
-    blocks = unknown_blocks(contacts, voters, rules)
-    primary = primary_pairs(contending_pairs(blocks, nicknames, rules))
+    """One row per linked contact: the row of `all_matches` with `is_duplicate` 0. Ties are only counted."""
+    return primary_of_blocks(unknown_blocks(contacts, voters, rules), nicknames, rules)
+
+
+def primary_of_blocks(blocks: Blocks, nicknames: DataFrame | None, rules: LinkRules) -> DataFrame:
+    """The rows of `primary_matches` for any contacts, known or not, that have been put into blocks."""
+    primary = primary_pairs(leading_pairs(blocks, nicknames, rules))
     return label_matches(primary, rules).select(*MATCH_COLUMNS, "best_rows")
 
 
+def _link_blocks(blocks: Blocks, nicknames: DataFrame | None, rules: LinkRules, lowest: int = 0) -> DataFrame:
+    best = best_pairs(contending_pairs(blocks, nicknames, rules, lowest))
+    return label_matches(best, rules).select(*MATCH_COLUMNS, "best_rows")
+
+
 def export_candidate_pairs(
     contacts: DataFrame, voters: DataFrame, location: str, rules: LinkRules = DEFAULT_RULES
 ) -> JobResult:
@@ -92,23 +110,37 @@ def link_files(
     target: str,
     rules: LinkRules = DEFAULT_RULES,
     keep_pairs: bool = True,
+    multiline: bool = True,
 ) -> JobResult:
     """Link a CSV export of contacts to a Parquet registry, and `store_matches` under `target`.
 
-    With `keep_pairs`, all candidate pairs are also saved in `<target>/candidate_pairs`, for
-    `saved_pairs.read_saved_pairs`. The matches are found without them.
+    Unknown contacts without an id cannot be linked; they are counted and put into
+    `<target>/quarantine/contacts`. With `keep_pairs`, all candidate pairs are saved as the pair file
+    `<target>/candidate_pairs`, one row each, for the jobs of `pair_files`. The matches are found without
+    them. `multiline` is that of `read_csv`.
     """
     voters = read_input(spark, registry, "voters")
-    people = read_csv(spark, contacts).dropna(subset="contact_id")
+    people = materialize(unknown_contacts(read_csv(spark, contacts, multiline=multiline)), "contacts")
     aliases = read_nicknames(spark, nicknames)
-    blocks = unknown_blocks(people, voters, rules)
-    pair_count = blocks.load.pairs
-    matches, counts, _ = side_by_side(
-        spark,
-        lambda: store_matches(link_blocks(blocks, aliases, rules), target),
-        lambda: _input_counts(people, voters, rules),
-        lambda: save_pairs(blocks, f"{target}/candidate_pairs") if keep_pairs else None,
-    )
+
+    def link() -> tuple[DataFrame, int]:
+        blocks = Blocks(people.dropna(subset="contact_id"), voters, rules.counties, store_voters=True)
+        pair_count = blocks.load.pairs
+
+        def save_pairs() -> None:
+            if keep_pairs:
+                write_csv(blocks.pairs().select(*PAIR_COLUMNS), f"{target}/candidate_pairs")
+
+        stored, _ = side_by_side(
+            spark, lambda: store_matches(_link_blocks(blocks, aliases, rules), target), save_pairs
+        )
+        return stored, pair_count
+
+    def account() -> dict[str, int]:
+        unnamed = write_parquet(people.where(F.isnull("contact_id")), f"{target}/quarantine/contacts")
+        return {"contacts_without_id": unnamed.count(), **_input_counts(people, voters, rules)}
+
+    (matches, pair_count), counts = side_by_side(spark, link, account)
     return report("link_files", matches, **counts, candidate_pairs=pair_count, best_rows=matches.count())
 
 
@@ -131,7 +163,7 @@ def link_raw_sources(
 
     def split() -> JobResult:
         pages = read_input(spark, contact_pages, "contact_pages")
-        result = split_contacts(pages, target, max_records=None)
+        result = split_contacts(pages, target)
         write_parquet(result.rows.where(F.isnull("contact_id")), f"{target}/quarantine/records")
         return result
 

@@ -11,7 +11,14 @@ from rollmatch.operators.nicknames import first_name_key
 from rollmatch.operators.ordering import top_per_key
 from rollmatch.operators.scoring import with_nickname_signal, with_surname_signal
 from rollmatch.plans.registry import current_records
-from rollmatch.rules import CONFIDENT_MATCHES, DEFAULT_RULES, LinkRules
+from rollmatch.rules import (
+    CONFIDENT_MATCHES,
+    DEFAULT_RULES,
+    MAIN_ENROLLMENTS,
+    MINOR_PARTY,
+    PARTY_LABELS,
+    LinkRules,
+)
 from rollmatch.sources.csv_files import write_csv
 from rollmatch.sources.scratch import materialize
 
@@ -138,14 +145,24 @@ def verify_noted_ids(
 def stale_statuses(contacts: DataFrame, voters: DataFrame) -> DataFrame:
     """The known contacts whose noted registration status is not their voter's current party.
 
-    Linking skips known contacts, so nothing else notices when one of them changes party.
+    Linking skips known contacts, so nothing else notices when one of them changes party. Ids and
+    statuses are compared trimmed and in upper case. A status that names no party, such as a blank or
+    "Unsure", cannot be stale, nor can that of a voter without an enrollment. "Other" fits any minor party.
     """
-    noted = known_contacts(contacts).selectExpr(
-        "contact_id", "contact_boe_id AS sboeid", "contact_registration_status AS noted_status"
+    status, enrollment = fold("noted_status"), name_key("enrollment")
+    noted = contacts.select(
+        "contact_id",
+        name_key("contact_boe_id").alias("sboeid"),
+        F.col("contact_registration_status").alias("noted_status"),
     )
-    current = current_records(narrow_to(voters, noted, ["sboeid"])).select(
+    parties = [label.upper() for label in (*PARTY_LABELS.values(), MINOR_PARTY)]
+    noted = noted.dropna().where(status.isin(parties))
+    registered = narrow_to(voters.withColumn("sboeid", name_key("sboeid")), noted, ["sboeid"])
+    current = current_records(registered).where(enrollment.isNotNull()).select(
         "sboeid",
-        party_label("enrollment").alias("current_status"),
+        party_label(enrollment).alias("current_status"),
         F.equal_null("status", F.lit("P")).alias("is_purged"),
+        (~enrollment.isin(*MAIN_ENROLLMENTS)).alias("is_minor"),
     )
-    return lookup(noted.distinct(), current, ["sboeid"], "inner").where("NOT noted_status <=> current_status")
+    agrees = (status == F.upper("current_status")) | ((status == MINOR_PARTY.upper()) & F.col("is_minor"))
+    return lookup(noted.distinct(), current, ["sboeid"], "inner").where(~agrees).drop("is_minor")

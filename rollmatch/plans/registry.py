@@ -1,22 +1,23 @@
 """Building and maintaining the stored voter registry."""
 
 from collections.abc import Iterable
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollmatch.functions.address import clean_street, clean_unit, zip_key
 from rollmatch.functions.rows import ascending, count_present
-from rollmatch.functions.text import empty_to_null, upper_or_null
+from rollmatch.functions.text import empty_to_null, null_to_empty, upper_or_null
 from rollmatch.operators.columns import in_counties
 from rollmatch.operators.joins import lookup
-from rollmatch.operators.ordering import first_per_key
+from rollmatch.operators.ordering import first_per_key, with_position
 from rollmatch.operators.upsert import count_origins, latest_per_key, upsert
 from rollmatch.plans.runs import JobResult, report
 from rollmatch.rules import SERVICE_COUNTIES
-from rollmatch.schemas import REGISTRY_COLUMNS
+from rollmatch.schemas import PAIR_VOTER_SOURCES, REGISTRY_COLUMNS
 from rollmatch.session import side_by_side
-from rollmatch.sources import voter_file
+from rollmatch.sources import voter_file, voter_records
 from rollmatch.sources.csv_files import write_csv
 from rollmatch.sources.scratch import materialize
 from rollmatch.sources.tables import read_parquet, spread, write_parquet
@@ -24,6 +25,9 @@ from rollmatch.sources.tables import read_parquet, spread, write_parquet
 # Of a voter's delivered lines, the greatest by these columns is the current one.
 LINE_VERSION = ("issued_at", "line_id")
 
+# A registry stored by ZIP has so many folders. One stored with another number must be stored anew.
+ZIP_BUCKETS = 64
+
 # A change in one of these columns can change whom a voter is matched with.
 MATCHED_COLUMNS = (
     "lastname",
@@ -56,6 +60,70 @@ def load_registry(
     return report("load_registry", kept, **counts, rows_kept=kept.count())
 
 
+def load_multiline_files(spark: SparkSession, source: str, target: str) -> JobResult:
+    """Validate raw voter files whose quoted fields may hold line breaks, keeping all counties.
+
+    Writes the valid records to `<target>/registry`, and the others, with their file, record number and
+    field count, to `<target>/quarantine/records`. Returns all records.
+    """
+    records = materialize(voter_records.with_fields(voter_records.read_records(spark, source)), "records")
+    with_nulls = records.withColumn("fields", F.transform("fields", lambda text: F.when(text != "", text)))
+    valid = voter_file.valid_records(with_nulls)
+    kept, rejected = side_by_side(
+        spark,
+        lambda: write_parquet(valid, f"{target}/registry"),
+        lambda: write_parquet(voter_file.invalid_lines(records), f"{target}/quarantine/records"),
+    )
+    figures = {"rows_loaded": kept.count(), "records_quarantined": rejected.count()}
+    return report("load_multiline_files", records, **figures)
+
+
+def import_delivery(
+    spark: SparkSession, source: str, issued_at: datetime, location: str, multiline: bool = False
+) -> JobResult:
+    """Store a delivery's raw files as the table of lines that merging, relinking and the streams read.
+
+    Later files, by name, and later lines get higher ids. With `multiline`, a record whose quoted fields
+    hold line breaks is one row.
+    """
+    if multiline:
+        raw_line = F.encode("line_text", voter_file.ENCODING).alias("raw_line")
+        rows = voter_records.read_records(spark, source).select("file_name", "record_no", raw_line)
+    else:
+        rows = voter_file.read_lines(spark, source)
+    numbered = with_position(rows, rows.drop("raw_line").columns, "line_id")
+    firsts = numbered.groupBy("file_name").agg(F.min("line_id").alias("first_id"))
+    lines = lookup(numbered, firsts, ["file_name"]).select(
+        "line_id",
+        "file_name",
+        F.expr("line_id - first_id + 1 AS line_no"),
+        F.lit(issued_at).alias("issued_at"),
+        "raw_line",
+    )
+    stored = write_parquet(lines, location)
+    return report("import_delivery", stored, lines_imported=stored.count())
+
+
+def store_by_zip(voters: DataFrame, location: str, counties: Iterable[str] = SERVICE_COUNTIES) -> DataFrame:
+    """Store what linking reads of the served counties' voters, in one folder per `zip_bucket`.
+
+    Batch and streaming runs both take it as their registry, and `voters_near` reads only part of it.
+    """
+    served = in_counties(voters, counties)
+    rows = served.select("countycode", *PAIR_VOTER_SOURCES.values(), _zip_bucket("rzip5"))
+    return write_parquet(rows, location, partition_by=["zip_bucket"])
+
+
+def voters_near(registry: DataFrame, contacts: DataFrame) -> DataFrame:
+    """The folders of a registry stored by ZIP that can hold candidates for `contacts`."""
+    buckets = contacts.select(_zip_bucket("contact_zip5")).distinct().collect()
+    return registry.where(F.col("zip_bucket").isin([row.zip_bucket for row in buckets]))
+
+
+def _zip_bucket(zip_code: str) -> Column:
+    return F.pmod(F.hash(null_to_empty(zip_key(zip_code))), F.lit(ZIP_BUCKETS)).alias("zip_bucket")
+
+
 def clean_lines(lines: DataFrame, target: str) -> JobResult:
     """Sort stored raw lines into `<target>/quarantine/lines` and a clean file, `<target>/cleaned`.
 

@@ -7,7 +7,7 @@ from rollmatch.functions.rows import all_of
 from rollmatch.operators.blocking import BLOCK, contact_blocks, contact_side, voter_blocks, voter_side
 from rollmatch.operators.columns import union_all, unknown_contacts
 from rollmatch.operators.joins import having_key, lookup
-from rollmatch.plans.linking import all_matches
+from rollmatch.plans.linking import all_matches, store_matches
 from rollmatch.plans.registry import with_delivery
 from rollmatch.plans.runs import JobResult, StagedRun, report
 from rollmatch.rules import CONFIDENT_MATCHES, DEFAULT_RULES, LinkRules
@@ -21,14 +21,12 @@ from rollmatch.sources.voter_file import delivered_records
 MATCH_STATE = ("voter_boe_id", "match_strength", "match_type", "registration_outcome")
 
 
-def write_back(matches: DataFrame, location: str, export: str) -> JobResult:
-    """Note the voter id and outcome of sole, confident matches on the contacts at `location`.
+def with_settled_matches(stored: DataFrame, matches: DataFrame) -> DataFrame:
+    """The contacts with the voter id and outcome of their sole, confident matches noted.
 
     An id that is already noted, even an empty one, is never overwritten. `was_filled` marks the
-    rows that got theirs from a match, and the CSV `export` lists them for the membership system.
-    Safe to stop and to repeat.
+    rows that got theirs from a match.
     """
-    stored = read_parquet(matches.sparkSession, location)
     if "was_filled" not in stored.columns:
         stored = stored.withColumn("was_filled", F.lit(False))
     settled = matches.where(F.col("match_type").isin(*CONFIDENT_MATCHES) & (F.col("best_rows") == 1))
@@ -41,9 +39,16 @@ def write_back(matches: DataFrame, location: str, export: str) -> JobResult:
         "contact_registration_status": F.coalesce(status, "contact_registration_status"),
         "was_filled": fills | F.equal_null("was_filled", F.lit(True)),
     }
-    updated = lookup(stored, found, ["contact_id"]).withColumns(changes).select(stored.columns)
-    updated = write_parquet(updated, location)
+    return lookup(stored, found, ["contact_id"]).withColumns(changes).select(stored.columns)
 
+
+def write_back(matches: DataFrame, location: str, export: str) -> JobResult:
+    """Replace the contacts at `location` by themselves `with_settled_matches`. Safe to stop and to repeat.
+
+    The CSV `export` lists the filled rows for the membership system.
+    """
+    stored = read_parquet(matches.sparkSession, location)
+    updated = write_parquet(with_settled_matches(stored, matches), location)
     filled = updated.where("was_filled")
     noted = filled.select("contact_id", "contact_boe_id", "contact_registration_status")
     write_csv(noted.distinct(), export)
@@ -83,18 +88,18 @@ def relink(
     target: str,
     rules: LinkRules = DEFAULT_RULES,
 ) -> JobResult:
-    """Update `<target>/matches`, made from `registry`, for the delivery of raw `lines`.
+    """Update `<target>/matches` and its export, made from `registry`, for the delivery of raw `lines`.
 
     Only contacts that share a block with a delivered voter's old or new record are linked again,
     yet the stored matches end up equal to a full run on the merged registry. Returns the contacts
     whose match changed, which are stored as `<target>/changes` before any match is replaced, so a
     restart reports the same changes.
     """
-    location = f"{target}/matches"
-    stored = read_parquet(spark, location)
+    stored = read_parquet(spark, f"{target}/matches")
 
     def link_again() -> JobResult:
-        people = read_input(spark, contacts, "contacts")
+        # Contacts without an id were quarantined by the run that made the matches.
+        people = read_input(spark, contacts, "contacts").dropna(subset="contact_id")
         before = read_parquet(spark, registry)
         delivery = read_input(spark, lines, "voter_file_lines")
         aliases = read_nicknames(spark, nicknames)
@@ -114,5 +119,5 @@ def relink(
     relinked = read_parquet(spark, f"{target}/relinked/contacts", "contact_id bigint")
     untouched = lookup(stored, relinked, ["contact_id"], "left_anti")
     replacements = read_parquet(spark, f"{target}/relinked/matches", stored.schema)
-    write_parquet(untouched.unionByName(replacements), location)
+    store_matches(untouched.unionByName(replacements), target)
     return report("relink", read_parquet(spark, f"{target}/changes"), **figures)

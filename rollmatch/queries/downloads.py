@@ -15,14 +15,14 @@ TRIAL_RECORD_CAP = 200
 def split_downloaded_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All downloaded contacts, flat, exported apart by whether they have a voter id."""
     pages = read_table(spark, data_dir, "contact_pages")
-    result = contacts.split_contacts(pages, scratch_path(spark, "split"), max_records=None)
+    result = contacts.split_contacts(pages, scratch_path(spark, "split"))
     return result.rows.select("page_id", "record_no", *CONTACT_COLUMNS, "is_known")
 
 
 def capped_contact_download(spark: SparkSession, data_dir: str) -> DataFrame:
     """A trial run of the contact split, in which each download stops at a small record cap."""
     pages = read_table(spark, data_dir, "contact_pages")
-    result = contacts.split_contacts(pages, scratch_path(spark, "trial"), TRIAL_RECORD_CAP)
+    result = contacts.split_capped_contacts(pages, scratch_path(spark, "trial"), TRIAL_RECORD_CAP)
     place = ["page_id", "record_no", "download_id", "download_position"]
     return result.rows.select(*place, "contact_id", "contact_boe_id", "is_known")
 
@@ -30,7 +30,7 @@ def capped_contact_download(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_signups(spark: SparkSession, data_dir: str) -> DataFrame:
     """All downloaded sign-ups as one table, numbered in download order."""
     pages = read_table(spark, data_dir, "signup_pages")
-    return contacts.export_signups(pages, scratch_path(spark, "signups"), max_records=None).rows
+    return contacts.export_signups(pages, scratch_path(spark, "signups")).rows.drop("download_id")
 
 
 def audit_page_downloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollmatch.operators.columns import unknown_contacts
-from rollmatch.plans import linking, signups, upkeep
+from rollmatch.plans import linking, pair_files, signups, upkeep
 from rollmatch.rules import LinkRules
 from rollmatch.schemas import MATCH_COLUMNS, MATCH_SUMMARY_COLUMNS
 from rollmatch.sources.csv_files import write_csv
@@ -22,7 +22,18 @@ def build_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: each unknown contact's best voter records, match type and outcome."""
-    target = scratch_path(spark, "link")
+    return _link(spark, data_dir, scratch_path(spark, "link"))
+
+
+def resume_links_with_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each contact's voter under the reviewers' verdicts, settled from a linking run's saved pairs."""
+    target = scratch_path(spark, "resume")
+    _link(spark, data_dir, target)
+    reviews, nicknames = read_tables(spark, data_dir, "review_pairs", "nicknames")
+    return pair_files.resume_with_verdicts(spark, f"{target}/candidate_pairs", reviews, target, nicknames).rows
+
+
+def _link(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
     write_csv(unknown_contacts(read_table(spark, data_dir, "contacts")), f"{target}/unknown")
     registry, nicknames = table_path(data_dir, "voters"), table_path(data_dir, "nicknames")
     return linking.link_files(spark, registry, f"{target}/unknown", nicknames, target).rows

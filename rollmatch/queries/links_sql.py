@@ -58,3 +58,24 @@ RELINK_AFTER_DELIVERY_SQL = f"""
         {sql.listed(f"n.{name} AS new_{name}" for name in _STATE)}
     FROM o FULL JOIN n ON o.contact_id = n.contact_id
     WHERE {" OR ".join(f"o.{name} IS DISTINCT FROM n.{name}" for name in _STATE)}"""
+
+_OPEN_PAIRS = "SELECT * EXCLUDE (voter, is_match) FROM judged WHERE is_match IS NOT false"
+RESUME_LINKS_WITH_VERDICTS_SQL = f"""
+    WITH verdicts AS (
+        SELECT *, upper(voter_boe_id) AS voter FROM review_pairs
+        WHERE is_match IS NOT NULL AND voter_boe_id <> ''
+        QUALIFY row_number() OVER (PARTITION BY contact_id, voter ORDER BY proposed_at DESC, pair_id DESC) = 1),
+    confirmed AS (
+        FROM verdicts WHERE is_match
+        QUALIFY row_number() OVER (PARTITION BY contact_id ORDER BY proposed_at DESC, pair_id DESC) = 1),
+    judged AS MATERIALIZED (
+        SELECT s.*, voter, is_match FROM ({BUILD_CANDIDATE_PAIRS_SQL}) s
+        LEFT JOIN verdicts v ON v.contact_id = s.contact_id AND voter = upper(s.voter_boe_id)),
+    chosen AS (FROM ({sql.labelled(sql.best(sql.scored(_OPEN_PAIRS)))}) WHERE is_duplicate = 0)
+    SELECT contact_id, coalesce(c.voter, m.voter_boe_id) AS voter_boe_id,
+        if(c.voter IS NULL, coalesce(match_type, 'No match'), 'Confirmed') AS match_type,
+        if(c.voter IS NULL, coalesce(registration_outcome, 'Not Registered'),
+            {sql.party_label("c.party_enrollment")}) AS registration_outcome,
+        coalesce(rejected, 0) AS rejected_voters
+    FROM (SELECT contact_id, count(DISTINCT voter) FILTER (NOT is_match) AS rejected FROM judged GROUP BY ALL)
+    FULL JOIN confirmed c USING (contact_id) LEFT JOIN chosen m USING (contact_id)"""

@@ -2,16 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollmatch.plans import match_reports
-from rollmatch.plans.linking import all_matches, primary_matches
+from rollmatch.plans import match_reports, outreach
+from rollmatch.plans.linking import all_matches, confident_matches, primary_matches
 from rollmatch.queries.links import LINK_TABLES
+from rollmatch.rules import DEFAULT_RULES
 from rollmatch.sources.scratch import scratch_path
 from rollmatch.sources.tables import read_tables
 
 
 def list_ambiguous_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contacts with tied strong matches, telling real rivals from several records of one voter."""
-    matches = all_matches(*read_tables(spark, data_dir, *LINK_TABLES))
+    matches = all_matches(*read_tables(spark, data_dir, *LINK_TABLES), lowest=DEFAULT_RULES.strong_score)
     return match_reports.ambiguous_contacts(matches)
 
 
@@ -24,7 +25,7 @@ def summarize_matches_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_voters_claimed_twice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Voters that several contacts point to, a sign of duplicate contacts or wrong links."""
     contacts, voters, nicknames = read_tables(spark, data_dir, *LINK_TABLES)
-    matches = all_matches(contacts, voters, nicknames)
+    matches = confident_matches(contacts, voters, nicknames)
     return match_reports.voters_claimed_twice(contacts, voters, matches)
 
 
@@ -44,3 +45,14 @@ def verify_known_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_stale_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known contacts whose noted registration status no longer agrees with the registry."""
     return match_reports.stale_statuses(*read_tables(spark, data_dir, "contacts", "voters"))
+
+
+def append_voter_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each known or confidently linked contact with its voter's districts, party and voting record."""
+    tables = read_tables(spark, data_dir, *LINK_TABLES)
+    return outreach.export_voter_profiles(*tables, scratch_path(spark, "profiles")).rows
+
+
+def compare_turnout_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per assembly district and election, the turnout of the linked contacts and of all voters."""
+    return outreach.turnout_by_district(*read_tables(spark, data_dir, *LINK_TABLES))

@@ -1,6 +1,7 @@
 """The results of `reports` as DuckDB SQL."""
 
 from rollmatch.queries import shared_sql as sql
+from rollmatch.queries.links_sql import WRITE_BACK_MATCHES_SQL
 from rollmatch.queries.voter_files_sql import CURRENT_VOTER_RECORDS_SQL
 
 LIST_AMBIGUOUS_CONTACTS_SQL = f"""
@@ -56,7 +57,43 @@ VERIFY_KNOWN_CONTACTS_SQL = f"""
     GROUP BY contact_id, contact_boe_id"""
 
 FIND_STALE_STATUSES_SQL = f"""
+    WITH keyed AS (SELECT * REPLACE ({sql.name_key("sboeid")} AS sboeid) FROM voters)
     SELECT DISTINCT contact_id, sboeid, contact_registration_status AS noted_status,
-        {sql.party_label("enrollment")} AS current_status, coalesce(status = 'P', false) AS is_purged
-    FROM contacts JOIN ({CURRENT_VOTER_RECORDS_SQL}) ON contact_boe_id = sboeid
-    WHERE noted_status IS DISTINCT FROM current_status"""
+        {sql.party_label("code")} AS current_status, coalesce(status = 'P', false) AS is_purged
+    FROM (SELECT *, {sql.folded("contact_registration_status")} AS noted FROM contacts) JOIN (
+        WITH voters AS (FROM keyed)
+        SELECT *, {sql.name_key("enrollment")} AS code FROM ({CURRENT_VOTER_RECORDS_SQL})
+    ) ON {sql.name_key("contact_boe_id")} = sboeid
+    WHERE code IS NOT NULL AND if(noted = 'OTHER', code IN ('DEM', 'REP', 'BLK'),
+        noted IN ('DEMOCRAT', 'UNAFFILIATED', 'WFP', 'REPUBLICAN', 'NOT REGISTERED')
+        AND noted <> upper(current_status))"""
+
+_ELECTIONS = f"""
+    SELECT DISTINCT sboeid, left(entry, 4)::INT AS election_year,
+        regexp_extract(entry, ' (..)', 1) AS election_kind
+    FROM (SELECT sboeid, {sql.folded("part")} AS entry
+          FROM (SELECT sboeid, unnest(string_split(voterhistory, ';')) AS part FROM records))
+    WHERE regexp_matches(entry, '^([0-9]{{4}}|[0-9]{{8}}) [A-Z][A-Z]')"""
+
+_PROFILES = f"""
+    WITH records AS MATERIALIZED ({CURRENT_VOTER_RECORDS_SQL}), elections AS ({_ELECTIONS}),
+    named AS (
+        SELECT DISTINCT contact_id, sboeid FROM ({WRITE_BACK_MATCHES_SQL})
+        JOIN records ON {sql.name_key("contact_boe_id")} = {sql.name_key("sboeid")})"""
+
+APPEND_VOTER_PROFILES_SQL = f"""{_PROFILES}
+    SELECT contact_id, sboeid, status, enrollment, countycode, ed, ld, cd, sd, ad,
+        (count(*) FILTER (election_kind = 'GE'))::INT AS general_votes,
+        (count(*) FILTER (election_kind = 'PR'))::INT AS primary_votes, max(election_year) AS last_vote_year
+    FROM named JOIN records USING (sboeid) LEFT JOIN elections USING (sboeid) GROUP BY ALL"""
+
+COMPARE_TURNOUT_BY_DISTRICT_SQL = f"""{_PROFILES}
+    SELECT ad, election_year, election_kind, any_value(voters_there) AS voter_count, count(*) AS voted_count,
+        any_value(linked_there) AS linked_count, count(*) FILTER (is_linked) AS linked_voted,
+        voted_count / voter_count AS turnout, linked_voted / nullif(linked_count, 0) AS linked_turnout
+    FROM (
+        SELECT *, count(*) OVER (PARTITION BY ad) AS voters_there,
+            count(*) FILTER (is_linked) OVER (PARTITION BY ad) AS linked_there
+        FROM (SELECT *, sboeid IN (SELECT sboeid FROM named) AS is_linked FROM records WHERE {sql.SERVED})
+    ) JOIN elections USING (sboeid)
+    GROUP BY ad, election_year, election_kind"""

@@ -25,6 +25,7 @@ PERFECT_MATCH = "Perfect match"
 STRONG_MATCH = "Strong match"
 WEAK_MATCH = "Weak match"
 NO_MATCH = "No match"
+CONFIRMED = "Confirmed"
 CONFIDENT_MATCHES = (PERFECT_MATCH, STRONG_MATCH)
 
 # Values of `registration_outcome`. "Not registered" (a party code) and "Not Registered" (no match)
@@ -40,6 +41,10 @@ UNKNOWN_PARTY = "Cannot Be Determined"
 NOT_ELIGIBLE = "Not eligible"
 NOT_REGISTERED = "Not Registered"
 
+# Staff may note this status for any enrollment but the three main ones.
+MINOR_PARTY = "Other"
+MAIN_ENROLLMENTS = ("DEM", "REP", "BLK")
+
 
 @dataclass(frozen=True)
 class LinkRules:

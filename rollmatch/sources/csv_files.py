@@ -1,12 +1,11 @@
 """CSV exports that keep ZIPs, phones and free text exactly as they are."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollmatch.operators.columns import flatten_label_lists
-from rollmatch.schemas import text_schema
 from rollmatch.sources.folders import finish_publishing, publish
 
 # Standard quoting: a quote inside a value is doubled, and a backslash is an ordinary character.
@@ -33,30 +32,24 @@ def write_csv(rows: DataFrame, path: str, header: bool = True, encoding: str = "
 
 
 def read_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str] = ID_TYPES, infer: bool = False
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str] = ID_TYPES,
+    infer: bool = False,
+    multiline: bool = True,
 ) -> DataFrame:
     """CSV files with one header. Columns not named in `types` are text, or inferred on request.
 
-    Empty values become null. Values may span lines, so each file is read by one task.
+    Empty values become null. With `multiline`, values may span lines, but each file is read by one
+    task. Without, a large file is read by many, and a line that is not a whole record is an error.
     """
     finish_publishing(spark, path)
-    reader = spark.read.options(header=True, multiLine=True, **QUOTING)
+    reader = spark.read.options(header=True, multiLine=multiline, **QUOTING)
+    if not multiline:
+        reader = reader.options(mode="FAILFAST", columnPruning=False)
     found = reader.csv(str(path), inferSchema=infer).dtypes
     schema = ", ".join(f"`{name}` {'string' if name in types else kind}" for name, kind in found)
     # Spark can check each file's header, unless it had to name a blank column, such as a row index.
     has_blank_name = any(name == f"_c{place}" for place, (name, _) in enumerate(found))
     rows = reader.csv(str(path), schema, enforceSchema=has_blank_name)
     return rows.withColumns({name: F.col(name).cast(types[name]) for name in rows.columns if name in types})
-
-
-def read_headerless(
-    spark: SparkSession, path: str, columns: Sequence[str], encoding: str = "UTF-8", multiline: bool = False
-) -> DataFrame:
-    """Trusted CSV files without a header, such as a cleaned voter file, as text columns.
-
-    A record with a wrong field count fails the read. With `multiline`, quoted values may span
-    lines, but each file is then read by one task.
-    """
-    finish_publishing(spark, path)
-    options = {"encoding": encoding, "multiLine": multiline, "mode": "FAILFAST", "columnPruning": False}
-    return spark.read.options(**options, **QUOTING).csv(str(path), text_schema(columns))

@@ -40,6 +40,10 @@ PAGES_PER_SPAN = 16
 
 # A wave asks for up to this many times the pages that a download has had so far.
 _GROWTH = 4
+
+# An error message names so many unfinished downloads per source.
+_NAMED_GAPS = 20
+
 _ANSWER = (
     "download_id bigint, page_offset bigint, fetched_at timestamp, http_status int, "
     "response_body string, record_count int, attempts int"
@@ -124,10 +128,55 @@ def landed_pages(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(_LANDED).parquet(*waves) if waves else small_table(spark, [], _LANDED)
 
 
+class UnfinishedDownloads(RuntimeError):
+    """Some pages could not be fetched. All others have landed, and another run asks only for these."""
+
+
 def fetch_pages(
     downloads: DataFrame, service: PagedService, location: str, max_records: int | None = None
 ) -> DataFrame:
-    """Fetch the list at each download's `url` into `location`, and return the `landed_pages`.
+    """`land_pages`, and then raise `UnfinishedDownloads` unless every page asked for has come."""
+    landed = land_pages(downloads, service, location, max_records)
+    require_finished({service.dialect.source: download_states(landed)})
+    return landed
+
+
+def download_states(landed: DataFrame) -> DataFrame:
+    """Per download, up to its end: `records`, `open_pages`, `first_open_offset` and `is_complete`.
+
+    A page is open if it has only ever failed. A complete download has an end and no open page.
+    """
+    offsets = landed.groupBy("download_id", "page_offset").agg(F.max("record_count").alias("size"))
+    ends = offsets.where("size = 0").groupBy("download_id").agg(F.min("page_offset").alias("end_offset"))
+    return (
+        lookup(offsets, ends, ["download_id"])
+        .where("end_offset IS NULL OR page_offset <= end_offset")
+        .groupBy("download_id")
+        .agg(
+            F.expr("coalesce(sum(size), 0) AS records"),
+            F.expr("count_if(size IS NULL) AS open_pages"),
+            F.expr("min(page_offset) FILTER (WHERE size IS NULL) AS first_open_offset"),
+            F.expr("bool_and(size IS NOT NULL AND end_offset IS NOT NULL) AS is_complete"),
+        )
+    )
+
+
+def require_finished(states: Mapping[str, DataFrame]) -> None:
+    """Raise `UnfinishedDownloads` if any source's `download_states` show open pages, and name the first."""
+    gaps = [
+        f"{source} download {state.download_id} has {state.records} records and lacks "
+        f"{state.open_pages} pages from offset {state.first_open_offset}"
+        for source, own in states.items()
+        for state in own.where("open_pages > 0").orderBy("download_id").take(_NAMED_GAPS)
+    ]
+    if gaps:
+        raise UnfinishedDownloads("; ".join(gaps))
+
+
+def land_pages(
+    downloads: DataFrame, service: PagedService, location: str, max_records: int | None = None
+) -> DataFrame:
+    """Fetch what can be had of the list at each download's `url`, and return the `landed_pages`.
 
     A good page is landed once and never asked for again. A page that keeps failing is landed as
     failed, ends nothing, and is tried again by the next run. A download rests once it has

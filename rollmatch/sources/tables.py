@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rollmatch.schemas import TABLE_SCHEMAS
-from rollmatch.sources.folders import finish_publishing, publish
+from rollmatch.sources.folders import Folder, finish_publishing, publish
 
 # Tables of this size are worth spreading, and too small for Spark's own file splits to do it.
 _SPREAD_BYTES = range(2 * 2**20, 2**30)
@@ -71,10 +71,23 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return stored.select(rows.columns) if partition_by else stored
 
 
-def replace_table(rows: DataFrame, name: str, path: str) -> DataFrame:
-    """Store `rows` at `path`, point the session's table `name` at them, and read it back."""
-    write_parquet(rows, path).createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+def replace_table(rows: DataFrame, name: str, path: str, persistent: bool = False) -> DataFrame:
+    """Store `rows` at `path`, point the table `name` at them, and read it back.
+
+    The name lasts for the session. A `persistent` one is an external table of the catalog, and never
+    replaces a managed table, whose files would go with it.
+    """
+    spark, catalog = rows.sparkSession, rows.sparkSession.catalog
+    stored = write_parquet(rows, path)
+    if not persistent:
+        stored.createOrReplaceTempView(name)
+        return spark.table(name)
+    catalog.dropTempView(name)
+    if catalog.tableExists(name):
+        if catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and is not an external table")
+        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+    return catalog.createTable(name, Folder(spark, path).path, "parquet", stored.schema)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollmatch.operators.columns import union_all
+from rollmatch.operators.columns import union_all, unknown_contacts
 from rollmatch.operators.joins import having_key
-from rollmatch.operators.labelling import label_matches
 from rollmatch.operators.scoring import score_pair_file
-from rollmatch.operators.selection import primary_pairs
-from rollmatch.operators.shortlist import contending_pairs
-from rollmatch.plans.linking import unknown_blocks
+from rollmatch.plans.linking import primary_matches
+from rollmatch.plans.registry import store_by_zip, voters_near
 from rollmatch.rules import DEFAULT_RULES, LinkRules
-from rollmatch.schemas import MATCH_SUMMARY_COLUMNS, SCORED_COLUMNS, SIGNALS
+from rollmatch.schemas import MATCH_SUMMARY_COLUMNS, SIGNALS
+from rollmatch.sources.scratch import materialize, scratch_path
 from rollmatch.streaming.runner import StreamingJob, StreamTarget
 from rollmatch.streaming.tables import BatchLog, KeyedTable
 
@@ -25,19 +24,23 @@ def link_arriving_contacts(
 ) -> StreamingJob:
     """Keep `matches` at each arriving unknown contact's primary match in a static registry.
 
-    Every row is linked once, in its own batch, and its best pairs are logged in `contenders`. The
-    contacts of the batch are then decided again from all of their logged pairs, so rows of one id
-    compete with each other whenever they arrive.
+    Arriving rows are logged in `arrivals`, sorted by id. Each batch links its contacts from all of their
+    logged rows, so rows of one id compete with each other whenever they arrive. It reads only its range
+    of ids from the log and its ZIPs' folders from the registry, which is laid out by `store_by_zip` at
+    the start unless `voters` already is.
     """
     spark = contacts.sparkSession
-    contenders = BatchLog(spark, f"{target.path}/contenders")
+    if "zip_bucket" not in voters.columns:
+        voters = store_by_zip(voters, scratch_path(spark, "registry"), rules.counties)
+    log = BatchLog(spark, f"{target.path}/arrivals")
     matches = KeyedTable(spark, f"{target.path}/matches", ["contact_id"])
 
     def store(arrivals: DataFrame, batch_id: int) -> None:
-        scored = contending_pairs(unknown_blocks(arrivals, voters, rules), nicknames, rules)
-        fresh = contenders.append(scored.select(*SCORED_COLUMNS), batch_id)
-        rivals = having_key(contenders.read(), fresh, ["contact_id"])
-        decided = label_matches(primary_pairs(rivals), rules)
+        fresh = log.append(unknown_contacts(arrivals).sortWithinPartitions("contact_id"), batch_id)
+        id_range = fresh.agg(F.min("contact_id"), F.max("contact_id")).first()
+        logged = log.read().where(F.col("contact_id").between(*id_range))
+        rows = materialize(having_key(logged, fresh, ["contact_id"]).distinct(), "arrived")
+        decided = primary_matches(rows, voters_near(voters, rows), nicknames, rules)
         matches.upsert(decided.select(*MATCH_SUMMARY_COLUMNS), batch_id)
 
     return StreamingJob([target.update("matches", contacts, store)], matches.read)

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from rollmatch.functions.address import zip_key
 from rollmatch.functions.text import upper_or_null
 from rollmatch.operators.columns import in_counties, unknown_contacts
-from rollmatch.operators.joins import lacking_key
+from rollmatch.operators.joins import lacking_key, tiled_join
 from rollmatch.plans.registry import LINE_VERSION
 from rollmatch.rules import DEFAULT_RULES, LinkRules
 from rollmatch.sources.scratch import materialize
 from rollmatch.sources.voter_file import delivered_records, undeliverable_lines
 from rollmatch.streaming.runner import StreamingJob, StreamTarget
-from rollmatch.streaming.tables import KeyedTable
+from rollmatch.streaming.tables import BatchLog, KeyedTable
 
 _IDENTITY = ["first_name", "last_name", "zip"]
 
@@ -65,10 +65,11 @@ def alert_waiting_contacts(
 
     details = ["line_id", "sboeid", "enrollment", "issued_at"]
     arrivals = in_counties(delivered_records(lines, with_id_only=False), rules.counties)
-    identities = arrivals.select(*details, *voter_identity)
-    alerts = identities.join(waiting, _IDENTITY).select("contact_id", *details)
+    alerts = BatchLog(lines.sparkSession, f"{target.path}/alerts")
 
-    def read() -> DataFrame:
-        return lines.sparkSession.read.schema(alerts.schema).parquet(f"{target.path}/alerts")
+    def store(identities: DataFrame, batch_id: int) -> None:
+        met = tiled_join(materialize(identities, "arrived"), waiting, _IDENTITY)
+        alerts.append(met.select("contact_id", *details), batch_id)
 
-    return StreamingJob([target.append("alerts", alerts)], read)
+    query = target.update("alerts", arrivals.select(*details, *voter_identity), store)
+    return StreamingJob([query], alerts.read)

@@ -25,6 +25,9 @@ STREETS = [*"EAST 117 STREET|e 117th St|MAIN ST|Main  Street |MAIN ST.|AVENUE A|
 UNITS = ["4C", "Apt. 4-c", "Apt Unit 4C", "PH", "B", "#2", "2", "-", None, *MISSING]
 ZIPS = ["11207", "11207", "11207", "11207-1234", "10035.0", "7030", "1001a", "1001A", " 1120", *MISSING]
 COUNTIES = ["24", "24", "31", "41", "43", "60", "03", " 24", *MISSING]
+STATUSES = ["Unsure", "Democrat", " democrat", "Other", "WFP", "Not Registered"]
+HISTORY_ENTRIES = ["20241105 GE(P)", "2024 General Election", "\xa02022 pr", "2020 PP", "202411 GE", "2019  GE", ""]
+DISTRICTS = ["54", "055", *MISSING]
 PARTIES = ["DEM", "dem", "BLK", "WOR", "REP", "OTH", "CON", *MISSING]
 FREE_TEXT = ['say "hi", then', "C\\O DESK", 'ends in \\"', "#1", "NA", " ", None, None, *MISSING]
 START = datetime(2025, 5, 1, tzinfo=UTC)
@@ -69,9 +72,12 @@ class _Maker(random.Random):
             "voterhistory": FREE_TEXT,
         }
         values = {name: self.choice(choices.get(name, [None])) for name in REGISTRY_COLUMNS}
-        return values | {"sboeid": self.voter_id()}
+        own = random.Random(str(values))
+        history = own.choice([values["voterhistory"], ";".join(own.choices(HISTORY_ENTRIES, k=4))])
+        return values | {"sboeid": self.voter_id(), "voterhistory": history, "ad": own.choice(DISTRICTS)}
 
     def contact(self, voter: dict) -> dict:
+        status = random.Random(str(voter)).choice(STATUSES)
         noted = self.choice([voter["sboeid"]] * 4 + [self.voter_id(), "X1"])
         return {
             "contact_id": self.randrange(-3, 400),
@@ -84,7 +90,7 @@ class _Maker(random.Random):
             "contact_city": self.choice(FREE_TEXT),
             "contact_state": self.choice(["NY", *MISSING]),
             "contact_zip5": self.choice([voter["rzip5"], voter["rzip5"], self.choice(ZIPS), "10001"]),
-            "contact_registration_status": self.choice(["Unsure", *MISSING]),
+            "contact_registration_status": self.choice(["Unsure", *MISSING]) and status,
             "contact_boe_id": self.choice([None, None, noted]),
         }
 

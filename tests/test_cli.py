@@ -9,7 +9,10 @@ from rollmatch import LinkRules, cli
 JOBS = {
     "load-registry --source s": (cli.registry_jobs, "load_registry"),
     "merge-delivery --lines {lines} --registry r": (cli.registry_jobs, "merge_delivery"),
-    "fetch-pages --url https://crm.example --dialect signups": (cli.service, "fetch_pages"),
+    "fetch-pages --url https://crm.example --dialect signups": (cli.lists, "fetch_lists"),
+    "load-multiline --source s": (cli.registry_jobs, "load_multiline_files"),
+    "apply-verdicts --pair-file p --pairs {contacts}": (cli.pair_files, "resume_with_verdicts"),
+    "export-profiles --contacts {contacts} --registry {voters}": (cli.outreach, "export_voter_profiles"),
     "split-contacts --pages {pages}": (cli.contact_jobs, "split_contacts"),
     "export-signups --signup-pages {pages}": (cli.contact_jobs, "export_signups"),
     "upsert-contacts --pages {pages} --contacts c": (cli.contact_jobs, "upsert_contacts"),
@@ -63,7 +66,8 @@ def test_rule_options_become_link_rules(run):
 
 
 @pytest.mark.parametrize(
-    ("option", "cap"), [("", 200_000), ("--max-records 200", 200), ("--max-records 0", None)]
+    ("command", "cap"),
+    [("split-contacts", None), ("split-contacts --max-records 200", 200), ("split-capped", 200_000)],
 )
-def test_the_record_cap_can_be_set_or_lifted(run, option, cap):
-    assert run(f"split-contacts --pages {{pages}} {option}", cli.contact_jobs, "split_contacts")[-1] == cap
+def test_only_the_capped_command_has_a_cap_by_default(run, command, cap):
+    assert run(f"{command} --pages {{pages}}", cli.contact_jobs, "split_contacts")[-1] == cap

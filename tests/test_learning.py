@@ -11,7 +11,7 @@ from rollmatch.learning import classifier, model, ranker, review_queue, weights
 from rollmatch.queries import learned, shared_sql
 from rollmatch.schemas import SIGNALS
 from rollmatch.sources.tables import read_parquet, read_tables
-from tests.helpers import bag, run_sql
+from tests.helpers import bag, run_sql, table
 
 
 def test_the_classifier_beats_the_fixed_score_without_seeing_held_out_verdicts(spark, sample_dir, tmp_path):
@@ -38,7 +38,7 @@ def test_the_ranker_chooses_a_candidate_for_everyone_and_mostly_the_noted_one(sp
     assert choices.keys() == candidates.keys()
     for contact, row in choices.items():
         assert row.sboeid in candidates[contact] and 0 <= row.confidence <= 1
-        assert row.candidate_count == len(set(candidates[contact]))
+        assert row.candidate_count == len(set(candidates[contact])) <= row.pairs_rated
 
     noted = set(bag(tables[0].select("contact_id", "contact_boe_id")))
     findable = {contact for contact, voter in noted if voter in candidates.get(contact, ())}
@@ -49,6 +49,28 @@ def test_the_ranker_chooses_a_candidate_for_everyone_and_mostly_the_noted_one(sp
     assert list(result.figures.values()) == pytest.approx([len(tested), model_share, score_share])
 
 
+def test_the_ranker_can_prefer_a_lower_score_and_never_sees_held_out_ids(spark, tmp_path):
+    # In these made-up ZIPs, the right voter has moved and scores 3, while a relative scores 4.
+    contacts, voters = [], []
+    for number in range(40):
+        home = {"lastname": "LEE", "rzip5": str(10001 + number), "countycode": "24", "raddnumber": "9"}
+        voters.append({**home, "sboeid": f"R{number}", "firstname": "ANNE", "prevaddress": "1 ELM ST"})
+        voters.append({**home, "sboeid": f"Q{number}", "firstname": "BO", "rstreetname": "ELM"})
+        person = {"id": number, "first_name": "Ann", "last_name": "Lee", "address1": "1 Elm St"}
+        person |= {"zip5": home["rzip5"], "boe_id": f"R{number}"}
+        contacts.append({f"contact_{name}": value for name, value in person.items()})
+    honest, registry = table(spark, "contacts", *contacts), table(spark, "voters", *voters)
+    misled = honest.withColumn("contact_boe_id", F.expr("concat(if(contact_id % 5 = 0, 'Q', 'R'), contact_id)"))
+
+    columns = ("contact_id", "sboeid", "sboeid_by_score", "confidence")
+    first, second = (
+        bag(ranker.rank_candidates(people, registry, None, tmp_path).rows.select(*columns))
+        for people in (honest, misled)
+    )
+    assert first == second
+    assert sorted(row[:3] for row in first) == [(number, f"R{number}", f"Q{number}") for number in range(40)]
+
+
 def test_unsupervised_probabilities_equal_row_by_row_expectation_maximization(spark, odd_dir, tmp_path):
     scored = run_sql(odd_dir, f"FROM ({shared_sql.SCORED_PROPOSALS}) ORDER BY pair_id")
     flags = np.column_stack([scored[signal].to_numpy() for signal in SIGNALS])

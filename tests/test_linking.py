@@ -5,15 +5,13 @@ import json
 import pytest
 
 from rollmatch import LinkRules, cli
-from rollmatch.operators import blocking, joins
-from rollmatch.operators.blocking import FIRST_NAME_PASS, LAST_NAME_PASS, BlockingPass
 from rollmatch.operators.shortlist import contending_pairs
-from rollmatch.plans import linking, pair_files, saved_pairs
-from rollmatch.queries.links_sql import BUILD_CANDIDATE_PAIRS_SQL
+from rollmatch.plans import linking, pair_files
 from rollmatch.schemas import MATCH_COLUMNS
+from rollmatch.sources import scratch
 from rollmatch.sources.csv_files import write_csv
 from rollmatch.sources.tables import read_parquet, read_tables, write_parquet
-from tests.helpers import assert_matches_sql, bag, csv_rows, physical_plan, raw_line, table
+from tests.helpers import bag, csv_rows, physical_plan, raw_line, table
 
 _VOTER_FIELDS = "sboeid firstname lastname raddnumber rstreetname rapartment rzip5 enrollment mailadd1"
 VOTERS = [
@@ -74,7 +72,7 @@ def test_the_link_command_stores_pairs_matches_and_an_ordered_export(spark, peop
     cli.main(["link", *(f"--{option}={tmp_path / name}" for option, name in options.items())])
 
     assert outcomes(read_parquet(spark, tmp_path / "out/matches")) == EXPECTED
-    assert saved_pairs.read_saved_pairs(spark, tmp_path / "out/candidate_pairs").count() == 14
+    assert len(csv_rows(tmp_path / "out/candidate_pairs")) == 14
     assert "contacts_read=8, voters_read=9, candidate_pairs=14, best_rows=9" in caplog.text
     export = csv_rows(tmp_path / "out/export")
     assert tuple(export[0]) == MATCH_COLUMNS
@@ -91,34 +89,62 @@ def test_nicknames_and_rules_change_the_scores(spark, people):
     assert found[1].registration_outcome == "Not eligible"
 
 
-def test_blocking_passes_can_be_chosen(people):
-    def found(*passes):
-        pairs = blocking.block(blocking.contact_side(people[0]), blocking.voter_side(people[1]), passes)
-        return {row.contact_id for row in pairs.collect()}
-
-    assert found(LAST_NAME_PASS) == {1, 2, 4, 5, 6, 7}
-    assert found(FIRST_NAME_PASS) == {1, 3, 4, 5, 6}
-    assert found(BlockingPass("swapped", "contact_first_name", "voter_last")) == set()
-
-
 def test_labelling_the_saved_pair_file_gives_the_same_matches(spark, people, tmp_path):
     linking.export_candidate_pairs(*people, tmp_path / "pairs")
     assert outcomes(pair_files.label_pair_file(spark, tmp_path / "pairs", tmp_path).rows) == EXPECTED
 
 
-def test_large_blocks_are_saved_as_lists_and_read_back_as_pairs(spark, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(joins, "SPARSE_PAIRS_PER_ROW", 0)
-    monkeypatch.setattr(saved_pairs, "LARGE_SIDE", 2)
-    blocks = linking.unknown_blocks(*read_tables(spark, odd_dir, "contacts", "voters"))
-    saved_pairs.save_pairs(blocks, tmp_path / "saved")
-    assert 0 < read_parquet(spark, tmp_path / "saved/pairs").count() < blocks.load.pairs / 2
-    pairs = saved_pairs.read_saved_pairs(spark, tmp_path / "saved")
-    assert_matches_sql(pairs, odd_dir, BUILD_CANDIDATE_PAIRS_SQL)
+def namesakes(spark, count: int) -> tuple:
+    """So many contacts and voters who share a surname, a ZIP and the lack of a unit, and nothing else."""
+    contact = {"contact_first_name": "Ann", "contact_last_name": "Lee", "contact_address1": "1 A St"}
+    voter = {"firstname": "BO", "lastname": "LEE", "raddnumber": "2", "rstreetname": "B", "countycode": "24"}
+    return (
+        table(spark, "contacts", *({**contact, "contact_zip5": "10001", "contact_id": n} for n in range(count))),
+        table(spark, "voters", *({**voter, "rzip5": "10001", "sboeid": f"V{n:04d}"} for n in range(count))),
+    )
 
 
-def test_a_restart_from_raw_sources_skips_the_finished_stages(spark, tmp_path, monkeypatch):
-    (tmp_path / "voters.txt").write_bytes(b"\n".join([*(raw_line(**voter) for voter in VOTERS), b'"cut off']))
-    records = [
+def test_a_dense_block_is_saved_pair_by_pair_and_contacts_without_id_are_set_aside(spark, tmp_path):
+    contacts, voters = namesakes(spark, 20)
+    write_csv(contacts.union(table(spark, "contacts", {"contact_last_name": "Lee"})), tmp_path / "contacts")
+    write_parquet(voters, tmp_path / "registry")
+    result = linking.link_files(spark, tmp_path / "registry", tmp_path / "contacts", None, tmp_path)
+    assert len(csv_rows(tmp_path / "candidate_pairs")) == result.figures["best_rows"] == 400
+    assert (result.figures["contacts_read"], result.figures["contacts_without_id"]) == (21, 1)
+    assert read_parquet(spark, tmp_path / "quarantine/contacts").first().contact_last_name == "Lee"
+    labelled = pair_files.label_pair_file(spark, tmp_path / "candidate_pairs", tmp_path / "again", multiline=False)
+    assert bag(labelled.rows) == bag(result.rows)
+
+
+def test_ties_are_counted_without_being_stored(spark, monkeypatch):
+    sizes, store = [], scratch._store
+
+    def counting(rows, path):
+        stored = store(rows, path)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(scratch, "_store", counting)
+    primary = linking.primary_matches(*namesakes(spark, 1500))
+    assert bag(primary.select("voter_boe_id", "match_strength", "best_rows")) == {("V0000", 3, 1500): 1500}
+    assert max(sizes) <= 4 * 1500
+
+
+def test_verdicts_confirm_reject_and_stay_in_force(spark, people, tmp_path):
+    linking.export_candidate_pairs(*people, tmp_path / "pairs")
+    verdicts = [(1, "v1", True), (1, "V1", False), (4, "V5", False), (7, "V8", None), (8, "v3", True)]
+    fields = ("pair_id", "contact_id", "voter_boe_id", "is_match")
+    rows = (dict(zip(fields, (number, *verdict)), party_enrollment="wor") for number, verdict in enumerate(verdicts))
+    pair_files.resume_with_verdicts(spark, tmp_path / "pairs", table(spark, "review_pairs", *rows), tmp_path)
+    settled = {int(row.pop("contact_id")): list(row.values()) for row in csv_rows(tmp_path / "settled_export")}
+    assert settled[1] == ["", "No match", "Not Registered", "1"]
+    assert settled[4] == ["V4", "Perfect match", "Republican", "1"]
+    assert settled[7] == ["V8", "Weak match", "Not registered", "0"]
+    assert settled[8] == ["V3", "Confirmed", "WFP", "0"]
+
+
+def nested_records() -> list[dict]:
+    return [
         {
             **{key: contact[f"contact_{key}"] for key in ("id", "first_name", "last_name")},
             "address": {
@@ -129,6 +155,36 @@ def test_a_restart_from_raw_sources_skips_the_finished_stages(spark, tmp_path, m
         }
         for contact in CONTACTS
     ]
+
+
+def test_the_commands_lead_from_raw_files_and_services_to_a_refreshed_export(spark, tmp_path, monkeypatch):
+    first_page = json.dumps({"data": nested_records(), "list": [{"email": "a@mail.test"}]})
+
+    def made_up_service(url):
+        return 200, first_page if url.endswith("offset=0") else '{"data": [], "list": []}'
+
+    monkeypatch.setattr(cli.service, "HttpTransport", lambda headers: made_up_service)
+    (tmp_path / "voters.txt").write_bytes(b"\n".join(raw_line(**voter) for voter in VOTERS))
+    (tmp_path / "later.txt").write_bytes(raw_line(**VOTERS[0] | {"enrollment": "WOR", "mailadd1": "A\nB"}))
+    inputs = "--registry {0}/by_zip --contact-export {0}/contacts/unknown"
+    for line in (
+        "load-registry --source {0}/voters.txt --target {0}",
+        "index-registry --registry {0}/registry --target {0}/by_zip",
+        "fetch-lists --url https://crm.example --signup-url https://list.example --target {0}",
+        f"link {inputs} --target {{0}}",
+        "import-delivery --source {0}/later.txt --issued-at 2025-06-01 --multiline --target {0}/lines",
+        "relink --contacts {0}/contacts/contacts --registry {0}/registry --lines {0}/lines --target {0}",
+    ):
+        cli.main(line.format(tmp_path).split())
+    assert outcomes(read_parquet(spark, tmp_path / "matches")) == [(*EXPECTED[0][:-1], "WFP"), *EXPECTED[1:]]
+    [anna] = (row for row in csv_rows(tmp_path / "export") if row["contact_id"] == "1")
+    assert (anna["registration_outcome"], anna["voter_mailing_address1"]) == ("WFP", "A\nB")
+    assert [row["signup_email"] for row in csv_rows(tmp_path / "signups/export")] == ["a@mail.test"]
+
+
+def test_a_restart_from_raw_sources_skips_the_finished_stages(spark, tmp_path, monkeypatch):
+    (tmp_path / "voters.txt").write_bytes(b"\n".join([*(raw_line(**voter) for voter in VOTERS), b'"cut off']))
+    records = nested_records()
     body = json.dumps({"data": [*records, {**records[0], "id": None}]})
     page = {"page_id": 1, "download_id": 1, "page_offset": 0, "response_body": body}
     write_parquet(table(spark, "contact_pages", page), tmp_path / "pages")

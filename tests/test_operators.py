@@ -110,17 +110,34 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert dict(found.collect()) == expected
 
 
+def assign(spark, bids: list[tuple], members: list[tuple]) -> Counter:
+    tables = (
+        small_table(spark, bids, "contact_id bigint, pool string, match_strength int"),
+        small_table(spark, members, "pool string, voter_boe_id string"),
+    )
+    return bag(assignment.assign_greedily(*tables).select(*assignment.OFFER))
+
+
 def test_assignment_equals_one_walk_through_all_offers(spark, monkeypatch):
-    monkeypatch.setattr(assignment, "OFFERS_PER_WALK", 130)
-    monkeypatch.setattr(assignment, "CHOICES_PER_WALK", 9)
+    monkeypatch.setattr(assignment, "BIDS_PER_WALK", 25)
+    monkeypatch.setattr(assignment, "MEMBERS_PER_WALK", 50)
     pick = random.Random(4)
-    scattered = {(pick.randrange(40), f"V{pick.randrange(40)}"): pick.randint(5, 7) for _ in range(60)}
-    namesakes = {(contact, f"N{voter}"): 5 for contact, voter in product(range(100, 116), range(14))}
-    # The first nine contacts use up all that the tenth is shown, and the eleventh wants its next choice.
-    namesakes = {couple: 5 for couple in namesakes if couple[0] != 110} | {(110, "N5"): 5}
-    offers = [(*couple, score) for couple, score in (scattered | namesakes).items()]
-    rows = small_table(spark, offers, "contact_id bigint, voter_boe_id string, match_strength int")
-    assert bag(assignment.assign_greedily(rows)) == Counter(greedy_assignment(offers))
+    members = [(f"V{voter}", f"V{voter}") for voter in range(40)]
+    members += [("all", f"N{voter:02d}") for voter in range(14)] + [("few", f"N{voter:02d}") for voter in (0, 1, 9)]
+    bids = [(pick.randrange(40), f"V{pick.randrange(42)}", pick.randint(5, 7)) for _ in range(60)]
+    # The namesakes before it use up the members of "few" that contact 105 is shown at first.
+    bids += [(contact, "few" if contact == 105 else "all", 5) for contact in range(100, 116)]
+    offers = [(contact, voter, score) for contact, pool, score in bids for own, voter in members if own == pool]
+    assert assign(spark, bids, members) == Counter(greedy_assignment(offers))
+
+
+def test_a_crowd_of_namesakes_is_assigned_in_one_walk(spark, monkeypatch):
+    walks, walk = [], assignment._Market.walk
+    monkeypatch.setattr(assignment._Market, "walk", lambda market: walks.append(1) or walk(market))
+    crowd = range(20_000)
+    assigned = assign(spark, [(one, "all", 5) for one in crowd], [("all", f"{one:05d}") for one in crowd])
+    assert assigned == Counter((one, f"{one:05d}", 5) for one in crowd)
+    assert len(walks) == 1
 
 
 def test_texts_one_edit_apart_are_all_found(spark):

@@ -16,6 +16,8 @@ ON_REALISTIC_ROWS = [
     "load_voter_file",
     "split_downloaded_contacts",
     "surname_similarity",
+    "append_voter_profiles",
+    "find_stale_statuses",
 ]
 WITH_PLANS_FOR_CROWDS = [
     "link_contacts",
@@ -23,6 +25,9 @@ WITH_PLANS_FOR_CROWDS = [
     "count_signal_patterns",
     "link_by_address",
     "build_candidate_pairs",
+    "link_signups",
+    "backtest_linking",
+    "find_voters_claimed_twice",
 ]
 
 

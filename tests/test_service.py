@@ -8,10 +8,12 @@ from urllib.parse import parse_qs, urlparse
 import pytest
 
 from rollmatch.plans.contacts import export_signups
+from rollmatch.plans.lists import ListSource, fetch_and_export, fetch_lists
 from rollmatch.sources import service
 from rollmatch.sources.pages import CONTACT_DIALECT, SIGNUP_DIALECT
-from rollmatch.sources.service import HttpTransport, PagedService, fetch_pages
+from rollmatch.sources.service import HttpTransport, PagedService, UnfinishedDownloads, fetch_pages
 from rollmatch.sources.tables import read_input, small_table
+from tests.helpers import bag, csv_rows
 
 
 def fake_service(dialect, log, is_down=lambda offset: False):
@@ -50,15 +52,34 @@ def test_whole_lists_are_landed_with_one_request_per_page(spark, tmp_path):
 
 def test_a_second_run_fetches_only_what_an_outage_left_open(spark, tmp_path):
     outage = fake_service(SIGNUP_DIALECT, tmp_path / "first", lambda offset: offset == 4 or offset >= 20)
-    assert records_per_download(fetch_pages(lists(spark, 41), outage, tmp_path / "pages")) == {41: 18}
+    with pytest.raises(UnfinishedDownloads, match="signups download 41 has 18 records .* from offset 4"):
+        fetch_pages(lists(spark, 41), outage, tmp_path / "pages")
+    assert records_per_download(service.landed_pages(spark, tmp_path / "pages")) == {41: 18}
 
-    fetch_pages(lists(spark, 41), fake_service(SIGNUP_DIALECT, tmp_path / "second"), tmp_path / "pages")
+    recovered = ListSource(fake_service(SIGNUP_DIALECT, tmp_path / "second"), lists(spark, 41))
+    assert list(fetch_lists(recovered, tmp_path / "pages").figures.values()) == [41, 0, 1, 0]
     offsets = {int(url.rpartition("=")[2]) for url in (tmp_path / "second").read_text().split()}
     assert {offset for offset in offsets if offset < 20} == {4}
     signups = export_signups(read_input(spark, tmp_path / "pages", "signup_pages"), tmp_path / "out").rows
     assert sorted(signups.select("row_index", "signup_email").collect()) == [(n, str(n)) for n in range(41)]
 
 
+def test_a_refused_token_fails_the_run_after_the_rest_is_exported(spark, tmp_path):
+    refusing = PagedService(CONTACT_DIALECT, lambda url: (401, "who are you?"), attempts=1)
+    signups = ListSource(fake_service(SIGNUP_DIALECT, tmp_path / "log"), lists(spark, 3))
+    with pytest.raises(UnfinishedDownloads, match="^contacts download 1 has 0 records"):
+        fetch_and_export(ListSource(refusing, lists(spark, 1)), signups, tmp_path)
+    exported = csv_rows(tmp_path / "signups/export")
+    assert next(iter(exported[0])) == "row_index"
+    assert sorted((row["row_index"], row["signup_email"]) for row in exported) == [(n, n) for n in "012"]
+
+    contacts = ListSource(fake_service(CONTACT_DIALECT, tmp_path / "log"), lists(spark, 1))
+    result = fetch_and_export(contacts, signups, tmp_path)
+    records = bag(result.rows.select("export_name", "row_index", "download_id", "is_complete", "email"))
+    assert sorted(records) == [*(("signups", n, 3, True, str(n)) for n in range(3)), ("unknown", 0, 1, True, "0")]
+    assert result.figures.items() >= {"contacts_downloaded": 1, "signups_downloaded": 3}.items()
+
+
 def test_a_download_stops_with_the_page_that_reaches_the_cap(spark, tmp_path):
     remote = fake_service(CONTACT_DIALECT, tmp_path / "log")
     landed = fetch_pages(lists(spark, 99), remote, tmp_path / "pages", max_records=5)

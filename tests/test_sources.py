@@ -1,14 +1,15 @@
 """Reading and writing voter files, CSV exports and pages. All damaged input is made up for the tests."""
 
 import csv
+import io
 import json
 import random
 
 import pytest
 
 from rollmatch.schemas import REGISTRY_COLUMNS
-from rollmatch.sources import pages, voter_file
-from rollmatch.sources.csv_files import read_csv, read_headerless, write_csv
+from rollmatch.sources import pages, voter_file, voter_records
+from rollmatch.sources.csv_files import read_csv, write_csv
 from rollmatch.sources.tables import read_parquet, replace_table, small_table, write_parquet
 from tests.helpers import bag, csv_rows, physical_plan, raw_line, table
 
@@ -77,10 +78,39 @@ def test_csv_from_another_tool_is_read_by_its_header(spark, tmp_path):
     assert inferred.collect() == [(0, "07030", 5)]
 
 
-def test_headerless_values_may_span_lines_on_request(spark, tmp_path):
-    (tmp_path / "file.txt").write_bytes('"Ñ\n""x""",007\n'.encode("latin-1"))
-    rows = read_headerless(spark, tmp_path / "file.txt", ["a", "b"], voter_file.ENCODING, multiline=True)
-    assert rows.collect() == [('Ñ\n"x"', "007")]
+def test_one_csv_file_is_split_on_request_and_then_must_be_whole(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    lines = ["contact_id,contact_zip5", *(f"{number},07030" for number in range(300))]
+    (tmp_path / "whole.csv").write_text("\n".join(lines))
+    rows = read_csv(session, tmp_path / "whole.csv", multiline=False)
+    assert sorted(rows.collect()) == [(number, "07030") for number in range(300)]
+    assert rows.selectExpr("spark_partition_id()").distinct().count() > 1
+
+    (tmp_path / "spanning.csv").write_text('contact_id,contact_zip5\n1,"07\n030"\n')
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_csv(session, tmp_path / "spanning.csv", multiline=False).select("contact_zip5").collect()
+
+
+def test_records_span_lines_and_splits_as_the_csv_module_reads_them(spark, tmp_path):
+    # The files are deliberately garbled for the test.
+    pick, expected = random.Random(3), {}
+    for name in "abc":
+        text = "".join(pick.choices([*AWKWARD[:-1], '"', '"', ",", "\n", "\n", "\r", "\r\n"], k=3000)) + "x"
+        (tmp_path / name).write_bytes(text.encode("latin-1") + b"\n")
+        reader, lines_before = csv.reader(io.StringIO(text, newline=None)), 0
+        for record_no, fields in enumerate(reader, 1):
+            expected[name, record_no], lines_before = (reader.line_num - lines_before, fields), reader.line_num
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    rows = voter_records.with_fields(voter_records.read_records(session, tmp_path)).collect()
+    assert {(row.file_name[-1], row.record_no): (row.line_count, row.fields) for row in rows} == expected
+
+
+def test_a_persistent_table_is_replaced_and_seen_by_other_sessions(spark, tmp_path):
+    for size in (5, 3):
+        replace_table(spark.range(size), "kept_members", tmp_path / "members", persistent=True)
+    assert spark.newSession().table("kept_members").count() == 3
 
 
 def parse(spark, *bodies):

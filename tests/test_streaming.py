@@ -77,6 +77,16 @@ def test_alerts_are_raised_once_across_restarts(spark, odd_dir, tmp_path):
     assert_matches_sql(alerts, odd_dir, streams_sql.STREAM_WAITING_CONTACT_ALERTS_SQL)
 
 
+def test_download_progress_carries_over_a_restart(spark, odd_dir, tmp_path):
+    names = ("contact_pages", "signup_pages")
+    for first in (True, False):
+        for name in names:
+            land_half(spark, odd_dir, name, tmp_path / name, first)
+        arriving = (watch_folder(spark, tmp_path / name, name) for name in names)
+        progress = downloads.track_progress(*arriving, StreamTarget(str(tmp_path / "out"))).finish()
+    assert_matches_sql(progress, odd_dir, streams_sql.STREAM_DOWNLOAD_PROGRESS_SQL)
+
+
 def test_a_keyed_table_reads_the_same_across_snapshots_and_repeated_batches(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), ["key"], batches_per_snapshot=2)
     with pytest.raises(FileNotFoundError):
