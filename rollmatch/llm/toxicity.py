@@ -6,6 +6,7 @@ mentioned, and one near "you" is aimed at someone. A logistic curve turns a docu
 probability. The lexicon, its harmless neighbours and the curve are learned from labelled documents.
 """
 
+import math
 import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
@@ -72,14 +73,15 @@ class Mining:
     """The bounds of learning, and what it takes for a word or stem to enter the lexicon.
 
     A term must be `min_lift` times as common in toxic documents as in others, and the log-likelihood
-    ratio of that difference must reach `min_significance`.
+    ratio of that difference must reach `caution` times the logarithm of the number of documents, since a
+    larger sample has more words that could pass by chance.
     """
 
     max_rows: int = 30_000
     max_terms: int = 2_000
     max_harmless: int = 50_000
     min_lift: float = 12.0
-    min_significance: float = 6.0
+    caution: float = 0.75
 
 
 @dataclass(frozen=True)
@@ -255,7 +257,8 @@ def _mine_terms(presence: DataFrame, n_toxic: int, n_clean: int, mining: Mining)
 
     significance = surprise(toxic, n_toxic) + surprise(clean, n_clean)
     marking = presence.where(toxic / n_toxic >= mining.min_lift * clean / n_clean)
-    best = marking.where(significance >= mining.min_significance).orderBy(significance.desc(), "term")
+    least = mining.caution * math.log(max(n_toxic + n_clean, 100))
+    best = marking.where(significance >= least).orderBy(significance.desc(), "term")
     terms = best.limit(mining.max_terms).collect()
     words = sorted((row.toxic, row.term) for row in terms if not row.term.endswith(STEM_MARK))
     from_one_word = {word[:length] + STEM_MARK: count for count, word in words for length in _STEM_LENGTHS}
