@@ -41,6 +41,7 @@ _REPEAT_WEIGHT = 9
 class _Features:
     """A sparse matrix with a row per text."""
 
+    n_rows: int
     rows: np.ndarray
     columns: np.ndarray
     values: np.ndarray
@@ -59,10 +60,11 @@ class _Features:
             repeats = _REPEAT_WEIGHT * np.diff(bounds - tally(shingles, bounds)[2])
             parts.append((np.arange(len(repeats)), np.full(len(repeats), column, np.int32), repeats))
         rows, columns, counts = map(np.concatenate, zip(*parts))
-        return cls(rows, columns, np.sqrt(counts / (words.counts[rows] + _PSEUDO_WORDS)))
+        values = np.sqrt(counts / (words.counts[rows] + _PSEUDO_WORDS))
+        return cls(len(words.counts), rows.astype(np.int32), columns, values.astype(np.float32))
 
-    def times(self, weights: np.ndarray, n_rows: int) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], n_rows)
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * weights[self.columns], self.n_rows)
 
     def transposed_times(self, amounts: np.ndarray, n_columns: int) -> np.ndarray:
         return np.bincount(self.columns, self.values * amounts[self.rows], n_columns)
@@ -78,7 +80,7 @@ class OrdinalModel:
 
     def tails(self, words: Words) -> np.ndarray:
         """For each text and grade, the probability of that grade or a higher one."""
-        scores = _Features.of(words, len(self.weights)).times(self.weights, len(words.counts))
+        scores = _Features.of(words, len(self.weights)).times(self.weights)
         return sigmoid(scores[:, None] - np.append(-np.inf, self.thresholds))
 
 
@@ -100,19 +102,26 @@ def fit_quality_model(
     if len(grades) < 2:
         return OrdinalModel(grades, np.empty(0), weights)
 
-    parts = []
-    for block in text_blocks(pa.array(texts)):
-        part = _Features.of(Words(texts[block]), n_features)
-        parts.append((part.rows + block.start, part.columns, part.values))
-    rows, columns, values = map(np.concatenate, zip(*parts))
-    used, columns = np.unique(columns, return_inverse=True)
-    thresholds, weights[used] = _maximize_likelihood(_Features(rows, columns, values), levels, ridge)
+    features, used = _training_features(texts, n_features)
+    thresholds, weights[used] = _maximize_likelihood(features, levels, ridge)
     return OrdinalModel(grades, thresholds, weights)
 
 
-def _maximize_likelihood(features: _Features, levels: np.ndarray, ridge: float) -> tuple[np.ndarray, ...]:
+def _training_features(texts: list[bytes], n_features: int) -> tuple[list[_Features], np.ndarray]:
+    """The texts' features block by block, with only the columns that occur, and which those are."""
+    features = [_Features.of(Words(texts[block]), n_features) for block in text_blocks(pa.array(texts))]
+    used = np.zeros(n_features, bool)
+    for block in features:
+        used[block.columns] = True
+    renumbered = np.cumsum(used) - 1
+    for block in features:
+        block.columns[:] = renumbered[block.columns]
+    return features, used
+
+
+def _maximize_likelihood(features: list[_Features], levels: np.ndarray, ridge: float) -> tuple[np.ndarray, ...]:
     """Thresholds and weights. The gaps between thresholds are fitted as logarithms, to keep their order."""
-    cuts, n_columns = levels.max(), features.columns.max() + 1
+    cuts, n_columns = levels.max(), max(block.columns.max() for block in features) + 1
 
     def steps_of(point: np.ndarray) -> np.ndarray:
         return np.append(point[0], np.exp(np.clip(point[1:cuts], -20, 6)))
@@ -120,14 +129,15 @@ def _maximize_likelihood(features: _Features, levels: np.ndarray, ridge: float)
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         steps, weights = steps_of(point), point[cuts:]
         edges = np.concatenate([[-np.inf], np.cumsum(steps), [np.inf]])
-        scores = features.times(weights, len(levels))
+        scores = np.concatenate([block.times(weights) for block in features])
         low, high = edges[levels] - scores, edges[levels + 1] - scores
         losses = np.logaddexp(0, low) + np.logaddexp(0, -high) - np.log(-np.expm1(low - high))
         squeeze = 1 / np.expm1(high - low)
         by_low, by_high = sigmoid(low) + squeeze, -sigmoid(-high) - squeeze
         by_threshold = np.bincount(levels, by_high)[:-1] + np.bincount(levels, by_low)[1:]
         by_step = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, steps[1:])
-        by_weight = ridge * weights - features.transposed_times(by_low + by_high, n_columns)
+        by_block = zip(features, np.split(by_low + by_high, np.cumsum([block.n_rows for block in features])))
+        by_weight = ridge * weights - sum(block.transposed_times(own, n_columns) for block, own in by_block)
         return losses.sum() + ridge / 2 * (weights @ weights), np.append(by_step, by_weight)
 
     shares = np.cumsum(np.bincount(levels))[:-1] / len(levels)
