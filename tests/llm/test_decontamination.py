@@ -36,12 +36,13 @@ def plain_findings(rows: list[tuple], items: list[tuple], rule: ContaminationRul
         for item_id, words in ((item_id, words_of(text)) for item_id, text in items)
         for at in range(max(len(words) - rule.window_words + 1, min(len(words), 1)))
     ]
-    findings = []
+    findings, sizes = [], {len(window) for _, window in windows}
     for doc_id, words in ((doc_id, words_of(text)) for doc_id, text in rows):
         hit, ids = set(), set()
+        stretches = {size: [words[at : at + size] for at in range(len(words) - size + 1)] for size in sizes}
         for item_id, window in windows:
-            for start in range(len(words) - len(window) + 1):
-                if occurs(window, words[start : start + len(window)]):
+            for start, stretch in enumerate(stretches[len(window)]):
+                if occurs(window, stretch):
                     hit |= set(range(start, start + len(window)))
                     ids |= {item_id} - {None}
         findings.append((doc_id, len(words), sorted(hit), sorted(ids), bool(hit) and 20 * len(hit) >= len(words)))

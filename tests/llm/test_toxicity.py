@@ -41,7 +41,7 @@ def test_the_automata_find_what_comparing_all_pairs_finds(terms, words):
 
 def test_misspelt_abuse_is_caught_and_quotation_is_not(spark):
     abusive = ["You IDIOT!", "what an idi0t", "id*ot", "so wrthles", "dimwitted", "I said you are trash"]
-    abusive += ['"Hello" idiot "bye"', 'an open " quote\nidiot\nand " another', "it's trash, isn't it"]
+    abusive += ['"Hello" idiot "bye"', 'an open " mark\nidiot\nand " another', "it's trash, isn't it"]
     harmless = ['He shouted "you idiot" and left', "«trash» is rude", "'idiot' is rude", "The word idiot hurts"]
     harmless += ["a car crash", "a long idea"]
     scored = score_toxicity(corpus(spark, enumerate(abusive + harmless)), HAND_MADE).collect()
