@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollmatch.operators.blocking import Blocks
 from rollmatch.operators.columns import union_all, unknown_contacts
 from rollmatch.operators.joins import having_key
 from rollmatch.operators.scoring import score_pair_file
-from rollmatch.plans.linking import primary_matches
+from rollmatch.plans.linking import primary_of_blocks
 from rollmatch.plans.registry import store_by_zip, voters_near
 from rollmatch.rules import DEFAULT_RULES, LinkRules
 from rollmatch.schemas import MATCH_SUMMARY_COLUMNS, SIGNALS
@@ -40,7 +41,8 @@ def link_arriving_contacts(
         id_range = fresh.agg(F.min("contact_id"), F.max("contact_id")).first()
         logged = log.read().where(F.col("contact_id").between(*id_range))
         rows = materialize(having_key(logged, fresh, ["contact_id"]).distinct(), "arrived")
-        decided = primary_matches(rows, voters_near(voters, rows), nicknames, rules)
+        blocks = Blocks(rows, voters_near(voters, rows), rules.counties, store_voters=True)
+        decided = primary_of_blocks(blocks, nicknames, rules)
         matches.upsert(decided.select(*MATCH_SUMMARY_COLUMNS), batch_id)
 
     return StreamingJob([target.update("matches", contacts, store)], matches.read)

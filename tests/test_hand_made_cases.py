@@ -6,7 +6,7 @@ from datetime import datetime
 
 from rollmatch.learning import rule_mining
 from rollmatch.plans import contacts, match_reports, outreach, registry
-from rollmatch.queries import voter_files
+from rollmatch.queries import links, voter_files
 from rollmatch.sources.tables import read_parquet, small_table, write_parquet
 from tests.helpers import bag, csv_rows, physical_plan, raw_line, table
 
@@ -78,6 +78,18 @@ def test_the_review_sample_file_weighs_each_draw(spark, tmp_path):
     assert drawn == [("Strong match", "1", "1.0"), ("Weak match", "1", "3.0"), ("Weak match", "2", "3.0")]
 
 
+def test_linked_signups_are_exported_also_without_a_match(spark, tmp_path, monkeypatch):
+    signups = ({"signup_last_name": name, "signup_zip_code": "10001"} for name in ("Lee", "Lee", "Nobody"))
+    voter = {"sboeid": "V1", "lastname": "LEE", "rzip5": "10001", "countycode": "24"}
+    for name, rows in {"signups": signups, "voters": [voter], "nicknames": []}.items():
+        write_parquet(table(spark, name, *rows), tmp_path / f"{name}.parquet")
+    monkeypatch.setattr(links, "scratch_path", lambda *_: tmp_path / "export")
+    links.link_signups(spark, tmp_path)
+    columns = ("signup_last_name", "signup_rows", "voter_boe_id")
+    exported = sorted(tuple(map(row.get, columns)) for row in csv_rows(tmp_path / "export"))
+    assert exported == [("Lee", "2", "V1"), ("Nobody", "1", "")]
+
+
 def test_a_well_supported_nickname_extends_the_table(spark, tmp_path):
     used = ["Peg"] * 20 + ["Zed"]
     people = (
