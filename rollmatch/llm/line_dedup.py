@@ -1,13 +1,17 @@
 """Remove runs of lines that the corpus repeats, wherever they stand in a document.
 
 A rolling hash over the hashes of the last few lines decides where a chunk ends. Boundaries thus move
-with the content, and a passage is cut alike in all documents, whatever precedes it. Only the lines
-before its first boundary and after its last one can escape.
+with the content, and a passage is cut alike in all documents, whatever precedes it.
+
+That misses the lines before a passage's first boundary and after its last, and any passage that stands
+inside a long line. So each text is also wrapped into *soft lines* at its sentence ends, which move with
+the content as well, and long runs of repeated soft lines go too.
 
 Chunks are counted by their hashes, so most text never enters that shuffle. Those whose hash repeats are
 then grouped by their bytes, and only that comparison removes anything.
 """
 
+import re
 from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -24,6 +28,11 @@ from rollmatch.sources.scratch import condense, materialize
 
 Span = tuple[int, int]
 
+# A span, and whether it is a soft line rather than a chunk.
+Piece = tuple[int, int, bool]
+
+_SENTENCE_END = re.compile(rb"[.!?\n](?:(?<=\n)|\r\n|\s)")
+
 
 @dataclass(frozen=True)
 class Chunking:
@@ -33,6 +42,11 @@ class Chunking:
     `cut_chance`, decided by the hash of the last `window_lines`. Chunks under `min_bytes` are never
     removed. A line of over `paragraph_words` words is an unwrapped paragraph, and is also compared
     by itself; None turns that off. `hash_bits` affects only how many chunks are compared in vain.
+
+    A run of repeated soft lines goes if it has `min_lines` of them and `passage_words` words; with None,
+    only whole lines are ever removed. The default aims at passages of over 50 words, whose first and last
+    sentences may run into other text. A text keeps its soft lines if more than `max_passage_share` of
+    its bytes lie in repeated ones. Lower that to leave near copies recognizable for a later step.
     """
 
     window_lines: int = 2
@@ -41,6 +55,8 @@ class Chunking:
     cut_chance: float = 0.5
     min_bytes: int = 40
     paragraph_words: int | None = 50
+    passage_words: int | None = 25
+    max_passage_share: float = 1.0
     hash_bits: int = 63
 
 
@@ -61,8 +77,20 @@ def chunk_spans(text: bytes, chunking: Chunking = Chunking()) -> Iterator[Span]:
         yield min(start, last_starts[0]), stop
 
 
+def soft_lines(text: bytes, chunking: Chunking = Chunking()) -> Iterator[Span]:
+    """The byte ranges of a text wrapped after each sentence or line of at least `min_bytes`."""
+    start = sentence_start = 0
+    for end in map(re.Match.end, _SENTENCE_END.finditer(text)):
+        if end - sentence_start > chunking.min_bytes:
+            yield start, end - 1
+            start = end
+        sentence_start = end
+    if start < len(text):
+        yield start, len(text)
+
+
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Every row of `docs`, without the chunks of its `text` that occur earlier in the corpus.
+    """Every row of `docs`, without the chunks and passages of its `text` that occur earlier in the corpus.
 
     "Earlier" goes by doc_id, then by place in the text. Null ids come last, and equal ids are ordered by a
     digest of their texts. `removed_lines` and `removed_bytes` are added, replacing columns of these
@@ -94,7 +122,7 @@ def _rewrite(docs: DataFrame, chunking: Chunking) -> DataFrame:
     )
 
     def cut(texts: list[bytes], batch: pa.RecordBatch) -> Iterator[tuple]:
-        results = [_without(text, spans) for text, spans in zip(texts, _spans_of(batch))]
+        results = [_without(text, _cuts(text, own, chunking)) for text, own in zip(texts, _pieces_of(batch))]
         yield *zip(*results), batch["row"]
 
     fields = StructType.fromDDL("text binary, removed_lines long, removed_bytes long").add(rows.schema["row"])
@@ -104,18 +132,18 @@ def _rewrite(docs: DataFrame, chunking: Chunking) -> DataFrame:
 
 
 def _suspects(rows: DataFrame, chunking: Chunking) -> DataFrame:
-    """Per document, the `spans` of the chunks whose hash occurs more than once."""
+    """Per document, the `spans` of the pieces whose hash occurs more than once."""
 
     def hash_chunks(texts: list[bytes], batch: pa.RecordBatch) -> Iterator[tuple]:
+        dropped_bits = 64 - chunking.hash_bits
         found = [
-            (row, span, xxhash.xxh3_64_intdigest(text[slice(*span)]) >> (64 - chunking.hash_bits))
+            (row, (start, stop, soft), xxhash.xxh3_64_intdigest(text[start:stop], soft) >> dropped_bits)
             for row, text in enumerate(texts)
-            for span in (*chunk_spans(text, chunking), *_paragraphs(text, chunking.paragraph_words))
-            if span[1] - span[0] >= chunking.min_bytes
+            for start, stop, soft in _pieces(text, chunking)
         ]
         if found:
-            owners, spans, hashes = zip(*found)
-            yield batch["document"].take(list(owners)), _as_numbers(spans), hashes
+            owners, pieces, hashes = zip(*found)
+            yield batch["document"].take(list(owners)), _as_numbers(pieces), hashes
 
     fields = f"document {DOCUMENT_KEY_TYPE}, span long, hash long"
     chunks = materialize(map_text_blocks(rows, hash_chunks, fields), "chunks")
@@ -125,30 +153,62 @@ def _suspects(rows: DataFrame, chunking: Chunking) -> DataFrame:
 
 
 def _first_occurrences(suspect_rows: DataFrame) -> DataFrame:
-    """Per document, the `first_spans`: its suspect chunks whose bytes occur nowhere earlier."""
+    """Per document, the `first_spans`: its suspect pieces whose bytes occur nowhere earlier."""
 
     def cut_out(texts: list[bytes], batch: pa.RecordBatch) -> Iterator[tuple]:
-        found = [(row, span) for row, spans in enumerate(_spans_of(batch)) for span in spans]
-        owners, spans = zip(*found)
-        contents = [texts[row][slice(*span)] for row, span in found]
-        yield batch["document"].take(list(owners)), _as_numbers(spans), contents
+        found = [(row, piece) for row, pieces in enumerate(_pieces_of(batch)) for piece in pieces]
+        owners, pieces = zip(*found)
+        contents = [texts[row][start:stop] for row, (start, stop, _) in found]
+        yield batch["document"].take(list(owners)), _as_numbers(pieces), contents
 
     return (
         map_text_blocks(suspect_rows, cut_out, f"document {DOCUMENT_KEY_TYPE}, span long, content binary")
-        .groupBy("content")
+        .groupBy("content", (F.col("span") % 2).alias("soft"))
         .agg(F.min(F.struct(id_order().alias("owner"), "span")).alias("first"))
         .groupBy(F.col("first.owner.document").alias("document"))
         .agg(F.collect_list("first.span").alias("first_spans"))
     )
 
 
-def _as_numbers(spans: Iterable[Span]) -> list[int]:
-    """Spans travel as single numbers, for which Spark's set operations on arrays take linear time."""
-    return [start * 2**32 + stop for start, stop in spans]
-
-
-def _spans_of(batch: pa.RecordBatch) -> list[list[Span]]:
-    return [[divmod(span, 2**32) for span in sorted(spans or ())] for spans in batch["spans"].to_pylist()]
+def _as_numbers(pieces: Iterable[Piece]) -> list[int]:
+    """Pieces travel as single numbers, for which Spark's set operations on arrays take linear time."""
+    return [start << 32 | stop << 1 | soft for start, stop, soft in pieces]
+
+
+def _pieces_of(batch: pa.RecordBatch) -> list[list[Piece]]:
+    return [
+        [(number >> 32, number % 2**32 >> 1, number % 2 == 1) for number in sorted(numbers or ())]
+        for numbers in batch["spans"].to_pylist()
+    ]
+
+
+def _pieces(text: bytes, chunking: Chunking) -> Iterator[Piece]:
+    """All that is compared of a text."""
+    for start, stop in (*chunk_spans(text, chunking), *_paragraphs(text, chunking.paragraph_words)):
+        if stop - start >= chunking.min_bytes:
+            yield start, stop, False
+    if chunking.passage_words is not None:
+        for start, stop in soft_lines(text, chunking):
+            yield start, stop, True
+
+
+def _cuts(text: bytes, repeated: list[Piece], chunking: Chunking) -> list[Span]:
+    """What goes of a text's ascending `repeated` pieces: all chunks, and the long runs of soft lines."""
+    cuts, runs = [], []
+    for start, stop, soft in repeated:
+        if not soft:
+            cuts.append((start, stop))
+        elif runs and runs[-1][1] + 1 == start:
+            runs[-1] = runs[-1][0], stop, runs[-1][2] + 1
+        else:
+            runs.append((start, stop, 1))
+    if sum(stop - start for start, stop, _ in runs) <= chunking.max_passage_share * len(text):
+        cuts += [
+            (start, stop)
+            for start, stop, lines in runs
+            if lines >= chunking.min_lines and len(text[start:stop].split()) >= chunking.passage_words
+        ]
+    return sorted(cuts)
 
 
 def _filled_lines(text: bytes) -> Iterator[Span]:
@@ -167,12 +227,18 @@ def _paragraphs(text: bytes, words: int | None) -> Iterator[Span]:
 
 
 def _without(text: bytes, spans: list[Span]) -> tuple[bytes, int, int]:
-    """The text without the lines in the ascending `spans`, and how many lines and bytes those are."""
+    """The text without the ascending `spans`, and how many lines and bytes it lost.
+
+    What stood on different lines before and after a cut stays on different lines.
+    """
     if not spans:
         return text, 0, 0
-    ended, pieces, done = text + b"\n", [], 0
+    ended, rest, done = text + b"\n", bytearray(), 0
     for start, stop in spans:
-        pieces.append(ended[done:start])
+        rest += ended[done:start]
+        if rest and ended.find(b"\n", start, stop + 1) >= 0:
+            rest[-1:] = b"\n"
         done = max(done, stop + 1)
-    rest = b"".join([*pieces, ended[done:]])
-    return rest[:-1], ended.count(b"\n") - rest.count(b"\n"), len(text) - len(rest[:-1])
+    rest += ended[done:]
+    left = bytes(rest[:-1])
+    return left, ended.count(b"\n") - rest.count(b"\n"), len(text) - len(left)

@@ -1,10 +1,19 @@
 """Content-defined chunks of lines."""
 
 from collections import Counter
+from itertools import groupby
 
 import pytest
-
-from rollmatch.llm.line_dedup import Chunking, chunk_spans, drop_repeated_chunks, remove_repeated_chunks
+from hypothesis import given
+from hypothesis import strategies as st
+
+from rollmatch.llm.line_dedup import (
+    Chunking,
+    chunk_spans,
+    drop_repeated_chunks,
+    remove_repeated_chunks,
+    soft_lines,
+)
 from tests.helpers import bag, physical_plan, plans_of_huge_tables
 from tests.llm.corpora import ODD_ROWS, assert_passes_extras_through, corpus, lines, prose
 
@@ -20,10 +29,24 @@ ROWS = [
 ]
 
 
-def plain_dedup(rows: list[tuple]) -> Counter:
-    seen, results = set(), {}
+def plain_passage_lines(data: bytes, seen: set) -> set[int]:
+    """The numbers of the lines in long runs of `seen` soft lines, in a text without full stops."""
+    marked, cut = [], set()
+    for start, stop in soft_lines(data):
+        marked.append((data[start:stop] in seen, start, stop))
+        seen.add(data[start:stop])
+    for known, run in groupby(marked, lambda line: line[0]):
+        _, starts, stops = zip(*run)
+        if known and len(starts) >= 2 and len(data[starts[0] : stops[-1]].split()) >= 25:
+            cut |= set(range(data.count(b"\n", 0, starts[0]), data.count(b"\n", 0, stops[-1]) + 1))
+    return cut
+
+
+def plain_dedup(rows: list[tuple], passages: bool = False) -> Counter:
+    seen, seen_soft, results = set(), set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
-        data, cut = (text or "").encode(), set()
+        data = (text or "").encode()
+        cut = plain_passage_lines(data, seen_soft) if passages else set()
         for start, stop in chunk_spans(data):
             if data[start:stop] in seen and stop - start >= Chunking().min_bytes:
                 cut |= set(range(data.count(b"\n", 0, start), data.count(b"\n", 0, stop) + 1))
@@ -33,6 +56,28 @@ def plain_dedup(rows: list[tuple]) -> Counter:
     return Counter(results[row] for row in rows)
 
 
+def sentences(seed: object, count: int) -> str:
+    return " ".join(f"{line}." for line in lines(seed, count, 14))
+
+
+def plain_passage_dedup(rows: list[tuple]) -> dict[int, str]:
+    """For one-line texts of `sentences`: drop each run of two or more that were seen before."""
+    seen, results = set(), {}
+    for doc_id, text in sorted(rows):
+        marked = []
+        for sentence in text.removesuffix(".").split(". "):
+            marked.append((sentence in seen, f"{sentence}."))
+            seen.add(sentence)
+        runs = [(known, [own for _, own in run]) for known, run in groupby(marked, lambda pair: pair[0])]
+        results[doc_id] = " ".join(own for known, run in runs if not known or len(run) < 2 for own in run)
+    return results
+
+
+def texts_after(spark, rows: list[tuple], **settings) -> dict[int, str]:
+    result = remove_repeated_chunks(corpus(spark, rows), Chunking(**settings))
+    return dict(result.select("doc_id", "text").collect())
+
+
 def test_chunks_cover_a_text_and_survive_a_shift():
     def chunks(own_lines: list[str]) -> list[str]:
         text = "\n".join(own_lines)
@@ -50,7 +95,7 @@ def test_chunks_cover_a_text_and_survive_a_shift():
 
 @pytest.mark.parametrize("hash_bits", [63, 2])
 def test_only_later_occurrences_of_the_same_bytes_go(spark, hash_bits):
-    result = remove_repeated_chunks(corpus(spark, ROWS), Chunking(hash_bits=hash_bits))
+    result = remove_repeated_chunks(corpus(spark, ROWS), Chunking(passage_words=None, hash_bits=hash_bits))
     found = bag(result.select("doc_id", "text", "removed_lines", "removed_bytes"))
     assert found == plain_dedup(ROWS)
     removed = {doc_id: count for doc_id, _, count, _ in found}
@@ -59,6 +104,13 @@ def test_only_later_occurrences_of_the_same_bytes_go(spark, hash_bits):
     assert removed[11] == 7 and removed[12] > 0
 
 
+def test_soft_lines_and_chunks_go_together(spark):
+    result = remove_repeated_chunks(corpus(spark, ROWS))
+    found = bag(result.select("doc_id", "text", "removed_lines", "removed_bytes"))
+    assert found == plain_dedup(ROWS, passages=True) != plain_dedup(ROWS)
+    assert all(count >= 29 for doc_id, _, count, _ in found if doc_id in range(2, 9))
+
+
 def test_a_repeated_paragraph_goes_and_emptied_documents_are_dropped(spark):
     paragraph = prose("paragraph", 51)
     docs = corpus(spark, [(1, f"a\n{paragraph}\nb"), (2, f"c\n{paragraph}\nd"), (3, paragraph), (4, ""), (5, None)])
@@ -68,6 +120,44 @@ def test_a_repeated_paragraph_goes_and_emptied_documents_are_dropped(spark):
     assert_passes_extras_through(kept)
 
 
+@given(st.text("aé.! \r\n").map(str.encode))
+def test_soft_lines_cover_a_text_and_break_at_white_space(text):
+    done = 0
+    for start, stop in soft_lines(text, Chunking(min_bytes=3)):
+        assert start == done and not text[stop : stop + 1].strip()
+        done = stop + 1
+    assert done >= len(text)
+
+
+@pytest.mark.parametrize("hash_bits", [63, 2])
+def test_passages_inside_a_line_go(spark, hash_bits):
+    rows = [(own, f"{sentences(own, own)} {sentences('quote', own)} {sentences(-own, 2)}") for own in range(1, 8)]
+    rows += [(8, f"{sentences(8, 1)} {sentences('quote', 4)}"), (9, " ".join([sentences("écho", 4)] * 3))]
+    left = texts_after(spark, rows, hash_bits=hash_bits)
+    assert left == plain_passage_dedup(rows)
+    assert left[2] == dict(rows)[2] and left[8] == sentences(8, 1) and left[9] == sentences("écho", 4)
+
+
+def test_a_passage_goes_up_to_its_edges_and_its_neighbours_keep_their_lines(spark):
+    passage = lines("edges", 9, 14)
+    own = {doc_id: lines(doc_id, 2, 14) for doc_id in range(1, 9)}
+    rows = [(doc_id, "\n".join([first, *passage, last])) for doc_id, (first, last) in own.items()]
+    rows += [(doc_id, f"{sentences(doc_id, 1)} {sentences('quote', 4)}\nThe end") for doc_id in (11, 12)]
+    left = texts_after(spark, rows + ODD_ROWS)
+    assert all(left[doc_id] == "\n".join(own[doc_id]) for doc_id in range(2, 9))
+    assert left[12] == sentences(12, 1)
+    assert all(left[doc_id] == text for doc_id, text in [rows[0], rows[-2], *ODD_ROWS[:7]])
+
+    rows = [(own, f"{sentences(own, 1)} {sentences('quote', 4)}\n{sentences(-own, 1)}") for own in (1, 2)]
+    assert texts_after(spark, rows)[2] == f"{sentences(2, 1)}\n{sentences(-2, 1)}"
+
+
+def test_near_copies_can_be_left_whole(spark):
+    original = sentences("original", 10)
+    rows = [(1, original), (2, f"{original} {sentences(2, 1)}"), (3, f"{original} {sentences(3, 20)}")]
+    assert texts_after(spark, rows, max_passage_share=0.6) == {**dict(rows), 3: sentences(3, 20)}
+
+
 def test_the_corpus_is_shuffled_once(spark, tmp_path):
     corpus(spark, ROWS).write.parquet(f"{tmp_path}/corpus")
     with plans_of_huge_tables(spark):
