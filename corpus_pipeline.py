@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 
 from rollmatch.llm.decontamination import drop_contaminated
 from rollmatch.llm.jaccard_join import drop_near_duplicates
-from rollmatch.llm.line_dedup import drop_repeated_chunks
+from rollmatch.llm.line_dedup import Chunking, drop_repeated_chunks
 from rollmatch.llm.packing import pack_documents
 from rollmatch.llm.quality_classifier import drop_low_quality
 from rollmatch.llm.queries import WELL_FORMED_BUT_ABUSIVE, quality_model, read_corpus_table
 from rollmatch.llm.tokenizer import TokenEncoder
 from rollmatch.sources.scratch import ScratchTable
 
+# A text that repeats more than this share of its sentences may be a near copy. Cutting them out would
+# leave shreds that the near-duplicate stage no longer recognizes.
+NEAR_COPY_SHARE = 0.6
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the model of the folder's labels takes for junk, and null and blank texts."""
@@ -24,11 +28,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the chunks of lines that occur earlier, and drop documents of which nothing is left.
+    """Cut out the chunks and passages that occur earlier, and drop documents of which nothing is left.
 
     `n_chars` is counted anew. Null and empty texts have no chunks, and stay.
     """
-    kept = drop_repeated_chunks(docs)
+    kept = drop_repeated_chunks(docs, Chunking(max_passage_share=NEAR_COPY_SHARE))
     if "n_chars" not in kept.columns:
         return kept
     return kept.withColumn("n_chars", F.length("text").cast(kept.schema["n_chars"].dataType))
