@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollmatch.llm.documents import text_bytes
+from rollmatch.llm.documents import text_bytes, text_digest
 from rollmatch.operators.joins import lookup
+from rollmatch.sources.scratch import ScratchTable
 
 
 @dataclass(frozen=True)
@@ -41,16 +42,20 @@ def collect_sample(
 ) -> tuple[list[bytes], list]:
     """The texts and labels of a `labelled_sample`, as far as they fit into `bounds`.
 
-    A text that would take up over a quarter of the bytes is passed over.
+    A text that would take up over a quarter of the bytes is passed over. The choice is made from the
+    sizes alone, so no task gathers texts that do not fit.
     """
-    size, order = F.octet_length("text"), ["rank", "label", "text"]
-    sample = labelled_sample(docs, labels, bounds.max_rows, per_label).where(size <= bounds.max_bytes // 4)
-    table = (
-        sample.orderBy(*order)
+    size, order = F.octet_length("text"), ["rank", "label", "digest"]
+    drawn = labelled_sample(docs, labels, bounds.max_rows, per_label).where(size <= bounds.max_bytes // 4)
+    sample = ScratchTable(drawn.withColumns({"size": size, "digest": text_digest()}), "sample")
+    fitting = (
+        sample.rows.drop("text")
+        .orderBy(*order)
         .limit(bounds.max_rows)
-        .withColumn("bytes_so_far", F.sum(size).over(Window.orderBy(*order)))
+        .withColumn("bytes_so_far", F.sum("size").over(Window.orderBy(*order)))
         .where(F.col("bytes_so_far") <= bounds.max_bytes)
-        .select(text_bytes().alias("text"), "label")
-        .toArrow()
     )
+    chosen = sample.rows.join(F.broadcast(fitting), order, "left_semi").withColumn("text", text_bytes())
+    table = chosen.toArrow().sort_by([(name, "ascending") for name in order])
+    sample.free()
     return table["text"].to_pylist(), table["label"].to_pylist()
