@@ -93,10 +93,9 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
 
     def build() -> DataFrame:
         texts, sets = _prepare(docs, similarity)
-        postings = _postings(sets, similarity).withColumn("lane", F.lit(True))
         named = texts.select("text_id", "document.doc_id", "copies")
         return (
-            _verify(_meet(postings, postings), sets, similarity)
+            _all_links(sets, similarity)
             .join(named, "text_id")
             .join(named.toDF("other_text_id", "other_id", "other_copies"), "other_text_id")
             .select("doc_id", "other_id", "copies", "other_copies", "intersection", "union")
@@ -105,6 +104,32 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     return condense(docs.sparkSession, build, "similar-pairs")
 
 
+def count_links(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One row per row of `docs`: its `doc_id`, and `n_links`, the number of other rows that it links to.
+
+    Exact copies and repeated rows are counted without being paired; different texts cost what they do in
+    `similar_pairs`. A null text or one without words has no links, and an empty table stays empty.
+    """
+
+    def count_per_text() -> DataFrame:
+        texts, sets = _prepare(docs, similarity)
+        both_ways = "stack(2, text_id, other_text_id, other_text_id, text_id) AS (text_id, partner)"
+        links = _all_links(sets, similarity).selectExpr(both_ways)
+        partners = texts.where("may_link").selectExpr("text_id AS partner", "copies")
+        near = lookup(links, partners, ["partner"], "inner").groupBy("text_id").agg(F.sum("copies").alias("near"))
+        counted = texts.where("size > 0").join(near, "text_id", "left")
+        return counted.selectExpr("document.digest", "copies - 1 + coalesce(near, 0) AS n_links")
+
+    rows = docs.select(document_key().alias("document")).select("document.*")
+    counts = condense(docs.sparkSession, count_per_text, "link-counts")
+    return lookup(rows, counts, ["digest"]).selectExpr("doc_id", "coalesce(n_links, 0) AS n_links")
+
+
+def _all_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    postings = _postings(sets, similarity).withColumn("lane", F.lit(True))
+    return _verify(_meet(postings, postings), sets, similarity)
+
+
 def _memberships(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's `document` key and set `size`, and the keys of its `representative` and its `leader`."""
 

@@ -7,7 +7,13 @@ from itertools import combinations
 import pytest
 
 from rollmatch.llm import jaccard_join
-from rollmatch.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_groups, similar_pairs
+from rollmatch.llm.jaccard_join import (
+    Similarity,
+    count_links,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    similar_pairs,
+)
 from tests.helpers import bag, plans_of_huge_tables
 from tests.llm.corpora import ODD_ROWS, assert_passes_extras_through, corpus, prose
 
@@ -73,6 +79,17 @@ def test_pairs_are_all_links_also_when_tiled(spark):
     )
 
 
+def test_each_row_counts_its_copies_and_near_copies(spark):
+    rows = drifting_rows()
+    links = plain_links({text for _, text in rows}, Similarity())
+
+    def partners(text: str | None) -> int:
+        linked = sum(other == text or frozenset((text, other)) in links for _, other in rows)
+        return linked - 1 if shingle_set(text, Similarity().shingle_words) else 0
+
+    assert bag(count_links(corpus(spark, rows))) == Counter((doc_id, partners(text)) for doc_id, text in rows)
+
+
 def test_a_crowd_of_near_copies_costs_few_comparisons_and_leaves_one_row(spark, monkeypatch):
     candidates, verify = [], jaccard_join._verify
 
@@ -92,3 +109,4 @@ def test_a_crowd_of_near_copies_costs_few_comparisons_and_leaves_one_row(spark,
 
 def test_an_empty_table_stays_empty(spark):
     assert near_duplicate_groups(corpus(spark, [])).isEmpty()
+    assert count_links(corpus(spark, [])).isEmpty()
