@@ -21,6 +21,7 @@ from rollmatch.rules import DEFAULT_RULES, LinkRules
 from rollmatch.session import build_session
 from rollmatch.sources import service
 from rollmatch.sources.csv_files import read_csv
+from rollmatch.sources.folders import expired_versions
 from rollmatch.sources.pages import CONTACT_DIALECT, SIGNUP_DIALECT
 from rollmatch.sources.tables import read_input, read_nicknames, read_parquet, small_table, write_parquet
 from rollmatch.streaming import downloads, matches, voters
@@ -52,6 +53,8 @@ _OPTIONS = {
     "download_id": {"type": int, "help": "number of this walk through the list"},
     "headers": {"help": "local JSON file of request headers, such as the access token"},
     "every": {"help": "keep running at this interval, such as '1 minute'; else stop when caught up"},
+    "output": {"help": "a table or export that an earlier command wrote"},
+    "keep": {"type": int, "help": "how many of the latest replaced versions to keep"},
     "name": {"help": "name of a function in rollmatch.queries"},
     "data": {"help": "folder that holds the input tables"},
 }
@@ -88,6 +91,11 @@ def index_registry(spark, rules, registry, target):
     registry_jobs.store_by_zip(read_input(spark, registry, "voters"), target, rules.counties)
 
 
+def standardize_registry(spark, registry, target):
+    """Store a cleaned copy of a registry by county, with names and addresses only, for link-standardized."""
+    registry_jobs.store_standardized(read_input(spark, registry, "voters"), target)
+
+
 def fetch_pages(spark, url, dialect, target, download_id=1, headers=None, max_records=None):
     """Fetch a list from a paged service and land its pages, resuming an earlier run."""
     source = _list_source(spark, _DIALECTS[dialect], url, download_id, headers)
@@ -153,6 +161,12 @@ def link(spark, rules, registry, contact_export, target, nicknames=None, skip_pa
     linking.link_files(spark, *inputs, target, rules, not skip_pairs, multiline=not single_line)
 
 
+def link_standardized(spark, rules, registry, contact_export, target, nicknames=None, single_line=False):
+    """Find each unknown contact's voter id in the copy that standardize-registry stored."""
+    contacts = read_csv(spark, contact_export, multiline=not single_line)
+    linking.link_standardized(contacts, registry, read_nicknames(spark, nicknames), target, rules)
+
+
 def export_profiles(spark, rules, contacts, registry, target, nicknames=None):
     """Export each linked contact's districts, party and voting record."""
     tables = read_input(spark, contacts, "contacts"), read_input(spark, registry, "voters")
@@ -220,6 +234,12 @@ def stream_leaders(spark, rules, pairs, target, nicknames=None, every=None):
     matches.track_leading_pairs(arriving, aliases, StreamTarget(target, every), rules).wait()
 
 
+def list_expired(spark, output, keep=1):
+    """Print the folders of an output's history that a retention job may remove, one per line."""
+    for folder in expired_versions(spark, output, keep):
+        print(folder)
+
+
 def query(spark, name, data, target):
     """Run a ready-made query over a folder of input tables, and store its result as Parquet."""
     known = named_queries()
@@ -232,6 +252,7 @@ COMMANDS = (
     load_registry,
     load_multiline,
     index_registry,
+    standardize_registry,
     import_delivery,
     restrict_registry,
     merge_delivery,
@@ -245,6 +266,7 @@ COMMANDS = (
     label_pairs,
     link,
     link_raw,
+    link_standardized,
     apply_verdicts,
     export_profiles,
     relink,
@@ -256,6 +278,7 @@ COMMANDS = (
     stream_progress,
     stream_link,
     stream_leaders,
+    list_expired,
     query,
 )
 

@@ -12,7 +12,7 @@ from rollmatch.functions.text import empty_to_null, null_to_empty, upper_or_null
 from rollmatch.operators.columns import in_counties
 from rollmatch.operators.joins import JoinLoad, join_load, key_sizes, narrow_to, tiled_join
 from rollmatch.rules import SERVICE_COUNTIES
-from rollmatch.schemas import PAIR_CONTACT_SOURCES, PAIR_VOTER_SOURCES
+from rollmatch.schemas import CLEANED_ADDRESS, PAIR_CONTACT_SOURCES, PAIR_VOTER_SOURCES
 from rollmatch.sources.scratch import materialize
 
 
@@ -64,11 +64,12 @@ def contact_side(contacts: DataFrame) -> DataFrame:
 def voter_side(voters: DataFrame, counties: Iterable[str] | None = SERVICE_COUNTIES) -> DataFrame:
     """The voter half of the pair layout, `block_zip`, and the id and county as given.
 
-    Only voters of `counties` are kept; None keeps all.
+    Only voters of `counties` are kept; None keeps all. A `CLEANED_ADDRESS` is passed on.
     """
     block_zip = null_to_empty(zip_key("rzip5")).alias("block_zip")
     kept = voters if counties is None else in_counties(voters, counties)
-    return kept.select("sboeid", "countycode", *_pair_columns(PAIR_VOTER_SOURCES), block_zip)
+    cleaned = {CLEANED_ADDRESS} & set(voters.columns)
+    return kept.select("sboeid", "countycode", *_pair_columns(PAIR_VOTER_SOURCES), block_zip, *cleaned)
 
 
 def _in_blocks(side: DataFrame, columns: Mapping[str, str]) -> DataFrame:

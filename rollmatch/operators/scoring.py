@@ -12,7 +12,7 @@ from rollmatch.functions.similarity import is_alike, may_be_alike, one_contains_
 from rollmatch.operators.columns import evaluate_once, uppercase_text
 from rollmatch.operators.nicknames import first_name_key, with_name_basis
 from rollmatch.rules import DEFAULT_RULES, LinkRules
-from rollmatch.schemas import PAIR_CONTACT_SOURCES, PAIR_VOTER_SOURCES, SIGNALS
+from rollmatch.schemas import CLEANED_ADDRESS, PAIR_CONTACT_SOURCES, PAIR_VOTER_SOURCES, SIGNALS
 from rollmatch.sources.tables import spread
 
 # The exact signals, each with the contact and voter column that it compares.
@@ -44,11 +44,15 @@ def standardize_contacts(side: DataFrame) -> DataFrame:
 
 def standardize_voters(side: DataFrame) -> DataFrame:
     """Put the voter columns of the pair layout in upper case and add the clean street and unit."""
+    if CLEANED_ADDRESS in side.columns:
+        street, unit = F.col(CLEANED_ADDRESS)["street"], F.col(CLEANED_ADDRESS)["unit"]
+    else:
+        street, unit = clean_street("voter_street_name"), clean_unit("voter_apt_num")
     return uppercase_text(side, PAIR_VOTER_SOURCES).withColumns(
         {
             "voter_first_key": first_name_key("voter_first"),
-            "voter_street_name_clean": clean_street("voter_street_name"),
-            "voter_apt_num_clean": clean_unit("voter_apt_num"),
+            "voter_street_name_clean": street,
+            "voter_apt_num_clean": unit,
         }
     )
 

@@ -9,10 +9,10 @@ from rollmatch.operators.labelling import label_matches
 from rollmatch.operators.selection import best_pairs, primary_pairs, quality_order
 from rollmatch.operators.shortlist import contending_pairs, leading_pairs
 from rollmatch.plans.contacts import split_contacts
-from rollmatch.plans.registry import load_registry
+from rollmatch.plans.registry import load_registry, read_standardized
 from rollmatch.plans.runs import JobResult, StagedRun, report
 from rollmatch.rules import CONFIDENT_MATCHES, DEFAULT_RULES, LinkRules
-from rollmatch.schemas import MATCH_COLUMNS, PAIR_COLUMNS
+from rollmatch.schemas import MATCH_COLUMNS, PAIR_COLUMNS, SIGNALS
 from rollmatch.session import side_by_side
 from rollmatch.sources.csv_files import read_csv, write_csv
 from rollmatch.sources.scratch import materialize
@@ -144,6 +144,24 @@ def link_files(
     return report("link_files", matches, **counts, candidate_pairs=pair_count, best_rows=matches.count())
 
 
+def link_standardized(
+    contacts: DataFrame, registry: str, nicknames: DataFrame | None, target: str, rules: LinkRules = DEFAULT_RULES
+) -> JobResult:
+    """Link contacts to the shared copy of `store_standardized`, reading only the served counties' folders.
+
+    Writes each unknown contact's primary voter id, signals and label to `<target>/links`, and the unknown
+    contacts without an id to `<target>/quarantine/contacts`. Top scores equal those of `link_files`. The copy
+    has no party or other details, so records of one voter that differ only in those do not tie.
+    """
+    voters = read_standardized(contacts.sparkSession, registry)
+    people = materialize(unknown_contacts(contacts), "contacts")
+    unnamed = write_parquet(people.where(F.isnull("contact_id")), f"{target}/quarantine/contacts")
+    found = primary_matches(people.dropna(subset="contact_id"), voters, nicknames, rules)
+    links = found.select("contact_id", "voter_boe_id", *SIGNALS, "match_strength", "best_rows", "match_type")
+    stored = write_parquet(links, f"{target}/links")
+    return report("link_standardized", stored, contacts_linked=stored.count(), contacts_without_id=unnamed.count())
+
+
 def link_raw_sources(
     spark: SparkSession,
     voter_files: str,

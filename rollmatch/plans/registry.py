@@ -15,12 +15,12 @@ from rollmatch.operators.ordering import first_per_key, with_position
 from rollmatch.operators.upsert import count_origins, latest_per_key, upsert
 from rollmatch.plans.runs import JobResult, report
 from rollmatch.rules import SERVICE_COUNTIES
-from rollmatch.schemas import PAIR_VOTER_SOURCES, REGISTRY_COLUMNS
+from rollmatch.schemas import CLEANED_ADDRESS, PAIR_VOTER_SOURCES, REGISTRY_COLUMNS, TABLE_SCHEMAS
 from rollmatch.session import side_by_side
 from rollmatch.sources import voter_file, voter_records
 from rollmatch.sources.csv_files import write_csv
 from rollmatch.sources.scratch import materialize
-from rollmatch.sources.tables import read_parquet, spread, write_parquet
+from rollmatch.sources.tables import read_parquet, small_table, spread, write_parquet
 
 # Of a voter's delivered lines, the greatest by these columns is the current one.
 LINE_VERSION = ("issued_at", "line_id")
@@ -170,6 +170,19 @@ def store_standardized(voters: DataFrame, location: str) -> DataFrame:
     return write_parquet(counted, location, partition_by=["countycode"])
 
 
+def read_standardized(spark: SparkSession, location: str) -> DataFrame:
+    """The copy of `store_standardized` as a registry for linking. The details that it lacks are null."""
+    schema = standardized(small_table(spark, [], TABLE_SCHEMAS["voters"])).schema
+    details = (
+        (F.col(name) if name in schema.names else F.lit(None).cast("string")).alias(source)
+        for name, source in PAIR_VOTER_SOURCES.items()
+        if source != "sboeid"
+    )
+    address = F.expr("struct(voter_street_name_clean AS street, voter_apt_num_clean AS unit)")
+    stored = read_parquet(spark, location, schema)
+    return stored.select("sboeid", "countycode", *details, address.alias(CLEANED_ADDRESS))
+
+
 def current_records(voters: DataFrame) -> DataFrame:
     """One whole row per voter id: not purged if possible, then the newest, then the fullest."""
     order = [

@@ -63,6 +63,9 @@ PAIR_VOTER_SOURCES = {
 }
 PAIR_COLUMNS = ("contact_id", *PAIR_CONTACT_SOURCES, *PAIR_VOTER_SOURCES)
 
+# A registry with this struct of `street` and `unit` has been cleaned already, and is not cleaned again.
+CLEANED_ADDRESS = "cleaned_address"
+
 # The 0/1 signals whose sum is `match_strength`.
 SIGNALS = (
     "last_name_match",

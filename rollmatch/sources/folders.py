@@ -101,6 +101,18 @@ def is_published(spark: SparkSession, path: str) -> bool:
     return Folder(spark, path).exists()
 
 
+def expired_versions(spark: SparkSession, path: str, keep: int) -> list[str]:
+    """The folders that a retention job may remove: abandoned drafts, and all but `keep` replaced versions.
+
+    They are only listed. The current content and any draft that may still be published are never among them.
+    """
+    if keep < 0:
+        raise ValueError(f"cannot keep {keep} versions")
+    history = _history_of(Folder(spark, path))
+    newest_first = history.children("until-")[::-1]
+    return [f"{history.path}/{name}" for name in sorted(history.children("abandoned-") + newest_first[keep:])]
+
+
 def _set_aside(folder: Folder, history: Folder, label: str) -> None:
     if folder.exists():
         folder.move_to(history / f"{label}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
