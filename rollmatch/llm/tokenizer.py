@@ -10,8 +10,10 @@ import os
 import re
 import sys
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from itertools import batched, chain, compress, islice, pairwise
 from pathlib import Path
+from threading import Timer
 from types import ModuleType
 
 import numpy as np
@@ -31,6 +33,9 @@ ENCODING_BLOCK_BYTES = 16 * 2**20
 _REMEMBERED_PIECES, _REMEMBERED_LENGTH = 600_000, 32
 _WORDS_PER_CALL = 32
 
+# Spark reuses its Python processes for later stages, which need the memory of an idle tokenizer.
+_IDLE_SECONDS = 10
+
 # A space and Latin or Cyrillic letters, which the tokenizer's own pattern would leave in one piece.
 _PLAIN_WORD = re.compile(rb" (?:[A-Za-z]+|\xC3[^\x97\xB7]|[\xC4-\xC8\xD0\xD1].)++")
 
@@ -57,7 +62,8 @@ class TokenEncoder:
     @property
     def id_type(self) -> np.dtype:
         """Little-endian unsigned integers of 16 bits if all ids fit, and otherwise of 32."""
-        return self._loaded().id_type
+        with self._loaded() as loaded:
+            return loaded.id_type
 
     def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         """The ids of each UTF-8 text. Broken byte sequences are read as U+FFFD."""
@@ -73,23 +79,42 @@ class TokenEncoder:
 
     def _encode_pieces(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
         """The ids of the distinct pieces, their bounds, and the numbers of each text's pieces."""
-        loaded = self._loaded()
         texts = [text if text.isascii() else text.decode(errors="replace").encode() for text in texts]
-        if self._in_pieces and any(texts):
-            pieces, pieces_by_text = _distinct_pieces(texts, loaded.added)
-            encoded = loaded.piece_ids(pieces)
-        else:
-            encoded, pieces_by_text = list(map(loaded.ids, texts)), list(np.arange(len(texts))[:, None])
+        with self._loaded() as loaded:
+            if self._in_pieces and any(texts):
+                pieces, pieces_by_text = _distinct_pieces(texts, loaded.added)
+                encoded = loaded.piece_ids(pieces)
+            else:
+                encoded, pieces_by_text = list(map(loaded.ids, texts)), list(np.arange(len(texts))[:, None])
         bounds = bounds_of(list(map(len, encoded))) // loaded.id_type.itemsize
         return np.frombuffer(b"".join(encoded), loaded.id_type), bounds, pieces_by_text
 
-    def _loaded(self) -> "_LoadedTokenizer":
-        # Every task brings a new copy of this module, so what should outlast a task is kept beside it.
-        shelf = sys.modules.setdefault("_rollmatch_tokenizer", ModuleType("_rollmatch_tokenizer"))
-        loaded = getattr(shelf, "loaded", None)
+    @contextmanager
+    def _loaded(self) -> Iterator["_LoadedTokenizer"]:
+        """Borrow the process's tokenizer, which is dropped once it has lain idle for a while."""
+        shelf = _shelf()
+        if expiry := shelf.pop("expiry", None):
+            expiry.cancel()
+        loaded = shelf.pop("loaded", None)
         if loaded is None or loaded.definition != self.definition:
-            loaded = shelf.loaded = _LoadedTokenizer(self.definition)
-        return loaded
+            loaded = _LoadedTokenizer(self.definition)
+        yield loaded
+        expiry = Timer(_IDLE_SECONDS, _unload)
+        expiry.daemon = True
+        shelf.update(loaded=loaded, expiry=expiry)
+        expiry.start()
+
+
+def _shelf() -> dict:
+    """Every task brings a new copy of this module, so what should outlast a task is kept beside it."""
+    return vars(sys.modules.setdefault("_rollmatch_tokenizer", ModuleType("_rollmatch_tokenizer")))
+
+
+def _unload() -> None:
+    """Drop the tokenizer, and have both allocators give their free pages back to the system."""
+    _shelf().pop("loaded", None)
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 class _LoadedTokenizer:
