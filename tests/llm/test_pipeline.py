@@ -65,6 +65,18 @@ def test_each_stage_removes_its_own_case(spark, data_dir, monkeypatch, plain_ids
     assert bag(packed.groupBy("doc_id").sum("n_tokens")) == Counter(tokens.items())
 
 
+def test_a_passage_goes_even_if_it_is_most_of_a_document(spark, data_dir):
+    passage, before, after, own = (
+        " ".join(f"{line}." for line in lines(seed, count, 14)) for seed, count in enumerate((7, 20, 20, 3))
+    )
+    long, short = f"{before} {passage} {after}", f"{own} {passage}"
+    assert 0.65 < len(passage) / len(short) < 0.75
+    docs = corpus(spark, [(1, long), (2, short)])
+    for stage in (corpus_pipeline.dedup_lines, corpus_pipeline.dedup_documents):
+        docs = materialize(stage(spark, docs, data_dir), "stage")
+    assert dict(docs.select("doc_id", "text").collect()) == {1: long, 2: own}
+
+
 def test_every_stage_takes_an_empty_table(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").limit(0)
     for name, stage in corpus_pipeline.STAGES:
