@@ -5,7 +5,8 @@ with the content, and a passage is cut alike in all documents, whatever precedes
 
 That misses the lines before a passage's first boundary and after its last, and any passage that stands
 inside a long line. So each text is also wrapped into *soft lines* at its sentence ends, which move with
-the content as well, and long runs of repeated soft lines go too.
+the content as well, and long runs of repeated soft lines go too. Passages of over 50 words need neither
+kind of boundary: `passages` finds them all, from their first word to their last.
 
 Chunks are counted by their hashes, so most text never enters that shuffle. Those whose hash repeats are
 then grouped by their bytes, and only that comparison removes anything.
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollmatch.llm.documents import DOCUMENT_KEY_TYPE, document_key, id_order, map_text_blocks
+from rollmatch.llm.passages import as_spans, repeated_passages
 from rollmatch.operators.joins import lookup
 from rollmatch.sources.scratch import condense, materialize
 
@@ -32,6 +34,7 @@ Span = tuple[int, int]
 Piece = tuple[int, int, bool]
 
 _SENTENCE_END = re.compile(rb"[.!?\n](?:(?<=\n)|\r\n|\s)")
+_BLANKS = b" \t\r\x0b\x0c"
 
 
 @dataclass(frozen=True)
@@ -44,9 +47,9 @@ class Chunking:
     by itself; None turns that off. `hash_bits` affects only how many chunks are compared in vain.
 
     A run of repeated soft lines goes if it has `min_lines` of them and `passage_words` words; with None,
-    only whole lines are ever removed. The default aims at passages of over 50 words, whose first and last
-    sentences may run into other text. A text keeps its soft lines if more than `max_passage_share` of
-    its bytes lie in repeated ones. Lower that to leave near copies recognizable for a later step.
+    only whole lines are ever removed. Otherwise any `long_passage_words` words in a row that occur earlier
+    go as well, wherever they start and end. A text keeps both kinds of passage if more than
+    `max_passage_share` of its bytes lie in repeated soft lines and long passages.
     """
 
     window_lines: int = 2
@@ -58,6 +61,7 @@ class Chunking:
     passage_words: int | None = 25
     max_passage_share: float = 1.0
     hash_bits: int = 63
+    long_passage_words: int = 51
 
 
 def chunk_spans(text: bytes, chunking: Chunking = Chunking()) -> Iterator[Span]:
@@ -121,12 +125,20 @@ def _rewrite(docs: DataFrame, chunking: Chunking) -> DataFrame:
         "document", F.coalesce(F.array_except("spans", "first_spans"), "spans").alias("spans")
     )
 
+    marked = rows.join(repeats, "document", "left")
+    if chunking.passage_words is None:
+        marked = marked.withColumn("passages", F.lit(None).cast("array<long>"))
+    else:
+        passages = repeated_passages(rows.drop("row"), chunking.long_passage_words, chunking.hash_bits)
+        marked = marked.join(passages, "document", "left")
+
     def cut(texts: list[bytes], batch: pa.RecordBatch) -> Iterator[tuple]:
-        results = [_without(text, _cuts(text, own, chunking)) for text, own in zip(texts, _pieces_of(batch))]
+        found = zip(texts, _pieces_of(batch), map(as_spans, batch["passages"].to_pylist()))
+        results = [_without(text, _cuts(text, pieces, long, chunking)) for text, pieces, long in found]
         yield *zip(*results), batch["row"]
 
     fields = StructType.fromDDL("text binary, removed_lines long, removed_bytes long").add(rows.schema["row"])
-    result = map_text_blocks(rows.join(repeats, "document", "left"), cut, fields)
+    result = map_text_blocks(marked, cut, fields)
     text = F.concat("row.text", F.col("text").cast("string"))
     return result.withColumn("row", F.col("row").withField("text", text)).drop("text")
 
@@ -192,8 +204,8 @@ def _pieces(text: bytes, chunking: Chunking) -> Iterator[Piece]:
             yield start, stop, True
 
 
-def _cuts(text: bytes, repeated: list[Piece], chunking: Chunking) -> list[Span]:
-    """What goes of a text's ascending `repeated` pieces: all chunks, and the long runs of soft lines."""
+def _cuts(text: bytes, repeated: list[Piece], passages: list[Span], chunking: Chunking) -> list[Span]:
+    """What goes: the `passages`, and of the ascending `repeated` pieces all chunks and long runs of soft lines."""
     cuts, runs = [], []
     for start, stop, soft in repeated:
         if not soft:
@@ -202,7 +214,10 @@ def _cuts(text: bytes, repeated: list[Piece], chunking: Chunking) -> list[Span]:
             runs[-1] = runs[-1][0], stop, runs[-1][2] + 1
         else:
             runs.append((start, stop, 1))
-    if sum(stop - start for start, stop, _ in runs) <= chunking.max_passage_share * len(text):
+    passages = _merged(passages)
+    covered = _merged([*passages, *(run[:2] for run in runs)])
+    if sum(stop - start for start, stop in covered) <= chunking.max_passage_share * len(text):
+        cuts += [_with_margins(text, start, stop) for start, stop in passages]
         cuts += [
             (start, stop)
             for start, stop, lines in runs
@@ -211,6 +226,28 @@ def _cuts(text: bytes, repeated: list[Piece], chunking: Chunking) -> list[Span]:
     return sorted(cuts)
 
 
+def _merged(spans: list[Span]) -> list[Span]:
+    merged = []
+    for start, stop in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(merged[-1][1], stop)
+        else:
+            merged.append((start, stop))
+    return merged
+
+
+def _with_margins(text: bytes, start: int, stop: int) -> Span:
+    """A span that ends its line takes the blanks after it along, and its indentation if it begins one too."""
+    left, right = start, stop
+    while left and text[left - 1] in _BLANKS:
+        left -= 1
+    while right < len(text) and text[right] in _BLANKS:
+        right += 1
+    if text[right : right + 1].strip():
+        return start, stop
+    return (start if left and text[left - 1 : left].strip() else left), right
+
+
 def _filled_lines(text: bytes) -> Iterator[Span]:
     start = 0
     for line in text.split(b"\n"):

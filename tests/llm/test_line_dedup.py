@@ -1,5 +1,6 @@
 """Content-defined chunks of lines."""
 
+import random
 from collections import Counter
 from itertools import groupby
 
@@ -42,16 +43,33 @@ def plain_passage_lines(data: bytes, seen: set) -> set[int]:
     return cut
 
 
+def plain_repeated_words(words: list, seen: set) -> set[int]:
+    """The numbers of the words that lie in a `seen` run of 51."""
+    cut = set()
+    for first in range(len(words) - 50):
+        if (window := tuple(words[first : first + 51])) in seen:
+            cut |= set(range(first, first + 51))
+        seen.add(window)
+    return cut
+
+
 def plain_dedup(rows: list[tuple], passages: bool = False) -> Counter:
-    seen, seen_soft, results = set(), set(), {}
+    seen, seen_soft, seen_words, results = set(), set(), set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
         data = (text or "").encode()
         cut = plain_passage_lines(data, seen_soft) if passages else set()
+        repeated = plain_repeated_words(data.split(), seen_words) if passages else set()
+        own_lines, numbers = data.split(b"\n"), iter(range(len(data)))
+        for number, line in enumerate(own_lines):
+            left = [word for word in line.split() if next(numbers) not in repeated]
+            if left != line.split():
+                own_lines[number] = b" ".join(left)
+                cut |= set() if left else {number}
         for start, stop in chunk_spans(data):
             if data[start:stop] in seen and stop - start >= Chunking().min_bytes:
                 cut |= set(range(data.count(b"\n", 0, start), data.count(b"\n", 0, stop) + 1))
             seen.add(data[start:stop])
-        rest = b"\n".join(line for number, line in enumerate(data.split(b"\n")) if number not in cut)
+        rest = b"\n".join(line for number, line in enumerate(own_lines) if number not in cut)
         results[doc_id, text] = doc_id, text and rest.decode(), len(cut), len(data) - len(rest)
     return Counter(results[row] for row in rows)
 
@@ -152,6 +170,32 @@ def test_a_passage_goes_up_to_its_edges_and_its_neighbours_keep_their_lines(spar
     assert texts_after(spark, rows)[2] == f"{sentences(2, 1)}\n{sentences(-2, 1)}"
 
 
+def test_a_long_passage_goes_without_any_sentence_end(spark):
+    words = [f"é{number}" for number in range(51)]
+    passage, shorter = " ".join(words), " ".join(words[:50])
+    rewrapped = passage.replace(" é20", "\r\n é20")
+    rows = [(1, f"a {passage} b"), (2, f"c {passage} d"), (3, f"e {shorter} f"), (4, f"g {rewrapped} h")]
+    rows += [(5, f"i\r\n  {passage} \r\nj"), (6, f"{passage} k"), (None, f"l {passage}")]
+    expected = {**dict(rows), 2: "c d", 4: "g\nh", 5: "i\r\nj", 6: "k", None: "l"}
+    assert texts_after(spark, rows + rows[:2]) == expected
+
+
+@pytest.mark.parametrize("hash_bits", [63, 2])
+def test_exactly_the_words_of_long_repeats_go(spark, hash_bits):
+    pick, source = random.Random(1), prose("source", 900).split()
+    rows, seen, expected = [], set(), {}
+    for doc_id in range(40):
+        words = [f"start{doc_id}"]
+        for part in range(3):
+            first = pick.randrange(len(source))
+            words += source[first : first + pick.choice([3, 30, 50, 51, 52, 90])] * pick.choice([1, 1, 1, 2, 20])
+            words += prose((doc_id, part), pick.randrange(30)).split()
+        cut = plain_repeated_words(words, seen)
+        rows.append((doc_id, " ".join(words)))
+        expected[doc_id] = " ".join(word for number, word in enumerate(words) if number not in cut)
+    assert texts_after(spark, rows, hash_bits=hash_bits) == expected != dict(rows)
+
+
 def test_near_copies_can_be_left_whole(spark):
     original = sentences("original", 10)
     rows = [(1, original), (2, f"{original} {sentences(2, 1)}"), (3, f"{original} {sentences(3, 20)}")]

@@ -19,6 +19,8 @@ CASES = [
     (202, prose("near", 200)),
     (203, prose("near", 199)),
     (204, f"{prose(204, 80)} {prose('question', 20)}"),
+    (205, prose("short", 50)),
+    (206, prose("short", 49)),
 ]
 
 
@@ -53,7 +55,7 @@ def test_each_stage_removes_its_own_case(spark, data_dir, monkeypatch, plain_ids
     ids = [Counter(row.doc_id for row in rows) for rows in inputs]
     junk_and_blank = [*dict(JUNK), 9001, 9002, 9003, None]
     assert [before - after for before, after in zip(ids, ids[1:])] == [
-        Counter(gone) for gone in (junk_and_blank, [200], [203, 9008], [204])
+        Counter(gone) for gone in (junk_and_blank, [200, 203], [206, 9008], [204])
     ]
     assert len({tuple(rows[0].asDict()) for rows in inputs}) == 1
     assert all(row.n_chars == len(row.text) for row in inputs[-1])
