@@ -60,13 +60,13 @@ def load_registry(
     return report("load_registry", kept, **counts, rows_kept=kept.count())
 
 
-def load_multiline_files(spark: SparkSession, source: str, target: str) -> JobResult:
+def load_multiline_files(spark: SparkSession, source: str, target: str, in_parts: bool = False) -> JobResult:
     """Validate raw voter files whose quoted fields may hold line breaks, keeping all counties.
 
     Writes the valid records to `<target>/registry`, and the others, with their file, record number and
-    field count, to `<target>/quarantine/records`. Returns all records.
+    field count, to `<target>/quarantine/records`. Returns all records. For `in_parts`, see `read_records`.
     """
-    records = materialize(voter_records.with_fields(voter_records.read_records(spark, source)), "records")
+    records = materialize(voter_records.with_fields(voter_records.read_records(spark, source, in_parts)), "records")
     with_nulls = records.withColumn("fields", F.transform("fields", lambda text: F.when(text != "", text)))
     valid = voter_file.valid_records(with_nulls)
     kept, rejected = side_by_side(

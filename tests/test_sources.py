@@ -107,6 +107,23 @@ def test_records_span_lines_and_splits_as_the_csv_module_reads_them(spark, tmp_p
     assert {(row.file_name[-1], row.record_no): (row.line_count, row.fields) for row in rows} == expected
 
 
+def test_a_file_is_laid_out_in_parts_and_read_as_one(spark, tmp_path):
+    # The lines are deliberately garbled for the test; some begin like a byte order mark.
+    pick = random.Random(4)
+    texts = [pick.choice(["", "ï»¿"]) + "".join(pick.choices('aé,,""\r', k=pick.randrange(7))) for _ in range(118)]
+    texts += ["end", 'x"']
+    stored = [(-number, "a", number // 2 + 1, text.encode("latin-1")) for number, text in enumerate(texts)]
+    lines = small_table(spark, stored, "line_id long, file_name string, line_no long, raw_line binary")
+    voter_records.write_files(lines, f"{tmp_path}/files", part_lines=4)
+    sizes = [part.read_bytes().count(b"\n") for part in (tmp_path / "files").rglob("part-*.txt")]
+    assert sum(sizes) == 120 and max(sizes) == 8
+
+    whole = "".join(f"{texts[number ^ 1]}\n" for number in range(120))
+    expected = list(csv.reader(io.StringIO(whole, newline=None)))
+    records = voter_records.with_fields(voter_records.read_records(spark, f"{tmp_path}/files", in_parts=True))
+    assert {row.record_no: row.fields for row in records.collect()} == dict(enumerate(expected, 1))
+
+
 def test_a_persistent_table_is_replaced_and_seen_by_other_sessions(spark, tmp_path):
     for size in (5, 3):
         replace_table(spark.range(size), "kept_members", tmp_path / "members", persistent=True)
