@@ -1,5 +1,7 @@
 """Joins on almost equal text: one edit apart, or sharing most trigrams."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -7,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from rollmatch.functions.rows import total
-from rollmatch.operators.columns import evaluate_once
-from rollmatch.operators.joins import lookup, tiled_join
+from rollmatch.operators.columns import evaluate_once, union_all
+from rollmatch.operators.joins import join_load, key_sizes, large_filter_keys, narrow_to, tiled_join
 from rollmatch.session import side_by_side
-from rollmatch.sources.scratch import materialize
+from rollmatch.sources.scratch import condense, materialize
 
 GRAM_LENGTH = 3
 
@@ -49,19 +51,31 @@ def similar_couples(left: DataFrame, right: DataFrame, threshold: float, recall:
     MinHash bands propose the couples. One right at the threshold is proposed with probability
     `recall`, a more similar one more surely, and one with equal trigram sets always. All texts of a
     proposed couple are then measured, so every reported similarity is exact.
+
+    `left` should be the smaller table. The bands are taken so many at a time that its hashes fit a key
+    filter, which keeps most hashes of `right` from being stored or shuffled.
     """
+    spark = left.sparkSession
     band_hit = min(threshold**_BAND_WIDTH, recall)
     band_count = int(np.ceil(np.log1p(-recall) / np.log1p(-band_hit)))
-    (left_rows, left_bands), (right_rows, right_bands) = side_by_side(
-        left.sparkSession, lambda: _sign(left, "left", band_count), lambda: _sign(right, "right", band_count)
+    (left_rows, left_texts), (right_rows, right_texts) = side_by_side(
+        spark, lambda: _prepare(left, "left", band_count), lambda: _prepare(right, "right", band_count)
     )
     is_plausible = _most_similarity() >= threshold
 
-    texts = tiled_join(left_bands, right_bands, ["band"]).where(is_plausible)
-    texts = materialize(texts.select("left_text", "right_text").distinct(), "proposed")
-    owned = tiled_join(texts, left_rows, ["left_text"])
-    owned = materialize(owned.select("left_id", "right_text").distinct(), "proposed")
-    couples = tiled_join(owned, right_rows, ["right_text"]).select("left_id", "right_id").distinct()
+    def propose(bands: slice) -> DataFrame:
+        sought = materialize(_under_bands(left_texts, "left", band_count, bands), "bands")
+        offered = _under_bands(right_texts, "right", band_count, bands)
+        found = materialize(narrow_to(offered, sought, ["band"], large=True), "bands")
+        met = tiled_join(sought, found, ["band"], join_load(key_sizes(sought, found, ["band"])))
+        return met.where(is_plausible).select("left_key", "right_key").distinct()
+
+    step = max(large_filter_keys() // max(left_texts.count(), 1), 1)
+    turns = (partial(propose, slice(first, first + step)) for first in range(0, band_count, step))
+    texts = materialize(union_all(condense(spark, turn, "proposed") for turn in turns).distinct(), "proposed")
+    owned = tiled_join(texts, left_rows, ["left_key"])
+    owned = materialize(owned.select("left_id", "right_key").distinct(), "proposed")
+    couples = tiled_join(owned, right_rows, ["right_key"]).select("left_id", "right_id").distinct()
 
     with_left = tiled_join(materialize(couples, "proposed"), left_rows, ["left_id"])
     pairs = tiled_join(materialize(with_left, "proposed"), right_rows, ["right_id"]).where(is_plausible)
@@ -74,33 +88,41 @@ def similar_couples(left: DataFrame, right: DataFrame, threshold: float, recall:
     )
 
 
-def _sign(side: DataFrame, prefix: str, band_count: int) -> tuple[DataFrame, DataFrame]:
-    """A side's distinct rows, and its distinct texts under each `band`; both with trigram masks."""
+def _prepare(side: DataFrame, prefix: str, band_count: int) -> tuple[DataFrame, DataFrame]:
+    """A side's distinct rows with their `_outline`, and its distinct texts. Texts without a trigram are left out."""
     text = f"{prefix}_text"
-    rows = materialize(side.toDF(f"{prefix}_id", text).distinct(), "texts")
-    texts = rows.select(text).where(F.length(text) >= GRAM_LENGTH).distinct()
-    masks = [f"{prefix}_mask{word}" for word in range(_MASK_WORDS)]
-    signed = texts.withColumn("hashes", _signature(text, band_count)).selectExpr(
-        text,
-        *(f"hashes[{word}] AS {mask}" for word, mask in enumerate(masks)),
-        f"slice(hashes, {_MASK_WORDS + 1}, {band_count}) AS bands",
-    )
-    signed = materialize(signed, "signatures")
-    masked_rows = lookup(rows, signed.drop("bands"), [text])
-    return masked_rows, signed.select(text, *masks, F.explode("bands").alias("band"))
+    named = side.toDF(f"{prefix}_id", text)
+    rows = evaluate_once(named, text, F.col(text)).where(F.length(text) >= GRAM_LENGTH).distinct()
+    signed = rows.withColumn("hashes", _signature(text, band_count, slice(0)))
+    stored = materialize(signed, "texts")
+    return stored.select(*rows.columns, *_outline(prefix)), materialize(stored.select(text).distinct(), "texts")
+
+
+def _under_bands(texts: DataFrame, prefix: str, band_count: int, bands: slice) -> DataFrame:
+    """The `_outline` of each text under its hash, `band`, of each of some bands."""
+    signed = texts.withColumn("hashes", _signature(f"{prefix}_text", band_count, bands))
+    outlined = signed.select(*_outline(prefix), F.slice("hashes", _MASK_WORDS + 1, band_count).alias("band"))
+    return outlined.withColumn("band", F.explode("band"))
+
+
+def _outline(prefix: str) -> list[Column]:
+    """What travels in place of a text. Two texts with the same key only cause a needless comparison."""
+    text = f"{prefix}_text"
+    masks = (F.col("hashes")[word].alias(f"{prefix}_mask{word}") for word in range(_MASK_WORDS))
+    return [F.xxhash64(text).alias(f"{prefix}_key"), F.length(text).alias(f"{prefix}_length"), *masks]
 
 
 def _most_similarity() -> Column:
     """An upper bound: each differing mask bit stands for a trigram that only one of the texts has."""
     differing = total(F.expr(f"bit_count(left_mask{word} ^ right_mask{word})") for word in range(_MASK_WORDS))
-    grams = F.length("left_text") + F.length("right_text") - 2 * (GRAM_LENGTH - 1)
+    grams = F.col("left_length") + F.col("right_length") - 2 * (GRAM_LENGTH - 1)
     return F.try_divide(grams - differing, grams + differing)
 
 
-def _signature(text: str, band_count: int) -> Column:
-    """A bit mask of a text's trigrams followed by its band hashes, computed per Arrow batch."""
+def _signature(text: str, band_count: int, bands: slice) -> Column:
+    """A bit mask of a text's trigrams followed by the hashes of some of its bands, computed per Arrow batch."""
     random = np.random.default_rng(_MINHASH_SEED)
-    multipliers = random.integers(2**64, size=(band_count, _BAND_WIDTH), dtype=np.uint64) | 1
+    multipliers = random.integers(2**64, size=(band_count, _BAND_WIDTH), dtype=np.uint64)[bands] | 1
     scramblers = random.integers(2**64, size=2, dtype=np.uint64) | 1
 
     def sign(texts: pa.Array) -> pa.Array:
@@ -115,7 +137,7 @@ def _signature(text: str, band_count: int) -> Column:
             grams ^= grams >> 32
 
         first_grams = np.cumsum(gram_counts) - gram_counts
-        hashes = np.zeros((_MASK_WORDS + band_count, len(values)), np.uint64)
+        hashes = np.zeros((_MASK_WORDS + len(multipliers), len(values)), np.uint64)
         for word, mask in enumerate(hashes[:_MASK_WORDS]):
             is_in_word = ((grams >> 6) % _MASK_WORDS == word).astype(np.uint64)
             mask += np.bitwise_or.reduceat(is_in_word << (grams & 63), first_grams)
@@ -125,4 +147,5 @@ def _signature(text: str, band_count: int) -> Column:
         offsets = np.arange(len(values) + 1, dtype=np.int32) * len(hashes)
         return pa.ListArray.from_arrays(offsets, hashes.T.ravel().view(np.int64))
 
-    return F.arrow_udf(sign, ArrayType(LongType()))(text)
+    # Marked so that the optimizer does not compute it once more for a filter on its result.
+    return F.arrow_udf(sign, ArrayType(LongType())).asNondeterministic()(text)

@@ -1,12 +1,30 @@
 """How much the jobs shuffle, store and broadcast. All people and texts are made up for the tests."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from rollmatch.operators import joins
+from rollmatch.operators import joins, near_matches
+from rollmatch.sources import scratch
+from rollmatch.sources.tables import small_table
 from tests.helpers import bag
 
 
+@pytest.fixture
+def stored(monkeypatch):
+    """The columns and the number of rows of each scratch table that is written."""
+    tables, store = [], scratch._store
+
+    def recording(rows, path):
+        written = store(rows, path)
+        tables.append((written.columns, written.count()))
+        return written
+
+    monkeypatch.setattr(scratch, "_store", recording)
+    return tables
+
+
 @pytest.mark.parametrize("large", [False, True])
 def test_narrowing_to_many_keys_broadcasts_few_words_and_loses_no_row(spark, monkeypatch, large):
     sent, broadcast = [], F.broadcast
@@ -23,3 +41,15 @@ def test_a_key_hint_holds_for_keys_of_different_types(spark):
     rows = spark.range(100)
     hinted = joins.with_key_hint(rows, rows.selectExpr("int(id) AS id"), ["id"], "may_occur")
     assert hinted.where("may_occur").count() == 100
+
+
+def test_bands_without_a_partner_are_not_stored_however_many_turns_they_take(spark, monkeypatch, stored):
+    pick = random.Random(7)
+    texts = list(enumerate("".join(pick.choices("ABCDEFGHIJKLMNOP", k=40)) for _ in range(1000)))
+    typos = [(key, text[:20] + "x" + text[21:]) for key, text in texts[:50]]
+    sides = [small_table(spark, rows, "id int, text string") for rows in (typos, texts)]
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 25)
+    found = near_matches.similar_couples(*sides, 0.7).collect()
+    assert sorted(row[:2] for row in found) == [(key, key) for key in range(50)]
+    turns = [count for columns, count in stored if {"right_key", "band"} <= set(columns)]
+    assert len(turns) == 2 and sum(turns) < 3 * len(texts)
