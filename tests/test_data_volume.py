@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollmatch.operators import joins, near_matches
+from rollmatch.plans import linking, pair_files
 from rollmatch.sources import scratch
 from rollmatch.sources.tables import small_table
-from tests.helpers import bag
+from tests.helpers import bag, table
+from tests.test_linking import namesakes
 
 
 @pytest.fixture
@@ -53,3 +55,13 @@ def test_bands_without_a_partner_are_not_stored_however_many_turns_they_take(spa
     assert sorted(row[:2] for row in found) == [(key, key) for key in range(50)]
     turns = [count for columns, count in stored if {"right_key", "band"} <= set(columns)]
     assert len(turns) == 2 and sum(turns) < 3 * len(texts)
+
+
+def test_resuming_stores_few_of_the_saved_pairs(spark, tmp_path, stored):
+    linking.export_candidate_pairs(*namesakes(spark, 60), tmp_path / "pairs")
+    stored.clear()
+    rejected = ({"pair_id": n, "contact_id": 0, "voter_boe_id": f"v{n:04d}", "is_match": False} for n in range(2))
+    reviews = table(spark, "review_pairs", *rejected)
+    settled = pair_files.resume_with_verdicts(spark, tmp_path / "pairs", reviews, tmp_path).rows
+    assert bag(settled.select("voter_boe_id", "rejected_voters")) == {("V0002", 2): 1, ("V0000", 0): 59}
+    assert max(count for _, count in stored) <= 4 * 60
