@@ -39,6 +39,10 @@ COMPLETENESS_WEIGHTS = {"voter_house_number": 4}
 _SCORE_GROUP = ["contact_id", "match_strength"]
 _TIE_BREAKERS = ["voter_boe_id", *sorted(set(SCORED_COLUMNS) - {"voter_boe_id", *_SCORE_GROUP})]
 
+# What either side adds to the completeness of a contact's pairs.
+CONTACT_VALUES = [name for name in _TIE_BREAKERS if name.startswith("contact_")]
+VOTER_VALUES = [name for name in _TIE_BREAKERS if name in PAIR_VOTER_SOURCES or name.startswith("voter_")]
+
 
 def collapse_zero_scores(scored: DataFrame, order: Sequence[str] = ("pair_id",)) -> DataFrame:
     """All pairs that score above 0 and, per contact, the first of those that score 0.
@@ -71,8 +75,7 @@ def quality_order() -> list[Column]:
 
 def voter_order() -> list[Column]:
     """The order of a contact row's tied pairs with the same signals, which their voters alone decide."""
-    own = [name for name in _TIE_BREAKERS if name in PAIR_VOTER_SOURCES or name.startswith("voter_")]
-    return [completeness(own).desc(), *ascending(own)]
+    return [completeness(VOTER_VALUES).desc(), *ascending(VOTER_VALUES)]
 
 
 def drop_beaten(scored: DataFrame, is_doubtful: Column, rules: LinkRules) -> DataFrame:
@@ -99,13 +102,13 @@ def best_pairs(scored: DataFrame) -> DataFrame:
     return mark_ties(top_pairs(scored))
 
 
-def mark_ties(top: DataFrame) -> DataFrame:
-    """The distinct ones of `top_pairs`.
+def mark_ties(top: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The distinct ones of `top_pairs`, with the scored columns and those in `keep`.
 
     `best_rows` is their number per contact, and `is_duplicate` is 0 on exactly one of them: the most
     complete, then the one with the lowest voter id, then the lowest in the other columns.
     """
-    ranked = _ranked(top.select(*SCORED_COLUMNS).distinct())
+    ranked = _ranked(top.select(*SCORED_COLUMNS, *keep).distinct())
     leaders = ranked.groupBy("contact_id").agg(
         F.count("*").alias("best_rows"), F.when(F.count("*") > 1, F.min("_rank")).alias("_first")
     )
@@ -116,6 +119,17 @@ def mark_ties(top: DataFrame) -> DataFrame:
     )
 
 
+def mark_counted_ties(top: DataFrame) -> DataFrame:
+    """`mark_ties` that shuffles only the pairs that `may_lead`.
+
+    `ties` is the contact's number of distinct pairs. Where it is null, all of its pairs must be flagged.
+    """
+    stored = materialize(top.select(*SCORED_COLUMNS, "may_lead", "ties"), "top-pairs")
+    close = mark_ties(stored.where("may_lead"), ["ties"]).withColumn("best_rows", F.coalesce("ties", "best_rows"))
+    behind = _ranked(stored.where("NOT may_lead")).withColumns({"best_rows": F.col("ties"), "is_duplicate": F.lit(1)})
+    return close.unionByName(behind.select(close.columns)).drop("ties")
+
+
 def primary_pairs(scored: DataFrame) -> DataFrame:
     """Only the rows of `best_pairs` with `is_duplicate` 0: one per contact.
 

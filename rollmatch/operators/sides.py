@@ -7,7 +7,7 @@ fetched by row number, and only for the pairs that win.
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollmatch.operators.blocking import Blocks
@@ -33,13 +33,13 @@ class Sides:
     contacts: DataFrame
     voters: DataFrame
 
-    def contact_evidence(self) -> DataFrame:
-        """Just the ids of the contacts and the columns that blocking and scoring read."""
-        return self.contacts.select("contact_row", "contact_id", "block_zip", *CONTACT_EVIDENCE)
+    def contact_evidence(self, *extra: Column) -> DataFrame:
+        """Just the ids of the contacts, the columns that blocking and scoring read, and `extra`."""
+        return self.contacts.select("contact_row", "contact_id", "block_zip", *CONTACT_EVIDENCE, *extra)
 
-    def voter_evidence(self) -> DataFrame:
-        """Just the ids of the voters and the columns that blocking and scoring read."""
-        return self.voters.select("voter_row", "voter_boe_id", "block_zip", *VOTER_EVIDENCE)
+    def voter_evidence(self, *extra: Column) -> DataFrame:
+        """Just the ids of the voters, the columns that blocking and scoring read, and `extra`."""
+        return self.voters.select("voter_row", "voter_boe_id", "block_zip", *VOTER_EVIDENCE, *extra)
 
     def with_details(self, pairs: DataFrame) -> DataFrame:
         """Pairs of row numbers, with all columns of their contact and their voter."""
@@ -47,10 +47,11 @@ class Sides:
         return lookup(with_contact, self.voters.drop("block_zip"), ["voter_row"], "inner")
 
 
-def prepare_sides(blocks: Blocks, rank_voters: bool = False) -> Sides:
+def prepare_sides(blocks: Blocks, rank_voters: bool = False, given_ids: bool = True) -> Sides:
     """Store the rows of `blocks`. Repeated rows are dropped here, before they can multiply.
 
-    With `rank_voters`, `voter_row` follows `voter_order`, and voters lose the `sboeid` as given.
+    With `rank_voters`, `voter_row` follows `voter_order`. Then, or without `given_ids`, voters lose the
+    `sboeid` as given.
     """
 
     def distinct(side: DataFrame, text_columns: Iterable[str]) -> DataFrame:
@@ -63,9 +64,10 @@ def prepare_sides(blocks: Blocks, rank_voters: bool = False) -> Sides:
         return numbered(standardize_contacts(distinct(blocks.contacts, PAIR_CONTACT_SOURCES)), "contact_row")
 
     def voters() -> DataFrame:
+        side = blocks.voters if given_ids and not rank_voters else blocks.voters.drop("sboeid")
+        rows = standardize_voters(distinct(side, PAIR_VOTER_SOURCES))
         if not rank_voters:
-            return numbered(standardize_voters(distinct(blocks.voters, PAIR_VOTER_SOURCES)), "voter_row")
-        rows = standardize_voters(distinct(blocks.voters.drop("sboeid"), PAIR_VOTER_SOURCES))
+            return numbered(rows, "voter_row")
         return with_position(rows, voter_order(), "voter_row")
 
     return Sides(*side_by_side(blocks.contacts.sparkSession, contacts, voters))

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from rollmatch.operators.blocking import Blocks
 from rollmatch.operators.columns import in_counties, unknown_contacts
 from rollmatch.operators.labelling import label_matches
-from rollmatch.operators.selection import best_pairs, primary_pairs, quality_order
-from rollmatch.operators.shortlist import contending_pairs, leading_pairs
+from rollmatch.operators.selection import primary_pairs, quality_order
+from rollmatch.operators.shortlist import leading_pairs, tied_pairs
 from rollmatch.plans.contacts import split_contacts
 from rollmatch.plans.registry import load_registry, read_standardized
 from rollmatch.plans.runs import JobResult, StagedRun, report
@@ -78,7 +78,7 @@ def primary_of_blocks(blocks: Blocks, nicknames: DataFrame | None, rules: LinkRu
 
 
 def _link_blocks(blocks: Blocks, nicknames: DataFrame | None, rules: LinkRules, lowest: int = 0) -> DataFrame:
-    best = best_pairs(contending_pairs(blocks, nicknames, rules, lowest))
+    best = tied_pairs(blocks, nicknames, rules, lowest)
     return label_matches(best, rules).select(*MATCH_COLUMNS, "best_rows")
 
 

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from rollmatch.functions.rows import all_of
 from rollmatch.operators.blocking import BLOCK, contact_blocks, contact_side, voter_blocks, voter_side
-from rollmatch.operators.columns import union_all, unknown_contacts
-from rollmatch.operators.joins import having_key, lookup
+from rollmatch.operators.columns import in_counties, union_all, unknown_contacts
+from rollmatch.operators.joins import having_key, lookup, narrow_to
 from rollmatch.plans.linking import all_matches, store_matches
 from rollmatch.plans.registry import with_delivery
 from rollmatch.plans.runs import JobResult, StagedRun, report
 from rollmatch.rules import CONFIDENT_MATCHES, DEFAULT_RULES, LinkRules
-from rollmatch.schemas import MATCH_COLUMNS
+from rollmatch.schemas import MATCH_COLUMNS, PAIR_VOTER_SOURCES
 from rollmatch.sources.csv_files import write_csv
 from rollmatch.sources.scratch import materialize
 from rollmatch.sources.tables import read_input, read_nicknames, read_parquet, write_parquet
@@ -105,10 +105,14 @@ def relink(
         aliases = read_nicknames(spark, nicknames)
 
         arrived = materialize(delivered_records(delivery), "delivered")
-        moved = union_all([arrived, having_key(before, arrived, ["sboeid"])])
+        replaced = having_key(narrow_to(before, arrived, ["sboeid"], large=True), arrived, ["sboeid"])
+        moved = union_all([arrived, replaced])
         ids = write_parquet(contacts_near(people, moved, rules), f"{target}/relinked/contacts")
-        affected = lookup(people, ids, ["contact_id"], "left_semi")
-        fresh = all_matches(affected, with_delivery(before, arrived), aliases, rules)
+        # Linking reads both of its inputs several times, and would repeat the joins that make them.
+        affected = materialize(lookup(people, ids, ["contact_id"], "left_semi"), "affected")
+        merged = in_counties(with_delivery(before, arrived), rules.counties)
+        merged = materialize(merged.select("countycode", *PAIR_VOTER_SOURCES.values()), "merged")
+        fresh = all_matches(affected, merged, aliases, rules)
         fresh = write_parquet(fresh.select(*MATCH_COLUMNS), f"{target}/relinked/matches")
         stale = lookup(stored, ids, ["contact_id"], "left_semi")
         changes = write_parquet(changed_matches(stale, fresh), f"{target}/changes")

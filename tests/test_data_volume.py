@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from rollmatch.operators import joins, near_matches
+from rollmatch.operators import joins, near_matches, selection
 from rollmatch.plans import linking, pair_files
 from rollmatch.sources import scratch
 from rollmatch.sources.tables import small_table
@@ -65,3 +65,33 @@ def test_resuming_stores_few_of_the_saved_pairs(spark, tmp_path, stored):
     settled = pair_files.resume_with_verdicts(spark, tmp_path / "pairs", reviews, tmp_path).rows
     assert bag(settled.select("voter_boe_id", "rejected_voters")) == {("V0002", 2): 1, ("V0000", 0): 59}
     assert max(count for _, count in stored) <= 4 * 60
+
+
+def test_only_the_ties_that_may_lead_are_compared_in_full(spark, monkeypatch):
+    compared, mark_ties = [], selection.mark_ties
+    monkeypatch.setattr(selection, "mark_ties", lambda top, *keep: compared.append(top) or mark_ties(top, *keep))
+    matches = linking.all_matches(*namesakes(spark, 20))
+    expected = {(f"V{n:04d}", int(n > 0), 20): 20 for n in range(20)}
+    assert bag(matches.select("voter_boe_id", "is_duplicate", "best_rows")) == expected
+    assert [top.count() for top in compared] == [20]
+
+
+def test_counted_ties_equal_compared_ones_where_rows_differ_only_in_case(spark, monkeypatch):
+    zips = ("1001a", "1001A", "10001")
+    contacts = [
+        {"contact_id": key, "contact_last_name": "Lee", "contact_zip5": code, "contact_email": email}
+        for key, codes in ((1, zips), (2, zips[2:]), (None, zips[2:]))
+        for code in codes
+        for email in (None, "a@mail.test", "b@mail.test")
+    ]
+    voters = [
+        {"sboeid": key, "lastname": "LEE", "rzip5": code, "dob": dob, "countycode": "24"}
+        for key, dob in (("v1", None), ("v2", "1"), ("V2", "1"), ("V2", "2"), ("V3", "1"), ("", "1"))
+        for code in zips
+    ]
+    sides = table(spark, "contacts", *contacts), table(spark, "voters", *voters)
+    results = []
+    for pairs_per_row in (0, 1000):
+        monkeypatch.setattr(joins, "SPARSE_PAIRS_PER_ROW", pairs_per_row)
+        results.append(bag(linking.all_matches(*sides)))
+    assert results[0] == results[1] != {}
