@@ -18,6 +18,9 @@ from rollmatch.sources.csv_files import read_csv, write_csv
 from rollmatch.sources.scratch import materialize
 from rollmatch.sources.tables import read_input, read_nicknames, read_parquet, write_parquet
 
+# A pair file with more pairs than this is gzipped, in parts of at most so many.
+PAIRS_PER_PART = 100_000
+
 
 def unknown_blocks(contacts: DataFrame, voters: DataFrame, rules: LinkRules = DEFAULT_RULES) -> Blocks:
     """The blocks of a linking run: contacts without a voter id, and the served counties' voters."""
@@ -82,6 +85,11 @@ def _link_blocks(blocks: Blocks, nicknames: DataFrame | None, rules: LinkRules,
     return label_matches(best, rules).select(*MATCH_COLUMNS, "best_rows")
 
 
+def _save_pairs(pairs: DataFrame, pair_count: int, location: str) -> None:
+    """Write a pair file. The pairs of a block repeat the same few people, and so compress well."""
+    write_csv(pairs, location, gzip_rows=PAIRS_PER_PART if pair_count > PAIRS_PER_PART else None)
+
+
 def export_candidate_pairs(
     contacts: DataFrame, voters: DataFrame, location: str, rules: LinkRules = DEFAULT_RULES
 ) -> JobResult:
@@ -129,7 +137,7 @@ def link_files(
 
         def save_pairs() -> None:
             if keep_pairs:
-                write_csv(blocks.pairs().select(*PAIR_COLUMNS), f"{target}/candidate_pairs")
+                _save_pairs(blocks.pairs().select(*PAIR_COLUMNS), pair_count, f"{target}/candidate_pairs")
 
         stored, _ = side_by_side(
             spark, lambda: store_matches(_link_blocks(blocks, aliases, rules), target), save_pairs

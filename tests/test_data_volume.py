@@ -1,5 +1,6 @@
 """How much the jobs shuffle, store and broadcast. All people and texts are made up for the tests."""
 
+import gzip
 import random
 
 import pytest
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from rollmatch.operators import joins, near_matches, selection
 from rollmatch.plans import linking, pair_files
 from rollmatch.sources import scratch
-from rollmatch.sources.tables import small_table
+from rollmatch.sources.csv_files import read_csv, write_csv
+from rollmatch.sources.tables import small_table, write_parquet
 from tests.helpers import bag, table
 from tests.test_linking import namesakes
 
@@ -95,3 +97,14 @@ def test_counted_ties_equal_compared_ones_where_rows_differ_only_in_case(spark,
         monkeypatch.setattr(joins, "SPARSE_PAIRS_PER_ROW", pairs_per_row)
         results.append(bag(linking.all_matches(*sides)))
     assert results[0] == results[1] != {}
+
+
+def test_a_long_pair_file_holds_every_pair_in_short_gzipped_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(linking, "PAIRS_PER_PART", 10)
+    contacts, voters = namesakes(spark, 5)
+    write_csv(contacts, tmp_path / "contacts")
+    write_parquet(voters, tmp_path / "registry")
+    linking.link_files(spark, tmp_path / "registry", tmp_path / "contacts", None, tmp_path)
+    parts = [gzip.decompress(part.read_bytes()).splitlines() for part in tmp_path.glob("candidate_pairs/part-*")]
+    assert parts and all(lines[0].startswith(b"contact_id,") and len(lines) <= 11 for lines in parts)
+    assert bag(read_csv(spark, tmp_path / "candidate_pairs")) == bag(linking.candidate_pairs(contacts, voters))
