@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollmatch.operators.blocking import BLOCK, NAME_PASSES, contact_blocks, voter_blocks
 from rollmatch.operators.columns import union_all
-from rollmatch.operators.joins import having_key, lookup, narrow_to, tiled_join
+from rollmatch.operators.joins import having_key, join_load, key_sizes, lookup, narrow_to, tiled_join, with_key_hint
 from rollmatch.sources.scratch import materialize
 
 # Ways to find a candidate: each pass, both of them, and either of them.
@@ -19,8 +19,10 @@ WAYS = (*_COUNTED, "either")
 def distinct_versions(side: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct rows of `side`, with `is_sole` true where a key has only one of them."""
     versions = materialize(side.distinct(), "versions")
-    several = versions.groupBy(*keys).count().where("count > 1")
-    return lookup(versions, several, keys).withColumn("is_sole", F.isnull("count")).drop("count")
+    several = materialize(versions.groupBy(*keys).count().where("count > 1"), "versions")
+    hinted = with_key_hint(versions, several, keys, "_may_repeat")
+    counted = union_all([lookup(hinted.where("_may_repeat"), several, keys), hinted.where("NOT _may_repeat")])
+    return counted.withColumn("is_sole", F.isnull("count")).drop("count", "_may_repeat")
 
 
 def candidate_counts(contacts: DataFrame, voters: DataFrame) -> DataFrame:
@@ -70,7 +72,10 @@ def _counts_by_pairing(contacts: DataFrame, voters: DataFrame) -> DataFrame:
     partner_kinds = F.expr("explode(if(is_sole, array(false), array(false, true)))")
     left = contact_blocks(contacts).select("contact_id", *BLOCK, partner_kinds.alias("is_sole"))
     right = voter_blocks(voters).select("sboeid", *BLOCK, "is_sole")
-    return _ways_found(tiled_join(left.distinct(), right.distinct(), [*BLOCK, "is_sole"]))
+    keys = [*BLOCK, "is_sole"]
+    left = materialize(left.distinct(), "blocks")
+    right = materialize(narrow_to(right, left, keys).distinct(), "blocks")
+    return _ways_found(tiled_join(left, right, keys, join_load(key_sizes(left, right, keys))))
 
 
 def links_found(links: DataFrame, contacts: DataFrame, voters: DataFrame) -> DataFrame:

@@ -97,9 +97,19 @@ def top_pairs(scored: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return lookup(stored, tops, _SCORE_GROUP, "left_semi")
 
 
+def _top_with_front(scored: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """`top_pairs`, and whether each `may_lead` by completeness and voter id. Most losers are never stored."""
+    hopeful = scored.select(*SCORED_COLUMNS, *keep).where(is_unbeaten("contact_id", -F.col("match_strength")))
+    stored = materialize(hopeful.withColumn("_gaps", -completeness(SCORED_COLUMNS)), "scored-pairs")
+    order = F.expr("struct(-match_strength AS deficit, _gaps, isnull(voter_boe_id) AS unnamed, voter_boe_id)")
+    fronts = stored.groupBy("contact_id").agg(F.min(order).alias("_front"))
+    top = lookup(stored, fronts, ["contact_id"], "inner").where("match_strength = -_front.deficit")
+    return top.withColumn("may_lead", order == F.col("_front")).drop("_gaps", "_front")
+
+
 def best_pairs(scored: DataFrame) -> DataFrame:
     """Each contact's distinct top-scoring pairs, all ties kept and marked as in `mark_ties`."""
-    return mark_ties(top_pairs(scored))
+    return mark_ties(_top_with_front(scored), ["may_lead"])
 
 
 def mark_ties(top: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -114,8 +124,8 @@ def mark_ties(top: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
     return (
         lookup(ranked, leaders, ["contact_id"], "inner")
-        .withColumn("is_duplicate", F.expr("int(best_rows > 1 AND _rank != _first)"))
-        .drop("_rank", "_first")
+        .withColumn("is_duplicate", F.expr("int(best_rows > 1 AND NOT _rank <=> _first)"))
+        .drop("_rank", "_first", "may_lead")
     )
 
 
@@ -138,7 +148,7 @@ def primary_pairs(scored: DataFrame) -> DataFrame:
     if "ties" not in scored.columns:
         scored = scored.withColumn("ties", F.lit(1))
     return (
-        _ranked(top_pairs(scored, ["ties"]).distinct())
+        _ranked(_top_with_front(scored, ["ties"]).distinct())
         .groupBy("contact_id")
         .agg(
             F.min_by(F.struct(*SCORED_COLUMNS, "non_null_count"), "_rank").alias("_pair"),
@@ -149,10 +159,14 @@ def primary_pairs(scored: DataFrame) -> DataFrame:
 
 
 def _ranked(top: DataFrame) -> DataFrame:
-    """Add the completeness, and `_rank`: one value that sorts tied pairs, with nulls last."""
+    """Add the completeness, and `_rank`: one value that sorts tied pairs, with nulls last.
+
+    If there is a column `may_lead`, the pairs that may not get a null `_rank`, which takes no room.
+    """
     texts = (f"nvl(concat('0', {name}), '1')" for name in _TIE_BREAKERS)
+    rank = F.expr(f"array(string(999 - non_null_count), {', '.join(texts)})")
     return (
         top.withColumn("is_highest_match_strength", F.lit(1))
         .withColumn("non_null_count", completeness())
-        .withColumn("_rank", F.expr(f"array(string(999 - non_null_count), {', '.join(texts)})"))
+        .withColumn("_rank", F.when(F.col("may_lead"), rank) if "may_lead" in top.columns else rank)
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rollmatch.operators.blocking import Blocks
 from rollmatch.operators.columns import uppercase_text
-from rollmatch.operators.joins import lookup
+from rollmatch.operators.joins import lookup, narrow_to
 from rollmatch.operators.ordering import with_position
 from rollmatch.operators.scoring import (
     CONTACT_EVIDENCE,
@@ -43,8 +43,10 @@ class Sides:
 
     def with_details(self, pairs: DataFrame) -> DataFrame:
         """Pairs of row numbers, with all columns of their contact and their voter."""
+        pairs = materialize(pairs, "winners")
+        voters = narrow_to(self.voters.drop("block_zip"), pairs, ["voter_row"])
         with_contact = lookup(pairs, self.contacts, ["contact_row"], "inner")
-        return lookup(with_contact, self.voters.drop("block_zip"), ["voter_row"], "inner")
+        return lookup(with_contact, voters, ["voter_row"], "inner")
 
 
 def prepare_sides(blocks: Blocks, rank_voters: bool = False, given_ids: bool = True) -> Sides:
@@ -68,6 +70,6 @@ def prepare_sides(blocks: Blocks, rank_voters: bool = False, given_ids: bool = T
         rows = standardize_voters(distinct(side, PAIR_VOTER_SOURCES))
         if not rank_voters:
             return numbered(rows, "voter_row")
-        return with_position(rows, voter_order(), "voter_row")
+        return with_position(rows, voter_order(), "voter_row", has_ties=False)
 
     return Sides(*side_by_side(blocks.contacts.sparkSession, contacts, voters))

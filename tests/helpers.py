@@ -95,6 +95,24 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_shuffle(rows: DataFrame, column: str) -> int:
+    """Compute `rows`, and return the most rows that one shuffle carrying `column` moved."""
+
+    def sizes(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec" and column in node.schema().fieldNames():
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        if kind == "AdaptiveSparkPlanExec":
+            yield from sizes(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            yield from sizes(node.plan())
+        for place in range(node.children().size()):
+            yield from sizes(node.children().apply(place))
+
+    rows.collect()
+    return max(sizes(rows._jdf.queryExecution().executedPlan()), default=0)
+
+
 def greedy_assignment(offers: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
     """The (contact, voter, score) offers that one walk in order of merit accepts."""
     taken, accepted = set(), []

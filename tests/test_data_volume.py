@@ -7,14 +7,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollmatch.operators import joins, near_matches, selection
+from rollmatch.operators.candidate_counts import distinct_versions
+from rollmatch.operators.sides import Sides
 from rollmatch.plans import linking, pair_files
 from rollmatch.sources import scratch
 from rollmatch.sources.csv_files import read_csv, write_csv
 from rollmatch.sources.tables import small_table, write_parquet
-from tests.helpers import bag, table
+from tests.helpers import bag, largest_shuffle, table
 from tests.test_linking import namesakes
 
 
+@pytest.fixture
+def shuffling(spark):
+    """A session that broadcasts only on request, as it would with large tables."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture
 def stored(monkeypatch):
     """The columns and the number of rows of each scratch table that is written."""
@@ -108,3 +118,26 @@ def test_a_long_pair_file_holds_every_pair_in_short_gzipped_parts(spark, tmp_pat
     parts = [gzip.decompress(part.read_bytes()).splitlines() for part in tmp_path.glob("candidate_pairs/part-*")]
     assert parts and all(lines[0].startswith(b"contact_id,") and len(lines) <= 11 for lines in parts)
     assert bag(read_csv(spark, tmp_path / "candidate_pairs")) == bag(linking.candidate_pairs(contacts, voters))
+
+
+def test_beaten_pairs_of_sparse_blocks_are_not_stored(spark, stored):
+    contacts, voters = namesakes(spark, 50)
+    voters = voters.withColumn("firstname", F.expr("if(sboeid = 'V0007', 'ANNE', firstname)"))
+    nicknames = table(spark, "nicknames", {"given_name": "anne", "nickname": "ann"})
+    primary = linking.primary_matches(contacts.where("contact_id < 2"), voters, nicknames)
+    assert bag(primary.select("voter_boe_id", "best_rows")) == {("V0007", 1): 2}
+    assert max(count for _, count in stored) == 2
+
+
+def test_only_the_winning_voters_details_are_shuffled(shuffling):
+    voters = shuffling.range(1000).selectExpr("id AS voter_row", "'' AS block_zip", "string(id) AS voter_dob")
+    pairs = shuffling.range(10).selectExpr("id AS contact_row", "7 * id AS voter_row")
+    detailed = Sides(pairs.select("contact_row"), voters).with_details(pairs)
+    assert largest_shuffle(detailed, "voter_dob") == 10
+    assert set(bag(detailed)) == {(n, 7 * n, str(7 * n)) for n in range(10)}
+
+
+def test_sole_versions_are_marked_without_a_shuffle(shuffling):
+    versions = distinct_versions(shuffling.range(1000).selectExpr("id % 990 AS key", "id AS name"), ["key"])
+    assert 20 <= largest_shuffle(versions, "name") < 100
+    assert bag(versions) == {(n % 990, n, 10 <= n < 990): 1 for n in range(1000)}
