@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rollmatch.operators import joins, near_matches, selection
 from rollmatch.operators.candidate_counts import distinct_versions
 from rollmatch.operators.sides import Sides
+from rollmatch.operators.upsert import upsert
 from rollmatch.plans import linking, pair_files
 from rollmatch.sources import scratch
 from rollmatch.sources.csv_files import read_csv, write_csv
@@ -141,3 +142,11 @@ def test_sole_versions_are_marked_without_a_shuffle(shuffling):
     versions = distinct_versions(shuffling.range(1000).selectExpr("id % 990 AS key", "id AS name"), ["key"])
     assert 20 <= largest_shuffle(versions, "name") < 100
     assert bag(versions) == {(n % 990, n, 10 <= n < 990): 1 for n in range(1000)}
+
+
+def test_an_upsert_shuffles_few_of_the_rows_that_it_keeps(shuffling):
+    kept = shuffling.range(1000).selectExpr("id", "string(id) AS value")
+    updates = shuffling.range(990, 1010).selectExpr("id", "'new' AS value", "1 AS version")
+    merged = upsert(kept, updates, "id", ["version"])
+    assert 10 <= largest_shuffle(merged, "value") < 100
+    assert bag(merged.select("origin")) == {("kept",): 990, ("updated",): 10, ("inserted",): 10}
