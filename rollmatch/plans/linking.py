@@ -95,9 +95,10 @@ def export_candidate_pairs(
 ) -> JobResult:
     """Write `candidate_pairs` as CSV with a header."""
     pairs = materialize(candidate_pairs(contacts, voters, rules), "candidate-pairs")
-    write_csv(pairs, location)
+    pair_count = pairs.count()
+    _save_pairs(pairs, pair_count, location)
     return report(
-        "export_candidate_pairs", pairs, **_input_counts(contacts, voters, rules), pairs=pairs.count()
+        "export_candidate_pairs", pairs, **_input_counts(contacts, voters, rules), pairs=pair_count
     )
 
 

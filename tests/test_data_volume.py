@@ -150,3 +150,12 @@ def test_an_upsert_shuffles_few_of_the_rows_that_it_keeps(shuffling):
     merged = upsert(kept, updates, "id", ["version"])
     assert 10 <= largest_shuffle(merged, "value") < 100
     assert bag(merged.select("origin")) == {("kept",): 990, ("updated",): 10, ("inserted",): 10}
+
+
+def test_a_long_export_of_pairs_takes_a_fraction_of_its_text_on_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(linking, "PAIRS_PER_PART", 500)
+    result = linking.export_candidate_pairs(*namesakes(spark, 30), tmp_path / "pairs")
+    assert bag(result.rows) == bag(read_csv(spark, tmp_path / "pairs"))
+    assert result.figures["pairs"] == 900
+    packed = b"".join(part.read_bytes() for part in tmp_path.glob("pairs/part-*"))
+    assert 5 * len(packed) < len(gzip.decompress(packed))
