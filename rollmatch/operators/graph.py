@@ -8,8 +8,8 @@ edges never grows, and a node's neighbours are only ever reduced to their minimu
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollmatch.operators.joins import lookup
-from rollmatch.sources.scratch import ScratchTable
+from rollmatch.operators.joins import lookup, narrow_to
+from rollmatch.sources.scratch import ScratchTable, materialize
 
 
 def with_component(nodes: DataFrame, node: str, edges: DataFrame, name: str) -> DataFrame:
@@ -21,8 +21,8 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame, name: str) ->
 def edges_within_groups(members: DataFrame, keys: list[str], node: str) -> DataFrame:
     """Edges that connect all nodes sharing a key: one from each node to its group's smallest."""
     hubs = members.groupBy(*keys).agg(F.min(node).alias("_hub"), F.max(node).alias("_last"))
-    shared = hubs.where("_hub != _last").drop("_last")
-    return lookup(members, shared, keys, "inner").select(node, "_hub")
+    shared = materialize(hubs.where("_hub != _last").drop("_last"), "hubs")
+    return lookup(narrow_to(members, shared, keys), shared, keys, "inner").select(node, "_hub")
 
 
 def _stars(edges: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from rollmatch.functions.text import (
 from rollmatch.operators.assignment import OFFER, assign_greedily
 from rollmatch.operators.columns import evaluate_once, union_all, where_filled
 from rollmatch.operators.graph import edges_within_groups, with_component
-from rollmatch.operators.joins import having_key, lookup
+from rollmatch.operators.joins import having_key, lookup, narrow_to
 from rollmatch.operators.ordering import first_per_key
 from rollmatch.operators.shortlist import pooled_offers
 from rollmatch.operators.sides import prepare_sides
@@ -160,7 +160,7 @@ def person_keys(
     perfect = confident.where(F.col("match_type") == PERFECT_MATCH)
     namesakes = _registrations(voters).select(*_PERSON, voter_node("sboeid")).dropna()
     links = [
-        having_key(noted, voter_nodes, ["node_id"]),
+        having_key(noted, narrow_to(voter_nodes, noted, ["node_id"]), ["node_id"]),
         perfect.select(contact_node, voter_node("voter_boe_id")),
         edges_within_groups(namesakes, _PERSON, "node_id"),
     ]

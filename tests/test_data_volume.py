@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rollmatch.operators import joins, near_matches, selection
 from rollmatch.operators.candidate_counts import distinct_versions
+from rollmatch.operators.graph import edges_within_groups
 from rollmatch.operators.sides import Sides
 from rollmatch.operators.upsert import upsert
 from rollmatch.plans import linking, pair_files
@@ -159,3 +160,10 @@ def test_a_long_export_of_pairs_takes_a_fraction_of_its_text_on_disk(spark, tmp_
     assert result.figures["pairs"] == 900
     packed = b"".join(part.read_bytes() for part in tmp_path.glob("pairs/part-*"))
     assert 5 * len(packed) < len(gzip.decompress(packed))
+
+
+def test_members_without_a_group_mate_are_not_shuffled_for_edges(shuffling):
+    members = shuffling.range(1000).selectExpr("id % 990 AS name", "id AS node")
+    edges = edges_within_groups(members, ["name"], "node")
+    assert largest_shuffle(edges, "node") == 20
+    assert set(bag(edges)) == {(n, n % 990) for n in (*range(10), *range(990, 1000))}
