@@ -7,7 +7,7 @@ from rollmatch.functions.text import SPACE, name_key
 from rollmatch.operators.columns import in_counties
 from rollmatch.operators.joins import having_key, lookup, narrow_to
 from rollmatch.plans.linking import primary_matches
-from rollmatch.plans.registry import current_records
+from rollmatch.plans.registry import current_records, current_registry
 from rollmatch.plans.runs import JobResult, report
 from rollmatch.plans.upkeep import with_settled_matches
 from rollmatch.rules import DEFAULT_RULES, LinkRules
@@ -72,7 +72,7 @@ def turnout_by_district(
     Voters count by their current record if that is in a served county, whatever their status.
     """
     linked = _named_voters(contacts, voters, nicknames, rules).selectExpr("voter_key", "true AS is_linked")
-    served = in_counties(current_records(voters), rules.counties)
+    served = in_counties(current_registry(voters), rules.counties)
     records = served.select("ad", name_key("sboeid").alias("voter_key"), elections().alias("elections"))
     # Everyone also takes part in a null election, so one aggregation counts the districts' voters too.
     tallies = materialize(

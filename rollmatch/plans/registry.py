@@ -10,7 +10,7 @@ from rollmatch.functions.address import clean_street, clean_unit, zip_key
 from rollmatch.functions.rows import ascending, count_present
 from rollmatch.functions.text import empty_to_null, null_to_empty, upper_or_null
 from rollmatch.operators.columns import in_counties
-from rollmatch.operators.joins import lookup
+from rollmatch.operators.joins import lookup, with_key_hint
 from rollmatch.operators.ordering import first_per_key, with_position
 from rollmatch.operators.upsert import count_origins, latest_per_key, upsert
 from rollmatch.plans.runs import JobResult, report
@@ -194,10 +194,18 @@ def current_records(voters: DataFrame) -> DataFrame:
     return first_per_key(voters, ["sboeid"], order)
 
 
+def current_registry(voters: DataFrame) -> DataFrame:
+    """`current_records` of a stored registry. It is read thrice, but few rows with an id of their own are shuffled."""
+    repeated = materialize(voters.groupBy("sboeid").count().where("count > 1"), "repeated-ids")
+    hinted = with_key_hint(voters, repeated, ["sboeid"], "_may_repeat")
+    chosen = current_records(hinted.where("_may_repeat"))
+    return chosen.unionByName(hinted.where("NOT _may_repeat")).drop("_may_repeat")
+
+
 def store_current_records(voters: DataFrame, location: str) -> DataFrame:
     """Store `current_records`, each with the number of rows that it stands for."""
     repeated = voters.groupBy("sboeid").count().where("count > 1")
-    counted = lookup(current_records(voters), repeated, ["sboeid"])
+    counted = lookup(current_registry(voters), repeated, ["sboeid"])
     return write_parquet(
         counted.selectExpr(*REGISTRY_COLUMNS, "coalesce(count, 1) AS record_count"), location
     )

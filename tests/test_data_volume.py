@@ -11,7 +11,7 @@ from rollmatch.operators.candidate_counts import distinct_versions
 from rollmatch.operators.graph import edges_within_groups
 from rollmatch.operators.sides import Sides
 from rollmatch.operators.upsert import upsert
-from rollmatch.plans import linking, pair_files
+from rollmatch.plans import linking, pair_files, registry
 from rollmatch.sources import scratch
 from rollmatch.sources.csv_files import read_csv, write_csv
 from rollmatch.sources.tables import small_table, write_parquet
@@ -167,3 +167,10 @@ def test_members_without_a_group_mate_are_not_shuffled_for_edges(shuffling):
     edges = edges_within_groups(members, ["name"], "node")
     assert largest_shuffle(edges, "node") == 20
     assert set(bag(edges)) == {(n, n % 990) for n in (*range(10), *range(990, 1000))}
+
+
+def test_voters_with_one_record_are_current_without_a_shuffle(shuffling):
+    voters = table(shuffling, "voters", *({"sboeid": f"V{n % 490}", "regdate": f"{n:08d}"} for n in range(500)))
+    current = registry.current_registry(voters)
+    assert 10 <= largest_shuffle(current, "voterhistory") < 60
+    assert bag(current) == bag(registry.current_records(voters))
