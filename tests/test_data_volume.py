@@ -53,6 +53,16 @@ def test_narrowing_to_many_keys_broadcasts_few_words_and_loses_no_row(spark, mon
     assert sum(sent) <= (1000 if large else 250)
 
 
+@pytest.mark.parametrize("keys", [800, 8000])
+def test_a_key_filter_is_broadcast_in_far_fewer_rows_than_it_has_words(spark, monkeypatch, keys):
+    sent, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda rows: sent.append(rows.count()) or broadcast(rows))
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 1000)
+    kept = bag(joins.narrow_to(spark.range(10 * keys), spark.range(keys), ["id"]))
+    assert bag(spark.range(keys)) <= kept and kept.total() < 1.5 * keys
+    assert sum(sent) <= 125
+
+
 def test_a_key_hint_holds_for_keys_of_different_types(spark):
     rows = spark.range(100)
     hinted = joins.with_key_hint(rows, rows.selectExpr("int(id) AS id"), ["id"], "may_occur")
