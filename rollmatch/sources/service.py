@@ -3,6 +3,7 @@
 The length of a list is unknown until its first empty page. So pages are fetched in waves of growing
 size, in which each task walks short spans of consecutive pages. Every wave is landed whole or not
 at all, and the next one is planned from the landed pages alone, which is also how a restart resumes.
+Many lists are dealt over several waves, so a task's work grows neither with their number nor their length.
 """
 
 import json
@@ -38,6 +39,9 @@ Transport = Callable[[str], tuple[int | None, str | None]]
 
 PAGES_PER_SPAN = 16
 
+# A wave gives each connection up to about this many spans.
+SPANS_PER_TASK = 512
+
 # A wave asks for up to this many times the pages that a download has had so far.
 _GROWTH = 4
 
@@ -184,18 +188,24 @@ def land_pages(
     """
     spark = downloads.sparkSession
     first_wave = next(wave for wave in count() if not is_published(spark, f"{location}/wave={wave}"))
-    for wave in count(first_wave):
+    wave, wave_spans = first_wave, service.connections * SPANS_PER_TASK
+    while True:
         landed = landed_pages(spark, location)
         progress = lookup(downloads, _progress(landed, service.page_size), ["download_id"])
-        spans = _next_spans(progress, service.page_size, max_records)
+        spans = _next_spans(progress, service.page_size, max_records, wave_spans)
         if wave == first_wave:
             spans = spans.unionByName(_failed_spans(landed, progress))
         spans = materialize(spans, "spans")
-        if spans.isEmpty():
+        shares = -(-spans.count() // wave_spans)
+        if not shares:
             return landed
-        answers = spans.repartition(service.connections).mapInPandas(service.walk_spans, _ANSWER)
-        page_id = F.monotonically_increasing_id() + (wave << 48)
-        write_parquet(answers.select(page_id.alias("page_id"), "*"), f"{location}/wave={wave}")
+        for share in range(shares):
+            # A download's spans land together, so that a stop leaves no gap between its pages.
+            own = spans.where(F.pmod(F.xxhash64("download_id"), F.lit(shares)) == share)
+            answers = own.repartition(service.connections).mapInPandas(service.walk_spans, _ANSWER)
+            page_id = F.monotonically_increasing_id() + (wave << 48)
+            write_parquet(answers.select(page_id.alias("page_id"), "*"), f"{location}/wave={wave}")
+            wave += 1
 
 
 def _progress(landed: DataFrame, page_size: int) -> DataFrame:
@@ -207,10 +217,10 @@ def _progress(landed: DataFrame, page_size: int) -> DataFrame:
     )
 
 
-def _next_spans(progress: DataFrame, page_size: int, max_records: int | None) -> DataFrame:
-    """Spans beyond the pages asked for so far, for the downloads that have not ended."""
+def _next_spans(progress: DataFrame, page_size: int, max_records: int | None, most_spans: int) -> DataFrame:
+    """Up to `most_spans` spans beyond the pages asked for so far, for each download that has not ended."""
     span = PAGES_PER_SPAN * page_size
-    length = F.greatest(F.col("asked_until") * _GROWTH, F.lit(span))
+    length = F.least(F.greatest(F.col("asked_until") * _GROWTH, F.lit(span)), F.lit(most_spans * span))
     if max_records is not None:
         length = F.least(length, max_records - F.col("records"))
     return (

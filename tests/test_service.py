@@ -50,6 +50,17 @@ def test_whole_lists_are_landed_with_one_request_per_page(spark, tmp_path):
     assert len(requests) == len(set(requests)) == landed.select("page_id").distinct().count()
 
 
+def test_many_lists_are_dealt_over_waves_of_short_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(service, "SPANS_PER_TASK", 4, raising=False)
+    lengths = [*range(31), 40]
+    landed = fetch_pages(lists(spark, *lengths), fake_service(CONTACT_DIALECT, tmp_path / "log"), tmp_path / "pages")
+    assert records_per_download(landed) == {length: length for length in lengths}
+    requests = (tmp_path / "log").read_text().split()
+    assert len(requests) == len(set(requests)) == landed.select("page_id").distinct().count()
+    lists_per_task = bag(landed.where("page_offset = 0").select("_metadata.file_path"))
+    assert max(lists_per_task.values()) <= 6
+
+
 def test_a_second_run_fetches_only_what_an_outage_left_open(spark, tmp_path):
     outage = fake_service(SIGNUP_DIALECT, tmp_path / "first", lambda offset: offset == 4 or offset >= 20)
     with pytest.raises(UnfinishedDownloads, match="signups download 41 has 18 records .* from offset 4"):
