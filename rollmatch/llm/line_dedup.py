@@ -12,19 +12,21 @@ Chunks are counted by their hashes, so most text never enters that shuffle. Thos
 then grouped by their bytes, and only that comparison removes anything.
 """
 
-import re
 from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollmatch.llm.documents import DOCUMENT_KEY_TYPE, document_key, id_order, map_text_blocks
+from rollmatch.llm.arrays import as_lists, bounds_of, owners_of
+from rollmatch.llm.documents import DOCUMENT_KEY_TYPE, document_key, gather_by_document, id_order, map_text_blocks
 from rollmatch.llm.passages import as_spans, repeated_passages
+from rollmatch.llm.words import byte_class
 from rollmatch.operators.joins import lookup
 from rollmatch.sources.scratch import condense, materialize
 
@@ -33,7 +35,11 @@ Span = tuple[int, int]
 # A span, and whether it is a soft line rather than a chunk.
 Piece = tuple[int, int, bool]
 
-_SENTENCE_END = re.compile(rb"[.!?\n](?:(?<=\n)|\r\n|\s)")
+# For each piece of a block of texts: the number of its text, its start and its stop.
+Places = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+_SENTENCE_MARKS = byte_class(rb"[.!?\n]")
+_IS_BLANK = np.frombuffer(byte_class(rb"[^\S\n]"), bool)
 _BLANKS = b" \t\r\x0b\x0c"
 
 
@@ -83,14 +89,8 @@ def chunk_spans(text: bytes, chunking: Chunking = Chunking()) -> Iterator[Span]:
 
 def soft_lines(text: bytes, chunking: Chunking = Chunking()) -> Iterator[Span]:
     """The byte ranges of a text wrapped after each sentence or line of at least `min_bytes`."""
-    start = sentence_start = 0
-    for end in map(re.Match.end, _SENTENCE_END.finditer(text)):
-        if end - sentence_start > chunking.min_bytes:
-            yield start, end - 1
-            start = end
-        sentence_start = end
-    if start < len(text):
-        yield start, len(text)
+    _, starts, stops = _soft_lines([text], chunking)
+    return zip(starts.tolist(), stops.tolist())
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -147,61 +147,70 @@ def _suspects(rows: DataFrame, chunking: Chunking) -> DataFrame:
     """Per document, the `spans` of the pieces whose hash occurs more than once."""
 
     def hash_chunks(texts: list[bytes], batch: pa.RecordBatch) -> Iterator[tuple]:
-        dropped_bits = 64 - chunking.hash_bits
-        found = [
-            (row, (start, stop, soft), xxhash.xxh3_64_intdigest(text[start:stop], soft) >> dropped_bits)
-            for row, text in enumerate(texts)
-            for start, stop, soft in _pieces(text, chunking)
-        ]
-        if found:
-            owners, pieces, hashes = zip(*found)
-            yield batch["document"].take(list(owners)), _as_numbers(pieces), hashes
-
-    fields = f"document {DOCUMENT_KEY_TYPE}, span long, hash long"
-    chunks = materialize(map_text_blocks(rows, hash_chunks, fields), "chunks")
+        for soft, find in enumerate([_chunks] if chunking.passage_words is None else [_chunks, _soft_lines]):
+            owners, starts, stops = find(texts, chunking)
+            places = zip(owners.tolist(), starts.tolist(), stops.tolist())
+            hashes = [xxhash.xxh3_64_intdigest(texts[row][start:stop], soft) for row, start, stop in places]
+            short = np.array(hashes, np.uint64) >> (64 - chunking.hash_bits)
+            spans, bounds = starts << 32 | stops << 1 | soft, np.searchsorted(owners, np.arange(len(texts) + 1))
+            yield batch["document"], as_lists(spans, bounds), as_lists(short.view(np.int64), bounds)
+
+    fields = f"document {DOCUMENT_KEY_TYPE}, span array<long>, hash array<long>"
+    hashed = materialize(map_text_blocks(rows, hash_chunks, fields), "chunks")
+    chunks = hashed.selectExpr("document", "inline(arrays_zip(span, hash))")
     repeated = chunks.groupBy("hash").count().where("count > 1").drop("count")
-    suspect = lookup(chunks, repeated, ["hash"], "left_semi")
-    return suspect.groupBy("document").agg(F.collect_set("span").alias("spans"))
+    suspect = lookup(chunks, repeated.hint("shuffle_hash"), ["hash"], "left_semi")
+    return gather_by_document(suspect, F.collect_set("span").alias("spans"))
 
 
 def _first_occurrences(suspect_rows: DataFrame) -> DataFrame:
     """Per document, the `first_spans`: its suspect pieces whose bytes occur nowhere earlier."""
 
     def cut_out(texts: list[bytes], batch: pa.RecordBatch) -> Iterator[tuple]:
-        found = [(row, piece) for row, pieces in enumerate(_pieces_of(batch)) for piece in pieces]
-        owners, pieces = zip(*found)
-        contents = [texts[row][start:stop] for row, (start, stop, _) in found]
-        yield batch["document"].take(list(owners)), _as_numbers(pieces), contents
+        owners, spans = batch["spans"].value_parent_indices().to_numpy(), batch["spans"].flatten().to_numpy()
+        places = zip(owners.tolist(), (spans >> 32).tolist(), (spans % 2**32 >> 1).tolist())
+        yield batch["document"].take(owners), spans, [texts[row][start:stop] for row, start, stop in places]
 
-    return (
+    firsts = (
         map_text_blocks(suspect_rows, cut_out, f"document {DOCUMENT_KEY_TYPE}, span long, content binary")
-        .groupBy("content", (F.col("span") % 2).alias("soft"))
+        .groupBy(F.xxhash64("content"), "content", (F.col("span") % 2).alias("soft"))
         .agg(F.min(F.struct(id_order().alias("owner"), "span")).alias("first"))
-        .groupBy(F.col("first.owner.document").alias("document"))
-        .agg(F.collect_list("first.span").alias("first_spans"))
+        .select("first.owner.document", "first.span")
     )
-
-
-def _as_numbers(pieces: Iterable[Piece]) -> list[int]:
-    """Pieces travel as single numbers, for which Spark's set operations on arrays take linear time."""
-    return [start << 32 | stop << 1 | soft for start, stop, soft in pieces]
+    return gather_by_document(firsts, F.collect_list("span").alias("first_spans"))
 
 
 def _pieces_of(batch: pa.RecordBatch) -> list[list[Piece]]:
+    """Pieces travel as single numbers, for which Spark's set operations on arrays take linear time."""
     return [
         [(number >> 32, number % 2**32 >> 1, number % 2 == 1) for number in sorted(numbers or ())]
         for numbers in batch["spans"].to_pylist()
     ]
 
 
-def _pieces(text: bytes, chunking: Chunking) -> Iterator[Piece]:
-    """All that is compared of a text."""
-    for start, stop in (*chunk_spans(text, chunking), *_paragraphs(text, chunking.paragraph_words)):
-        if stop - start >= chunking.min_bytes:
-            yield start, stop, False
-    if chunking.passage_words is not None:
-        for start, stop in soft_lines(text, chunking):
-            yield start, stop, True
+def _chunks(texts: list[bytes], chunking: Chunking) -> Places:
+    """The chunks and paragraphs that are long enough to be compared."""
+    found = [[*chunk_spans(text, chunking), *_paragraphs(text, chunking.paragraph_words)] for text in texts]
+    starts, stops = np.array([end for own in found for span in own for end in span], np.int64).reshape(-1, 2).T
+    is_long = stops - starts >= chunking.min_bytes
+    return owners_of([len(own) for own in found])[is_long], starts[is_long], stops[is_long]
+
+
+def _soft_lines(texts: list[bytes], chunking: Chunking) -> Places:
+    """A sentence ends with a line feed, or with a blank after `.`, `!` or `?` that does not begin a CR LF."""
+    joined = b"\0".join([*texts, b"\0"])
+    data, bounds = np.frombuffer(joined, np.uint8), bounds_of([len(text) + 1 for text in texts])
+    marks = np.flatnonzero(np.frombuffer(joined.translate(_SENTENCE_MARKS), bool))
+    is_feed, following = data[marks] == ord("\n"), data[marks + 1]
+    has_blank = _IS_BLANK[following] & ((following != ord("\r")) | (data[marks + 2] != ord("\n")))
+    ends = (marks + 2 - is_feed)[is_feed | has_blank]
+    lengths = np.minimum(np.diff(ends, prepend=0), ends - bounds[np.searchsorted(bounds, ends) - 1])
+
+    edges = np.sort(np.concatenate([bounds, ends[lengths > chunking.min_bytes]]))
+    owners = np.searchsorted(bounds, edges[1:]) - 1
+    is_kept = (np.diff(edges) > 1) | (edges[1:] < bounds[owners + 1])
+    starts, stops = edges[:-1] - bounds[owners], edges[1:] - 1 - bounds[owners]
+    return owners[is_kept], starts[is_kept], stops[is_kept]
 
 
 def _cuts(text: bytes, repeated: list[Piece], passages: list[Span], chunking: Chunking) -> list[Span]:

@@ -7,6 +7,9 @@ anchors. Neighbouring windows mostly share theirs, and together make up a *stret
 2. A stretch with the same bytes as an earlier one holds nothing else.
 3. The rest share an anchor but differ, as at the edges of a passage. They are compared window by window.
 
+The stretches of an anchor meet in one task, which takes steps 2 and 3 at once. For a *crowded* anchor, with
+more text than a task should hold, each of the two steps is an aggregation across the cluster.
+
 Hashes only choose what is compared. Equal pieces are grouped, never paired, so a common passage costs
 no more per copy than a rare one.
 """
@@ -15,18 +18,23 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollmatch.llm.arrays import bounds_of
-from rollmatch.llm.documents import id_order, map_text_blocks
+from rollmatch.llm.arrays import as_lists, bounds_of
+from rollmatch.llm.documents import gather_by_document, id_order, map_text_blocks, text_blocks
 from rollmatch.llm.words import Words
-from rollmatch.operators.joins import lookup
+from rollmatch.operators.joins import lookup, narrow_to
 from rollmatch.sources.scratch import condense
 
 # For each piece of a block of texts: its first word, its last word, and its hash.
 Pieces = tuple[np.ndarray, np.ndarray, np.ndarray]
 
+# An anchor is crowded if its stretches have more bytes than this.
+CROWDED_BYTES = 2**20
+
 
 def repeated_passages(rows: DataFrame, size: int, hash_bits: int = 63) -> DataFrame:
     """Per `document`, the `passages` of its `text` that its later occurrences of `size`-word windows cover.
@@ -37,18 +45,14 @@ def repeated_passages(rows: DataFrame, size: int, hash_bits: int = 63) -> DataFr
 
     def build() -> DataFrame:
         stretches = condense(spark, lambda: _suspects(rows, _stretches, size, hash_bits), "suspect-stretches")
-        distinct = condense(spark, lambda: _firsts(rows.join(stretches, "document"), bytes), "distinct-stretches")
-
-        # Each variant stands in as a document, ordered by its own document and its place there.
-        placed = F.col("document").withField("start", F.shiftright("span", 32)).alias("document")
-        variants = condense(spark, lambda: _sharing_a_hash(distinct).select(placed, "text"), "variants")
-        windows = condense(spark, lambda: _suspects(variants, _windows, size, hash_bits), "suspect-windows")
-        edges = _later(windows, _firsts(variants.join(windows, "document"), _single_spaced))
-        in_document = F.transform("spans", lambda span: span + F.col("document.start") * (2**32 + 1))
-        edges = edges.withColumn("spans", in_document).withColumn("document", F.col("document").dropFields("start"))
-
-        found = _later(stretches, distinct).union(edges)
-        return found.groupBy("document").agg(F.flatten(F.collect_list("spans")).alias("passages"))
+        ordinary, crowded = (
+            stretches.withColumn("pieces", F.expr(f"filter(pieces, piece -> {test})")).where("size(pieces) > 0")
+            for test in ("NOT piece.crowded", "piece.crowded")
+        )
+        found = _own_repeats(stretches).union(_repeats_within_tasks(_with_texts(ordinary, rows), size))
+        if not crowded.isEmpty():
+            found = found.union(_repeats_in_crowds(rows, crowded, size, hash_bits))
+        return gather_by_document(found, F.collect_list("span").alias("passages"))
 
     return condense(spark, build, "passages")
 
@@ -58,6 +62,81 @@ def as_spans(numbers: Iterable[int] | None) -> list[tuple[int, int]]:
     return [divmod(number, 2**32) for number in numbers or ()]
 
 
+def _repeats_within_tasks(suspect_rows: DataFrame, size: int) -> DataFrame:
+    """The `document` and `span` of the repeats among stretches whose anchors are not crowded."""
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in map(_in_corpus_order, _whole_groups(batches)):
+            is_first = _is_first(block["text"])
+            yield block.select(["document", "span"]).filter(~is_first)
+
+            distinct = block.filter(is_first)
+            counts = np.unique(distinct["hash"].to_numpy(), return_counts=True)[1]
+            variants = distinct.filter(np.repeat(counts > 1, counts))
+            if len(variants):
+                yield _later_windows(variants, size)
+
+    grouped = _cut_out(suspect_rows, bytes).repartition("hash").sortWithinPartitions("hash")
+    return grouped.mapInArrow(compare, grouped.select("document", "span").schema)
+
+
+def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut rows that are sorted by `hash` into small blocks, each with all rows of its hashes."""
+    held = []
+    for batch in batches:
+        for block in text_blocks(batch["text"]):
+            (rows,) = pa.Table.from_batches([*held, batch[block]]).combine_chunks().to_batches()
+            hashes = rows["hash"].to_numpy()
+            last_group = int(np.searchsorted(hashes, hashes[-1]))
+            if last_group:
+                yield rows[:last_group]
+            held = [rows[last_group:]]
+    yield from held
+
+
+def _in_corpus_order(block: pa.RecordBatch) -> pa.RecordBatch:
+    """Sort the stretches of each hash by `id_order` and place. Those of a repeated row are kept once."""
+    keys = pa.table([block["hash"], *block["document"].flatten(), block["span"]], ["hash", "id", "digest", "span"])
+    order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]).to_numpy()
+    codes = [pc.dictionary_encode(key.combine_chunks(), "encode").indices.to_numpy()[order] for key in keys.columns]
+    return block.take(order[np.diff(codes, prepend=-1).any(axis=0)])
+
+
+def _later_windows(variants: pa.RecordBatch, size: int) -> pa.RecordBatch:
+    """The `document` and `span` of each run of windows whose words occur earlier among these stretches."""
+    words = Words(variants["text"].to_pylist())
+    firsts = np.flatnonzero(words.remaining >= size)
+    numbers = sliding_window_view(words.strings().dictionary_encode().indices.to_numpy(), size)[firsts]
+    windows = pa.Array.from_buffers(pa.binary(numbers[0].nbytes), len(firsts), [None, pa.py_buffer(numbers.ravel())])
+    later = firsts[~_is_first(windows)]
+    run_firsts, run_lasts = later[np.diff(later, prepend=-2) != 1], later[np.diff(later, append=-2) != 1] + size - 1
+    owners = words.owners[run_firsts]
+    shifts = (variants["span"].to_numpy()[owners] >> 32) - words.starts[words.bounds[owners]]
+    spans = (words.starts[run_firsts] + shifts) << 32 | (words.stops[run_lasts] + shifts)
+    return pa.record_batch([variants["document"].take(owners), pa.array(spans)], ["document", "span"])
+
+
+def _is_first(values: pa.Array) -> np.ndarray:
+    """For each value, whether no earlier one equals it."""
+    is_first = np.zeros(len(values), bool)
+    is_first[np.unique(values.dictionary_encode().indices.to_numpy(), return_index=True)[1]] = True
+    return is_first
+
+
+def _repeats_in_crowds(rows: DataFrame, stretches: DataFrame, size: int, hash_bits: int) -> DataFrame:
+    """The `document` and `span` of the repeats among `stretches`, however many of them share an anchor."""
+    spark = rows.sparkSession
+    distinct = condense(spark, lambda: _firsts(_with_texts(stretches, rows), bytes), "distinct-stretches")
+
+    # Each variant stands in as a document, ordered by its own document and its place there.
+    placed = F.col("document").withField("start", F.shiftright("span", 32)).alias("document")
+    variants = condense(spark, lambda: _sharing_a_hash(distinct).select(placed, "text"), "variants")
+    windows = condense(spark, lambda: _suspects(variants, _windows, size, hash_bits), "suspect-windows")
+    edges = _own_repeats(windows).union(_later(windows, _firsts(variants.join(windows, "document"), _single_spaced)))
+    in_document = F.col("span") + F.col("document.start") * (2**32 + 1)
+    return _later(stretches, distinct).union(edges.select(F.col("document").dropFields("start"), in_document))
+
+
 def _windows(words: Words, size: int) -> Pieces:
     firsts = np.flatnonzero(words.remaining >= size)
     return firsts, firsts + size - 1, words.run_hashes(size)[firsts]
@@ -78,35 +157,80 @@ def _stretches(words: Words, size: int) -> Pieces:
 
 
 def _suspects(rows: DataFrame, pieces: Callable[[Words, int], Pieces], size: int, hash_bits: int) -> DataFrame:
-    """Per document, the `span` and `hash` of the `pieces` whose hash occurs more than once."""
+    """Per document, the `span`, `hash` and `crowded` flag of the `pieces` whose hash occurs more than once.
+
+    Pieces with the bytes of an earlier one in their own document are settled at once, as the spans in `repeats`.
+    """
 
     def hash_pieces(texts: list[bytes], batch: pa.RecordBatch) -> Iterator[tuple]:
         words = Words(texts)
         firsts, lasts, hashes = pieces(words, size)
         owners = words.owners[firsts]
         offsets = bounds_of([len(text) + 1 for text in texts])[owners] + 1
-        spans = (words.starts[firsts] - offsets) << 32 | (words.stops[lasts] - offsets)
-        yield batch["document"].take(owners), spans, hashes >> (64 - hash_bits)
+        starts, stops = words.starts[firsts] - offsets, words.stops[lasts] - offsets
+        is_new = np.ones(len(hashes), bool)
+        _, groups, counts = np.unique(hashes + owners, return_inverse=True, return_counts=True)
+        twins, seen = np.flatnonzero(counts[groups] > 1), {}
+        places = zip(owners[twins].tolist(), starts[twins].tolist(), stops[twins].tolist())
+        is_new[twins] = [seen.setdefault((row, texts[row][start:stop]), start) == start for row, start, stop in places]
+
+        numbers = np.arange(len(texts) + 1)
+        bounds = np.searchsorted(owners[is_new], numbers)
+        repeat_owners, repeats = _overlaps_merged(owners[~is_new], starts[~is_new], stops[~is_new])
+        yield (
+            batch["document"],
+            as_lists((starts << 32 | stops)[is_new], bounds),
+            as_lists(hashes[is_new] >> (64 - hash_bits), bounds),
+            as_lists(repeats, np.searchsorted(repeat_owners, numbers)),
+        )
+
+    fields = f"{_document_field(rows)}, span array<long>, hash array<long>, repeats array<long>"
+    hashed = condense(rows.sparkSession, lambda: map_text_blocks(rows, hash_pieces, fields), "pieces")
+    shared = _sharing_a_hash(hashed.selectExpr("document", "inline(arrays_zip(span, hash))"))
+    suspects = gather_by_document(shared, F.collect_set(F.struct("span", "hash", "crowded")).alias("pieces"))
+    return suspects.join(hashed.where("size(repeats) > 0").select("document", "repeats"), "document", "full")
+
+
+def _overlaps_merged(owners: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The owner and span of each run of overlapping pieces, given in ascending order."""
+    is_first = np.ones(len(owners), bool)
+    is_first[1:] = (owners[1:] != owners[:-1]) | (starts[1:] > stops[:-1])
+    return owners[is_first], starts[is_first] << 32 | stops[np.roll(is_first, -1)]
 
-    hashed = condense(rows.sparkSession, lambda: map_text_blocks(rows, hash_pieces, _piece_fields(rows)), "pieces")
-    return _sharing_a_hash(hashed).groupBy("document").agg(F.collect_set(F.struct("span", "hash")).alias("pieces"))
+
+def _own_repeats(suspects: DataFrame) -> DataFrame:
+    return suspects.select("document", F.explode("repeats").alias("span"))
+
+
+def _with_texts(suspects: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add each suspect's `text`. Most other texts are ruled out by their id, and not shuffled."""
+    sides = (side.withColumn("_id", F.col("document.doc_id")) for side in (rows, suspects))
+    return narrow_to(*sides, ["_id"], large=True).drop("_id").join(suspects, "document")
 
 
 def _sharing_a_hash(pieces: DataFrame) -> DataFrame:
-    return lookup(pieces, pieces.groupBy("hash").count().where("count > 1").drop("count"), ["hash"], "left_semi")
+    """The pieces whose hash occurs more than once, and whether it is `crowded`."""
+    is_crowded = F.sum(F.col("span") % 2**32 - F.shiftright("span", 32)) > CROWDED_BYTES
+    groups = pieces.groupBy("hash").agg(F.count("*").alias("count"), is_crowded.alias("crowded"))
+    return lookup(pieces, groups.where("count > 1").drop("count").hint("shuffle_hash"), ["hash"], "inner")
 
 
-def _firsts(suspect_rows: DataFrame, spell: Callable[[bytes], bytes]) -> DataFrame:
-    """Each distinct `text` that `spell` makes of the pieces, with its `hash` and first `document` and `span`."""
+def _cut_out(suspect_rows: DataFrame, spell: Callable[[bytes], bytes]) -> DataFrame:
+    """Each piece's `document`, `span` and `hash`, and the `text` that `spell` makes of it."""
 
     def cut_out(texts: list[bytes], batch: pa.RecordBatch) -> Iterator[tuple]:
-        owners, (spans, hashes) = batch["pieces"].value_parent_indices(), batch["pieces"].flatten().flatten()
+        owners, (spans, hashes, _) = batch["pieces"].value_parent_indices(), batch["pieces"].flatten().flatten()
         places = zip(owners.to_pylist(), as_spans(spans.to_pylist()))
         contents = [spell(texts[row][start:stop]) for row, (start, stop) in places]
         yield batch["document"].take(owners), spans, hashes, contents
 
+    return map_text_blocks(suspect_rows, cut_out, f"{_document_field(suspect_rows)}, span long, hash long, text binary")
+
+
+def _firsts(suspect_rows: DataFrame, spell: Callable[[bytes], bytes]) -> DataFrame:
+    """Each distinct `text` that `spell` makes of the pieces, with its `hash` and first `document` and `span`."""
     return (
-        map_text_blocks(suspect_rows, cut_out, f"{_piece_fields(suspect_rows)}, text binary")
+        _cut_out(suspect_rows, spell)
         .groupBy("hash", "text")
         .agg(F.min(F.struct(id_order().alias("owner"), "span")).alias("first"))
         .select("first.owner.document", "first.span", "hash", "text")
@@ -114,14 +238,14 @@ def _firsts(suspect_rows: DataFrame, spell: Callable[[bytes], bytes]) -> DataFra
 
 
 def _later(suspects: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Per document that has any, the `spans` of the suspect pieces that are not among the `firsts`."""
+    """The `document` and `span` of the suspect pieces that are not among the `firsts`."""
     kept = firsts.groupBy("document").agg(F.collect_list("span").alias("kept"))
     spans = F.coalesce(F.array_except("pieces.span", "kept"), "pieces.span")
-    return suspects.join(kept, "document", "left").select("document", spans.alias("spans")).where("size(spans) > 0")
+    return suspects.join(kept, "document", "left").select("document", F.explode(spans).alias("span"))
 
 
-def _piece_fields(rows: DataFrame) -> str:
-    return f"document {rows.schema['document'].dataType.simpleString()}, span long, hash long"
+def _document_field(rows: DataFrame) -> str:
+    return f"document {rows.schema['document'].dataType.simpleString()}"
 
 
 def _single_spaced(text: bytes) -> bytes:

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from rollmatch.llm import passages as long_passages
 from rollmatch.llm.line_dedup import (
     Chunking,
     chunk_spans,
@@ -196,6 +197,23 @@ def test_exactly_the_words_of_long_repeats_go(spark, hash_bits):
     assert texts_after(spark, rows, hash_bits=hash_bits) == expected != dict(rows)
 
 
+@pytest.mark.parametrize("crowded_bytes", [None, 3000])
+def test_only_crowded_anchors_are_aggregated_and_the_same_words_go(spark, monkeypatch, crowded_bytes):
+    aggregated, firsts = [], long_passages._firsts
+    monkeypatch.setattr(long_passages, "_firsts", lambda *given: aggregated.append(given) or firsts(*given))
+    if crowded_bytes:
+        monkeypatch.setattr(long_passages, "CROWDED_BYTES", crowded_bytes)
+    common, rare = prose("common", 90).split(), prose("rare", 70).split()
+    rows, seen, expected = [], set(), {}
+    for number, doc_id in enumerate([*range(20), None]):
+        words = [f"start{number}", *common[number:] * (1 + number % 3), f"end{number}", *rare * (number % 20 == 0)]
+        cut = plain_repeated_words(words, seen)
+        rows.append((doc_id, " ".join(words)))
+        expected[doc_id] = " ".join(word for place, word in enumerate(words) if place not in cut)
+    assert texts_after(spark, rows + rows[:2]) == expected
+    assert bool(aggregated) == bool(crowded_bytes)
+
+
 def test_near_copies_can_be_left_whole(spark):
     original = sentences("original", 10)
     rows = [(1, original), (2, f"{original} {sentences(2, 1)}"), (3, f"{original} {sentences(3, 20)}")]
