@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from rollmatch.functions.rows import total
 from rollmatch.operators.columns import evaluate_once, union_all
-from rollmatch.operators.joins import join_load, key_sizes, large_filter_keys, narrow_to, tiled_join
+from rollmatch.operators.joins import JoinLoad, join_load, key_sizes, large_filter_keys, narrow_to, tiled_join
 from rollmatch.session import side_by_side
 from rollmatch.sources.scratch import condense, materialize
 
@@ -21,6 +21,9 @@ _BAND_WIDTH = 6
 _MASK_WORDS = 2
 _MINHASH_SEED = 20250505
 
+# One text in so many is counted to find the band hashes whose pairs are spread over several tasks.
+_TEXTS_PER_COUNTED = 16
+
 
 def one_edit_apart(left: DataFrame, left_text: str, right: DataFrame, right_text: str) -> DataFrame:
     """Join the rows whose texts differ by one inserted, deleted or replaced character.
@@ -53,32 +56,38 @@ def similar_couples(left: DataFrame, right: DataFrame, threshold: float, recall:
     proposed couple are then measured, so every reported similarity is exact.
 
     `left` should be the smaller table. The bands are taken so many at a time that its hashes fit a key
-    filter, which keeps most hashes of `right` from being stored or shuffled.
+    filter, which keeps most hashes of `right` from being shuffled. The others are shuffled once.
     """
     spark = left.sparkSession
     band_hit = min(threshold**_BAND_WIDTH, recall)
     band_count = int(np.ceil(np.log1p(-recall) / np.log1p(-band_hit)))
     (left_rows, left_texts), (right_rows, right_texts) = side_by_side(
-        spark, lambda: _prepare(left, "left", band_count), lambda: _prepare(right, "right", band_count)
+        spark, lambda: _prepare(left, "left"), lambda: _prepare(right, "right")
     )
     is_plausible = _most_similarity() >= threshold
 
+    def found(texts: DataFrame, bands: slice, sought: DataFrame) -> DataFrame:
+        return narrow_to(_under_bands(texts, "right", band_count, bands), sought, ["band"], large=True)
+
     def propose(bands: slice) -> DataFrame:
         sought = materialize(_under_bands(left_texts, "left", band_count, bands), "bands")
-        offered = _under_bands(right_texts, "right", band_count, bands)
-        found = materialize(narrow_to(offered, sought, ["band"], large=True), "bands")
-        met = tiled_join(sought, found, ["band"], join_load(key_sizes(sought, found, ["band"])))
+        counted_left = sought.where(_is_counted(F.col("left_key")))
+        counted_right = found(right_texts.where(_is_counted(F.xxhash64("right_text"))), bands, counted_left)
+        load = _band_load(counted_left, materialize(counted_right, "bands"))
+        met = tiled_join(sought, found(right_texts, bands, sought), ["band"], load)
         return met.where(is_plausible).select("left_key", "right_key").distinct()
 
     step = max(large_filter_keys() // max(left_texts.count(), 1), 1)
     turns = (partial(propose, slice(first, first + step)) for first in range(0, band_count, step))
     texts = materialize(union_all(condense(spark, turn, "proposed") for turn in turns).distinct(), "proposed")
-    owned = tiled_join(texts, left_rows, ["left_key"])
+    owned = tiled_join(texts, _rows_named_in(texts, "left_key", left_rows, "left"), ["left_key"])
     owned = materialize(owned.select("left_id", "right_key").distinct(), "proposed")
-    couples = tiled_join(owned, right_rows, ["right_key"]).select("left_id", "right_id").distinct()
+    couples = tiled_join(owned, _rows_named_in(owned, "right_key", right_rows, "right"), ["right_key"])
+    couples = materialize(couples.select("left_id", "right_id").distinct(), "proposed")
 
-    with_left = tiled_join(materialize(couples, "proposed"), left_rows, ["left_id"])
-    pairs = tiled_join(materialize(with_left, "proposed"), right_rows, ["right_id"]).where(is_plausible)
+    with_left = tiled_join(couples, _rows_named_in(couples, "left_id", left_rows, "left"), ["left_id"])
+    partners = _rows_named_in(couples, "right_id", right_rows, "right")
+    pairs = tiled_join(materialize(with_left, "proposed"), partners, ["right_id"]).where(is_plausible)
     return (
         evaluate_once(pairs, "similarity", trigram_jaccard("left_text", "right_text"))
         .where(F.col("similarity") >= threshold)
@@ -88,14 +97,32 @@ def similar_couples(left: DataFrame, right: DataFrame, threshold: float, recall:
     )
 
 
-def _prepare(side: DataFrame, prefix: str, band_count: int) -> tuple[DataFrame, DataFrame]:
-    """A side's distinct rows with their `_outline`, and its distinct texts. Texts without a trigram are left out."""
+def _prepare(side: DataFrame, prefix: str) -> tuple[DataFrame, DataFrame]:
+    """A side's rows and its distinct texts, stored. Texts without a trigram are left out."""
     text = f"{prefix}_text"
     named = side.toDF(f"{prefix}_id", text)
-    rows = evaluate_once(named, text, F.col(text)).where(F.length(text) >= GRAM_LENGTH).distinct()
-    signed = rows.withColumn("hashes", _signature(text, band_count, slice(0)))
-    stored = materialize(signed, "texts")
-    return stored.select(*rows.columns, *_outline(prefix)), materialize(stored.select(text).distinct(), "texts")
+    rows = materialize(evaluate_once(named, text, F.col(text)).where(F.length(text) >= GRAM_LENGTH), "texts")
+    return rows, materialize(rows.select(text).distinct(), "texts")
+
+
+def _rows_named_in(proposed: DataFrame, key: str, rows: DataFrame, prefix: str) -> DataFrame:
+    """A side's distinct rows with their `_outline`, without most of those whose `key` is not `proposed`."""
+    text = f"{prefix}_text"
+    keyed = rows.withColumn(f"{prefix}_key", F.xxhash64(text))
+    named = narrow_to(keyed, proposed, [key]).select(*rows.columns).distinct()
+    signed = named.withColumn("hashes", _signature(text, 0, slice(0)))
+    return materialize(signed.select(*rows.columns, *_outline(prefix)), "texts")
+
+
+def _is_counted(key: Column) -> Column:
+    return key % _TEXTS_PER_COUNTED == 0
+
+
+def _band_load(counted_left: DataFrame, counted_right: DataFrame) -> JoinLoad:
+    """The load of a join on bands, as its counted texts suggest. It decides where a pair is made, never whether."""
+    sizes = key_sizes(counted_left, counted_right, ["band"])
+    scaled = {name: F.col(name) * _TEXTS_PER_COUNTED for name in ("left_rows", "right_rows")}
+    return join_load(sizes.withColumns(scaled))
 
 
 def _under_bands(texts: DataFrame, prefix: str, band_count: int, bands: slice) -> DataFrame:

@@ -81,6 +81,18 @@ def test_bands_without_a_partner_are_not_stored_however_many_turns_they_take(spa
     assert len(turns) == 2 and sum(turns) < 3 * len(texts)
 
 
+def test_few_bands_with_a_partner_are_stored_and_tiling_loses_no_couple(spark, monkeypatch, stored):
+    pick = random.Random(3)
+    street = "".join(pick.choices("ABCDEFGHIJKLMNOP", k=120))
+    rows = small_table(spark, [(key, f"{key:03d} {street}") for key in range(200)], "id int, text string")
+    monkeypatch.setattr(joins, "TILE_SIDE", 100)
+    found = near_matches.similar_couples(rows, rows.toDF("other_id", "text"), 0.7)
+    assert found.count() == 200 * 200
+    assert any("_left_strip" in columns and "band" in columns for columns, _ in stored)
+    bands = [count for columns, count in stored if columns[0] == "right_key" and columns[-1] == "band"]
+    assert 0 < sum(bands) < 8 * 200
+
+
 def test_resuming_stores_few_of_the_saved_pairs(spark, tmp_path, stored):
     linking.export_candidate_pairs(*namesakes(spark, 60), tmp_path / "pairs")
     stored.clear()
