@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollmatch.functions.rows import ascending, count_present
-from rollmatch.operators.joins import lookup
+from rollmatch.operators.joins import lookup, never_broadcast
 from rollmatch.operators.ordering import first_per_key
 from rollmatch.operators.pruning import is_unbeaten
 from rollmatch.operators.scoring import filter_by_score
@@ -103,7 +103,7 @@ def _top_with_front(scored: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     stored = materialize(hopeful.withColumn("_gaps", -completeness(SCORED_COLUMNS)), "scored-pairs")
     order = F.expr("struct(-match_strength AS deficit, _gaps, isnull(voter_boe_id) AS unnamed, voter_boe_id)")
     fronts = stored.groupBy("contact_id").agg(F.min(order).alias("_front"))
-    top = lookup(stored, fronts, ["contact_id"], "inner").where("match_strength = -_front.deficit")
+    top = lookup(stored, never_broadcast(fronts), ["contact_id"], "inner").where("match_strength = -_front.deficit")
     return top.withColumn("may_lead", order == F.col("_front")).drop("_gaps", "_front")
 
 

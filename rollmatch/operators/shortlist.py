@@ -22,7 +22,7 @@ from rollmatch.operators.blocking import (
     voter_blocks,
 )
 from rollmatch.operators.columns import union_all
-from rollmatch.operators.joins import join_load, key_sizes, lookup, tiled_join
+from rollmatch.operators.joins import join_load, key_sizes, lookup, never_broadcast, tiled_join
 from rollmatch.operators.ordering import first_per_key
 from rollmatch.operators.scoring import score_pairs, standardize_contacts, standardize_voters
 from rollmatch.operators.selection import CONTACT_VALUES, VOTER_VALUES, best_pairs, completeness, mark_counted_ties
@@ -90,7 +90,7 @@ def pooled_offers(
 def _top_scoring(scored: DataFrame) -> DataFrame:
     kept = materialize(scored, "scored")
     tops = kept.groupBy("contact_id").agg(F.max("match_strength").alias("match_strength"))
-    return lookup(kept, tops, tops.columns, "left_semi").drop("contact_id")
+    return lookup(kept, never_broadcast(tops), tops.columns, "left_semi").drop("contact_id")
 
 
 def _counted_ties(scored: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ class _Search:
         floors = materialize(met.groupBy("contact_id").agg(floor), "floors")
 
         def with_floor(rows: DataFrame) -> DataFrame:
-            return lookup(rows, floors, ["contact_id"], "inner")
+            return lookup(rows, never_broadcast(floors), ["contact_id"], "inner")
 
         pairs = self._within_reach(with_floor).withColumn("ties", F.lit(1))
         if self._index:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rollmatch.operators.blocking import Blocks
 from rollmatch.operators.columns import uppercase_text
-from rollmatch.operators.joins import lookup, narrow_to
+from rollmatch.operators.joins import lookup, narrow_to, never_broadcast
 from rollmatch.operators.ordering import with_position
 from rollmatch.operators.scoring import (
     CONTACT_EVIDENCE,
@@ -45,8 +45,8 @@ class Sides:
         """Pairs of row numbers, with all columns of their contact and their voter."""
         pairs = materialize(pairs, "winners")
         voters = narrow_to(self.voters.drop("block_zip"), pairs, ["voter_row"])
-        with_contact = lookup(pairs, self.contacts, ["contact_row"], "inner")
-        return lookup(with_contact, voters, ["voter_row"], "inner")
+        with_contact = lookup(pairs, never_broadcast(self.contacts), ["contact_row"], "inner")
+        return lookup(with_contact, never_broadcast(voters), ["voter_row"], "inner")
 
 
 def prepare_sides(blocks: Blocks, rank_voters: bool = False, given_ids: bool = True) -> Sides:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rollmatch.functions.rows import agree, flag, total
 from rollmatch.operators.blocking import BLOCK, LAST_NAME_PASS
 from rollmatch.operators.columns import under_subsets
-from rollmatch.operators.joins import having_key, lookup, narrow_to, tiled_join
+from rollmatch.operators.joins import having_key, lookup, narrow_to, never_broadcast, tiled_join
 from rollmatch.operators.related_names import CONTACT_NAME, VOTER_NAME, related_full_names
 from rollmatch.operators.scoring import EXACT_SIGNALS
 from rollmatch.rules import LinkRules
@@ -78,7 +78,7 @@ class SubsetIndex:
         )
         self._rules, self._voters = rules, filed_voters
         occupied = narrow_to(filed_voters, filed_contacts, _SUB_BLOCK)
-        self.probes = materialize(having_key(filed_contacts, occupied, _SUB_BLOCK), "probes")
+        self.probes = materialize(having_key(filed_contacts, never_broadcast(occupied), _SUB_BLOCK), "probes")
 
     def top_pairs(self, with_floor: AddFloor, nicknames: DataFrame | None, leaders_only: bool) -> DataFrame:
         """Each contact's best pairs in the indexed blocks, once, if they reach its floor.
@@ -88,10 +88,10 @@ class SubsetIndex:
         """
         probes = self._worthwhile_probes(with_floor, nicknames)
         best = probes.groupBy("contact_id").agg(F.max("_worth").alias("_worth"))
-        chosen = materialize(lookup(probes, best, ["contact_id", "_worth"], "left_semi"), "probes")
+        chosen = materialize(lookup(probes, never_broadcast(best), ["contact_id", "_worth"], "left_semi"), "probes")
         voters = self._voters.withColumn("ties", F.lit(1))
         if leaders_only:
-            sought = having_key(narrow_to(self._voters, chosen, _SUB_BLOCK), chosen, _SUB_BLOCK)
+            sought = self._found_by(chosen)
             leaders = sought.groupBy(*_SUB_BLOCK, counted_apart()).agg(
                 F.min_by(F.struct(*sought.columns), "voter_row").alias("first"), F.count("*").alias("ties")
             )
@@ -104,11 +104,15 @@ class SubsetIndex:
         A contact's bid names a `pool`, all of whose member voters give it at least `match_strength`.
         """
         probes = materialize(self._worthwhile_probes(with_floor, nicknames), "probes")
-        members = having_key(narrow_to(self._voters, probes, _SUB_BLOCK), probes, _SUB_BLOCK)
+        members = self._found_by(probes)
         pool = F.to_json(F.struct(*_SUB_BLOCK)).alias("pool")
         bids = probes.select("contact_id", pool, F.col("_worth").alias("match_strength"))
         return bids, members.select(pool, "voter_boe_id")
 
+    def _found_by(self, probes: DataFrame) -> DataFrame:
+        """The voters filed under the sub-blocks of `probes`."""
+        return having_key(narrow_to(self._voters, probes, _SUB_BLOCK), never_broadcast(probes), _SUB_BLOCK)
+
     def _worthwhile_probes(self, with_floor: AddFloor, nicknames: DataFrame | None) -> DataFrame:
         """The probes whose `_worth`, the least that the voters they find score, reaches the floor."""
         live = with_floor(self.probes).where(reachable_points() >= F.col("floor"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollmatch.functions.text import SPACE, name_key
 from rollmatch.operators.columns import in_counties
-from rollmatch.operators.joins import having_key, lookup, narrow_to
+from rollmatch.operators.joins import having_key, lookup, narrow_to, never_broadcast
 from rollmatch.plans.linking import primary_matches
 from rollmatch.plans.registry import current_records, current_registry
 from rollmatch.plans.runs import JobResult, report
@@ -46,7 +46,8 @@ def export_voter_profiles(
     """
     named = _named_voters(contacts, voters, nicknames, rules)
     keyed = narrow_to(voters.withColumn("voter_key", name_key("sboeid")), named, ["voter_key"])
-    records = current_records(having_key(keyed, named, ["voter_key"])).withColumn("elections", elections())
+    sought = having_key(keyed, never_broadcast(named), ["voter_key"])
+    records = current_records(sought).withColumn("elections", elections())
 
     def votes(kind: str) -> Column:
         return F.size(F.filter("elections.election_kind", lambda own: own == kind))
@@ -58,7 +59,7 @@ def export_voter_profiles(
         votes("PR").alias("primary_votes"),
         F.array_max("elections.election_year").alias("last_vote_year"),
     )
-    joined = lookup(named, profiles, ["voter_key"], "inner").drop("voter_key")
+    joined = lookup(named, never_broadcast(profiles), ["voter_key"], "inner").drop("voter_key")
     stored = write_parquet(joined, f"{target}/profiles")
     write_csv(stored, f"{target}/profiles_export")
     return report("export_voter_profiles", stored, profiles=stored.count())

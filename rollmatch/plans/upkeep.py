@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollmatch.functions.rows import all_of
 from rollmatch.operators.blocking import BLOCK, contact_blocks, contact_side, voter_blocks, voter_side
 from rollmatch.operators.columns import in_counties, union_all, unknown_contacts
-from rollmatch.operators.joins import having_key, lookup, narrow_to
+from rollmatch.operators.joins import having_key, lookup, narrow_to, never_broadcast
 from rollmatch.plans.linking import all_matches, store_matches
 from rollmatch.plans.registry import with_delivery
 from rollmatch.plans.runs import JobResult, StagedRun, report
@@ -39,7 +39,7 @@ def with_settled_matches(stored: DataFrame, matches: DataFrame) -> DataFrame:
         "contact_registration_status": F.coalesce(status, "contact_registration_status"),
         "was_filled": fills | F.equal_null("was_filled", F.lit(True)),
     }
-    return lookup(stored, found, ["contact_id"]).withColumns(changes).select(stored.columns)
+    return lookup(stored, never_broadcast(found), ["contact_id"]).withColumns(changes).select(stored.columns)
 
 
 def write_back(matches: DataFrame, location: str, export: str) -> JobResult:
