@@ -57,3 +57,7 @@ def crowded(monkeypatch):
 
 def test_profiles_from_crowded_blocks_need_no_broadcast_of_people(broadcast_by, crowded):
     assert not broadcast_by("append_voter_profiles") & PER_PERSON
+
+
+def test_matches_are_written_back_without_a_broadcast_of_people(broadcast_by):
+    assert not broadcast_by("write_back_matches") & PER_PERSON
