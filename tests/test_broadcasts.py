@@ -69,3 +69,7 @@ def test_matches_are_summed_up_by_zip_without_a_broadcast_of_people(broadcast_by
 
 def test_strict_linking_needs_no_broadcast_of_people(broadcast_by):
     assert not broadcast_by("link_without_missing_credit") & PER_PERSON
+
+
+def test_matches_are_sampled_without_a_broadcast_of_people(broadcast_by):
+    assert not broadcast_by("sample_matches_for_review") & PER_PERSON
