@@ -7,9 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollmatch.functions.text import ColumnOrName
+from rollmatch.session import shuffle_partitions
 from rollmatch.sources.scratch import materialize
 from rollmatch.sources.tables import small_table
 
+# A sort whose size is known beforehand gives each task about this many rows.
+ROWS_PER_RANGE = 500_000
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, place: str
@@ -36,18 +40,27 @@ def preview(
 
 
 def with_position(
-    rows: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 0, has_ties: bool = True
+    rows: DataFrame,
+    order: Sequence[ColumnOrName],
+    name: str,
+    start: int = 0,
+    has_ties: bool = True,
+    expected_rows: int | None = None,
 ) -> DataFrame:
     """Number all rows without gaps, in a new first column. Tied rows get consecutive numbers.
 
     Rows are sorted into ranges and numbered within their range; the sizes of the earlier ranges
     supply the rest. A stored serial breaks ties, so that a mass of equal rows spans ranges too.
+
+    To place the ranges, Spark gathers the sort keys of some 300 rows per shuffle partition in one process,
+    even if it then merges most ranges. Where keys are wide, a rough `expected_rows` keeps that sample to
+    the ranges that are needed. The numbering does not depend on it.
     """
     if has_ties:
         unique = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()), "unordered")
-        in_order = unique.orderBy(*order, "_tie").drop("_tie")
+        in_order = _sorted(unique, [*order, "_tie"], expected_rows).drop("_tie")
     else:
-        in_order = rows.orderBy(*order)
+        in_order = _sorted(rows, order, expected_rows)
     places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     ranged = materialize(in_order.withColumns(places), "ordered")
     offsets = _range_offsets(ranged, size=F.count("*"), base=F.min("_serial") - start)
@@ -68,6 +81,15 @@ def with_total_before(
     return ranged.join(offsets, "_range").select(*rows.columns, before.alias(name))
 
 
+def _sorted(rows: DataFrame, order: Sequence[ColumnOrName], expected_rows: int | None) -> DataFrame:
+    """Sort into the ranges that `expected_rows` fill: one per core at least, one per shuffle partition at most."""
+    if expected_rows is None:
+        return rows.orderBy(*order)
+    spark = rows.sparkSession
+    needed = max(expected_rows // ROWS_PER_RANGE, spark.sparkContext.defaultParallelism)
+    return rows.repartitionByRange(min(needed, shuffle_partitions(spark)), *order).sortWithinPartitions(*order)
+
+
 def _range_offsets(ranged: DataFrame, size: Column, base: Column) -> DataFrame:
     """Per range, the size of all earlier ranges less its own base: one row per partition."""
     ranges = sorted(ranged.groupBy("_range").agg(size, base).collect())

@@ -70,6 +70,6 @@ def prepare_sides(blocks: Blocks, rank_voters: bool = False, given_ids: bool = T
         rows = standardize_voters(distinct(side, PAIR_VOTER_SOURCES))
         if not rank_voters:
             return numbered(rows, "voter_row")
-        return with_position(rows, voter_order(), "voter_row", has_ties=False)
+        return with_position(rows, voter_order(), "voter_row", has_ties=False, expected_rows=blocks.load.rows)
 
     return Sides(*side_by_side(blocks.contacts.sparkSession, contacts, voters))
