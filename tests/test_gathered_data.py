@@ -72,3 +72,7 @@ def test_a_few_hot_tiles_are_spread_without_a_task_per_shuffle_partition(wide_se
 
 def test_writing_matches_back_samples_voters_for_one_range_per_core(spark, ranges_of):
     assert ranges_of("write_back_matches") == [spark.sparkContext.defaultParallelism]
+
+
+def test_summing_up_by_zip_samples_voters_for_one_range_per_core(spark, ranges_of):
+    assert ranges_of("summarize_matches_by_zip") == [spark.sparkContext.defaultParallelism]
