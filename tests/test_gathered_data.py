@@ -76,3 +76,7 @@ def test_writing_matches_back_samples_voters_for_one_range_per_core(spark, range
 
 def test_summing_up_by_zip_samples_voters_for_one_range_per_core(spark, ranges_of):
     assert ranges_of("summarize_matches_by_zip") == [spark.sparkContext.defaultParallelism]
+
+
+def test_strict_linking_samples_voters_for_one_range_per_core(spark, ranges_of):
+    assert ranges_of("link_without_missing_credit") == [spark.sparkContext.defaultParallelism]
