@@ -80,3 +80,7 @@ def test_summing_up_by_zip_samples_voters_for_one_range_per_core(spark, ranges_o
 
 def test_strict_linking_samples_voters_for_one_range_per_core(spark, ranges_of):
     assert ranges_of("link_without_missing_credit") == [spark.sparkContext.defaultParallelism]
+
+
+def test_drawing_matches_samples_voters_for_one_range_per_core(spark, ranges_of):
+    assert ranges_of("sample_matches_for_review") == [spark.sparkContext.defaultParallelism]
