@@ -211,9 +211,12 @@ def store_current_records(voters: DataFrame, location: str) -> DataFrame:
     )
 
 
-def with_delivery(registry: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The registry after each delivered voter's latest record has replaced its stored rows."""
-    return upsert(registry, delivered, "sboeid", LINE_VERSION)
+def with_delivery(registry: DataFrame, delivered: DataFrame, is_split: bool = False) -> DataFrame:
+    """The registry after each delivered voter's latest record has replaced its stored rows.
+
+    `is_split` is that of `upsert`.
+    """
+    return upsert(registry, delivered, "sboeid", LINE_VERSION, is_split)
 
 
 def merge_delivery(lines: DataFrame, location: str, quarantine: str) -> JobResult:

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from rollmatch.functions.rows import all_of
 from rollmatch.operators.blocking import BLOCK, contact_blocks, contact_side, voter_blocks, voter_side
-from rollmatch.operators.columns import in_counties, union_all, unknown_contacts
-from rollmatch.operators.joins import having_key, lookup, narrow_to, never_broadcast
+from rollmatch.operators.columns import union_all, unknown_contacts
+from rollmatch.operators.joins import having_key, lookup, never_broadcast
+from rollmatch.operators.upsert import split_by_updates
 from rollmatch.plans.linking import all_matches, store_matches
-from rollmatch.plans.registry import with_delivery
+from rollmatch.plans.registry import LINE_VERSION, with_delivery
 from rollmatch.plans.runs import JobResult, StagedRun, report
 from rollmatch.rules import CONFIDENT_MATCHES, DEFAULT_RULES, LinkRules
 from rollmatch.schemas import MATCH_COLUMNS, PAIR_VOTER_SOURCES
@@ -20,6 +21,9 @@ from rollmatch.sources.voter_file import delivered_records
 # What a contact's primary match comes down to.
 MATCH_STATE = ("voter_boe_id", "match_strength", "match_type", "registration_outcome")
 
+# What relinking reads of a voter record: the columns that are linked, and those that a merge decides by.
+_RELINKED_COLUMNS = {"countycode", *PAIR_VOTER_SOURCES.values(), *LINE_VERSION, "origin"}
+
 
 def with_settled_matches(stored: DataFrame, matches: DataFrame) -> DataFrame:
     """The contacts with the voter id and outcome of their sole, confident matches noted.
@@ -79,6 +83,10 @@ def changed_matches(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _for_relinking(records: DataFrame) -> DataFrame:
+    return records.select([name for name in records.columns if name.lower() in _RELINKED_COLUMNS])
+
+
 def relink(
     spark: SparkSession,
     contacts: str,
@@ -104,15 +112,17 @@ def relink(
         delivery = read_input(spark, lines, "voter_file_lines")
         aliases = read_nicknames(spark, nicknames)
 
-        arrived = materialize(delivered_records(delivery), "delivered")
-        replaced = having_key(narrow_to(before, arrived, ["sboeid"], large=True), arrived, ["sboeid"])
+        arrived = materialize(_for_relinking(delivered_records(delivery)), "delivered")
+        # The rows that the delivery may replace are read several times, so they are stored. The others are read once.
+        touched, kept = split_by_updates(_for_relinking(before), arrived, "sboeid")
+        touched = materialize(touched, "touched")
+        replaced = having_key(touched, arrived, ["sboeid"])
         moved = union_all([arrived, replaced])
         ids = write_parquet(contacts_near(people, moved, rules), f"{target}/relinked/contacts")
         # Linking reads both of its inputs several times, and would repeat the joins that make them.
         affected = materialize(lookup(people, ids, ["contact_id"], "left_semi"), "affected")
-        merged = in_counties(with_delivery(before, arrived), rules.counties)
-        merged = materialize(merged.select("countycode", *PAIR_VOTER_SOURCES.values()), "merged")
-        fresh = all_matches(affected, merged, aliases, rules)
+        merged = union_all([kept, with_delivery(touched, arrived, is_split=True)])
+        fresh = all_matches(affected, merged, aliases, rules, store_voters=True)
         fresh = write_parquet(fresh.select(*MATCH_COLUMNS), f"{target}/relinked/matches")
         stale = lookup(stored, ids, ["contact_id"], "left_semi")
         changes = write_parquet(changed_matches(stale, fresh), f"{target}/changes")
