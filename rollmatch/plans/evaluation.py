measure_nickname_gain: link again only the contacts that a nickname can change

Symptom: Comparing the labels with and without nicknames ran the whole linking job twice, shuffling every contact and candidate both times.
Evidence: On 1 million voters (0.05 GB) it shuffled 425 MB, half for each run, although only 6,028 of 55,596 linked contacts could come out differently.
Fix: Link all contacts with nicknames, then link without them only those whose primary match owes a point to a nickname or is ambiguous; the others keep their outcome.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1978 -> 1409 s, shuffle 10.37 -> 5.59 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.05 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 257 -> 257 MB; at 6 GB of input CPU 10942 -> 8104 s, shuffle 88.08 -> 54.47 GB, spill 0.00 -> 0.00 GB, read 23.39 -> 16.90 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 474 -> 474 MB; with hot keys, at 1 GB of input CPU 1906 -> 1684 s, shuffle 10.10 -> 6.19 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 2.27 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 257 -> 257 MB.

@@ -1,12 +1,14 @@
 """Measuring how well blocking, scoring and labelling work."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollmatch.operators.blocking import Blocks, block_sizes, contact_side, linked_pairs, voter_side
 from rollmatch.operators.candidate_counts import WAYS, candidate_counts, links_found
 from rollmatch.operators.columns import in_counties, union_all, unknown_contacts
-from rollmatch.operators.joins import having_key, lookup
+from rollmatch.operators.joins import having_key, lookup, narrow_to, never_broadcast
+from rollmatch.operators.labelling import is_ambiguous
+from rollmatch.operators.nicknames import with_agreeing_names
 from rollmatch.operators.pattern_counts import pattern_counts
 from rollmatch.operators.scoring import score_pair_file, score_pairs, standardize_contacts, standardize_voters
 from rollmatch.operators.sides import prepare_sides
@@ -114,21 +116,44 @@ def threshold_quality(
     )
 
 
+def _ids_with_nickname(contacts: DataFrame, nicknames: DataFrame) -> DataFrame:
+    """The ids of the unknown contacts with a first name that the nickname table pairs with another, stored."""
+    typed = standardize_contacts(contact_side(unknown_contacts(contacts))).select("contact_id", "contact_first_key")
+    paired = with_agreeing_names(typed, nicknames, "contact_first_key").where("name != contact_first_key")
+    return materialize(paired.select("contact_id").distinct(), "ids-with-nickname")
+
+
 def nickname_gain(
     contacts: DataFrame, voters: DataFrame, nicknames: DataFrame, rules: LinkRules = DEFAULT_RULES
 ) -> DataFrame:
-    """How many contacts move from one match type to another once nicknames are used."""
-    blocks = unknown_blocks(contacts, voters, rules)
-
-    def outcome(table: DataFrame | None, suffix: str) -> DataFrame:
-        compared = (f"{name} AS {name}_{suffix}" for name in ("match_type", "match_strength", "voter_boe_id"))
-        return primary_of_blocks(blocks, table, rules).selectExpr("contact_id", *compared)
-
-    plain, informed = side_by_side(
-        contacts.sparkSession, lambda: outcome(None, "without"), lambda: outcome(nicknames, "with")
-    )
+    """How many contacts move from one match type to another once nicknames are used.
+
+    Taking the nicknames away raises no score. So a primary pair that owes no point to one stays primary,
+    and keeps its label unless it was ambiguous. Only the other contacts are linked a second time.
+    """
+    compared = ("match_type", "match_strength", "voter_boe_id")
+
+    def outcome(blocks: Blocks, table: DataFrame | None, suffix: str, *extra: Column) -> DataFrame:
+        renamed = (F.col(name).alias(f"{name}_{suffix}") for name in compared)
+        return primary_of_blocks(blocks, table, rules).select("contact_id", *renamed, *extra)
+
+    def link_all() -> DataFrame:
+        may_change = (F.col("nickname_match") > F.col("first_name_match")) | is_ambiguous(rules)
+        found = outcome(unknown_blocks(contacts, voters, rules), nicknames, "with", may_change.alias("may_change"))
+        return materialize(found.dropna(subset="contact_id"), "outcomes")
+
+    informed, nicknamed = side_by_side(contacts.sparkSession, link_all, lambda: _ids_with_nickname(contacts, nicknames))
+    ids = informed.where("may_change").join(never_broadcast(nicknamed), "contact_id").select("contact_id")
+    ids = materialize(ids, "doubtful-ids")
+    doubtful = lookup(narrow_to(contacts, ids, ["contact_id"]), never_broadcast(ids), ["contact_id"], "left_semi")
+    blocks = unknown_blocks(materialize(doubtful, "doubtful-contacts"), voters, rules, store_voters=True)
+    plain = outcome(blocks, None, "without")
+    without = {
+        f"{name}_without": F.expr(f"if(match_type_without IS NULL, {name}_with, {name}_without)") for name in compared
+    }
     return (
-        plain.join(informed, "contact_id")
+        informed.join(never_broadcast(plain), "contact_id", "left")
+        .withColumns(without)
         .groupBy("match_type_without", "match_type_with")
         .agg(
             F.count("*").alias("contact_count"),

@@ -4,11 +4,13 @@ from datetime import UTC, datetime
 
 import pytest
 
-from rollmatch.plans import linking, registry, upkeep
+from rollmatch.plans import evaluation, linking, registry, upkeep
+from rollmatch.queries.quality import measure_nickname_gain
+from rollmatch.queries.quality_sql import MEASURE_NICKNAME_GAIN_SQL
 from rollmatch.schemas import MATCH_COLUMNS
 from rollmatch.sources.tables import read_parquet, write_parquet
 from rollmatch.sources.voter_file import delivered_records
-from tests.helpers import bag, raw_line, table
+from tests.helpers import assert_matches_sql, bag, plans_of_huge_tables, raw_line, table
 from tests.test_linking import CONTACTS, VOTERS
 
 STRANGERS = [{"sboeid": f"S{n}", "lastname": f"S{n}", "rzip5": "10001", "countycode": "24"} for n in range(5000)]
@@ -74,3 +76,39 @@ def test_relinking_a_merged_registry_with_odd_rows_equals_a_full_run(spark, tmp_
     assert set(bag(changes.select("contact_id", "change_kind"))) == {(2, "lost"), (8, "gained")}
     full_run = linking.all_matches(contacts, registry.with_delivery(voters, delivered_records(lines)))
     assert bag(read_parquet(spark, tmp_path / "matches")) == bag(full_run.select(*MATCH_COLUMNS))
+
+
+def test_only_contacts_whose_match_may_rest_on_a_nickname_are_linked_twice(spark, monkeypatch):
+    linked, link = {}, evaluation.primary_of_blocks
+
+    def recording(blocks, nicknames, rules):
+        linked[nicknames is not None] = {row.contact_id for row in blocks.contacts.collect()}
+        return link(blocks, nicknames, rules)
+
+    monkeypatch.setattr(evaluation, "primary_of_blocks", recording)
+    # Contact 2 comes twice and owes a point to a nickname. Contact 9 ties with its namesake only through one.
+    home = {"contact_last_name": "Ray", "contact_address1": "5 Oak St", "contact_zip5": "10001"}
+    odd = [CONTACTS[1], CONTACTS[1] | {"contact_id": None}, home | {"contact_id": 9, "contact_first_name": "Bob"}]
+    ray = {"lastname": "RAY", "raddnumber": "5", "rstreetname": "OAK ST", "rzip5": "10001", "countycode": "24"}
+    rays = [
+        ray | {"sboeid": None, "firstname": "BOB", "rapartment": "2", "dob": "19800101"},
+        ray | {"sboeid": "R2", "firstname": "ROBERT"},
+    ]
+    contacts = table(spark, "contacts", *CONTACTS, *odd, home | {"contact_id": 10})
+    couples = [("robert", "bob"), ("anna", "ann"), ("james", None)]
+    nicknames = table(spark, "nicknames", *({"given_name": given, "nickname": short} for given, short in couples))
+    gain = evaluation.nickname_gain(contacts, table(spark, "voters", *VOTERS, *rays), nicknames)
+    assert set(bag(gain)) == {
+        ("Perfect match", "Perfect match", 1, 0, 0),
+        ("Perfect match", "Cannot be determined", 1, 0, 0),
+        ("Strong match", "Strong match", 4, 1, 0),
+        ("Cannot be determined", "Cannot be determined", 1, 0, 0),
+        ("Ineligible: Address outside of NYC", "Ineligible: Address outside of NYC", 1, 0, 0),
+        ("Weak match", "Weak match", 1, 0, 0),
+    }
+    assert linked == {True: {None, *range(1, 11)}, False: {2, 9}}
+
+
+def test_the_nickname_gain_in_crowded_blocks_equals_two_full_runs(spark, odd_dir):
+    with plans_of_huge_tables(spark):
+        assert_matches_sql(measure_nickname_gain(spark, odd_dir), odd_dir, MEASURE_NICKNAME_GAIN_SQL)
