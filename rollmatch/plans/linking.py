@@ -10,7 +10,7 @@ from rollmatch.operators.selection import primary_pairs, quality_order
 from rollmatch.operators.shortlist import leading_pairs, tied_pairs
 from rollmatch.plans.contacts import split_contacts
 from rollmatch.plans.registry import load_registry, read_standardized
-from rollmatch.plans.runs import JobResult, StagedRun, report
+from rollmatch.plans.runs import CountedRows, JobResult, StagedRun, report
 from rollmatch.rules import CONFIDENT_MATCHES, DEFAULT_RULES, LinkRules
 from rollmatch.schemas import MATCH_COLUMNS, PAIR_COLUMNS, SIGNALS
 from rollmatch.session import side_by_side
@@ -101,9 +101,8 @@ def export_candidate_pairs(
     pairs = materialize(candidate_pairs(contacts, voters, rules), "candidate-pairs")
     pair_count = pairs.count()
     _save_pairs(pairs, pair_count, location)
-    return report(
-        "export_candidate_pairs", pairs, **_input_counts(contacts, voters, rules), pairs=pair_count
-    )
+    counts = _input_counts(unknown_contacts(contacts), in_counties(voters, rules.counties))
+    return report("export_candidate_pairs", pairs, **counts, pairs=pair_count)
 
 
 def store_matches(matches: DataFrame, target: str) -> DataFrame:
@@ -133,11 +132,13 @@ def link_files(
     them. `multiline` is that of `read_csv`.
     """
     voters = read_input(spark, registry, "voters")
-    people = materialize(unknown_contacts(read_csv(spark, contacts, multiline=multiline)), "contacts")
+    unknown = CountedRows(unknown_contacts(read_csv(spark, contacts, multiline=multiline)))
+    people = materialize(unknown.rows, "contacts")
     aliases = read_nicknames(spark, nicknames)
+    served = CountedRows(in_counties(voters, rules.counties))
 
     def link() -> tuple[DataFrame, int]:
-        blocks = Blocks(people.dropna(subset="contact_id"), voters, rules.counties, store_voters=True)
+        blocks = Blocks(people.dropna(subset="contact_id"), served.rows, rules.counties, store_voters=True)
         pair_count = blocks.load.pairs
 
         def save_pairs() -> None:
@@ -149,11 +150,11 @@ def link_files(
         )
         return stored, pair_count
 
-    def account() -> dict[str, int]:
-        unnamed = write_parquet(people.where(F.isnull("contact_id")), f"{target}/quarantine/contacts")
-        return {"contacts_without_id": unnamed.count(), **_input_counts(people, voters, rules)}
+    def quarantine() -> int:
+        return write_parquet(people.where(F.isnull("contact_id")), f"{target}/quarantine/contacts").count()
 
-    (matches, pair_count), counts = side_by_side(spark, link, account)
+    (matches, pair_count), unnamed = side_by_side(spark, link, quarantine)
+    counts = {"contacts_without_id": unnamed, **_input_counts(unknown, served)}
     return report("link_files", matches, **counts, candidate_pairs=pair_count, best_rows=matches.count())
 
 
@@ -208,8 +209,5 @@ def link_raw_sources(
     return report("link_raw_sources", read_parquet(spark, f"{target}/matches"), **figures)
 
 
-def _input_counts(contacts: DataFrame, voters: DataFrame, rules: LinkRules) -> dict[str, int]:
-    return {
-        "contacts_read": unknown_contacts(contacts).count(),
-        "voters_read": in_counties(voters, rules.counties).count(),
-    }
+def _input_counts(unknown: DataFrame | CountedRows, served: DataFrame | CountedRows) -> dict[str, int]:
+    return {"contacts_read": unknown.count(), "voters_read": served.count()}

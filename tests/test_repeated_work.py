@@ -4,10 +4,12 @@ from datetime import UTC, datetime
 
 import pytest
 
+from rollmatch.operators import joins
 from rollmatch.plans import evaluation, linking, registry, upkeep
 from rollmatch.queries.quality import measure_nickname_gain
 from rollmatch.queries.quality_sql import MEASURE_NICKNAME_GAIN_SQL
 from rollmatch.schemas import MATCH_COLUMNS
+from rollmatch.sources.csv_files import write_csv
 from rollmatch.sources.tables import read_parquet, write_parquet
 from rollmatch.sources.voter_file import delivered_records
 from tests.helpers import assert_matches_sql, bag, plans_of_huge_tables, raw_line, table
@@ -109,6 +111,28 @@ def test_only_contacts_whose_match_may_rest_on_a_nickname_are_linked_twice(spark
     assert linked == {True: {None, *range(1, 11)}, False: {2, 9}}
 
 
+@pytest.mark.parametrize("broadcast_keys", [joins.BROADCAST_KEYS, 64], ids=["few contacts", "many contacts"])
+def test_linking_files_reads_the_registry_once(spark, tmp_path, monkeypatch, rows_read, broadcast_keys):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", broadcast_keys)
+    odd_contacts = [CONTACTS[0], {"contact_last_name": "Nair"}, {"contact_id": 9, "contact_boe_id": "V9"}]
+    odd_voters = [VOTERS[0], {"countycode": "24"}, VOTERS[1] | {"countycode": "03"}, {}]
+    write_csv(table(spark, "contacts", *CONTACTS, *odd_contacts), tmp_path / "contacts")
+    write_parquet(table(spark, "voters", *VOTERS, *STRANGERS, *odd_voters), tmp_path / "registry")
+    inputs = tmp_path / "registry", tmp_path / "contacts", None
+    result, read = rows_read(lambda: linking.link_files(spark, *inputs, tmp_path))
+    counts = {"contacts_without_id": 1, "contacts_read": 10, "voters_read": 5011, "best_rows": 9}
+    assert result.figures.items() >= counts.items()
+    assert len(STRANGERS) < read < 1.5 * len(STRANGERS)
+
+
+@pytest.mark.parametrize("contacts", [[], [{"contact_id": 1}]], ids=["no contact", "no name"])
+def test_voters_are_counted_even_if_no_contact_can_be_linked(spark, tmp_path, contacts):
+    write_csv(table(spark, "contacts", *contacts), tmp_path / "contacts")
+    write_parquet(table(spark, "voters", *VOTERS), tmp_path / "registry")
+    figures = linking.link_files(spark, tmp_path / "registry", tmp_path / "contacts", None, tmp_path).figures
+    assert (figures["contacts_read"], figures["voters_read"], figures["best_rows"]) == (len(contacts), 9, 0)
+
+
 def test_the_nickname_gain_in_crowded_blocks_equals_two_full_runs(spark, odd_dir):
     with plans_of_huge_tables(spark):
         assert_matches_sql(measure_nickname_gain(spark, odd_dir), odd_dir, MEASURE_NICKNAME_GAIN_SQL)
